@@ -104,4 +104,4 @@ def _stretches(line: DataFrame) -> History:
         "oldest": F.expr(f"min(oldest) OVER ({timeline.BEFORE})"),
         "latest": timeline.newest("latest"),
     }
-    return History([days], carried, {name: F.col(name) for name in carried})
+    return History.plain([days], carried)

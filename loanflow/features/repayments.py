@@ -43,6 +43,20 @@ def advance_history(repay_logs: DataFrame) -> History:
     )
 
 
+def lateness_history(repay_logs: DataFrame) -> History:
+    """How many instalments fell due before a loan, and how many of them were not paid in time."""
+    days = (
+        first_instalments(repay_logs)
+        .groupBy("user_id", F.col("due_date").alias("day"))
+        .agg(
+            F.expr("count(*) AS due_instalments"),
+            F.expr("count_if(repay_date > due_date) AS late_instalments"),
+        )
+    )
+    carried = {name: timeline.total(name) for name in ("due_instalments", "late_instalments")}
+    return History.plain([days], carried)
+
+
 def repayment_profiles(repay_logs: DataFrame) -> DataFrame:
     """One row per borrower over the whole log: ``instalments`` and the 15 profile columns."""
     borrowers = aggregate_with_medians(

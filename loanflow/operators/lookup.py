@@ -21,15 +21,19 @@ def with_salt(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
 ) -> DataFrame:
-    """Left join ``table``, which has one row per key, splitting each key's ``rows`` over tasks.
+    """Join ``table``, which has one row per key, splitting each key's ``rows`` over tasks.
 
     A table row is copied only for the salts that its key really has, so rare keys cost one copy.
     """
     salted = with_salt(rows, spread_by)
     copies = salted.select(*keys, SALT).distinct().join(table, list(keys))
-    return salted.join(copies, [*keys, SALT], "left").drop(SALT)
+    return salted.join(copies, [*keys, SALT], how).drop(SALT)
 
 
 @dataclass(frozen=True)
@@ -75,5 +79,4 @@ class Lookup:
         """Keep exactly the rows whose key is in the table."""
         if self.is_small:
             return self.prefilter(rows, keys)
-        marks = self.table.select(*keys, F.lit(True).alias("_found"))
-        return salted_join(rows, marks, keys, spread_by).where("_found").drop("_found")
+        return salted_join(rows, self.table.select(*keys), keys, spread_by, "left_semi")

@@ -11,6 +11,7 @@ the loans on a salted key, so that one borrower's busiest day is still shared am
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,6 +62,11 @@ class History:
     features: Mapping[str, Column]
     centres: Mapping[str, Column] = field(default_factory=dict)
 
+    @classmethod
+    def plain(cls, facts: Sequence[DataFrame], carried: Mapping[str, Column]) -> Self:
+        """A history whose features are just the carried values."""
+        return cls(facts, carried, features={name: F.expr(name) for name in carried})
+
 
 def loan_days(loans: DataFrame) -> DataFrame:
     """The distinct ``user_id`` and ``day`` on which loans were originated."""

@@ -1,9 +1,11 @@
 """Access to the file system that all executors share."""
 
+import json
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,6 +52,15 @@ def replace_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_document(spark: SparkSession, path: str, document: dict) -> None:
+    """Write a small JSON document, such as a fit's parameters, to a path that is still free."""
+    spark.range(1, numPartitions=1).select(F.lit(json.dumps(document))).write.text(path)
+
+
+def read_document(spark: SparkSession, path: str) -> dict:
+    return json.loads(spark.read.text(path).first().value)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Tell whether a Spark write to ``folder`` ran to its end."""
     file_system, marker = _locate(spark, f"{folder}/_SUCCESS")
