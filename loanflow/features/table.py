@@ -25,7 +25,8 @@ def build_features(inputs: FeatureInputs, point_in_time: bool = False) -> DataFr
     ``point_in_time`` so are the repayment profile, the borrower's profile and the tags, and no
     feature can then hold the loan's own outcome.
     """
-    return with_borrower_features(priced_loans(inputs), inputs, point_in_time)
+    loans = with_borrower_features(priced_loans(inputs), inputs, point_in_time)
+    return loans.selectExpr(*FEATURE_TABLE)
 
 
 def priced_loans(inputs: FeatureInputs) -> DataFrame:
@@ -55,5 +56,4 @@ def with_borrower_features(
             current_tag_history(inputs.user_taglist),
             whole_repayment_history(inputs.user_repay_logs),
         ]
-    features = with_calendar(with_listing_changes(attach_histories(loans, *histories)))
-    return features.selectExpr(*FEATURE_TABLE)
+    return with_calendar(with_listing_changes(attach_histories(loans, *histories)))

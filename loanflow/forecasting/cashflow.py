@@ -53,7 +53,8 @@ def calendar_days(loans: DataFrame) -> DataFrame:
 
 def template_days(loans: DataFrame, template: DataFrame) -> DataFrame:
     """One row per loan and template day, or a single row with a null day if it has none."""
-    days = loans.join(template, "listing_id", "left")
+    # Partitioned by loan, repeated days are dropped within the shuffle that the join needs anyway.
+    days = loans.join(template.repartition("listing_id").distinct(), "listing_id", "left")
     return days.withColumn("days_before_due", F.datediff("due_date", "repay_date"))
 
 

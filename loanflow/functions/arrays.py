@@ -3,7 +3,7 @@
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -33,6 +33,16 @@ def sized_vector(vector: str, size: int) -> Column:
     return F.col(vector).alias(vector, metadata={"ml_attr": {"num_attrs": size}})
 
 
+def vector_size(rows: DataFrame, vector: str) -> int:
+    """The size that ``sized_vector`` or an MLlib stage recorded for a column."""
+    return rows.schema[vector].metadata["ml_attr"]["num_attrs"]
+
+
+def class_label(label: str, classes: int) -> Column:
+    """Tell MLlib how many classes there are, so that it also counts those a sample lacks."""
+    return F.col(label).alias(label, metadata={"ml_attr": {"type": "nominal", "num_vals": classes}})
+
+
 def vector_entries(vector: str, keep_zeros_below: int = 0) -> Column:
     """A vector's non-zeros as an array of ``index`` and ``value``, without making it dense.
 

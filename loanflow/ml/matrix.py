@@ -1,18 +1,20 @@
-"""The model matrix: one vector per loan, and the fitted layout that names its positions."""
+"""The model matrix: one vector per loan, and the names of its positions."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame
 
-from loanflow.ml.preparation import Preparation, PreparationModel
+from loanflow.ml.preparation import Preparation
+from loanflow.ml.screening import with_columns_at
 from loanflow.sources.storage import checkpointed
 
 
 @dataclass(frozen=True)
 class ModelMatrix:
     loans: DataFrame
-    preparation: PreparationModel
+    feature_names: Sequence[str]
 
     @classmethod
     def prepare(cls, features: DataFrame, preparation: Preparation | None = None) -> Self:
@@ -21,7 +23,7 @@ class ModelMatrix:
         ``features`` is read several times, so it should be a stored table.
         """
         fitted = (preparation or Preparation()).fit(features)
-        return cls(checkpointed(fitted.transform(features)), fitted)
+        return cls(checkpointed(fitted.transform(features)), fitted.feature_names)
 
     @property
     def training(self) -> DataFrame:
@@ -36,3 +38,8 @@ class ModelMatrix:
         return self.loans.where("label IS NULL").select(
             "listing_id", "features", "auditing_date", "due_date", "due_amt"
         )
+
+    def narrowed(self, positions: Sequence[int]) -> Self:
+        """The matrix of all loans with just these features."""
+        names = [self.feature_names[position] for position in positions]
+        return type(self)(with_columns_at(self.loans, positions, "features"), names)

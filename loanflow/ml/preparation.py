@@ -61,6 +61,16 @@ CATEGORICAL_FEATURES = (
     "map_age",
     "id_city",
 )
+# What a row of the matrix keeps beside its vector.
+LOAN_COLUMNS = (
+    "listing_id",
+    "auditing_date",
+    "due_date",
+    "due_amt",
+    "repay_date",
+    "repay_amt",
+    "label",
+)
 # Every task and every tree holds the whole layout of the vector, so its width has to be bounded.
 MAX_INDICATORS = 1_000_000
 
@@ -145,8 +155,6 @@ def count_terms(rows: DataFrame, terms: Column, vocabulary: Sequence[str]) -> Da
 class PreparationModel(Model):
     """A fitted layout. Categories and tags outside it are ignored, and nothing is clipped."""
 
-    KEPT_COLUMNS = ("listing_id", "auditing_date", "due_date", "due_amt", "repay_amt", "label")
-
     def __init__(self, scalings: Sequence[Scaling], indicators: Sequence[str], tags: Sequence[str]):
         super().__init__()
         self.scalings = list(scalings)
@@ -165,7 +173,7 @@ class PreparationModel(Model):
         own_indicators = ", ".join(f"'{column}=' || {column}" for column in columns)
         terms = F.concat(F.expr(f"array_compact(array({own_indicators}))"), tag_tokens("taglist"))
         rows = _with_age_band(dataset).select(
-            F.expr(f"struct({', '.join(self.KEPT_COLUMNS)}) AS loan"),
+            F.expr(f"struct({', '.join(LOAN_COLUMNS)}) AS loan"),
             terms.alias("terms"),
             *(scaling.apply() for scaling in self.scalings),
         )

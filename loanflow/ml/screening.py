@@ -1,0 +1,56 @@
+"""Choosing the columns that trees look at.
+
+MLlib's trees expand every row to the full width of the vector and keep a histogram for every
+column, although a loan sets only a few of the many indicators and tags. One sparse pass over all
+rows and columns finds the ones that are worth this cost.
+"""
+
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.ml.feature import VectorSlicer
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from loanflow.functions.arrays import sized_vector
+
+# Columns that are set for this share of the rows are always kept. There can only be a few of them,
+# and a tree finds patterns in them that a linear score misses.
+DENSE_SHARE = 0.25
+
+
+def promising_columns(rows: DataFrame, sparse_columns: int | None) -> list[int]:
+    """The positions in ``features`` of all dense columns and of the best sparse ones, ascending.
+
+    A sparse column is scored by how much of the variance of the ``label`` indicators it explains
+    under ``weight``. With None, every column that is set at all is kept.
+    """
+    metrics = Summarizer.metrics("sum", "normL2", "numNonZeros", "count")
+    classes = (
+        rows.where("weight > 0")
+        .groupBy("label")
+        .agg(metrics.summary(F.col("features"), F.col("weight")), F.sum("weight"))
+        .collect()
+    )
+    _, summaries, weights = zip(*sorted(classes))
+    sums = np.array([summary["sum"].toArray() for summary in summaries])
+    squares = sum(summary["normL2"].toArray() ** 2 for summary in summaries)
+    times_set = sum(summary["numNonZeros"].toArray() for summary in summaries)
+
+    means = sums.sum(axis=0) / sum(weights)
+    spread = squares - sum(weights) * means**2
+    covariances = sums - np.outer(weights, means)
+    explained = (covariances**2).sum(axis=0) / np.where(spread > 0, spread, np.inf)
+
+    is_dense = times_set >= DENSE_SHARE * sum(summary["count"] for summary in summaries)
+    sparse = np.flatnonzero(~is_dense & (times_set > 0))
+    best = sparse[np.argsort(-explained[sparse], kind="stable")][:sparse_columns]
+    return sorted([*np.flatnonzero(is_dense).tolist(), *best.tolist()]) or [0]
+
+
+def with_columns_at(rows: DataFrame, positions: Sequence[int], name: str) -> DataFrame:
+    """Add, or replace, the vector ``name`` with just these positions of ``features``."""
+    slicer = VectorSlicer(inputCol="features", outputCol="_sliced", indices=list(positions))
+    sliced = slicer.transform(rows)
+    return sliced.withColumn(name, sized_vector("_sliced", len(positions))).drop("_sliced")

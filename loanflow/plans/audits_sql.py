@@ -37,7 +37,7 @@ INPUT_AUDIT = " UNION ALL ".join(
 TEMPLATE_AUDIT = f"""
 SELECT *, 'missing_day' AS problem
 FROM (SELECT listing_id, repay_date FROM ({REPAYMENT_CALENDAR}) EXCEPT FROM forecast_template)
-UNION ALL
+UNION
 SELECT listing_id, repay_date,
        CASE WHEN due_date IS NULL THEN 'unknown_loan'
             WHEN repay_date < auditing_date THEN 'before_loan'

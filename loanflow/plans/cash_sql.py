@@ -52,7 +52,7 @@ _TEMPLATE_DAYS = """
 SELECT l.listing_id, t.repay_date,
        CASE WHEN t.repay_date IS NOT NULL THEN coalesce(l.due_amt * p, 0) END AS repay_amt
 FROM loan_test l
-LEFT JOIN forecast_template t USING (listing_id)
+LEFT JOIN (SELECT DISTINCT * FROM forecast_template) t USING (listing_id)
 LEFT JOIN ({shares}) s
        ON s.listing_id = l.listing_id AND class_id = l.due_date - t.repay_date AND class_id < 32
 """
@@ -124,7 +124,7 @@ SELECT s.listing_id, due_amt, count(repay_date)::INT AS covered_days,
        due_amt * coalesce(sum(p) FILTER (repay_date IS NULL AND class_id < 32), 0) AS dropped_amt,
        due_amt * sum(p) FILTER (class_id = 32) AS overdue_amt
 FROM ({_BY_RATE}) s
-LEFT JOIN forecast_template t
+LEFT JOIN (SELECT DISTINCT * FROM forecast_template) t
        ON t.listing_id = s.listing_id AND repay_date = due_date - class_id AND class_id < 32
 GROUP BY s.listing_id, due_amt
 """

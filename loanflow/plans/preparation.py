@@ -18,7 +18,7 @@ from loanflow.operators.lookup import Lookup
 from loanflow.operators.positions import numbered
 from loanflow.operators.timeline import attach_histories
 from loanflow.plans.inputs import output_folder, read_all_loans, with_terms
-from loanflow.sources.storage import checkpointed, staged
+from loanflow.sources.storage import checkpointed, replace_table, staged
 from loanflow.sources.tables import FeatureInputs, read_table
 
 
@@ -27,10 +27,23 @@ def stored_features(spark: SparkSession, data_dir: str, point_in_time: bool = Fa
     return staged(build_features(FeatureInputs.read(spark, data_dir), point_in_time), "features")
 
 
-def model_matrix(spark: SparkSession, data_dir: str, fill: bool = True) -> DataFrame:
-    """Encode, scale and fill the features into one sparse vector per loan, and list its entries."""
-    matrix = ModelMatrix.prepare(stored_features(spark, data_dir), Preparation(fill))
-    return matrix.preparation.to_rows(matrix.loans)
+def prepared_matrix(spark: SparkSession, data_dir: str, point_in_time: bool = False) -> ModelMatrix:
+    """The matrix that all models learn from, as its training and scoring loans."""
+    return ModelMatrix.prepare(stored_features(spark, data_dir, point_in_time))
+
+
+def model_matrix(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, fill: bool = True
+) -> DataFrame:
+    """Encode, scale and fill the features into one sparse vector per loan, and list its entries.
+
+    The vectors go to ``matrix.parquet`` with each loan's dates and ``due_amt``, and with ``label``
+    and ``repay_amt`` for training loans.
+    """
+    features = stored_features(spark, data_dir)
+    fitted = Preparation(fill).fit(features)
+    loans = replace_table(fitted.transform(features), output_folder(spark, output_dir), "matrix")
+    return fitted.to_rows(loans)
 
 
 def saved_preparation_matrix(
