@@ -31,7 +31,7 @@ def daily_behavior(events: DataFrame) -> DataFrame:
 def behavior_history(events: DataFrame) -> History:
     """The counts of all events before the midnight with which a loan's day begins."""
     days = daily_behavior(events).withColumnRenamed("event_date", "day")
-    return History.plain([days], {name: timeline.total(name) for name in BEHAVIOR_COUNTS})
+    return History.plain(days, {name: timeline.total(name) for name in BEHAVIOR_COUNTS})
 
 
 def with_behavior_shares(loans: DataFrame) -> DataFrame:

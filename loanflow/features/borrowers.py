@@ -16,13 +16,14 @@ from loanflow.sources.schemas import BORROWER_PROFILE
 def oldest_profile_history(user_info: DataFrame) -> History:
     """The borrower's oldest profile, even if it was recorded after the loan."""
     profiles = user_info.groupBy("user_id").agg(_first_profile())
-    return _history(profiles, timeline.EVER)
+    return History(borrowers=[profiles], features=_features())
 
 
 def known_profile_history(user_info: DataFrame) -> History:
     """The newest profile that was recorded before the loan's day."""
     profiles = user_info.groupBy("user_id", F.col("insertdate").alias("day")).agg(_first_profile())
-    return _history(profiles, timeline.BEFORE)
+    carried = {"profile": timeline.newest("profile")}
+    return History(days=[profiles], carried=carried, features=_features())
 
 
 def _first_profile() -> Column:
@@ -30,15 +31,9 @@ def _first_profile() -> Column:
     return F.expr(f"min(struct(insertdate AS info_insert_date, {nulls_last})) AS profile")
 
 
-def _history(profiles: DataFrame, window: str) -> History:
-    return History(
-        facts=[profiles],
-        carried={"profile": timeline.newest("profile", window)},
-        features={
-            **{c: F.expr(f"profile.{c}") for c in [*BORROWER_PROFILE, "info_insert_date"]},
-            "same_province_label": province_mismatch(
-                "profile.cell_province", "profile.id_province"
-            ),
-            "map_age": age_band("profile.age"),
-        },
-    )
+def _features() -> dict[str, Column]:
+    return {
+        **{c: F.expr(f"profile.{c}") for c in [*BORROWER_PROFILE, "info_insert_date"]},
+        "same_province_label": province_mismatch("profile.cell_province", "profile.id_province"),
+        "map_age": age_band("profile.age"),
+    }

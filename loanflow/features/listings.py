@@ -22,7 +22,7 @@ def listing_history(listings: DataFrame, recent_days: int = RECENT_DAYS) -> Hist
         F.count("*").alias("listings"), moments.summarize("principal").alias("principals")
     )
     return History(
-        facts=[days],
+        days=[days],
         centres={"principal_centre": moments.first_mean("principals", timeline.THROUGH)},
         carried={
             "listings": timeline.total("listings"),
@@ -104,4 +104,4 @@ def _stretches(line: DataFrame) -> History:
         "oldest": F.expr(f"min(oldest) OVER ({timeline.BEFORE})"),
         "latest": timeline.newest("latest"),
     }
-    return History.plain([days], carried)
+    return History.plain(days, carried)

@@ -32,7 +32,7 @@ def advance_history(repay_logs: DataFrame) -> History:
         .agg(moments.summarize("early_repay_days").alias("advances"))
     )
     return History(
-        facts=[days],
+        days=[days],
         centres={"advance_centre": moments.first_mean("advances", timeline.THROUGH)},
         carried={"advances": moments.merge("advances", "advance_centre", timeline.BEFORE)},
         features={
@@ -54,7 +54,7 @@ def lateness_history(repay_logs: DataFrame) -> History:
         )
     )
     carried = {name: timeline.total(name) for name in ("due_instalments", "late_instalments")}
-    return History.plain([days], carried)
+    return History.plain(days, carried)
 
 
 def repayment_profiles(repay_logs: DataFrame) -> DataFrame:
@@ -72,14 +72,8 @@ def repayment_profiles(repay_logs: DataFrame) -> DataFrame:
 
 def whole_repayment_history(repay_logs: DataFrame) -> History:
     """The borrower's profile without a date bound, which can include the loan's own outcome."""
-    profiles = repayment_profiles(repay_logs).selectExpr(
-        "user_id", f"struct({', '.join(REPAYMENT_PROFILE)}) AS repayment_profile"
-    )
-    return History(
-        facts=[profiles],
-        carried={"repayment_profile": timeline.newest("repayment_profile", timeline.EVER)},
-        features={name: F.expr(f"repayment_profile.{name}") for name in REPAYMENT_PROFILE},
-    )
+    features = {name: F.expr(name) for name in REPAYMENT_PROFILE}
+    return History(borrowers=[repayment_profiles(repay_logs)], features=features)
 
 
 def known_repayment_history(repay_logs: DataFrame, loans: DataFrame) -> History:
@@ -96,7 +90,7 @@ def known_repayment_history(repay_logs: DataFrame, loans: DataFrame) -> History:
     )
     medians = running_medians(instalments, loan_days(loans), ["user_id"], _MEDIAN_OF)
     return History(
-        facts=[due, settled, medians],
+        days=[due, settled, medians],
         centres={
             "early_centre": moments.first_mean("early_days", timeline.THROUGH),
             "amount_centre": moments.first_mean("amounts", timeline.THROUGH),

@@ -24,7 +24,7 @@ class FeatureStore:
 
     def create(self, inputs: FeatureInputs) -> None:
         """Store the features of ``inputs`` as delivery 0, unless that has been done."""
-        if self.table.last_change() is None:
+        if not self.table.has(0):
             self.table.upsert(0, build_features(inputs).withColumn("added_in", F.lit(0)))
 
     def merge(self, number: int, earlier: FeatureInputs, delivery: FeatureInputs) -> None:
@@ -33,8 +33,7 @@ class FeatureStore:
         ``earlier`` holds all rows that came before it. The merge takes effect as a whole or not at
         all, and repeating a number changes nothing.
         """
-        reached = self.table.last_change()
-        if reached is not None and number <= reached:
+        if self.table.has(number):
             return
         inputs = earlier.union(delivery)
         stale = checkpointed(self._stale_loans(inputs, delivery, number))

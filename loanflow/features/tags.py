@@ -26,7 +26,7 @@ def current_tag_history(user_taglist: DataFrame) -> History:
     A borrower who was tagged again later therefore has no list; ``known_tag_history`` avoids this.
     """
     return History(
-        facts=[_daily_snapshots(user_taglist)],
+        days=[_daily_snapshots(user_taglist)],
         carried={
             "tags": timeline.newest("tags"),
             "last_tagged": timeline.newest("tags.insertdate", timeline.EVER),
@@ -41,7 +41,7 @@ def current_tag_history(user_taglist: DataFrame) -> History:
 def known_tag_history(user_taglist: DataFrame) -> History:
     """The newest non-null list that was recorded before the loan's day."""
     return History(
-        facts=[_daily_snapshots(user_taglist.where("taglist IS NOT NULL"))],
+        days=[_daily_snapshots(user_taglist.where("taglist IS NOT NULL"))],
         carried={"tags": timeline.newest("tags")},
         features={
             "taglist": F.expr("tags.taglist"),

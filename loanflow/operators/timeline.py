@@ -10,7 +10,6 @@ the loans on a salted key, so that one borrower's busiest day is still shared am
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -43,29 +42,30 @@ def newest(column: str, window: str = BEFORE) -> Column:
     return F.expr(f"last({column}, true) OVER ({window})")
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, kw_only=True)
 class History:
     """One family of facts about borrowers, and how loans read it.
 
     Attributes:
-        facts: frames of ``user_id``, ``day`` and measures, with one row per borrower and day. A
-            frame without ``day`` has one row per borrower, which precedes all days.
+        days: frames of ``user_id``, ``day`` and measures, with one row per borrower and day.
+        centres: window expressions over the measures that ``carried`` builds on.
         carried: window expressions over the measures.
-        features: the columns that loans receive, computed from ``carried`` and ``day``.
-        centres: window expressions that ``carried`` builds on.
+        borrowers: frames with one row per ``user_id``, for facts that do not depend on the day.
+        features: what loans receive, computed from ``carried``, ``borrowers`` and ``day``.
 
     Histories that are attached together share a timeline, so their names must differ.
     """
 
-    facts: Sequence[DataFrame]
-    carried: Mapping[str, Column]
-    features: Mapping[str, Column]
+    days: Sequence[DataFrame] = ()
     centres: Mapping[str, Column] = field(default_factory=dict)
+    carried: Mapping[str, Column] = field(default_factory=dict)
+    borrowers: Sequence[DataFrame] = ()
+    features: Mapping[str, Column]
 
     @classmethod
-    def plain(cls, facts: Sequence[DataFrame], carried: Mapping[str, Column]) -> Self:
+    def plain(cls, days: DataFrame, carried: Mapping[str, Column]) -> Self:
         """A history whose features are just the carried values."""
-        return cls(facts, carried, features={name: F.expr(name) for name in carried})
+        return cls(days=[days], carried=carried, features={name: F.expr(name) for name in carried})
 
 
 def loan_days(loans: DataFrame) -> DataFrame:
@@ -76,22 +76,23 @@ def loan_days(loans: DataFrame) -> DataFrame:
 def attach_histories(loans: DataFrame, *histories: History) -> DataFrame:
     """Give each loan the features of ``histories`` as of its ``auditing_date``."""
     salted = with_salt(loans, ["listing_id"])
-    timeline = reduce(
-        lambda rows, facts: rows.unionByName(facts, allowMissingColumns=True),
-        [facts for history in histories for facts in history.facts],
-        salted.selectExpr("user_id", "auditing_date AS day", SALT).distinct(),
-    )
+    timeline = salted.selectExpr("user_id", "auditing_date AS day", SALT).distinct()
     centres, carried, features = {}, {}, {}
     for history in histories:
+        for days in history.days:
+            timeline = timeline.unionByName(days, allowMissingColumns=True)
         centres |= history.centres
         carried |= history.carried
         features |= history.features
-    known = (
-        timeline.withColumns(centres)
-        .select("user_id", "day", SALT, *named(carried))
-        .where(f"{SALT} IS NOT NULL")
-        .select("user_id", F.col("day").alias("auditing_date"), SALT, *named(features))
-    )
+
+    known = timeline.withColumns(centres).select("user_id", "day", SALT, *named(carried))
+    known = known.where(f"{SALT} IS NOT NULL")
+    # Both sides of these joins are partitioned by borrower already.
+    for history in histories:
+        for borrowers in history.borrowers:
+            known = known.join(borrowers, "user_id", "left")
+    known = known.select("user_id", F.expr("day AS auditing_date"), SALT, *named(features))
+
     joined = salted.join(known, ["user_id", "auditing_date", SALT], "left")
     return joined.selectExpr(*loans.columns, *features)
 

@@ -12,6 +12,8 @@ from loanflow.operators.timeline import History, attach_histories
 from loanflow.plans.inputs import read_all_loans
 from loanflow.sources.tables import FeatureInputs, read_table
 
+__all__ = ["input_audit", "template_audit", "leakage_audit"]
+
 
 def input_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count missing matches, impossible dates, repeated rows and conflicting snapshots."""
@@ -105,18 +107,16 @@ def _foresight(instalments: DataFrame, user_info: DataFrame, user_taglist: DataF
         F.max("insertdate").alias("tagged"), F.count("taglist").alias("lists")
     )
     return History(
-        facts=[
-            instalments.groupBy("user_id").agg(F.max("due_date").alias("last_due")),
-            user_info.groupBy("user_id").agg(F.min("insertdate").alias("first_profile")),
-            tag_days,
-        ],
+        days=[tag_days],
         carried={
-            "last_due": timeline.newest("last_due", timeline.EVER),
-            "first_profile": timeline.newest("first_profile", timeline.EVER),
             "last_tagged": timeline.newest("tagged", timeline.EVER),
             "tagged": timeline.newest("tagged"),
             "lists": timeline.total("lists"),
         },
+        borrowers=[
+            instalments.groupBy("user_id").agg(F.max("due_date").alias("last_due")),
+            user_info.groupBy("user_id").agg(F.min("insertdate").alias("first_profile")),
+        ],
         features={
             "later_instalments": F.expr("last_due >= day"),
             "later_profile": F.expr("first_profile >= day"),

@@ -13,6 +13,15 @@ from loanflow.plans.inputs import read_test_loans, read_training_loans, with_ter
 from loanflow.sources.storage import checkpointed
 from loanflow.sources.tables import read_table
 
+__all__ = [
+    "daily_cash_backtest",
+    "portfolio_daily_error",
+    "fold_probability_errors",
+    "out_of_fold_frequencies",
+    "walk_forward_backtest",
+    "overdue_rule_effect",
+]
+
 
 def daily_cash_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the baseline's expected cash against what came in, on time and late, day by day."""

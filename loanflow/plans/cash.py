@@ -14,6 +14,17 @@ from loanflow.plans.inputs import output_folder, read_test_loans, read_training_
 from loanflow.sources.csv_files import write_forecast, write_template
 from loanflow.sources.tables import read_table
 
+__all__ = [
+    "baseline_repayment_forecast",
+    "repayment_calendar",
+    "daily_expected_cash",
+    "portfolio_daily_forecast",
+    "rate_class_probabilities",
+    "overdue_rule_cash_flow",
+    "blended_overdue_probabilities",
+    "forecast_reconciliation",
+]
+
 
 def baseline_repayment_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, name: str = "baseline"

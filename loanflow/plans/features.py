@@ -12,6 +12,25 @@ from loanflow.sources.csv_files import FEATURE_FILE, read_feature_file, write_fe
 from loanflow.sources.storage import replace_table
 from loanflow.sources.tables import FeatureInputs, read_table
 
+__all__ = [
+    "loan_feature_table",
+    "asof_feature_table",
+    "feature_file_roundtrip",
+    "labelled_loans",
+    "calendar_features",
+    "cohort_rate_features",
+    "prior_loan_features",
+    "prior_loan_pairs",
+    "prior_repayment_features",
+    "prior_behavior_features",
+    "borrower_features",
+    "asof_borrower_features",
+    "tag_features",
+    "asof_tag_features",
+    "repayment_profile",
+    "asof_repayment_profile",
+]
+
 
 def loan_feature_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from loanflow.sources.delivered import LoadedTable, load_delivered_tables
 
+__all__ = ["load_csv_files"]
+
 
 def load_csv_files(spark: SparkSession, csv_dir: str, output_dir: str) -> DataFrame:
     """Load the eight delivered CSV files into typed tables and report on every column.

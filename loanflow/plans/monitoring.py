@@ -10,6 +10,14 @@ from loanflow.ml.preparation import NUMERIC_FEATURES
 from loanflow.operators.sketches import frequent_values, rolling_distinct
 from loanflow.sources.tables import FeatureInputs, read_table
 
+__all__ = [
+    "train_test_drift",
+    "approx_feature_quantiles",
+    "approx_cohort_rates",
+    "approx_frequent_tags",
+    "approx_active_borrowers",
+]
+
 PERCENTS = (1, 25, 50, 75, 99)
 # The inverse of the largest error in rank that a quantile sketch may make.
 QUANTILE_ACCURACY = 2_000

@@ -21,6 +21,15 @@ from loanflow.plans.inputs import output_folder, read_all_loans, with_terms
 from loanflow.sources.storage import checkpointed, replace_table, staged
 from loanflow.sources.tables import FeatureInputs, read_table
 
+__all__ = [
+    "model_matrix",
+    "saved_preparation_matrix",
+    "scaled_features",
+    "one_hot_features",
+    "tag_vocabulary",
+    "loan_tag_counts",
+]
+
 
 def stored_features(spark: SparkSession, data_dir: str, point_in_time: bool = False) -> DataFrame:
     """The feature table, computed once for the several passes that preparation makes over it."""

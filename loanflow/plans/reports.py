@@ -12,6 +12,8 @@ from loanflow.operators.timeline import attach_histories
 from loanflow.plans.inputs import read_training_loans, with_terms
 from loanflow.sources.tables import read_table
 
+__all__ = ["repayment_timing_curve", "overdue_rate_by_segment", "tag_overdue_rates"]
+
 SEGMENTS = (
     "gender",
     "map_age",

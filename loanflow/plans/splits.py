@@ -8,6 +8,14 @@ from loanflow.operators.folds import with_contiguous_folds, with_holdout, with_s
 from loanflow.operators.positions import numbered
 from loanflow.plans.inputs import read_all_loans, read_training_loans
 
+__all__ = [
+    "stratified_holdout",
+    "stratified_folds",
+    "contiguous_folds",
+    "class_weights",
+    "training_slice",
+]
+
 QUICK_RUN_LOANS = 20_000
 
 

@@ -69,6 +69,11 @@ class StoredTable:
     def last_change(self) -> int | None:
         return max((part.number for part in self._parts()), default=None)
 
+    def has(self, number: int) -> bool:
+        """Whether the table has reached change ``number``."""
+        last = self.last_change()
+        return last is not None and last >= number
+
     def upsert(self, number: int, rows: DataFrame) -> None:
         """Merge ``rows`` in as change ``number``, unless the table has reached that number."""
         live = _live(self._parts())

@@ -54,7 +54,7 @@ class PriorBehaviorFeatures(UpsertJob):
     def absorb(self, batch: DataFrame, number: int) -> None:
         """The first batch inserts every loan. Later ones add to the loans that they precede."""
         history = behavior_history(batch)
-        if self.table.last_change() is None:
+        if not self.table.has(0):
             self.table.upsert(number, attach_histories(self.loans, history))
             return
         loans = _borrowers(batch).prefilter(self.loans, _BORROWER)

@@ -29,7 +29,11 @@ class ExpectedCash(UpsertJob):
         self.table = self._table("days", schema, replace_by("repay_date"))
 
     def absorb(self, batch: DataFrame, number: int) -> None:
-        self.table.upsert(number, batch)
+        if self.table.has(number):
+            # A replayed batch must be computed even so, or the aggregate's state would miss it.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self.table.upsert(number, batch)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         totals = daily_totals(self.model.predict(with_day_term(stream)))

@@ -1,18 +1,20 @@
 """Comparing Spark results with DuckDB, and building small tables."""
 
+import csv
 import os
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
-from loanflow.session import create_session
-from loanflow.sources.schemas import INPUT_TABLES
+from loanflow.session import create_session, small_table
+from loanflow.sources.schemas import INPUT_TABLES, ddl
 
 
-def local_session():
+def local_session() -> SparkSession:
     spark = create_session(
         "loanflow-tests",
         {
@@ -32,6 +34,32 @@ def data_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def table(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
+    """The input table ``name`` with just these rows."""
+    return small_table(spark, rows, ddl(INPUT_TABLES[name]))
+
+
+def write_tables(spark: SparkSession, folder: Path, tables: dict[str, list[tuple]]) -> str:
+    """Write all input tables; those that are not given are empty."""
+    for name in INPUT_TABLES:
+        pq.write_table(table(spark, name, tables.get(name, [])).toArrow(), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def by_key(rows: DataFrame, *columns: str) -> dict:
+    """Map the first of ``columns`` to a tuple of the others, or to the only other."""
+    return {r[0]: r[1] if len(r) == 2 else tuple(r[1:]) for r in rows.select(*columns).collect()}
+
+
+def read_csv_folder(folder: Path, encoding: str = "utf-8") -> list[dict]:
+    """Read the part files of a CSV output in order, without Spark."""
+    rows = []
+    for part in sorted(folder.glob("part-*")):
+        with open(part, encoding=encoding, newline="") as file:
+            rows += csv.DictReader(file)
+    return rows
+
+
 def run_sql(sql: str, folder: str, **results: pa.Table) -> pa.Table:
     """Run DuckDB SQL over the input tables in ``folder`` and any named ``results``."""
     with duckdb.connect() as connection:
@@ -53,7 +81,11 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
-    order = [(f.name, "ascending") for f in actual.schema if not pa.types.is_floating(f.type)]
+    order = [
+        (field.name, "ascending")
+        for field in actual.schema
+        if not (pa.types.is_floating(field.type) or pa.types.is_nested(field.type))
+    ]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
         got, wanted = actual[name], expected[name]
