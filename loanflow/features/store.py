@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanflow.features.table import build_features, priced_loans, with_borrower_features
+from loanflow.features.table import borrower_histories, build_features, priced_loans, with_histories
 from loanflow.operators.lookup import Lookup
 from loanflow.sources.schemas import FEATURE_TABLE
 from loanflow.sources.storage import checkpointed
@@ -39,7 +39,7 @@ class FeatureStore:
         stale = checkpointed(self._stale_loans(inputs, delivery, number))
         borrowers = Lookup.of(stale.select("user_id").distinct())
         theirs = FeatureInputs(*(borrowers.prefilter(table, ["user_id"]) for table in inputs))
-        self.table.upsert(number, with_borrower_features(stale, theirs))
+        self.table.upsert(number, with_histories(stale, borrower_histories(theirs)))
 
     def read(self) -> DataFrame:
         """The features, with ``is_new`` for the loans of the last delivery."""

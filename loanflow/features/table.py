@@ -1,5 +1,8 @@
 """The feature table: one row of 59 columns per training and test loan."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from loanflow.features.behavior import behavior_history
@@ -13,7 +16,8 @@ from loanflow.features.repayments import (
     whole_repayment_history,
 )
 from loanflow.features.tags import current_tag_history, known_tag_history
-from loanflow.operators.timeline import attach_histories
+from loanflow.operators.timeline import History, attach_histories
+from loanflow.session import side_by_side
 from loanflow.sources.schemas import FEATURE_TABLE
 from loanflow.sources.tables import FeatureInputs
 
@@ -25,8 +29,11 @@ def build_features(inputs: FeatureInputs, point_in_time: bool = False) -> DataFr
     ``point_in_time`` so are the repayment profile, the borrower's profile and the tags, and no
     feature can then hold the loan's own outcome.
     """
-    loans = with_borrower_features(priced_loans(inputs), inputs, point_in_time)
-    return loans.selectExpr(*FEATURE_TABLE)
+    loans, histories = side_by_side(
+        inputs.loan_train.sparkSession,
+        [partial(priced_loans, inputs), partial(borrower_histories, inputs, point_in_time)],
+    )
+    return with_histories(loans, histories).selectExpr(*FEATURE_TABLE)
 
 
 def priced_loans(inputs: FeatureInputs) -> DataFrame:
@@ -35,25 +42,27 @@ def priced_loans(inputs: FeatureInputs) -> DataFrame:
     return with_cohort_rate(with_listing_terms(loans, inputs.listing_info))
 
 
-def with_borrower_features(
-    loans: DataFrame, inputs: FeatureInputs, point_in_time: bool = False
-) -> DataFrame:
-    """Complete any subset of ``priced_loans``. Only their borrowers' rows of ``inputs`` matter."""
+def borrower_histories(inputs: FeatureInputs, point_in_time: bool = False) -> list[History]:
+    """All that the table says about a borrower, which depends on that borrower's rows alone."""
     histories = [
         listing_history(inputs.listing_info),
         advance_history(inputs.user_repay_logs),
         behavior_history(inputs.user_behavior_logs),
     ]
     if point_in_time:
-        histories += [
+        loans = all_loans(inputs.loan_train, inputs.loan_test)
+        return histories + [
             known_profile_history(inputs.user_info),
             known_tag_history(inputs.user_taglist),
             known_repayment_history(inputs.user_repay_logs, loans),
         ]
-    else:
-        histories += [
-            oldest_profile_history(inputs.user_info),
-            current_tag_history(inputs.user_taglist),
-            whole_repayment_history(inputs.user_repay_logs),
-        ]
+    return histories + [
+        oldest_profile_history(inputs.user_info),
+        current_tag_history(inputs.user_taglist),
+        whole_repayment_history(inputs.user_repay_logs),
+    ]
+
+
+def with_histories(loans: DataFrame, histories: Sequence[History]) -> DataFrame:
+    """Complete the features of any of the ``priced_loans``."""
     return with_calendar(with_listing_changes(attach_histories(loans, *histories)))

@@ -23,16 +23,14 @@ from typing import NamedTuple, Self
 import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanflow.functions.arrays import array_literal, class_label
 from loanflow.functions.probabilities import log_loss
 from loanflow.functions.repayment import CLASS_COUNT
-from loanflow.ml.screening import promising_columns, with_columns_at
-from loanflow.ml.trees import LEAF, Tree, read_trees, with_trees
+from loanflow.ml.tree_inputs import promising_columns, with_columns_at, without_tiny_partitions
+from loanflow.ml.trees import Tree, apply_trees, leaf_totals, read_trees
 from loanflow.operators.folds import SEED
 from loanflow.sources.storage import checkpointed, read_document, write_document
 
@@ -113,7 +111,8 @@ class BoostedTreesModel(Model):
         return Counter(c for tree in self.trees for c in tree.columns if c is not None)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return _update(dataset.withColumn("probs", array_literal(self.shares, "double")), self.trees)
+        rows = dataset.withColumn("probs", array_literal(self.shares, "double"))
+        return apply_trees(rows, self.trees)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Save the model in a folder that holds none yet."""
@@ -149,7 +148,8 @@ class BoostedTrees(Estimator):
         stops_early = "held_out" in dataset.columns
         defaults = {"weight": F.lit(1.0), "held_out": F.lit(False)}
         rows = dataset.withColumns({c: v for c, v in defaults.items() if c not in dataset.columns})
-        shares = self._class_shares(rows.where(_FITTED))
+        shares, count = self._class_shares(rows.where(_FITTED))
+        rows = without_tiny_partitions(rows, count)
         trees, curve, best = [], [], 0
         with closing(self._stages(rows, shares, trace=stops_early)) as stages:
             for new_trees, updated in stages:
@@ -176,7 +176,7 @@ class BoostedTrees(Estimator):
                 trees = self._weigh(fitted, self._grow(fitted, shares, count, settings.seed + done))
                 if len(cached) > 1:
                     cached.pop(0).unpersist()
-                rows = _update(rows, trees, trace)
+                rows = apply_trees(rows, trees, trace)
                 if done + count < settings.max_rounds:
                     rows = rows if number % CHECKPOINT_STAGES else checkpointed(rows)
                     cached.append(rows.persist())
@@ -185,12 +185,15 @@ class BoostedTrees(Estimator):
             for frame in reversed(cached):
                 frame.unpersist()
 
-    def _class_shares(self, rows: DataFrame) -> list[float]:
-        found = dict(rows.groupBy("label").agg(F.sum("weight")).collect())
+    def _class_shares(self, rows: DataFrame) -> tuple[list[float], int]:
+        """Each class's share of the weight, and the number of rows."""
+        found = rows.groupBy("label").agg(F.sum("weight"), F.count("*")).collect()
         if not found:
             raise ValueError("There are no loans to fit")
-        weights = [found.get(label, UNSEEN_CLASS_WEIGHT) for label in range(self.classes)]
-        return [weight / sum(weights) for weight in weights]
+        labels, totals, counts = map(list, zip(*found))
+        weights = np.full(self.classes, UNSEEN_CLASS_WEIGHT)
+        weights[labels] = totals
+        return (weights / weights.sum()).tolist(), sum(counts)
 
     def _grow(self, rows: DataFrame, shares: Sequence[float], count: int, seed: int) -> list[Tree]:
         """Grow trees under weights that cancel what the model knows already.
@@ -223,19 +226,8 @@ class BoostedTrees(Estimator):
 
     def _weigh(self, rows: DataFrame, trees: Sequence[Tree]) -> list[Tree]:
         """Give the trees their factors: observed over expected weight, smoothed and damped."""
-        own_class_and_probs = F.expr("transform(probs, (p, k) -> IF(k = label, 1D, 0D)) || probs")
-        sums = (
-            with_trees(rows, trees)
-            .withColumn("both", array_to_vector(own_class_and_probs))
-            .selectExpr("weight", "both", f"posexplode(transform(trees, tree -> {LEAF}))")
-            .groupBy("pos", "col")
-            .agg(Summarizer.sum(F.col("both"), F.col("weight")))
-            .collect()
-        )
-        factors = np.ones((len(trees), 2**self.settings.max_depth, self.classes))
-        for tree, leaf, both in sums:
-            observed, expected = np.split(both.toArray() + self.settings.smoothing, 2)
-            factors[tree, leaf] = (observed / expected) ** self.settings.learning_rate
+        observed, expected = leaf_totals(rows, trees, self.classes) + self.settings.smoothing
+        factors = (observed / expected) ** self.settings.learning_rate
         return [tree._replace(factors=table.tolist()) for tree, table in zip(trees, factors)]
 
     def _scores(self, rows: DataFrame, rounds: int) -> list[RoundScore]:
@@ -243,32 +235,3 @@ class BoostedTrees(Estimator):
         metrics = F.array(*(self.metric(f"true_probs[{index}]") for index in range(rounds)))
         sides = dict(rows.groupBy("held_out").agg(metrics).collect())
         return [RoundScore(*pair) for pair in zip(sides[False], sides.get(True, ()))]
-
-
-def _update(rows: DataFrame, trees: Sequence[Tree], trace: bool = False) -> DataFrame:
-    """Apply trees to ``probs``. ``trace`` adds ``true_probs``: the label's share after each one."""
-
-    def times_factors(odds: str) -> str:
-        return f"zip_with({odds}, tree.factors[{LEAF}], (p, factor) -> p * factor)"
-
-    def given_total(odds: str, result: str) -> str:
-        return f"aggregate({odds}, 0D, (total, p) -> total + p, total -> {result})"
-
-    kept = [name for name in rows.columns if name not in ("probs", "true_probs")]
-    rows = with_trees(rows, trees)
-    if trace:
-        extended = f"array_append(steps, {times_factors('element_at(steps, -1)')})"
-        true_prob = given_total("step", "step[label] / total")
-        rows = rows.selectExpr(
-            *kept, f"aggregate(trees, array(probs), (steps, tree) -> {extended}) AS steps"
-        ).selectExpr(
-            *kept,
-            "element_at(steps, -1) AS odds",
-            f"transform(slice(steps, 2, {len(trees)}), step -> {true_prob}) AS true_probs",
-        )
-        kept.append("true_probs")
-    else:
-        odds = f"aggregate(trees, probs, (odds, tree) -> {times_factors('odds')})"
-        rows = rows.selectExpr(*kept, f"{odds} AS odds")
-    normalized = given_total("odds", "transform(odds, p -> p / total)")
-    return rows.selectExpr(*kept, f"{normalized} AS probs")

@@ -100,7 +100,7 @@ class Stacking(Estimator):
         loans = with_contiguous_folds(dataset, self.folds)
         first_level = OutOfFoldModels(self.bases, loans, self.folds)
         opinions = _as_features(first_level.score_training(loans), first_level.names)
-        second_level = self.second_level.fit(checkpointed(opinions.select("features", "label").hint("rebalance")))
+        second_level = self.second_level.fit(checkpointed(opinions.select("features", "label")))
         return StackedModel(first_level, second_level)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loanflow.functions.arrays import class_label
 from loanflow.functions.repayment import CLASS_COUNT
-from loanflow.ml.screening import promising_columns, with_columns_at
+from loanflow.ml.tree_inputs import promising_columns, with_columns_at, without_tiny_partitions
 from loanflow.operators.folds import SEED
 from loanflow.sources.storage import read_document, write_document
 
@@ -63,6 +63,7 @@ class Forest(Estimator):
     def _fit(self, dataset: DataFrame) -> ForestModel:
         settings = self.settings
         rows = dataset.select("features", class_label("label", CLASS_COUNT))
+        rows = without_tiny_partitions(rows, rows.count())
         columns = promising_columns(rows.withColumn("weight", F.lit(1.0)), settings.sparse_columns)
         classifier = RandomForestClassifier(
             featuresCol="offered",

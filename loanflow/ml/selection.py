@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from loanflow.functions.arrays import vector_size
 from loanflow.ml.boosting import BoostedTrees, BoostingSettings
-from loanflow.ml.screening import with_columns_at
+from loanflow.ml.tree_inputs import with_columns_at
 from loanflow.operators.folds import with_holdout
 from loanflow.session import small_table
 

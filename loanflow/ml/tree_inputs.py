@@ -1,8 +1,8 @@
-"""Choosing the columns that trees look at.
+"""Shaping rows for MLlib's trees.
 
-MLlib's trees expand every row to the full width of the vector and keep a histogram for every
-column, although a loan sets only a few of the many indicators and tags. One sparse pass over all
-rows and columns finds the ones that are worth this cost.
+They expand every row to the full width of the vector, although a loan sets only a few of the many
+indicators and tags, and every partition ships a histogram for every column and node. So they are
+given only the columns that are worth it, in partitions that are worth it.
 """
 
 from collections.abc import Sequence
@@ -18,6 +18,12 @@ from loanflow.functions.arrays import sized_vector
 # Columns that are set for this share of the rows are always kept. There can only be a few of them,
 # and a tree finds patterns in them that a linear score misses.
 DENSE_SHARE = 0.25
+MIN_PARTITION_ROWS = 10_000
+
+
+def without_tiny_partitions(rows: DataFrame, count: int) -> DataFrame:
+    """Merge partitions whose histograms would outweigh their rows. Large inputs stay as they are."""
+    return rows.coalesce(max(count // MIN_PARTITION_ROWS, 1))
 
 
 def promising_columns(rows: DataFrame, sparse_columns: int | None) -> list[int]:

@@ -1,26 +1,30 @@
-"""Fitted trees as plain values, so that any number of them is applied by one SQL expression."""
+"""Trees whose leaves hold a factor for each class, applied to Arrow batches.
+
+This is the only place where rows pass through Python. As SQL, the trees would either be interpreted
+at many times the cost, or compiled from an expression that grows with every round.
+"""
 
 import re
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from loanflow.ml.tree_inputs import with_columns_at
 
-from loanflow.functions.arrays import array_literal
-from loanflow.ml.screening import with_columns_at
+# Tasks carry the few lines that they need, so executors do not have to have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A line of MLlib's description of a tree: a split, or a leaf.
 _NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict:")
 
-# The leaf that the row's ``values`` reach in ``tree``; both come from ``with_trees``.
-LEAF = """
-    aggregate(
-        sequence(1, tree.depth), 0,
-        (node, level) -> 2 * node + IF(values[tree.columns[node]] > tree.thresholds[node], 2, 1),
-        node -> node - size(tree.columns))"""
-
 
 class Tree(NamedTuple):
     """A full binary tree, in which node ``i`` has the children ``2i + 1`` and ``2i + 2``.
@@ -29,11 +33,19 @@ class Tree(NamedTuple):
     split have None for both and send all rows left. ``factors`` has a list for each leaf.
     """
 
-    depth: int
     columns: Sequence[int | None]
     thresholds: Sequence[float | None]
     factors: Sequence[Sequence[float]] = ()
 
+    def leaves(self, values: np.ndarray) -> np.ndarray:
+        """The leaf that each row of ``values`` reaches."""
+        columns = np.array([column or 0 for column in self.columns])
+        thresholds = np.array([np.inf if t is None else t for t in self.thresholds])
+        rows, nodes = np.arange(len(values)), np.zeros(len(values), dtype=int)
+        for _ in range(len(columns).bit_length()):
+            nodes = 2 * nodes + 1 + (values[rows, columns[nodes]] > thresholds[nodes])
+        return nodes - len(columns)
+
 
 def read_trees(
     forest: RandomForestClassificationModel, depth: int, positions: Sequence[int]
@@ -50,21 +62,79 @@ def read_trees(
         return tree
 
     splits = 2**depth - 1
-    return [
-        read_below(Tree(depth, [None] * splits, [None] * splits), 0)
-        for _ in range(forest.getNumTrees)
-    ]
+    return [read_below(Tree([None] * splits, [None] * splits), 0) for _ in range(forest.getNumTrees)]
+
+
+def apply_trees(rows: DataFrame, trees: Sequence[Tree], trace: bool = False) -> DataFrame:
+    """Multiply ``probs`` by each tree's factors and normalise.
+
+    ``trace`` also sets ``true_probs``: the probability of the row's ``label`` after each tree.
+    """
+    narrowed, trees = _with_values(rows, trees)
+
+    @F.arrow_udf("probs array<double>, true_probs array<double>")
+    def updated(values: pa.Array, probs: pa.Array, labels: pa.Array) -> pa.Array:
+        values, probs, true_probs = _to_matrix(values), _to_matrix(probs), []
+        for tree in trees:
+            probs = probs * np.array(tree.factors)[tree.leaves(values)]
+            probs /= probs.sum(axis=1, keepdims=True)
+            if trace:
+                true_probs.append(probs[np.arange(len(probs)), labels.to_numpy()])
+        results = probs, np.reshape(true_probs, (len(true_probs), len(probs))).T
+        return pa.StructArray.from_arrays(list(map(_to_lists, results)), ["probs", "true_probs"])
+
+    result = updated("_values", "probs", F.col("label") if trace else F.lit(0))
+    names = ["probs", "true_probs"] if trace else ["probs"]
+    return narrowed.withColumn("_result", result).selectExpr(
+        *(f"`{name}`" for name in rows.columns if name not in names),
+        *(f"_result.{name}" for name in names),
+    )
 
 
-def with_trees(rows: DataFrame, trees: Sequence[Tree]) -> DataFrame:
-    """Add the constant ``trees``, and ``values``: just the ``features`` that they split on."""
+def leaf_totals(rows: DataFrame, trees: Sequence[Tree], classes: int) -> np.ndarray:
+    """The ``weight`` observed and the weight that ``probs`` expects, each by tree, leaf and class."""
+    narrowed, trees = _with_values(rows, trees)
+    shape = (2, len(trees), len(trees[0].columns) + 1, classes)
+
+    def partition_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        observed, expected = totals = np.zeros(shape)
+        for batch in batches:
+            values, weights = _to_matrix(batch["_values"]), batch["weight"].to_numpy()
+            weighted_probs = _to_matrix(batch["probs"]) * weights[:, None]
+            for index, tree in enumerate(trees):
+                leaves = tree.leaves(values)
+                np.add.at(observed[index], (leaves, batch["label"].to_numpy()), weights)
+                np.add.at(expected[index], leaves, weighted_probs)
+        cells = np.flatnonzero(totals)
+        yield pa.record_batch({"cell": cells, "total": totals.flat[cells]})
+
+    cells = (
+        narrowed.select("_values", "probs", "label", "weight")
+        .mapInArrow(partition_totals, "cell bigint, total double")
+        .groupBy("cell")
+        .agg(F.sum("total").alias("total"))
+        .toArrow()
+    )
+    totals = np.zeros(shape)
+    totals.flat[cells["cell"].to_numpy()] = cells["total"].to_numpy()
+    return totals
+
+
+def _with_values(rows: DataFrame, trees: Sequence[Tree]) -> tuple[DataFrame, list[Tree]]:
+    """Add ``_values``, just the ``features`` that are split on, and point the trees at those."""
     used = sorted({column for tree in trees for column in tree.columns} - {None})
     place = {column: index for index, column in enumerate(used)}
-    narrowed = [tree._replace(columns=list(map(place.get, tree.columns))) for tree in trees]
-    constant = array_literal(
-        [tree._asdict() for tree in narrowed],
-        "struct<depth int, columns array<int>, thresholds array<double>, factors array<array<double>>>",
-    )
-    return with_columns_at(rows, used or [0], "values").withColumns(
-        {"values": vector_to_array("values"), "trees": constant}
+    rows = with_columns_at(rows, used or [0], "_values")
+    return (
+        rows.withColumn("_values", vector_to_array("_values")),
+        [Tree([place.get(c) for c in tree.columns], *tree[1:]) for tree in trees],
     )
+
+
+def _to_matrix(lists: pa.ListArray) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
+def _to_lists(matrix: np.ndarray) -> pa.ListArray:
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())

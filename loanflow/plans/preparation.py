@@ -18,7 +18,7 @@ from loanflow.operators.lookup import Lookup
 from loanflow.operators.positions import numbered
 from loanflow.operators.timeline import attach_histories
 from loanflow.plans.inputs import output_folder, read_all_loans, with_terms
-from loanflow.sources.storage import checkpointed, replace_table, staged
+from loanflow.sources.storage import checkpointed, replace_table
 from loanflow.sources.tables import FeatureInputs, read_table
 
 __all__ = [
@@ -33,7 +33,7 @@ __all__ = [
 
 def stored_features(spark: SparkSession, data_dir: str, point_in_time: bool = False) -> DataFrame:
     """The feature table, computed once for the several passes that preparation makes over it."""
-    return staged(build_features(FeatureInputs.read(spark, data_dir), point_in_time), "features")
+    return checkpointed(build_features(FeatureInputs.read(spark, data_dir), point_in_time))
 
 
 def prepared_matrix(spark: SparkSession, data_dir: str, point_in_time: bool = False) -> ModelMatrix:

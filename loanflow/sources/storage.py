@@ -38,13 +38,6 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into Parquet, for wide results of which each reader needs a part."""
-    path = f"{scratch_folder(rows.sparkSession, purpose)}/rows.parquet"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def replace_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Publish ``rows`` as ``<folder>/<name>.parquet`` in place of the last run's, and open it."""
     path = f"{folder}/{name}.parquet"

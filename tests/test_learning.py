@@ -18,7 +18,7 @@ from loanflow.ml.boosting import BoostedTrees, BoostedTreesModel, BoostingSettin
 from loanflow.ml.ensembles import OutOfFoldModels
 from loanflow.ml.forest import Forest, ForestModel, ForestSettings
 from loanflow.ml.preparation import Preparation, TagLimits
-from loanflow.ml.screening import promising_columns
+from loanflow.ml.tree_inputs import promising_columns
 from loanflow.ml.selection import rank_features
 from loanflow.session import small_table
 from tests.support import by_key
