@@ -41,7 +41,7 @@ def listing_history(listings: DataFrame, recent_days: int = RECENT_DAYS) -> Hist
 
 
 def with_listing_changes(loans: DataFrame) -> DataFrame:
-    """Set a loan against its listing history: the days since the last one and the change in size."""
+    """Add the days since the last listing, and the principal's change from the earlier mean."""
     return loans.selectExpr(
         "*",
         "datediff(auditing_date, last_list_time) AS time_difference",

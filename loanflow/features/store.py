@@ -36,7 +36,7 @@ class FeatureStore:
         if self.table.has(number):
             return
         inputs = earlier.union(delivery)
-        stale = checkpointed(self._stale_loans(inputs, delivery, number))
+        stale = checkpointed(self._stale_loans(inputs, delivery)).fillna({"added_in": number})
         borrowers = Lookup.of(stale.select("user_id").distinct())
         theirs = FeatureInputs(*(borrowers.prefilter(table, ["user_id"]) for table in inputs))
         self.table.upsert(number, with_histories(stale, borrower_histories(theirs)))
@@ -46,7 +46,7 @@ class FeatureStore:
         is_new = F.col("added_in") == self.table.last_change()
         return self.table.read().withColumn("is_new", is_new).drop("added_in")
 
-    def _stale_loans(self, inputs: FeatureInputs, delivery: FeatureInputs, number: int) -> DataFrame:
+    def _stale_loans(self, inputs: FeatureInputs, delivery: FeatureInputs) -> DataFrame:
         """The loans that are new, whose borrower has new rows, or whose price or cohort moved."""
         users = reduce(DataFrame.union, (table.select("user_id") for table in delivery))
         touched = Lookup.of(users.distinct().withColumn("touched", F.lit(True)))
@@ -54,6 +54,5 @@ class FeatureStore:
         return (
             touched.attach(priced_loans(inputs).join(stored, "listing_id", "left"), ["user_id"])
             .where(f"touched OR stored_price IS DISTINCT FROM {_PRICE}")
-            .fillna({"added_in": number})
             .drop("touched", "stored_price")
         )

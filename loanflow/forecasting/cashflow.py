@@ -83,8 +83,10 @@ def daily_totals(scored_loans: DataFrame, by: Sequence[str] = (), loans: str = "
     )
 
 
-def daily_totals_by_shares(loans: DataFrame, model: ClassShares, by: Sequence[str] = ()) -> DataFrame:
-    """``daily_totals`` for a share model. Loans that it treats alike are pooled before expanding."""
+def daily_totals_by_shares(
+    loans: DataFrame, model: ClassShares, by: Sequence[str] = ()
+) -> DataFrame:
+    """``daily_totals`` for a share model. Loans that it treats alike are pooled first."""
     alike = [*by, "auditing_date", "due_date", model.key]
     pools = loans.groupBy(*alike).agg(F.expr("count(*) AS size"), F.expr("sum(due_amt) AS due_amt"))
     return daily_totals(model.predict(pools, spread_by=alike), by, loans="size")

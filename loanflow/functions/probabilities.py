@@ -37,3 +37,12 @@ def log_loss(true_probability: str = "probs[label]") -> Column:
 def amount_error(true_probability: str = "probs[label]", amount: str = "due_amt") -> Column:
     """Aggregate: the root mean square of the money that was not placed on the true class."""
     return F.expr(f"sqrt(avg(pow({amount} * (1 - {true_probability}), 2)))")
+
+
+def error_report() -> list[Column]:
+    """Aggregates: the number of ``loans``, their ``log_loss`` and their ``amount_error``."""
+    return [
+        F.count("*").alias("loans"),
+        log_loss().alias("log_loss"),
+        amount_error().alias("amount_error"),
+    ]

@@ -115,13 +115,12 @@ class BoostedTreesModel(Model):
         return apply_trees(rows, self.trees)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Save the model in a folder that holds none yet."""
         fit = {"shares": self.shares, "trees": self.trees, "curve": self.curve}
-        write_document(spark, f"{folder}/boosted_trees.json", fit)
+        write_document(spark, folder, "boosted_trees", fit)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
-        fit = read_document(spark, f"{folder}/boosted_trees.json")
+        fit = read_document(spark, folder, "boosted_trees")
         curve = [RoundScore(*score) for score in fit["curve"]]
         return cls(fit["shares"], [Tree(*tree) for tree in fit["trees"]], curve)
 
@@ -165,7 +164,7 @@ class BoostedTrees(Estimator):
     def _stages(
         self, rows: DataFrame, shares: Sequence[float], trace: bool
     ) -> Iterator[tuple[list[Tree], DataFrame]]:
-        """Yield each stage's trees with the rows as they leave them, caching two versions at most."""
+        """Yield each stage's trees and the updated rows, of which two versions stay cached."""
         settings = self.settings
         rows = rows.withColumn("probs", array_literal(shares, "double"))
         cached = []
@@ -200,7 +199,7 @@ class BoostedTrees(Estimator):
 
         Wherever the model is right, the weighted classes have the same mix, and a split has nothing
         to gain. That mix is the class shares with the two largest made equal: MLlib merges sibling
-        leaves whose leading class is the same, so a class that led everywhere would erase the trees.
+        leaves whose leading class is the same, so a class that always led would erase the trees.
         """
         settings = self.settings
         mix = np.minimum(shares, sorted(shares)[-2])

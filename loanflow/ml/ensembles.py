@@ -82,9 +82,9 @@ class StackedModel(Model):
         self.second_level = second_level
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        opinions = self.first_level.score_new(dataset).withColumnRenamed("features", "own_features")
+        opinions = self.first_level.score_new(dataset).withColumnRenamed("features", "_own")
         scored = self.second_level.transform(_as_features(opinions, self.first_level.names))
-        return scored.withColumn("features", F.col("own_features")).select(*dataset.columns, "probs")
+        return scored.withColumn("features", F.col("_own")).select(*dataset.columns, "probs")
 
 
 class Stacking(Estimator):

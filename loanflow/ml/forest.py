@@ -14,7 +14,7 @@ from loanflow.functions.arrays import class_label
 from loanflow.functions.repayment import CLASS_COUNT
 from loanflow.ml.tree_inputs import promising_columns, with_columns_at, without_tiny_partitions
 from loanflow.operators.folds import SEED
-from loanflow.sources.storage import read_document, write_document
+from loanflow.sources.storage import read_document, vacate, write_document
 
 
 @dataclass(frozen=True)
@@ -43,13 +43,12 @@ class ForestModel(Model):
         return scored.select(*dataset.columns, vector_to_array("probability").alias("probs"))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Save the model in a folder that holds none yet."""
-        self.forest.save(f"{folder}/forest")
-        write_document(spark, f"{folder}/forest.json", {"columns": self.columns})
+        self.forest.save(vacate(spark, folder, "forest"))
+        write_document(spark, folder, "forest", {"columns": self.columns})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
-        columns = read_document(spark, f"{folder}/forest.json")["columns"]
+        columns = read_document(spark, folder, "forest")["columns"]
         return cls(columns, RandomForestClassificationModel.load(f"{folder}/forest"))
 
 

@@ -98,7 +98,7 @@ class TagLimits(NamedTuple):
 def fit_scalings(
     loans: DataFrame, scaled: Sequence[str], unscaled: Sequence[str] = (), fill: bool = True
 ) -> list[Scaling]:
-    """Measure all columns in one pass. Nulls are filled with the mean, or with 0 if there is none."""
+    """Measure all columns in one pass. Nulls get the mean, or 0 if there is none."""
     divisors = [f"coalesce(nullif(max(abs(double({c}))), 0D), 1D)" for c in scaled]
     divisors += ["1D"] * len(unscaled)
     columns = [*scaled, *unscaled]
@@ -127,7 +127,7 @@ def loan_categories(loans: DataFrame, columns: Sequence[str] = CATEGORICAL_FEATU
 
 def fit_vocabulary(loans: DataFrame, limits: TagLimits = TagLimits()) -> DataFrame:
     """The chosen ``token``s of the loans' ``taglist``, with ``loan_count`` and ``total_count``."""
-    # Each loan's distinct tokens are listed ahead of all its tokens, to get both counts in one pass.
+    # A loan's distinct tokens are listed ahead of all its tokens, to get both counts in one pass.
     return (
         loans.select(tag_tokens("taglist").alias("tokens"))
         .selectExpr("tokens", "array_distinct(tokens) AS unique")
@@ -194,13 +194,12 @@ class PreparationModel(Model):
         )
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Save the fit in a folder that holds none yet."""
         fit = {"scalings": self.scalings, "indicators": self.indicators, "tags": self.tags}
-        write_document(spark, f"{folder}/preparation.json", fit)
+        write_document(spark, folder, "preparation", fit)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
-        fit = read_document(spark, f"{folder}/preparation.json")
+        fit = read_document(spark, folder, "preparation")
         return cls([Scaling(*item) for item in fit["scalings"]], fit["indicators"], fit["tags"])
 
 

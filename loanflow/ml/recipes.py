@@ -29,10 +29,9 @@ class Budget:
         """The base models of the stack, by the column that each one fills."""
         return {"boosted_probs": BoostedTrees(self.fixed), "forest_probs": Forest(self.forest)}
 
-    def estimators(self) -> dict[str, Estimator]:
-        """The models on offer, by name."""
+    def estimator(self, name: str) -> Estimator:
         bagging = Bagging(BoostedTrees(self.bagged))
-        return {
+        offered = {
             "forest": Forest(self.forest),
             "boosted": BoostedTrees(self.fixed),
             "bagged": bagging,
@@ -40,6 +39,9 @@ class Budget:
             "blended": Blending(self.fixed),
             "stacked": Stacking(self.first_level(), BoostedTrees(self.fixed)),
         }
+        if name not in offered:
+            raise ValueError(f"Unknown model {name!r}; choose one of {', '.join(offered)}")
+        return offered[name]
 
 
 # Small steps over all columns until the held-out score stops improving.

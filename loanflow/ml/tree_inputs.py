@@ -22,7 +22,7 @@ MIN_PARTITION_ROWS = 10_000
 
 
 def without_tiny_partitions(rows: DataFrame, count: int) -> DataFrame:
-    """Merge partitions whose histograms would outweigh their rows. Large inputs stay as they are."""
+    """Merge partitions whose histograms would outweigh their rows. Large ones stay as they are."""
     return rows.coalesce(max(count // MIN_PARTITION_ROWS, 1))
 
 

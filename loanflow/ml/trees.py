@@ -62,7 +62,8 @@ def read_trees(
         return tree
 
     splits = 2**depth - 1
-    return [read_below(Tree([None] * splits, [None] * splits), 0) for _ in range(forest.getNumTrees)]
+    blanks = [Tree([None] * splits, [None] * splits) for _ in range(forest.getNumTrees)]
+    return [read_below(tree, 0) for tree in blanks]
 
 
 def apply_trees(rows: DataFrame, trees: Sequence[Tree], trace: bool = False) -> DataFrame:
@@ -92,7 +93,7 @@ def apply_trees(rows: DataFrame, trees: Sequence[Tree], trace: bool = False) ->
 
 
 def leaf_totals(rows: DataFrame, trees: Sequence[Tree], classes: int) -> np.ndarray:
-    """The ``weight`` observed and the weight that ``probs`` expects, each by tree, leaf and class."""
+    """The observed ``weight`` and the one that ``probs`` expects, by tree, leaf and class."""
     narrowed, trees = _with_values(rows, trees)
     shape = (2, len(trees), len(trees[0].columns) + 1, classes)
 

@@ -33,7 +33,7 @@ def with_stratified_folds(
 
 
 def with_contiguous_folds(loans: DataFrame, folds: int = FOLDS) -> DataFrame:
-    """Add ``row_position`` by ``listing_id``, and ``fold``: consecutive blocks, the larger first."""
+    """Add ``row_position`` by ``listing_id``, and ``fold``: consecutive blocks, larger first."""
     loans, count = numbered(loans, "listing_id")
     size, larger = divmod(count, folds)
     starts = [fold * size + min(fold, larger) for fold in range(1, folds)]

@@ -125,7 +125,9 @@ def _blockwise_running_medians(cells: DataFrame, days: DataFrame, keys: Sequence
             filter(cells, cell -> cell.day < day),
             struct(0L AS passed, double(NULL) AS value),
             (walk, cell) -> IF(
-                walk.passed > rank, walk, struct(walk.passed + cell.n AS passed, cell.value AS value)
+                walk.passed > rank,
+                walk,
+                struct(walk.passed + cell.n AS passed, cell.value AS value)
             )
         ).value"""
     return (

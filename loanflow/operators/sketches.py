@@ -35,18 +35,17 @@ def rolling_distinct(days: DataFrame, day: str, sketch: str, span: int) -> DataF
     of ``span`` days, each window is the start of one block and the end of the block before, and
     both are running unions that take in each sketch once.
     """
-    running = "PARTITION BY _block ORDER BY _day {} RANGE BETWEEN UNBOUNDED PRECEDING AND {}"
-    start = f"hll_union_agg(IF(_moved, NULL, {sketch})) OVER ({running.format('ASC', 'CURRENT ROW')})"
-    end = f"hll_union_agg(IF(_moved, {sketch}, NULL)) OVER ({running.format('DESC', '1 PRECEDING')})"
+    block = "PARTITION BY _block ORDER BY _day"
+    start = f"hll_union_agg(IF(_moved, NULL, {sketch})) OVER ({block})"
+    end = f"""hll_union_agg(IF(_moved, {sketch}, NULL))
+              OVER ({block} DESC RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    # An empty union has the default precision, which would not merge with any other.
+    both = "IF(hll_sketch_estimate(_end) > 0, hll_union(_start, _end), _start)"
     return (
         days.selectExpr("*", "explode(array(false, true)) AS _moved")
         .selectExpr("*", f"unix_date({day}) + IF(_moved, {span}, 0) AS _day")
         .selectExpr("*", f"floor(_day / {span}) AS _block")
         .selectExpr("*", f"{start} AS _start", f"{end} AS _end")
         .where("NOT _moved")
-        .selectExpr(
-            *days.columns,
-            """hll_sketch_estimate(IF(hll_sketch_estimate(_end) > 0, hll_union(_start, _end), _start))
-               AS rolling_distinct""",
-        )
+        .selectExpr(*days.columns, f"hll_sketch_estimate({both}) AS rolling_distinct")
     )

@@ -28,7 +28,9 @@ INPUT_AUDIT = " UNION ALL ".join(
             "FROM user_repay_logs",
             "row_number() OVER (PARTITION BY listing_id, order_id) > 1",
         ),
-        _check("repeated_event", "FROM user_behavior_logs", "row_number() OVER (PARTITION BY t) > 1"),
+        _check(
+            "repeated_event", "FROM user_behavior_logs", "row_number() OVER (PARTITION BY t) > 1"
+        ),
         _check("profile_conflict", "FROM user_info", _CONFLICTS),
         _check("tag_conflict", "FROM user_taglist", _CONFLICTS),
     ]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loanflow.forecasting.cashflow import OverdueRule, daily_totals_by_shares
 from loanflow.forecasting.portfolios import held_loans, portfolio_errors
-from loanflow.functions.probabilities import amount_error, log_loss
+from loanflow.functions.probabilities import error_report
 from loanflow.functions.repayment import OVERDUE
 from loanflow.ml.shares import ClassShares
 from loanflow.operators.folds import with_contiguous_folds
@@ -18,6 +18,7 @@ __all__ = [
     "portfolio_daily_error",
     "fold_probability_errors",
     "out_of_fold_frequencies",
+    "overdue_calibration",
     "walk_forward_backtest",
     "overdue_rule_effect",
 ]
@@ -53,7 +54,7 @@ def fold_probability_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate shares by rate over five consecutive folds, by log loss and money error."""
     loans = _folded_loans(spark, data_dir)
     model = ClassShares.fit_without_each_fold(loans, "rate")
-    return model.predict(loans).groupBy("fold").agg(*_errors())
+    return model.predict(loans).groupBy("fold").agg(*error_report())
 
 
 def out_of_fold_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +73,22 @@ def out_of_fold_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def overdue_calibration(spark: SparkSession, data_dir: str, bands: int = 16) -> DataFrame:
+    """Check that loans go overdue as often as out-of-fold shares by rate say, band by band.
+
+    The overdue rule acts on the lowest and highest probabilities, so those must be trustworthy.
+    Each of the equally wide bands is named by its lower end, ``band_start``.
+    """
+    loans = _folded_loans(spark, data_dir)
+    band = f"int(least(floor(probs[{OVERDUE}] * {bands}), {bands - 1}))"
+    return (
+        ClassShares.fit_without_each_fold(loans, "rate")
+        .predict(loans)
+        .groupBy(F.expr(f"{band} AS band"), F.expr(f"{band} / {bands} AS band_start"))
+        .agg(F.expr("count(*) AS loans"), F.expr("sum(due_amt) AS due_total"), *_overdue_shares())
+    )
+
+
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test shares by rate month by month, each time fitted only on outcomes known by then."""
     loans = _rated_loans(spark, data_dir).withColumn(
@@ -82,11 +99,7 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
         .predict(loans)
         .where("fitted_loans > 0")
         .groupBy("auditing_month", F.col("fitted_loans").alias("known_loans"))
-        .agg(
-            *_errors(),
-            F.expr(f"avg(probs[{OVERDUE}]) AS expected_overdue"),
-            F.expr(f"avg(int(label = {OVERDUE})) AS actual_overdue"),
-        )
+        .agg(*error_report(), *_overdue_shares())
     )
 
 
@@ -120,9 +133,8 @@ def _folded_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_contiguous_folds(loans)
 
 
-def _errors() -> list[Column]:
+def _overdue_shares() -> list[Column]:
     return [
-        F.count("*").alias("loans"),
-        log_loss().alias("log_loss"),
-        amount_error().alias("amount_error"),
+        F.expr(f"avg(probs[{OVERDUE}]) AS expected_overdue"),
+        F.expr(f"avg(int(label = {OVERDUE})) AS actual_overdue"),
     ]

@@ -21,7 +21,8 @@ FULL JOIN (SELECT repay_date, sum(repay_amt) FILTER (label < 32) AS on_time,
 
 PORTFOLIO_DAILY_ERROR = f"""
 WITH held AS (
-    SELECT * FROM (SELECT DISTINCT * FROM portfolio_loans) JOIN ({TRAINING_LOANS}) USING (listing_id)
+    SELECT * FROM (SELECT DISTINCT * FROM portfolio_loans)
+    JOIN ({TRAINING_LOANS}) USING (listing_id)
 ), expected AS (
     SELECT portfolio_id, e.repay_date, sum(expected) AS amount
     FROM held JOIN ({expected_payments(TRAINING_LOANS)}) e USING (listing_id) GROUP BY ALL
@@ -48,7 +49,9 @@ _FOLDED = f"""
 SELECT l.*, fold, fold AS fit
 FROM ({RATED_TRAINING_LOANS}) l JOIN ({CONTIGUOUS_FOLDS}) USING (listing_id)
 """
-_OUTSIDE_EACH_FOLD = f"SELECT rate, label, f.fit FROM ({_FOLDED}) JOIN range(5) f(fit) ON f.fit != fold"
+_OUTSIDE_EACH_FOLD = f"""
+SELECT rate, label, f.fit FROM ({_FOLDED}) JOIN range(5) f(fit) ON f.fit != fold
+"""
 _TESTS_PER_FIT = f"SELECT * FROM ({RATED_TEST_LOANS}), range(5) f(fit)"
 _OUT_OF_FOLD = class_shares(_FOLDED, _OUTSIDE_EACH_FOLD, "rate", scope="fit")
 
@@ -62,6 +65,15 @@ FROM ({class_shares(_TESTS_PER_FIT, _OUTSIDE_EACH_FOLD, "rate", scope="fit")})
 GROUP BY listing_id, class_id
 """
 
+OVERDUE_CALIBRATION = f"""
+SELECT least(floor(p * 16), 15)::INT AS band, band / 16 AS band_start, count(*) AS loans,
+       sum(due_amt) AS due_total, avg(p) AS expected_overdue,
+       avg((label = 32)::INT) AS actual_overdue
+FROM ({_OUT_OF_FOLD})
+WHERE class_id = 32
+GROUP BY band
+"""
+
 _MONTHLY = f"""
 SELECT *, date_trunc('month', auditing_date)::DATE AS auditing_month FROM ({RATED_TRAINING_LOANS})
 """

@@ -1,5 +1,7 @@
 """Preparation jobs: the whole model matrix, and each of its parts on its own."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from loanflow.operators.lookup import Lookup
 from loanflow.operators.positions import numbered
 from loanflow.operators.timeline import attach_histories
 from loanflow.plans.inputs import output_folder, read_all_loans, with_terms
+from loanflow.session import side_by_side
 from loanflow.sources.storage import checkpointed, replace_table
 from loanflow.sources.tables import FeatureInputs, read_table
 
@@ -46,19 +49,27 @@ def model_matrix(
 ) -> DataFrame:
     """Encode, scale and fill the features into one sparse vector per loan, and list its entries.
 
-    The vectors go to ``matrix.parquet`` with each loan's dates and ``due_amt``, and with ``label``
-    and ``repay_amt`` for training loans.
+    The vectors go to ``training_matrix.parquet`` with ``label``, ``repay_amt`` and ``due_amt``, and
+    to ``scoring_matrix.parquet`` with both dates and ``due_amt``.
     """
     features = stored_features(spark, data_dir)
     fitted = Preparation(fill).fit(features)
-    loans = replace_table(fitted.transform(features), output_folder(spark, output_dir), "matrix")
-    return fitted.to_rows(loans)
+    matrix = ModelMatrix(fitted.transform(features), fitted.feature_names)
+    folder = output_folder(spark, output_dir)
+    training, scoring = side_by_side(
+        spark,
+        [
+            partial(replace_table, matrix.training, folder, "training_matrix"),
+            partial(replace_table, matrix.scoring, folder, "scoring_matrix"),
+        ],
+    )
+    return fitted.to_rows(training.unionByName(scoring, allowMissingColumns=True))
 
 
 def saved_preparation_matrix(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Fit the preparation on training loans alone, save it, and apply the saved fit to test loans."""
+    """Fit the preparation on training loans alone, save it, and apply the saved fit to new loans."""
     features = stored_features(spark, data_dir)
     folder = output_folder(spark, output_dir)
     Preparation().fit(features.where("label IS NOT NULL")).save(spark, folder)

@@ -78,7 +78,8 @@ def _matrix(fitted_ids: str) -> str:
     UNION ALL
     SELECT listing_id, column_name || '=' || category, 1
     FROM ({_CATEGORIES})
-    SEMI JOIN (FROM ({_CATEGORIES}) WHERE listing_id IN ({fitted_ids})) USING (column_name, category)
+    SEMI JOIN (FROM ({_CATEGORIES}) WHERE listing_id IN ({fitted_ids}))
+         USING (column_name, category)
     UNION ALL
     SELECT listing_id, 'tag=' || token, occurrences
     FROM ({LOAN_TOKENS}) JOIN ({_vocabulary(fitted_ids)}) USING (token)

@@ -6,13 +6,20 @@ from pyspark.sql import functions as F
 from loanflow.features.borrowers import oldest_profile_history
 from loanflow.features.loans import with_calendar
 from loanflow.features.tags import current_tag_history
+from loanflow.forecasting.cashflow import daily_totals_by_shares
 from loanflow.functions.repayment import CLASS_COUNT, OVERDUE
 from loanflow.functions.text import tag_tokens
+from loanflow.ml.shares import ClassShares
 from loanflow.operators.timeline import attach_histories
 from loanflow.plans.inputs import read_training_loans, with_terms
 from loanflow.sources.tables import read_table
 
-__all__ = ["repayment_timing_curve", "overdue_rate_by_segment", "tag_overdue_rates"]
+__all__ = [
+    "repayment_timing_curve",
+    "payday_effects",
+    "overdue_rate_by_segment",
+    "tag_overdue_rates",
+]
 
 SEGMENTS = (
     "gender",
@@ -55,6 +62,31 @@ def repayment_timing_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def payday_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the days of the month and of the week on which more is repaid than classes explain.
+
+    The classes count back from the due date and know nothing of paydays. ``lift`` is the loans
+    repaid in time on such days over the number that the baseline expects on them.
+    """
+    loans = read_training_loans(spark, data_dir)
+    # With every loan owing 1, the expected amount is the expected number of payments.
+    expected = daily_totals_by_shares(
+        loans.withColumn("due_amt", F.lit(1.0)), ClassShares.fit(loans, "day_term")
+    )
+    paid = loans.where("repay_date BETWEEN auditing_date AND due_date")
+    return (
+        expected.join(paid.groupBy("repay_date").count(), "repay_date", "left")
+        .selectExpr("*", "day(repay_date) AS day_of_month", "weekday(repay_date) AS day_of_week")
+        .unpivot(["expected_amt", "count"], ["day_of_month", "day_of_week"], "calendar", "day_no")
+        .groupBy("calendar", "day_no")
+        .agg(
+            F.expr("sum(expected_amt) AS expected_payments"),
+            F.expr("coalesce(sum(count), 0L) AS payments"),
+        )
+        .withColumn("lift", F.try_divide("payments", "expected_payments"))
+    )
+
+
 def overdue_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the overdue rate and mean days early for each value of the categorical features."""
     loans = attach_histories(

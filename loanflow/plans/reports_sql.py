@@ -1,5 +1,6 @@
 """The reports in DuckDB SQL."""
 
+from loanflow.plans.cash_sql import expected_payments
 from loanflow.plans.features_sql import (
     BORROWER_FEATURES,
     CALENDAR_FEATURES,
@@ -17,6 +18,20 @@ FROM (SELECT *, unnest(range(33))::INT AS k FROM ({TRAINING_LOANS})) l
 GROUP BY day_term, k
 """
 
+PAYDAY_EFFECTS = f"""
+WITH loan_days AS (
+    SELECT d.repay_date, expected, d.repay_date = l.repay_date AS paid
+    FROM ({expected_payments(f"SELECT * REPLACE (1 AS due_amt) FROM ({TRAINING_LOANS})")}) d
+    JOIN ({TRAINING_LOANS}) l USING (listing_id)
+)
+SELECT calendar, day_no::INT AS day_no, sum(expected) AS expected_payments,
+       count(*) FILTER (paid) AS payments, payments / nullif(expected_payments, 0) AS lift
+FROM (SELECT *, 'day_of_month' AS calendar, day(repay_date) AS day_no FROM loan_days
+      UNION ALL
+      SELECT *, 'day_of_week', isodow(repay_date) - 1 FROM loan_days)
+GROUP BY calendar, day_no
+"""
+
 OVERDUE_RATE_BY_SEGMENT = f"""
 SELECT column_name, category, count(*) AS loans, count(*) FILTER (label = 32) AS overdue_loans,
        overdue_loans / loans AS overdue_rate, avg(label) FILTER (label < 32) AS mean_days_early

@@ -1,8 +1,8 @@
 """Creating a session, and running independent Spark jobs side by side in it."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-T = TypeVar("T")
-
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every Column more than doubles the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The feature and model plans hold more generated classes than the default cache of 100.
@@ -29,7 +28,19 @@ def create_session(app_name: str = "loanflow", settings: dict | None = None) ->
     return builder.config(map=SETTINGS | (settings or {})).getOrCreate()
 
 
-def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], T]], limit: int = 10) -> list[T]:
+@contextmanager
+def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    previous = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, previous)
+
+
+def side_by_side[T](
+    spark: SparkSession, jobs: Iterable[Callable[[], T]], limit: int = 10
+) -> list[T]:
     """Submit independent jobs at once, so that one's idle cores serve another.
 
     Results come in the order of ``jobs``. The caller's job group and tags carry over, so cancelling

@@ -3,6 +3,7 @@
 import json
 import tempfile
 import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,20 +39,37 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def vacate(spark: SparkSession, folder: str, name: str) -> str:
+    """Return ``<folder>/<name>``, free for a new write.
+
+    Whatever lay there is kept in ``<folder>/_replaced``, so a rerun that fails, or that was given
+    the wrong folder, destroys nothing.
+    """
+    location = f"{folder}/{name}"
+    file_system, path = _locate(spark, location)
+    if file_system.exists(path):
+        stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        _, kept = _locate(spark, f"{folder}/_replaced/{stamp}/{name}")
+        if not (file_system.mkdirs(kept.getParent()) and file_system.rename(path, kept)):
+            raise OSError(f"Could not set {location} aside")
+    return location
+
+
 def replace_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Publish ``rows`` as ``<folder>/<name>.parquet`` in place of the last run's, and open it."""
-    path = f"{folder}/{name}.parquet"
-    rows.write.mode("overwrite").parquet(path)
+    path = vacate(rows.sparkSession, folder, f"{name}.parquet")
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_document(spark: SparkSession, path: str, document: dict) -> None:
-    """Write a small JSON document, such as a fit's parameters, to a path that is still free."""
-    spark.range(1, numPartitions=1).select(F.lit(json.dumps(document))).write.text(path)
+def write_document(spark: SparkSession, folder: str, name: str, document: dict) -> None:
+    """Publish something small, such as a fit's parameters, as ``<folder>/<name>.json``."""
+    text = spark.range(1, numPartitions=1).select(F.lit(json.dumps(document)))
+    text.write.text(vacate(spark, folder, f"{name}.json"))
 
 
-def read_document(spark: SparkSession, path: str) -> dict:
-    return json.loads(spark.read.text(path).first().value)
+def read_document(spark: SparkSession, folder: str, name: str) -> dict:
+    return json.loads(spark.read.text(f"{folder}/{name}.json").first().value)
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:

@@ -75,11 +75,14 @@ class ListingHistory(UpsertJob):
     def absorb(self, batch: DataFrame, number: int) -> None:
         """Write each touched borrower's listings anew, from the oldest one that has just come."""
         self.listings.upsert(number, batch)
-        listings = self.listings.read()
         touched = Lookup.of(batch.groupBy(_BORROWER).agg(F.min("auditing_date").alias("since")))
-        stale = touched.attach(listings, _BORROWER).where("auditing_date >= since")
-        history = listing_history(touched.prefilter(listings, _BORROWER))
-        self.table.upsert(number, attach_histories(stale, history))
+        theirs = touched.attach(self.listings.read(), _BORROWER).where("since IS NOT NULL")
+        theirs.persist()
+        try:
+            stale = theirs.where("auditing_date >= since")
+            self.table.upsert(number, attach_histories(stale, listing_history(theirs)))
+        finally:
+            theirs.unpersist()
 
 
 class LatestTags(UpsertJob):
@@ -107,7 +110,7 @@ class RepaymentProfiles(UpsertJob):
         self.table = self._table("profiles", schema, replace_by("user_id"))
 
     def absorb(self, batch: DataFrame, number: int) -> None:
-        """Exact medians need every value, so touched borrowers are summarised from their records."""
+        """Exact medians need every value, so touched borrowers are summarised anew."""
         arrived = first_instalments(batch)
         self.instalments.upsert(number, arrived)
         records = _borrowers(arrived).matching(self.instalments.read(), _BORROWER)

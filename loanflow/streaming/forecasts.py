@@ -1,7 +1,7 @@
 """Forecasting new loans as they are originated."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from loanflow.features.loans import with_day_term
 from loanflow.forecasting.cashflow import daily_totals
@@ -9,6 +9,7 @@ from loanflow.functions.repayment import OVERDUE
 from loanflow.ml.boosting import BoostedTrees, BoostedTreesModel
 from loanflow.ml.preparation import Preparation, PreparationModel
 from loanflow.ml.shares import ClassShares
+from loanflow.session import temporary_setting
 from loanflow.sources.storage import checkpointed
 from loanflow.sources.stored_table import replace_by
 from loanflow.streaming.jobs import StreamingJob, UpsertJob
@@ -28,6 +29,12 @@ class ExpectedCash(UpsertJob):
         schema = {"repay_date": "date", "loans": "bigint", "expected_amt": "double"}
         self.table = self._table("days", schema, replace_by("repay_date"))
 
+    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
+        # A stream keeps the settings that it starts with, and commits a file per state partition in
+        # every batch. A calendar needs only a few.
+        with temporary_setting(self.spark, "spark.sql.shuffle.partitions", "2"):
+            return super().start(stream, **trigger)
+
     def absorb(self, batch: DataFrame, number: int) -> None:
         if self.table.has(number):
             # A replayed batch must be computed even so, or the aggregate's state would miss it.
@@ -50,7 +57,7 @@ def save_scorer(features: DataFrame, booster: BoostedTrees, model_dir: str) -> N
 
 
 class ModelScoring(StreamingJob):
-    """Each new loan's probabilities, from its row of ``features`` and what ``save_scorer`` saved."""
+    """Scores each new loan's row of ``features`` with what ``save_scorer`` saved."""
 
     source = "loan_test"
 
@@ -73,4 +80,5 @@ class ModelScoring(StreamingJob):
         return self.spark.read.schema(schema).parquet(f"{self.folder}/scores")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self.score(stream).writeStream.format("parquet").option("path", f"{self.folder}/scores")
+        writer = self.score(stream).writeStream.format("parquet")
+        return writer.option("path", f"{self.folder}/scores")

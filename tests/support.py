@@ -42,7 +42,8 @@ def table(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
 def write_tables(spark: SparkSession, folder: Path, tables: dict[str, list[tuple]]) -> str:
     """Write all input tables; those that are not given are empty."""
     for name in INPUT_TABLES:
-        pq.write_table(table(spark, name, tables.get(name, [])).toArrow(), folder / f"{name}.parquet")
+        rows = table(spark, name, tables.get(name, []))
+        pq.write_table(rows.toArrow(), folder / f"{name}.parquet")
     return str(folder)
 
 

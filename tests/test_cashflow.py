@@ -20,8 +20,8 @@ def scored_loans(spark, *overdue: float):
         (n, date(2019, 2, 28), DUE, 100.0, [0.24, 0.76 - p, *[0.0] * 30, p])
         for n, p in enumerate(overdue)
     ]
-    schema = "listing_id long, auditing_date date, due_date date, due_amt double, probs array<double>"
-    return small_table(spark, rows, schema)
+    loan = "listing_id long, auditing_date date, due_date date, due_amt double"
+    return small_table(spark, rows, f"{loan}, probs array<double>")
 
 
 def test_overdue_rule_zeroes_and_raises(spark):
@@ -69,8 +69,9 @@ def test_blend_keeps_proportions_and_leaves_certain_defaults_alone(spark):
 
 def test_portfolio_error_counts_days_of_either_side_and_no_late_money(spark):
     rows = [(0, 5, date(2019, 2, 24), 90.0), (1, 32, date(2019, 3, 9), 100.0)]
-    outcomes = small_table(spark, rows, "listing_id long, label int, repay_date date, repay_amt double")
+    schema = "listing_id long, label int, repay_date date, repay_amt double"
+    loans = scored_loans(spark, 0.1, 0.2).join(small_table(spark, rows, schema), "listing_id")
     holdings = table(spark, "portfolio_loans", [(7, 0), (7, 0), (7, 1), (8, 55)])
-    held = portfolios.held_loans(holdings, scored_loans(spark, 0.1, 0.2).join(outcomes, "listing_id"))
+    held = portfolios.held_loans(holdings, loans)
     errors = portfolios.portfolio_errors(cashflow.daily_totals(held, ["portfolio_id"]), held)
     assert errors.collect() == [(7, 2, 3, approx(sqrt((48**2 + 122**2 + 90**2) / 3)))]

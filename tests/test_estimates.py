@@ -66,7 +66,8 @@ def test_active_borrowers(spark, folder):
             FROM user_behavior_logs WHERE behavior_time IS NOT NULL GROUP BY ALL
         ), exact AS (
             SELECT event_date, sum(n) FILTER (visited = event_date) AS n,
-                   count(*) FILTER (visited = event_date) AS today, count(DISTINCT user_id) AS lately
+                   count(*) FILTER (visited = event_date) AS today,
+                   count(DISTINCT user_id) AS lately
             FROM (SELECT DISTINCT visited AS event_date FROM visits)
             JOIN visits ON visited BETWEEN event_date - 59 AND event_date
             GROUP BY event_date

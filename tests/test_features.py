@@ -84,7 +84,8 @@ def test_repayment_profile(repay_logs):
 
 
 def test_known_profile_counts_a_payment_on_the_loan_day_as_open(spark):
-    rows = [(1, 10, 1, on(5, 1), 5.0, paid, 5.0) for paid in (on(5, 31), on(6, 1), NEVER, on(4, 21))]
+    payments = on(5, 31), on(6, 1), NEVER, on(4, 21)
+    rows = [(1, 10, 1, on(5, 1), 5.0, paid, 5.0) for paid in payments]
     logs = table(spark, "user_repay_logs", rows)
     history = repayments.known_repayment_history(logs, loans_of(spark, 1))
     assert features_of(spark, history, 1)[1] == approx(

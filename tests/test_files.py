@@ -87,7 +87,7 @@ def test_feature_file_with_another_header_is_refused(spark, tmp_path):
         read_feature_file(spark, str(tmp_path / "features.csv")).collect()
 
 
-def test_rerun_replaces_its_file_and_nothing_else(spark, awkward_dir, tmp_path):
+def test_rerun_replaces_its_file_and_deletes_nothing(spark, awkward_dir, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     days = repayment_calendar(spark, awkward_dir, str(tmp_path)).count()
     counts = [
@@ -98,6 +98,8 @@ def test_rerun_replaces_its_file_and_nothing_else(spark, awkward_dir, tmp_path):
     assert counts == [len(forecast)] * 2
     assert len(read_csv_folder(tmp_path / "forecast_template.csv")) == days
     assert (tmp_path / "notes.txt").read_text() == "keep"
+    (replaced,) = tmp_path.glob("_replaced/*/may_sub.csv")
+    assert len(read_csv_folder(replaced)) == len(forecast)
 
 
 def test_a_cluster_must_name_its_shared_folder():

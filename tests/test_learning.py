@@ -18,8 +18,8 @@ from loanflow.ml.boosting import BoostedTrees, BoostedTreesModel, BoostingSettin
 from loanflow.ml.ensembles import OutOfFoldModels
 from loanflow.ml.forest import Forest, ForestModel, ForestSettings
 from loanflow.ml.preparation import Preparation, TagLimits
-from loanflow.ml.tree_inputs import promising_columns
 from loanflow.ml.selection import rank_features
+from loanflow.ml.tree_inputs import promising_columns
 from loanflow.session import small_table
 from tests.support import by_key
 
@@ -123,7 +123,8 @@ def test_out_of_fold_scores_never_see_their_fold_and_new_loans_get_all_fits(spar
 
 
 def test_ranking_gives_ties_to_the_higher_index(spark):
-    scores = small_table(spark, enumerate([0.0, 2.0, 0.0, 2.0]), "feature_index int, importance double")
+    rows = enumerate([0.0, 2.0, 0.0, 2.0])
+    scores = small_table(spark, rows, "feature_index int, importance double")
     ranking = by_key(rank_features(scores, keep=3), "feature_index", "importance_rank", "selected")
     assert ranking == {3: (1, True), 1: (2, True), 2: (3, True), 0: (4, False)}
 

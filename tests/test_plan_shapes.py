@@ -28,7 +28,7 @@ def physical_plan(rows) -> str:
         monitoring.approx_active_borrowers,
     ],
 )
-def test_huge_inputs_meet_no_broadcast_product_or_global_window(spark, awkward_dir, as_if_huge, job):
+def test_huge_inputs_meet_no_broadcast_or_global_window(spark, awkward_dir, as_if_huge, job):
     plan = physical_plan(job(spark, awkward_dir))
     assert not re.search("Broadcast|Cartesian|EvalPython|InPandas|InArrow", plan)
     assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan)
