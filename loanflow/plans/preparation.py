@@ -69,7 +69,7 @@ def model_matrix(
 def saved_preparation_matrix(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Fit the preparation on training loans alone, save it, and apply the saved fit to new loans."""
+    """Fit the preparation to training loans alone, save it, and apply it to the test loans."""
     features = stored_features(spark, data_dir)
     folder = output_folder(spark, output_dir)
     Preparation().fit(features.where("label IS NOT NULL")).save(spark, folder)
