@@ -19,6 +19,7 @@ from loanflow.plans import (
     preparation,
     reports,
     splits,
+    updates,
 )
 from loanflow.session import create_session
 from loanflow.sources.storage import replace_table
@@ -35,6 +36,7 @@ _JOB_MODULES = (
     backtests,
     reports,
     monitoring,
+    updates,
 )
 
 
@@ -51,7 +53,7 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("input_dir", help="folder of the input tables")
-        command.add_argument("output_dir", help=f"folder for {name}.parquet and the job's files")
+        command.add_argument("output_dir", help="folder for the result and the job's files")
         for parameter in inspect.signature(job).parameters.values():
             _add_option(command, parameter.name, parameter.default)
     return parser
@@ -66,7 +68,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     if "budget" in options:
         options["budget"] = BUDGETS[options["budget"]]
     result = job(create_session(f"loanflow {name}"), input_dir, **options)
-    replace_table(result, output_dir, name).show(10)
+    is_stored = name in updates.__all__
+    (result if is_stored else replace_table(result, output_dir, name)).show(10)
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, default: object) -> None:

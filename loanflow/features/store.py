@@ -41,9 +41,12 @@ class FeatureStore:
         theirs = FeatureInputs(*(borrowers.prefilter(table, ["user_id"]) for table in inputs))
         self.table.upsert(number, with_histories(stale, borrower_histories(theirs)))
 
+    def last_delivery(self) -> int | None:
+        return self.table.last_change()
+
     def read(self) -> DataFrame:
         """The features, with ``is_new`` for the loans of the last delivery."""
-        is_new = F.col("added_in") == self.table.last_change()
+        is_new = F.col("added_in") == self.last_delivery()
         return self.table.read().withColumn("is_new", is_new).drop("added_in")
 
     def _stale_loans(self, inputs: FeatureInputs, delivery: FeatureInputs) -> DataFrame:

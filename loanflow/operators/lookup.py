@@ -11,7 +11,7 @@ from loanflow.sources.storage import checkpointed
 
 SALT = "_salt"
 SALTS = 256
-BROADCAST_ROWS = 100_000
+BROADCAST_ROWS = 500_000
 BROADCAST_BYTES = 32 << 20
 
 
@@ -45,11 +45,10 @@ class Lookup:
 
     @classmethod
     def of(cls, table: DataFrame) -> Self:
-        """Hold ``table`` in the plan if it is within the broadcast limits, else checkpoint it."""
-        head = table.limit(BROADCAST_ROWS + 1).toArrow()
-        if head.num_rows > BROADCAST_ROWS or head.nbytes > BROADCAST_BYTES:
-            return cls(checkpointed(table), is_small=False)
-        return cls(table.sparkSession.createDataFrame(head, table.schema), is_small=True)
+        """Compute ``table``. It is small if its rows and their size as text are within limits."""
+        table = checkpointed(table)
+        rows, size = table.selectExpr("count(*)", "sum(octet_length(string(struct(*))))").first()
+        return cls(table, is_small=rows <= BROADCAST_ROWS and (size or 0) <= BROADCAST_BYTES)
 
     def reduced(self, reduction: Callable[[DataFrame], DataFrame]) -> Self:
         """Apply a step that does not enlarge the table. A small one needs no shuffle for it."""

@@ -1,10 +1,11 @@
 """Watching the features and the logs behind them, with mergeable sketches where estimates do."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanflow.features.table import build_features
 from loanflow.functions import moments
+from loanflow.functions.arrays import array_literal
 from loanflow.functions.text import tag_tokens
 from loanflow.ml.preparation import NUMERIC_FEATURES
 from loanflow.operators.sketches import frequent_values, rolling_distinct
@@ -30,24 +31,25 @@ def train_test_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``shift`` is the change of the mean, in training standard deviations.
     """
-    sides = ("train", "test")
-    features = (
+    summaries = (
         _feature_values(spark, data_dir)
-        .selectExpr(
-            "*", "IF(is_train, value, NULL) AS train", "IF(is_test, value, NULL) AS test"
-        )
-        .groupBy("feature")
-        .agg(
-            *(F.count_if(f"is_{side}").alias(f"{side}_loans") for side in sides),
-            *(moments.summarize(side).alias(side) for side in sides),
+        .groupBy("position", "side")
+        .agg(F.count("*").alias("loans"), moments.summarize("value").alias("summary"))
+        .select(
+            _feature_name(),
+            "side",
+            F.expr("(loans - summary.n) / loans AS null_share"),
+            moments.mean("summary").alias("mean"),
+            moments.sample_std("summary").alias("std"),
         )
     )
-    return features.select(
-        "feature",
-        *(F.expr(f"try_divide({s}_loans - {s}.n, {s}_loans) AS {s}_null_share") for s in sides),
-        *(moments.mean(side).alias(f"{side}_mean") for side in sides),
-        *(moments.sample_std(side).alias(f"{side}_std") for side in sides),
-    ).selectExpr("*", "try_divide(test_mean - train_mean, train_std) AS shift")
+    side_by_side = [
+        F.expr(f"max(IF(side = '{side}', {statistic}, NULL)) AS {side}_{statistic}")
+        for statistic in ("null_share", "mean", "std")
+        for side in ("train", "test")
+    ]
+    shift = F.expr("try_divide(test_mean - train_mean, train_std)")
+    return summaries.groupBy("feature").agg(*side_by_side).withColumn("shift", shift)
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,12 +58,13 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     fractions = [percent / 100 for percent in PERCENTS]
     return (
         _feature_values(spark, data_dir)
-        .groupBy("feature")
+        .groupBy("position")
         .agg(
             F.expr("count(value) AS value_count"),
             F.expr("max(abs(value)) AS max_abs"),
             F.percentile_approx("value", fractions, QUANTILE_ACCURACY).alias("estimates"),
         )
+        .select("*", _feature_name())
         .selectExpr("*", f"posexplode({percents}) AS (place, percent)")
         .selectExpr("feature", "percent", "value_count", "max_abs", "estimates[place] AS estimate")
     )
@@ -108,9 +111,12 @@ def approx_active_borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feature_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per loan and numeric ``feature``, with its raw ``value`` or null."""
-    return (
-        build_features(FeatureInputs.read(spark, data_dir))
-        .selectExpr("label IS NOT NULL AS is_train", "label IS NULL AS is_test", *NUMERIC_FEATURES)
-        .unpivot(["is_train", "is_test"], None, "feature", "value")
+    """One row per loan and numeric feature: its ``position`` and its raw ``value`` or null."""
+    return build_features(FeatureInputs.read(spark, data_dir)).selectExpr(
+        "IF(label IS NULL, 'test', 'train') AS side",
+        f"posexplode(array({', '.join(NUMERIC_FEATURES)})) AS (position, value)",
     )
+
+
+def _feature_name() -> Column:
+    return F.get(array_literal(NUMERIC_FEATURES, "string"), "position").alias("feature")

@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanflow.sources.schemas import INPUT_TABLES, ddl
 
+BATCH_FILES = 1000
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Open ``<folder>/<name>.parquet``, a file or a folder of files, under its declared schema."""
     return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(f"{folder}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, inbox: str, name: str, batch_files: int = 1000) -> DataFrame:
+def stream_table(
+    spark: SparkSession, inbox: str, name: str, batch_files: int = BATCH_FILES
+) -> DataFrame:
     """Follow a folder in which Parquet files of the table ``name`` keep arriving."""
     reader = spark.readStream.schema(ddl(INPUT_TABLES[name]))
     return reader.option("maxFilesPerTrigger", batch_files).parquet(inbox)

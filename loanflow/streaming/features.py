@@ -29,6 +29,7 @@ _BORROWER = ["user_id"]
 class BehaviorCounts(UpsertJob):
     """Each borrower's event counts per day."""
 
+    name = "behavior_counts"
     source = "user_behavior_logs"
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -43,6 +44,7 @@ class BehaviorCounts(UpsertJob):
 class PriorBehaviorFeatures(UpsertJob):
     """For each of a fixed set of ``loans``, the counts of the events that precede it."""
 
+    name = "prior_behavior_features"
     source = "user_behavior_logs"
 
     def __init__(self, spark: SparkSession, folder: str, loans: DataFrame):
@@ -64,6 +66,7 @@ class PriorBehaviorFeatures(UpsertJob):
 class ListingHistory(UpsertJob):
     """Each listing's features from its borrower's earlier listings."""
 
+    name = "listing_history"
     source = "listing_info"
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -88,6 +91,7 @@ class ListingHistory(UpsertJob):
 class LatestTags(UpsertJob):
     """Each borrower's newest tag list. Merging goes by its date, not by when it arrived."""
 
+    name = "latest_tags"
     source = "user_taglist"
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -101,6 +105,7 @@ class LatestTags(UpsertJob):
 class RepaymentProfiles(UpsertJob):
     """Each borrower's repayment profile."""
 
+    name = "repayment_profiles"
     source = "user_repay_logs"
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -10,7 +10,7 @@ from loanflow.ml.boosting import BoostedTrees, BoostedTreesModel
 from loanflow.ml.preparation import Preparation, PreparationModel
 from loanflow.ml.shares import ClassShares
 from loanflow.session import temporary_setting
-from loanflow.sources.storage import checkpointed
+from loanflow.sources.storage import checkpointed, complete_children
 from loanflow.sources.stored_table import replace_by
 from loanflow.streaming.jobs import StreamingJob, UpsertJob
 
@@ -21,6 +21,7 @@ class ExpectedCash(UpsertJob):
     The running totals are a streaming aggregate, whose state is one row per calendar day.
     """
 
+    name = "expected_cash"
     source = "loan_test"
 
     def __init__(self, spark: SparkSession, folder: str, model: ClassShares):
@@ -56,9 +57,15 @@ def save_scorer(features: DataFrame, booster: BoostedTrees, model_dir: str) -> N
     model.save(features.sparkSession, model_dir)
 
 
+def has_scorer(spark: SparkSession, model_dir: str) -> bool:
+    """Whether both the preparation and the model were saved to the end."""
+    return len(complete_children(spark, model_dir)) == 2
+
+
 class ModelScoring(StreamingJob):
     """Scores each new loan's row of ``features`` with what ``save_scorer`` saved."""
 
+    name = "model_scoring"
     source = "loan_test"
 
     def __init__(self, spark: SparkSession, folder: str, model_dir: str, features: DataFrame):

@@ -7,26 +7,33 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from loanflow.sources.schemas import Schema
 from loanflow.sources.stored_table import Merge, StoredTable, append_only
+from loanflow.sources.tables import BATCH_FILES, stream_table
 
 
 class StreamingJob(ABC):
-    """Keeps a result in ``folder`` current from a stream of the input table ``source``.
+    """Keeps a result in ``<folder>/<name>`` current from a stream of the input table ``source``.
 
     The stream's progress is kept in the same folder, so a job that is started on it again goes on
     where it stopped. No job has a watermark: a row counts however late it comes.
     """
 
+    name: str
     source: str
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = folder
+        self.folder = f"{folder}/{self.name}"
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start with the given trigger; by default, work off what has arrived and then stop."""
         writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/progress")
         return writer.trigger(**(trigger or {"availableNow": True})).start()
 
+    def catch_up(self, inbox: str, batch_files: int = BATCH_FILES) -> DataFrame:
+        """Work off the Parquet files that have reached ``inbox``, and return the result."""
+        self.start(stream_table(self.spark, inbox, self.source, batch_files)).awaitTermination()
+        return self.result()
+
     @abstractmethod
     def result(self) -> DataFrame:
         """The stored result as of the last finished batch."""

@@ -1,7 +1,13 @@
+import shutil
+
+import pyarrow.parquet as pq
 import pytest
 
 from loanflow import cli
-from tests.support import read_csv_folder
+from loanflow.plans.features_sql import LATEST_TAGS, LOAN_FEATURE_TABLE
+from loanflow.plans.updates import follow_latest_tags, update_feature_table
+from loanflow.sources.tables import FeatureInputs
+from tests.support import assert_matches_sql, read_csv_folder
 
 
 def test_a_job_writes_its_file_and_its_result(spark, awkward_dir, tmp_path):
@@ -10,6 +16,30 @@ def test_a_job_writes_its_file_and_its_result(spark, awkward_dir, tmp_path):
     assert result.count() == len(read_csv_folder(tmp_path / "july_sub.csv")) > 0
 
 
+def test_a_follow_job_picks_up_new_files(spark, awkward_dir, tmp_path):
+    rows = pq.read_table(f"{awkward_dir}/user_taglist.parquet")
+    inbox = tmp_path / "user_taglist.parquet"
+    inbox.mkdir()
+    folders = str(tmp_path), str(tmp_path / "out")
+    pq.write_table(rows[:50], inbox / "first.parquet")
+    cli.main(["follow_latest_tags", *folders])
+    pq.write_table(rows[50:], inbox / "second.parquet")
+    assert_matches_sql(follow_latest_tags(spark, *folders), LATEST_TAGS, awkward_dir)
+
+
+def test_only_complete_deliveries_are_merged(spark, awkward_dir, tmp_path):
+    for number in range(2):
+        delivery = tmp_path / "in" / f"2019-0{number + 1}"
+        delivery.mkdir(parents=True)
+        for name in FeatureInputs._fields:
+            rows = pq.read_table(f"{awkward_dir}/{name}.parquet")
+            pq.write_table(rows[number::2], delivery / f"{name}.parquet")
+        shutil.copytree(delivery, delivery.with_suffix(".unfinished"))
+        (delivery / "_SUCCESS").touch()
+    merged = update_feature_table(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert_matches_sql(merged.drop("is_new"), LOAN_FEATURE_TABLE, awkward_dir)
+
+
 def test_keyword_arguments_become_options():
     line = "forecast_from_csv in out --model forest --overdue-rule --budget thorough"
     options = cli.build_parser().parse_args(line.split())

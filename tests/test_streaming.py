@@ -29,7 +29,7 @@ def run_stream(spark, awkward_dir, tmp_path):
         inbox, folder = tmp_path / "inbox", tmp_path / "job"
         inbox.mkdir()
         for numbers in ([0, 1], [2]):
-            for record in folder.glob("progress/commits/*1*"):
+            for record in folder.glob("*/progress/commits/*1*"):
                 record.unlink()
             job = make_job(spark, str(folder))
             rows = pq.read_table(Path(awkward_dir) / f"{job.source}.parquet")
