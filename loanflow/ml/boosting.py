@@ -145,8 +145,9 @@ class BoostedTrees(Estimator):
 
     def _fit(self, dataset: DataFrame) -> BoostedTreesModel:
         stops_early = "held_out" in dataset.columns
-        defaults = {"weight": F.lit(1.0), "held_out": F.lit(False)}
-        rows = dataset.withColumns({c: v for c, v in defaults.items() if c not in dataset.columns})
+        weight = F.col("weight") if "weight" in dataset.columns else F.lit(1)
+        held_out = F.col("held_out") if stops_early else F.lit(False)
+        rows = dataset.withColumns({"weight": weight.cast("double"), "held_out": held_out})
         shares, count = self._class_shares(rows.where(_FITTED))
         rows = without_tiny_partitions(rows, count)
         trees, curve, best = [], [], 0

@@ -102,10 +102,12 @@ def fit_scalings(
     divisors = [f"coalesce(nullif(max(abs(double({c}))), 0D), 1D)" for c in scaled]
     divisors += ["1D"] * len(unscaled)
     columns = [*scaled, *unscaled]
-    means = [f"coalesce(avg({c}), 0D)" for c in columns]
+    # Rounding can carry the mean of equal values past them, and a scaled fill past 1.
+    means = [f"sign(avg({c})) * least(abs(avg({c})), max(abs(double({c}))))" for c in scaled]
+    means += [f"avg({c})" for c in unscaled]
     measured = loans.selectExpr(f"array({', '.join(divisors)})", f"array({', '.join(means)})")
     return [
-        Scaling(column, divisor, mean / divisor if fill else None)
+        Scaling(column, divisor, (mean or 0.0) / divisor if fill else None)
         for column, divisor, mean in zip(columns, *measured.first())
     ]
 

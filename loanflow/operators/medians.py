@@ -17,7 +17,7 @@ from loanflow.operators.positions import SEQUENCE, in_sequence
 # The most rows of one group that a task sorts for one median, and for a median on each of its days.
 GROUP_ROWS = 100_000
 RUNNING_GROUP_ROWS = 4_096
-BLOCK_ROWS = 4_096
+BLOCK_ROWS = 1_024
 # With more large groups than this, all groups are treated as large instead of being listed.
 LISTED_GROUPS = 10_000
 

@@ -16,7 +16,11 @@ __all__ = ["input_audit", "template_audit", "leakage_audit"]
 
 
 def input_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count missing matches, impossible dates, repeated rows and conflicting snapshots."""
+    """Count missing matches, impossible dates, repeated rows and conflicting snapshots.
+
+    One row per check. The feature jobs cope with all of these, but a jump in one means that a
+    delivery has changed.
+    """
     inputs = FeatureInputs.read(spark, data_dir)
     loans = all_loans(inputs.loan_train, inputs.loan_test)
     checks = [
@@ -41,7 +45,11 @@ def input_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def template_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every loan-day that the forecast template lacks or should not have."""
+    """List every loan-day that the forecast template lacks or should not have.
+
+    Cash on a missing day drops out of the forecast unnoticed. A test loan needs every day from
+    origination through its due date, and a perfect template gives no rows.
+    """
     # A loan's set of days is bounded by the calendar.
     offered = (
         read_table(spark, data_dir, "forecast_template")

@@ -25,7 +25,10 @@ __all__ = [
 
 
 def daily_cash_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set the baseline's expected cash against what came in, on time and late, day by day."""
+    """Set the baseline's expected cash against what came in, on time and late, day by day.
+
+    Gaps that recur on certain dates point to effects that the classes miss.
+    """
     loans = read_training_loans(spark, data_dir)
     expected = daily_totals_by_shares(loans, ClassShares.fit(loans, "day_term"))
     paid = loans.where("repay_date IS NOT NULL").selectExpr(
@@ -42,7 +45,11 @@ def daily_cash_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def portfolio_daily_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the baseline by the error of each portfolio's daily repayments, and by its mean."""
+    """Score the baseline by the error of each portfolio's daily repayments, and by its mean.
+
+    Lenders care about their portfolio's cash and not about single loans, so this is the measure by
+    which a forecast is rated. Late payments do not count as received.
+    """
     loans = read_training_loans(spark, data_dir)
     held = held_loans(read_table(spark, data_dir, "portfolio_loans"), loans)
     expected = daily_totals_by_shares(held, ClassShares.fit(loans, "day_term"), ["portfolio_id"])
@@ -51,7 +58,10 @@ def portfolio_daily_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fold_probability_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-validate shares by rate over five consecutive folds, by log loss and money error."""
+    """Cross-validate shares by rate over five consecutive folds, by log loss and money error.
+
+    The shares are not smoothed, so log loss shows up rates with too few loans.
+    """
     loans = _folded_loans(spark, data_dir)
     model = ClassShares.fit_without_each_fold(loans, "rate")
     return model.predict(loans).groupBy("fold").agg(*error_report())
@@ -90,7 +100,11 @@ def overdue_calibration(spark: SparkSession, data_dir: str, bands: int = 16) ->
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test shares by rate month by month, each time fitted only on outcomes known by then."""
+    """Test shares by rate month by month, each time fitted only on outcomes known by then.
+
+    Unlike cross-validation, this never learns from the future. ``known_loans`` had fallen due
+    before the month began; a month without any has no row.
+    """
     loans = _rated_loans(spark, data_dir).withColumn(
         "auditing_month", F.trunc("auditing_date", "month")
     )
@@ -104,7 +118,11 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overdue_rule_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for each branch of the overdue rule whether it moves expected cash towards the truth."""
+    """Show for each branch of the overdue rule whether it moves expected cash towards the truth.
+
+    The rule helps a branch whose ``ruled_amt`` is nearer to ``actual_amt`` than its ``plain_amt``
+    is.
+    """
     loans = _rated_loans(spark, data_dir)
     scored = ClassShares.fit(loans, "rate").predict(loans)
     ruled = "CASE rule_branch WHEN 'zeroed' THEN 0D WHEN 'raised' THEN due_total ELSE plain_amt END"

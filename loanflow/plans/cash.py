@@ -42,14 +42,21 @@ def baseline_repayment_forecast(
 def repayment_calendar(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Expand each test loan into its possible repayment days and write them as a template."""
+    """Expand each test loan into its possible repayment days and write them as a template.
+
+    Use it where no template is delivered. ``days_before_due`` is the class that a day stands for.
+    """
     days = cashflow.calendar_days(read_test_loans(spark, data_dir))
     write_template(days, output_folder(spark, output_dir))
     return days.select("listing_id", "repay_date", "days_before_due")
 
 
 def daily_expected_cash(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell how much first-instalment cash to expect on each day, and in total up to that day."""
+    """Tell how much first-instalment cash to expect on each day, and in total up to that day.
+
+    This is the baseline forecast summed over all test loans, for planning liquidity. ``loans``
+    counts those that are between origination and due date on the day.
+    """
     days = cashflow.daily_totals_by_shares(
         read_test_loans(spark, data_dir), shares_by_day_term(spark, data_dir)
     )
@@ -67,7 +74,11 @@ def portfolio_daily_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rate_class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each test loan, as 33 columns, the class shares of training loans with its rate."""
+    """Give each test loan, as 33 columns, the class shares of training loans with its rate.
+
+    The rate is the lender's own verdict on risk. A loan whose rate is unknown or new gets the
+    shares of all training loans.
+    """
     loans = shares_by_rate(spark, data_dir).predict(_rated_test_loans(spark, data_dir))
     return loans.select(
         "listing_id", "auditing_date", "due_date", "due_amt", *probability_columns()
@@ -75,7 +86,12 @@ def rate_class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overdue_rule_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast from shares by rate, zeroing clearly risky loans and raising clearly safe ones."""
+    """Forecast from shares by rate, zeroing clearly risky loans and raising clearly safe ones.
+
+    ``rule_branch`` is ``zeroed`` above 2.5 times the mean overdue probability of all rows,
+    ``raised`` below 0.4 times it, and otherwise ``kept``. A raised loan is treated as if it could
+    not go overdue.
+    """
     template = read_table(spark, data_dir, "forecast_template")
     days = cashflow.template_days(_rated_test_loans(spark, data_dir), template)
     forecast = cashflow.with_expected_amount(
@@ -103,7 +119,11 @@ def blended_overdue_probabilities(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def forecast_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for each test loan's amount: forecast, lost to gaps in the template, or overdue."""
+    """Account for each test loan's amount: forecast, lost to gaps in the template, or overdue.
+
+    The three parts add up to ``due_amt``, which explains why a forecast totals less than what is
+    owed. The shares are those by rate.
+    """
     template = read_table(spark, data_dir, "forecast_template")
     loans = cashflow.with_covered_classes(_rated_test_loans(spark, data_dir), template)
     return cashflow.reconcile(shares_by_rate(spark, data_dir).predict(loans))

@@ -35,7 +35,11 @@ __all__ = [
 def loan_feature_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Turn the seven input tables into one 59-column row per loan and write ``features.csv``."""
+    """Turn the seven input tables into one 59-column row per loan and write ``features.csv``.
+
+    This is what the models learn from. No loan is lost for lack of a listing, profile or history,
+    and none is doubled by repeated snapshots. ``docs/features.md`` defines every column.
+    """
     features = build_features(FeatureInputs.read(spark, data_dir))
     return write_feature_file(features, output_folder(spark, output_dir))
 
@@ -54,30 +58,48 @@ def asof_feature_table(
 def feature_file_roundtrip(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write ``features.csv`` and return it as a model job receives it."""
+    """Write ``features.csv`` and return it as a model job receives it.
+
+    Use it to see what the hand-over costs: empty text comes back as null and a character that GBK
+    lacks as ``?``, while everything else is unchanged.
+    """
     folder = output_folder(spark, output_dir)
     loan_feature_table(spark, data_dir, folder)
     return read_feature_file(spark, f"{folder}/{FEATURE_FILE}")
 
 
 def labelled_loans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each training loan its clean outcome and repayment class, and append the test loans."""
+    """Give each training loan its clean outcome and repayment class, and append the test loans.
+
+    ``label`` is the days repaid early, at most 31, or 32 for a loan that was repaid late or has no
+    valid payment date. It is null for test loans, as are their payment date and amount.
+    """
     return read_all_loans(spark, data_dir)
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Year, month, day and weekday of each loan's origination and due dates."""
+    """Year, month, day and weekday of each loan's origination and due dates.
+
+    They let a model find weekends and paydays. Weekdays run from Monday 0 to Sunday 6.
+    """
     return with_calendar(read_all_loans(spark, data_dir)).select("listing_id", *CALENDAR)
 
 
 def cohort_rate_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each loan's interest rate with the median of its origination month and term."""
+    """Compare each loan's interest rate with the median of its origination month and term.
+
+    Rates are set by risk but move with the market, so the gap to the cohort says more than the
+    rate. Cohorts hold training and test loans together and no other listings.
+    """
     loans = with_cohort_rate(with_terms(read_all_loans(spark, data_dir), data_dir))
     return loans.select("listing_id", "term", "rate", "cohort_rate", "rate_delta")
 
 
 def prior_loan_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe the borrower's listings before each loan: how many, how large and how recent."""
+    """Describe the borrower's listings before each loan: how many, how large and how recent.
+
+    Only listings of earlier days count. A first loan has counts of 0 and null for the rest.
+    """
     history = listings.listing_history(read_table(spark, data_dir, "listing_info"))
     loans = attach_histories(with_terms(read_all_loans(spark, data_dir), data_dir), history)
     return listings.with_listing_changes(loans).select(
@@ -86,56 +108,89 @@ def prior_loan_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prior_loan_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every earlier listing that a loan's features may see, ranked from the newest."""
+    """List every earlier listing that a loan's features may see, ranked from the newest.
+
+    This shows an auditor what went into ``prior_loan_features``. Listings of one day rank by id,
+    the highest first, and a loan without any has a single row of nulls. No history is cut short.
+    """
     return listings.earlier_listings(
         read_all_loans(spark, data_dir), read_table(spark, data_dir, "listing_info")
     )
 
 
 def prior_repayment_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how early the borrower had repaid first instalments before each loan."""
+    """Measure how early the borrower had repaid first instalments before each loan.
+
+    A payment counts from the day after it was made, whenever it was due; a late one as -1 days.
+    """
     history = repayments.advance_history(read_table(spark, data_dir, "user_repay_logs"))
     return _per_loan(spark, data_dir, history)
 
 
 def prior_behavior_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the borrower's app events before each loan, by type and at night, with their shares."""
+    """Count the borrower's app events before each loan, by type and at night, with their shares.
+
+    Events count up to the midnight with which the loan's day begins. The total includes events of
+    unknown type, so the three types' shares need not add up to 1.
+    """
     history = behavior.behavior_history(read_table(spark, data_dir, "user_behavior_logs"))
     return behavior.with_behavior_shares(_per_loan(spark, data_dir, history))
 
 
 def borrower_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach the borrower's oldest profile, with an age band and a flag for differing provinces."""
+    """Attach the borrower's oldest profile, with an age band and a flag for differing provinces.
+
+    The oldest profile describes the borrower as they signed up. It is used even if it was recorded
+    after the loan; ``asof_borrower_features`` never does that.
+    """
     history = borrowers.oldest_profile_history(read_table(spark, data_dir, "user_info"))
     return _per_loan(spark, data_dir, history)
 
 
 def asof_borrower_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach the newest borrower profile that was known before each loan."""
+    """Attach the newest borrower profile that was known before each loan.
+
+    The columns are those of ``borrower_features``. A profile from the loan's own day is not yet
+    known.
+    """
     history = borrowers.known_profile_history(read_table(spark, data_dir, "user_info"))
     return _per_loan(spark, data_dir, history)
 
 
 def tag_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each loan the tags of the day before, or else the newest if those precede the loan."""
+    """Give each loan the tags of the day before, or else the newest if those precede the loan.
+
+    ``new_tag`` is 1 in the first case. A loan whose borrower was tagged again on its day or later
+    gets no list in the second; ``leakage_audit`` counts these.
+    """
     history = tags.current_tag_history(read_table(spark, data_dir, "user_taglist"))
     return _per_loan(spark, data_dir, history)
 
 
 def asof_tag_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each loan the newest tag list known before it, whatever was recorded later."""
+    """Give each loan the newest tag list known before it, whatever was recorded later.
+
+    Null lists are passed over. ``tag_insert_date`` tells how old the list is.
+    """
     history = tags.known_tag_history(read_table(spark, data_dir, "user_taglist"))
     return _per_loan(spark, data_dir, history)
 
 
 def repayment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each borrower's first instalments: share repaid, days early and amounts due."""
+    """Summarise each borrower's first instalments: share repaid, days early and amounts due.
+
+    The whole log counts, without a date bound. Late and unpaid instalments are -1 days early.
+    """
     repay_logs = read_table(spark, data_dir, "user_repay_logs")
     return repayments.repayment_profiles(repay_logs).drop("instalments")
 
 
 def asof_repayment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The borrower's repayment profile as it was known when each loan was originated."""
+    """The borrower's repayment profile as it was known when each loan was originated.
+
+    It covers the ``instalments`` that had fallen due before the loan's day, so unlike
+    ``repayment_profile`` it cannot give away the loan's own outcome.
+    """
     history = repayments.known_repayment_history(
         read_table(spark, data_dir, "user_repay_logs"), read_all_loans(spark, data_dir)
     )

@@ -53,7 +53,11 @@ def train_test_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each numeric feature's quantiles, to spot outliers that would distort scaling."""
+    """Estimate each numeric feature's quantiles, to spot outliers that would distort scaling.
+
+    One row per feature and ``percent``. A ``max_abs`` far beyond the 99th percentile squeezes all
+    other scaled values towards 0.
+    """
     percents = f"array({', '.join(map(str, PERCENTS))})"
     fractions = [percent / 100 for percent in PERCENTS]
     return (
@@ -71,7 +75,10 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_cohort_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median rate of every origination month and term over all listings."""
+    """Estimate the median rate of every origination month and term over all listings.
+
+    This follows the price level back beyond the loans for which exact cohort medians are taken.
+    """
     return (
         read_table(spark, data_dir, "listing_info")
         .where("term IS NOT NULL AND rate IS NOT NULL")
@@ -84,7 +91,11 @@ def approx_cohort_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the tags that make up a thousandth of all tags or more, to size the vocabulary."""
+    """Estimate the tags that make up a thousandth of all tags or more, to size the vocabulary.
+
+    All snapshots count, with repeats. No such tag is missed, and no count is off by more than a
+    ten-thousandth of all tags.
+    """
     tokens = read_table(spark, data_dir, "user_taglist").select(
         F.explode(tag_tokens("taglist", if_null="")).alias("token")
     )
@@ -92,7 +103,10 @@ def approx_frequent_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_active_borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many borrowers used the app on each day, and in the 60 days ending with it."""
+    """Estimate how many borrowers used the app on each day, and in the 60 days ending with it.
+
+    The behaviour features are only as good as the log's reach, and a drop here shows a gap in it.
+    """
     days = (
         read_table(spark, data_dir, "user_behavior_logs")
         .where("behavior_time IS NOT NULL")

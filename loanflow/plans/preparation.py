@@ -69,7 +69,11 @@ def model_matrix(
 def saved_preparation_matrix(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Fit the preparation to training loans alone, save it, and apply it to the test loans."""
+    """Fit the preparation to training loans alone, save it, and apply it to the test loans.
+
+    This is how new loans are prepared in production. Their unknown categories and tags set nothing,
+    and their scaled values may lie beyond -1 and 1. One row per test loan and feature.
+    """
     features = stored_features(spark, data_dir)
     folder = output_folder(spark, output_dir)
     Preparation().fit(features.where("label IS NOT NULL")).save(spark, folder)
@@ -78,7 +82,11 @@ def saved_preparation_matrix(
 
 
 def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Divide 17 numeric features by their largest absolute value and fill gaps with their means."""
+    """Divide 17 numeric features by their largest absolute value and fill gaps with their means.
+
+    Both statistics are taken over training and test loans. Nothing is centred, so zeros and signs
+    stay as they are.
+    """
     loans = attach_histories(
         with_terms(read_all_loans(spark, data_dir), data_dir),
         listing_history(read_table(spark, data_dir, "listing_info")),
@@ -92,7 +100,11 @@ def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the indicators that each loan sets, numbered across all eight categorical features."""
+    """List the indicators that each loan sets, numbered across all eight categorical features.
+
+    One row per loan and non-null feature. Every value is a category, however rare, and case and
+    blanks tell categories apart.
+    """
     loans = attach_histories(
         read_all_loans(spark, data_dir),
         oldest_profile_history(read_table(spark, data_dir, "user_info")),
@@ -110,7 +122,11 @@ def one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose the up to 1,000 tags that become features, leaving out rare and universal ones."""
+    """Choose the up to 1,000 tags that become features, leaving out rare and universal ones.
+
+    A tag must be on at least 10 loans and at most 90% of them. The most frequent win, ties going to
+    the smaller token, and ``token_index`` numbers them in code-point order.
+    """
     # This window sees only the chosen tags.
     index = "row_number() OVER (ORDER BY token) - 1 AS token_index"
     vocabulary = preparation.fit_vocabulary(_tagged_loans(spark, data_dir))
@@ -118,7 +134,10 @@ def tag_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def loan_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how often each tag of the vocabulary stands in each loan's tag list."""
+    """Count how often each tag of the vocabulary stands in each loan's tag list.
+
+    One row per loan and tag that it has. A loan without a list has the single tag ``nan``.
+    """
     loans = _tagged_loans(spark, data_dir)
     tokens = sorted(row.token for row in preparation.fit_vocabulary(loans).collect())
     # MLlib refuses an empty vocabulary, but no token is ever empty text.

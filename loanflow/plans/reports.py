@@ -88,7 +88,11 @@ def payday_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overdue_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the overdue rate and mean days early for each value of the categorical features."""
+    """Show the overdue rate and mean days early for each value of the categorical features.
+
+    This tells which features separate the loans before any model is trained. Null is a value of its
+    own, so every feature's rows cover all training loans.
+    """
     loans = attach_histories(
         with_terms(read_training_loans(spark, data_dir), data_dir),
         oldest_profile_history(read_table(spark, data_dir, "user_info")),

@@ -20,22 +20,36 @@ QUICK_RUN_LOANS = 20_000
 
 
 def stratified_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold out a random fifth of the training loans of every repayment class."""
+    """Hold out a random fifth of the training loans of every repayment class.
+
+    Many classes are rare, and a plain sample could leave them out of one side. The draw depends
+    only on the seed and the loans.
+    """
     return with_holdout(_labels(spark, data_dir))
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deal the training loans into five random folds that keep the share of every class."""
+    """Deal the training loans into five random folds that keep the share of every class.
+
+    Bagging fits one model per fold. The deal depends only on the seed and the loans.
+    """
     return with_stratified_folds(_labels(spark, data_dir))
 
 
 def contiguous_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut the training loans, in order of their ids, into five consecutive folds for stacking."""
+    """Cut the training loans, in order of their ids, into five consecutive folds for stacking.
+
+    Ids rise with time, so each fold is roughly one period. Leftover loans go to the first folds.
+    """
     return with_contiguous_folds(_labels(spark, data_dir).select("listing_id"))
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weight each training loan so that all repayment classes carry the same total weight."""
+    """Weight each training loan so that all repayment classes carry the same total weight.
+
+    Otherwise the few days around the due date would decide most of what a model learns. The weights
+    average 1.
+    """
     return with_balancing_weights(_labels(spark, data_dir))
 
 

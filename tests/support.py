@@ -20,6 +20,8 @@ def local_session() -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "8g",
+            # On tiny inputs the optimising compiler costs more time than its code ever saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving, far from UTC: results must not depend on it.

@@ -22,53 +22,83 @@ from loanflow.plans import (
 )
 from tests.support import assert_matches_sql, data_folder
 
-MODULES = [
-    (features, features_sql),
-    (preparation, preparation_sql),
-    (splits, splits_sql),
-    (cash, cash_sql),
-    (backtests, backtests_sql),
-    (audits, audits_sql),
-    (reports, reports_sql),
-    (monitoring, monitoring_sql),
-]
-JOBS = {
-    name.lower(): (getattr(jobs, name.lower()), sql)
-    for jobs, statements in MODULES
-    for name, sql in vars(statements).items()
-    if name.isupper() and not name.startswith("_") and hasattr(jobs, name.lower())
+SQL = {
+    features.loan_feature_table: features_sql.LOAN_FEATURE_TABLE,
+    features.asof_feature_table: features_sql.ASOF_FEATURE_TABLE,
+    features.feature_file_roundtrip: features_sql.FEATURE_FILE_ROUNDTRIP,
+    features.labelled_loans: features_sql.LABELLED_LOANS,
+    features.calendar_features: features_sql.CALENDAR_FEATURES,
+    features.cohort_rate_features: features_sql.COHORT_RATE_FEATURES,
+    features.prior_loan_features: features_sql.PRIOR_LOAN_FEATURES,
+    features.prior_loan_pairs: features_sql.PRIOR_LOAN_PAIRS,
+    features.prior_repayment_features: features_sql.PRIOR_REPAYMENT_FEATURES,
+    features.prior_behavior_features: features_sql.PRIOR_BEHAVIOR_FEATURES,
+    features.borrower_features: features_sql.BORROWER_FEATURES,
+    features.asof_borrower_features: features_sql.ASOF_BORROWER_FEATURES,
+    features.tag_features: features_sql.TAG_FEATURES,
+    features.asof_tag_features: features_sql.ASOF_TAG_FEATURES,
+    features.repayment_profile: features_sql.REPAYMENT_PROFILE,
+    features.asof_repayment_profile: features_sql.ASOF_REPAYMENT_PROFILE,
+    preparation.model_matrix: preparation_sql.MODEL_MATRIX,
+    preparation.saved_preparation_matrix: preparation_sql.SAVED_PREPARATION_MATRIX,
+    preparation.scaled_features: preparation_sql.SCALED_FEATURES,
+    preparation.one_hot_features: preparation_sql.ONE_HOT_FEATURES,
+    preparation.tag_vocabulary: preparation_sql.TAG_VOCABULARY,
+    preparation.loan_tag_counts: preparation_sql.LOAN_TAG_COUNTS,
+    splits.contiguous_folds: splits_sql.CONTIGUOUS_FOLDS,
+    splits.class_weights: splits_sql.CLASS_WEIGHTS,
+    splits.training_slice: splits_sql.TRAINING_SLICE,
+    cash.baseline_repayment_forecast: cash_sql.BASELINE_REPAYMENT_FORECAST,
+    cash.repayment_calendar: cash_sql.REPAYMENT_CALENDAR,
+    cash.daily_expected_cash: cash_sql.DAILY_EXPECTED_CASH,
+    cash.portfolio_daily_forecast: cash_sql.PORTFOLIO_DAILY_FORECAST,
+    cash.rate_class_probabilities: cash_sql.RATE_CLASS_PROBABILITIES,
+    cash.overdue_rule_cash_flow: cash_sql.OVERDUE_RULE_CASH_FLOW,
+    cash.blended_overdue_probabilities: cash_sql.BLENDED_OVERDUE_PROBABILITIES,
+    cash.forecast_reconciliation: cash_sql.FORECAST_RECONCILIATION,
+    backtests.daily_cash_backtest: backtests_sql.DAILY_CASH_BACKTEST,
+    backtests.portfolio_daily_error: backtests_sql.PORTFOLIO_DAILY_ERROR,
+    backtests.fold_probability_errors: backtests_sql.FOLD_PROBABILITY_ERRORS,
+    backtests.out_of_fold_frequencies: backtests_sql.OUT_OF_FOLD_FREQUENCIES,
+    backtests.overdue_calibration: backtests_sql.OVERDUE_CALIBRATION,
+    backtests.walk_forward_backtest: backtests_sql.WALK_FORWARD_BACKTEST,
+    backtests.overdue_rule_effect: backtests_sql.OVERDUE_RULE_EFFECT,
+    audits.input_audit: audits_sql.INPUT_AUDIT,
+    audits.template_audit: audits_sql.TEMPLATE_AUDIT,
+    audits.leakage_audit: audits_sql.LEAKAGE_AUDIT,
+    reports.repayment_timing_curve: reports_sql.REPAYMENT_TIMING_CURVE,
+    reports.payday_effects: reports_sql.PAYDAY_EFFECTS,
+    reports.overdue_rate_by_segment: reports_sql.OVERDUE_RATE_BY_SEGMENT,
+    reports.tag_overdue_rates: reports_sql.TAG_OVERDUE_RATES,
+    monitoring.train_test_drift: monitoring_sql.TRAIN_TEST_DRIFT,
 }
 
 
-def check(spark, name: str, folder: str) -> None:
-    job, sql = JOBS[name]
-    assert_matches_sql(job(spark, folder), sql, folder)
+@pytest.mark.parametrize("job", SQL)
+def test_on_awkward_rows(spark, awkward_dir, job):
+    assert_matches_sql(job(spark, awkward_dir), SQL[job], awkward_dir)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_awkward_rows(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_on_sample_tables(spark, name):
-    check(spark, name, data_folder("sf0.01"))
+@pytest.mark.parametrize("job", SQL)
+def test_on_sample_tables(spark, job):
+    folder = data_folder("sf0.01")
+    assert_matches_sql(job(spark, folder), SQL[job], folder)
 
 
 @pytest.mark.parametrize(
-    "name",
+    "job",
     [
-        "cohort_rate_features",
-        "repayment_profile",
-        "asof_repayment_profile",
-        "prior_loan_pairs",
-        "one_hot_features",
-        "training_slice",
-        "overdue_rule_cash_flow",
-        "portfolio_daily_forecast",
-        "out_of_fold_frequencies",
-        "walk_forward_backtest",
+        features.cohort_rate_features,
+        features.repayment_profile,
+        features.asof_repayment_profile,
+        features.prior_loan_pairs,
+        preparation.one_hot_features,
+        splits.training_slice,
+        cash.overdue_rule_cash_flow,
+        cash.portfolio_daily_forecast,
+        backtests.out_of_fold_frequencies,
+        backtests.walk_forward_backtest,
     ],
 )
-def test_paths_for_huge_groups_and_tables(spark, awkward_dir, as_if_huge, name):
-    check(spark, name, awkward_dir)
+def test_paths_for_huge_groups_and_tables(spark, awkward_dir, as_if_huge, job):
+    assert_matches_sql(job(spark, awkward_dir), SQL[job], awkward_dir)
