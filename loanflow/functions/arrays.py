@@ -1,9 +1,9 @@
-"""Arrays and ML vectors."""
+"""Constant arrays, and statistics of array columns."""
 
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
@@ -23,37 +23,3 @@ def elementwise_mean(arrays: Sequence[str]) -> Column:
     """Average equally long arrays position by position."""
     total = " + ".join(f"{array}[i]" for array in arrays)
     return F.expr(f"transform({arrays[0]}, (value, i) -> ({total}) / {len(arrays)})")
-
-
-def sized_vector(vector: str, size: int) -> Column:
-    """Describe a vector column by its size alone.
-
-    MLlib's stages attach a description of every position, which would travel with every plan.
-    """
-    return F.col(vector).alias(vector, metadata={"ml_attr": {"num_attrs": size}})
-
-
-def vector_size(rows: DataFrame, vector: str) -> int:
-    """The size that ``sized_vector`` or an MLlib stage recorded for a column."""
-    return rows.schema[vector].metadata["ml_attr"]["num_attrs"]
-
-
-def class_label(label: str, classes: int) -> Column:
-    """Tell MLlib how many classes there are, so that it also counts those a sample lacks."""
-    return F.col(label).alias(label, metadata={"ml_attr": {"type": "nominal", "num_vals": classes}})
-
-
-def vector_entries(vector: str, keep_zeros_below: int = 0) -> Column:
-    """A vector's non-zeros as an array of ``index`` and ``value``, without making it dense.
-
-    The first ``keep_zeros_below`` positions are listed even if they hold 0.
-    """
-    parts = F.unwrap_udt(vector)
-    values = parts["values"]
-    indices = F.coalesce(parts["indices"], F.sequence(F.lit(0), F.size(values) - 1))
-    zeros = F.array_except(array_literal(range(keep_zeros_below), "int"), indices)
-    listed = F.arrays_zip(
-        F.concat(indices, zeros).alias("index"),
-        F.concat(values, F.array_repeat(F.lit(0.0), F.size(zeros))).alias("value"),
-    )
-    return F.filter(listed, lambda e: (e["value"] != 0) | (e["index"] < keep_zeros_below))

@@ -26,11 +26,12 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanflow.functions.arrays import array_literal, class_label
+from loanflow.functions.arrays import array_literal
 from loanflow.functions.probabilities import log_loss
 from loanflow.functions.repayment import CLASS_COUNT
-from loanflow.ml.tree_inputs import promising_columns, with_columns_at, without_tiny_partitions
+from loanflow.ml.tree_inputs import promising_columns, without_tiny_partitions
 from loanflow.ml.trees import Tree, apply_trees, leaf_totals, read_trees
+from loanflow.ml.vectors import class_label, with_columns_at
 from loanflow.operators.folds import SEED
 from loanflow.sources.storage import checkpointed, read_document, write_document
 

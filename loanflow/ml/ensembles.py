@@ -8,10 +8,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanflow.functions.arrays import elementwise_mean, sized_vector
+from loanflow.functions.arrays import elementwise_mean
 from loanflow.functions.probabilities import blend_overdue
 from loanflow.functions.repayment import CLASS_COUNT, OVERDUE
 from loanflow.ml.boosting import BoostedTrees, BoostingSettings
+from loanflow.ml.vectors import sized_vector
 from loanflow.operators.folds import FOLDS, with_contiguous_folds, with_stratified_folds
 from loanflow.session import side_by_side
 from loanflow.sources.storage import checkpointed

@@ -10,9 +10,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanflow.functions.arrays import class_label
 from loanflow.functions.repayment import CLASS_COUNT
-from loanflow.ml.tree_inputs import promising_columns, with_columns_at, without_tiny_partitions
+from loanflow.ml.tree_inputs import promising_columns, without_tiny_partitions
+from loanflow.ml.vectors import class_label, with_columns_at
 from loanflow.operators.folds import SEED
 from loanflow.sources.storage import read_document, vacate, write_document
 

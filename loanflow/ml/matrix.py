@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 
 from loanflow.ml.preparation import Preparation
-from loanflow.ml.tree_inputs import with_columns_at
+from loanflow.ml.vectors import with_columns_at
 from loanflow.sources.storage import checkpointed
 
 

@@ -14,9 +14,10 @@ from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanflow.functions.arrays import array_literal, sized_vector, vector_entries
+from loanflow.functions.arrays import array_literal
 from loanflow.functions.borrower import age_band
 from loanflow.functions.text import tag_tokens
+from loanflow.ml.vectors import explode_vector, sized_vector
 from loanflow.session import side_by_side
 from loanflow.sources.schemas import BEHAVIOR_COUNTS, REPAYMENT_PROFILE
 from loanflow.sources.storage import read_document, write_document
@@ -172,8 +173,8 @@ class PreparationModel(Model):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         # Indicators and tags can be counted together, since a tag never holds an equals sign.
         columns = dict.fromkeys(name.partition("=")[0] for name in self.indicators)
-        own_indicators = ", ".join(f"'{column}=' || {column}" for column in columns)
-        terms = F.concat(F.expr(f"array_compact(array({own_indicators}))"), tag_tokens("taglist"))
+        own_indicators = ", ".join(f"ifnull('{column}=' || {column}, '')" for column in columns)
+        terms = F.concat(F.expr(f"array({own_indicators})"), tag_tokens("taglist"))
         rows = _with_age_band(dataset).select(
             F.expr(f"struct({', '.join(LOAN_COLUMNS)}) AS loan"),
             terms.alias("terms"),
@@ -189,11 +190,9 @@ class PreparationModel(Model):
 
     def to_rows(self, matrix: DataFrame) -> DataFrame:
         """Spell vectors out as ``feature`` and ``value``: all numbers, and the other non-zeros."""
-        names = array_literal(self.feature_names, "string")
-        entries = vector_entries("features", keep_zeros_below=len(self.scalings))
-        return matrix.select("listing_id", "label", F.inline(entries)).select(
-            "listing_id", F.get(names, "index").alias("feature"), "value", "label"
-        )
+        name = F.get(array_literal(self.feature_names, "string"), "index")
+        entries = explode_vector(matrix, "features", keep_zeros_below=len(self.scalings))
+        return entries.select("listing_id", name.alias("feature"), "value", "label")
 
     def save(self, spark: SparkSession, folder: str) -> None:
         fit = {"scalings": self.scalings, "indicators": self.indicators, "tags": self.tags}

@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 
-from loanflow.functions.arrays import vector_size
 from loanflow.ml.boosting import BoostedTrees, BoostingSettings
-from loanflow.ml.tree_inputs import with_columns_at
+from loanflow.ml.vectors import vector_size, with_columns_at
 from loanflow.operators.folds import with_holdout
 from loanflow.session import small_table
 

@@ -5,16 +5,11 @@ indicators and tags, and every partition ships a histogram for every column and
 given only the columns that are worth it, in partitions that are worth it.
 """
 
-from collections.abc import Sequence
-
 import numpy as np
-from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanflow.functions.arrays import sized_vector
-
 # Columns that are set for this share of the rows are always kept. There can only be a few of them,
 # and a tree finds patterns in them that a linear score misses.
 DENSE_SHARE = 0.25
@@ -53,10 +48,3 @@ def promising_columns(rows: DataFrame, sparse_columns: int | None) -> list[int]:
     sparse = np.flatnonzero(~is_dense & (times_set > 0))
     best = sparse[np.argsort(-explained[sparse], kind="stable")][:sparse_columns]
     return sorted([*np.flatnonzero(is_dense).tolist(), *best.tolist()]) or [0]
-
-
-def with_columns_at(rows: DataFrame, positions: Sequence[int], name: str) -> DataFrame:
-    """Add, or replace, the vector ``name`` with just these positions of ``features``."""
-    slicer = VectorSlicer(inputCol="features", outputCol="_sliced", indices=list(positions))
-    sliced = slicer.transform(rows)
-    return sliced.withColumn(name, sized_vector("_sliced", len(positions))).drop("_sliced")

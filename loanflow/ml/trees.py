@@ -17,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanflow.ml.tree_inputs import with_columns_at
+from loanflow.ml.vectors import with_columns_at
 
 # Tasks carry the few lines that they need, so executors do not have to have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -11,11 +11,12 @@ from loanflow.features.loans import with_calendar
 from loanflow.features.repayments import advance_history
 from loanflow.features.table import build_features
 from loanflow.features.tags import current_tag_history
-from loanflow.functions.arrays import array_literal, vector_entries
+from loanflow.functions.arrays import array_literal
 from loanflow.functions.text import tag_tokens
 from loanflow.ml import preparation
 from loanflow.ml.matrix import ModelMatrix
 from loanflow.ml.preparation import SCALED_FEATURES, Preparation, PreparationModel
+from loanflow.ml.vectors import explode_vector
 from loanflow.operators.lookup import Lookup
 from loanflow.operators.positions import numbered
 from loanflow.operators.timeline import attach_histories
@@ -142,7 +143,7 @@ def loan_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     tokens = sorted(row.token for row in preparation.fit_vocabulary(loans).collect())
     # MLlib refuses an empty vocabulary, but no token is ever empty text.
     counted = preparation.count_terms(loans, tag_tokens("taglist"), tokens or [""])
-    return counted.select("listing_id", F.inline(vector_entries("counts"))).select(
+    return explode_vector(counted, "counts").select(
         "listing_id",
         F.get(array_literal(tokens, "string"), "index").alias("token"),
         F.expr("index AS token_index"),

@@ -11,7 +11,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 from pytest import approx
 
-from loanflow.functions.arrays import sized_vector
 from loanflow.functions.probabilities import log_loss
 from loanflow.ml import boosting, preparation
 from loanflow.ml.boosting import BoostedTrees, BoostedTreesModel, BoostingSettings
@@ -20,6 +19,7 @@ from loanflow.ml.forest import Forest, ForestModel, ForestSettings
 from loanflow.ml.preparation import Preparation, TagLimits
 from loanflow.ml.selection import rank_features
 from loanflow.ml.tree_inputs import promising_columns
+from loanflow.ml.vectors import sized_vector
 from loanflow.session import small_table
 from tests.support import by_key
 
