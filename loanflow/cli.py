@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from loanflow.ml.recipes import BUDGETS
+from loanflow.ml.recipes import BUDGETS, QUICK
 from loanflow.plans import (
     audits,
     backtests,
@@ -52,7 +52,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in jobs().items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        command.add_argument("input_dir", help="folder of the input tables")
+        command.add_argument("input_dir", help="folder of the job's input")
         command.add_argument("output_dir", help="folder for the result and the job's files")
         for parameter in inspect.signature(job).parameters.values():
             _add_option(command, parameter.name, parameter.default)
@@ -76,6 +76,8 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
     flag, about = f"--{name.replace('_', '-')}", "default: %(default)s"
     if name == "budget":
         command.add_argument(flag, choices=BUDGETS, default="quick", help=about)
+    elif name == "model":
+        command.add_argument(flag, choices=QUICK.estimators(), default=default, help=about)
     elif isinstance(default, bool):
         switch = argparse.BooleanOptionalAction
         command.add_argument(flag, action=switch, default=default, help=about)

@@ -29,9 +29,9 @@ class Budget:
         """The base models of the stack, by the column that each one fills."""
         return {"boosted_probs": BoostedTrees(self.fixed), "forest_probs": Forest(self.forest)}
 
-    def estimator(self, name: str) -> Estimator:
+    def estimators(self) -> dict[str, Estimator]:
         bagging = Bagging(BoostedTrees(self.bagged))
-        offered = {
+        return {
             "forest": Forest(self.forest),
             "boosted": BoostedTrees(self.fixed),
             "bagged": bagging,
@@ -39,6 +39,9 @@ class Budget:
             "blended": Blending(self.fixed),
             "stacked": Stacking(self.first_level(), BoostedTrees(self.fixed)),
         }
+
+    def estimator(self, name: str) -> Estimator:
+        offered = self.estimators()
         if name not in offered:
             raise ValueError(f"Unknown model {name!r}; choose one of {', '.join(offered)}")
         return offered[name]

@@ -4,10 +4,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from loanflow import cli
+from loanflow.plans.cash_sql import REPAYMENT_CALENDAR
 from loanflow.plans.features_sql import LATEST_TAGS, LOAN_FEATURE_TABLE
 from loanflow.plans.updates import follow_latest_tags, update_feature_table
 from loanflow.sources.tables import FeatureInputs
-from tests.support import assert_matches_sql, read_csv_folder
+from tests.support import assert_matches_sql, read_csv_folder, run_sql
 
 
 def test_a_job_writes_its_file_and_its_result(spark, awkward_dir, tmp_path):
@@ -16,6 +17,14 @@ def test_a_job_writes_its_file_and_its_result(spark, awkward_dir, tmp_path):
     assert result.count() == len(read_csv_folder(tmp_path / "july_sub.csv")) > 0
 
 
+def test_a_feature_file_is_forecast_without_a_template(spark, awkward_dir, tmp_path):
+    cli.main(["loan_feature_table", awkward_dir, str(tmp_path)])
+    feature_file = str(tmp_path / "features.csv")
+    cli.main(["forecast_from_feature_file", feature_file, str(tmp_path), "--model", "forest"])
+    forecast = read_csv_folder(tmp_path / "forecast_sub.csv")
+    assert len(forecast) == run_sql(REPAYMENT_CALENDAR, awkward_dir).num_rows
+
+
 def test_a_follow_job_picks_up_new_files(spark, awkward_dir, tmp_path):
     rows = pq.read_table(f"{awkward_dir}/user_taglist.parquet")
     inbox = tmp_path / "user_taglist.parquet"
