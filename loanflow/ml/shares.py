@@ -79,14 +79,13 @@ class ClassShares:
         )
 
     def predict(self, loans: DataFrame, spread_by: Sequence[str] = ("listing_id",)) -> DataFrame:
-        """Add ``probs`` and ``overall_probs`` to rows that have the key and the scope columns."""
+        """Add ``probs`` and ``overall_probs``, which are null where a fit had no loans at all."""
         if self.scope:
             loans = self.overall().attach(loans, self.scope, spread_by)
         else:
             overall = self.shares.table.where(f"{self.key} IS NULL").first()
-            if overall is None:
-                raise ValueError("There are no training loans to take class shares from")
-            loans = loans.withColumn("overall_probs", array_literal(overall.probs, "double"))
+            probs = overall.probs if overall else [None] * CLASS_COUNT
+            loans = loans.withColumn("overall_probs", array_literal(probs, "double"))
         own = self.shares.reduced(lambda table: table.drop("fitted_loans"))
         return own.attach(loans, [*self.scope, self.key], spread_by).withColumn(
             "probs", F.coalesce("probs", "overall_probs")
