@@ -39,7 +39,7 @@ def aggregate_with_medians(
     if is_large is None:
         return groups
     cells = _cells(rows.where(is_large), keys, columns)
-    large = _side_by_side(blockwise_medians(cells, [*keys, "measure"]), keys, columns, "_large")
+    large = _pivoted(blockwise_medians(cells, [*keys, "measure"]), keys, columns, "_large")
     return (
         groups.join(large, list(keys), "left")
         .withColumns({f"{c}_median": F.coalesce(f"{c}_median", f"{c}_large") for c in columns})
@@ -62,7 +62,7 @@ def running_medians(
     cells = _cells(rows.where(is_large), [*keys, "day"], columns)
     asked = days.where(is_large).withColumn("measure", F.explode(F.lit(list(columns))))
     large = _blockwise_running_medians(cells, asked, [*keys, "measure"])
-    return small.unionByName(_side_by_side(large, [*keys, "day"], columns, "_median"))
+    return small.unionByName(_pivoted(large, [*keys, "day"], columns, "_median"))
 
 
 def blockwise_medians(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -105,9 +105,10 @@ def _cells(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> Data
     )
 
 
-def _side_by_side(
+def _pivoted(
     medians: DataFrame, keys: Sequence[str], columns: Sequence[str], suffix: str
 ) -> DataFrame:
+    """Turn the rows per ``measure`` back into columns."""
     picks = [F.expr(f"max(IF(measure = '{c}', median, NULL)) AS {c}{suffix}") for c in columns]
     return medians.groupBy(*keys).agg(*picks)
 

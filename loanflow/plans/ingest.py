@@ -9,14 +9,16 @@ from loanflow.sources.delivered import LoadedTable, load_delivered_tables
 __all__ = ["load_csv_files"]
 
 
-def load_csv_files(spark: SparkSession, csv_dir: str, output_dir: str) -> DataFrame:
+def load_csv_files(
+    spark: SparkSession, csv_dir: str, output_dir: str, line_breaks: bool = True
+) -> DataFrame:
     """Load the eight delivered CSV files into typed tables and report on every column.
 
     ``null_count`` includes the ``invalid_count`` values that could not be parsed, and
-    ``distinct_count`` is exact.
+    ``distinct_count`` is exact. Without ``line_breaks`` in its text, any file can be split.
     """
-    reports = map(_column_report, load_delivered_tables(spark, csv_dir, output_dir))
-    return reduce(DataFrame.unionByName, reports)
+    tables = load_delivered_tables(spark, csv_dir, output_dir, line_breaks=line_breaks)
+    return reduce(DataFrame.unionByName, map(_column_report, tables))
 
 
 def _column_report(table: LoadedTable) -> DataFrame:

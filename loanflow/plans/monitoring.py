@@ -43,13 +43,13 @@ def train_test_drift(spark: SparkSession, data_dir: str) -> DataFrame:
             moments.sample_std("summary").alias("std"),
         )
     )
-    side_by_side = [
+    columns = [
         F.expr(f"max(IF(side = '{side}', {statistic}, NULL)) AS {side}_{statistic}")
         for statistic in ("null_share", "mean", "std")
         for side in ("train", "test")
     ]
     shift = F.expr("try_divide(test_mean - train_mean, train_std)")
-    return summaries.groupBy("feature").agg(*side_by_side).withColumn("shift", shift)
+    return summaries.groupBy("feature").agg(*columns).withColumn("shift", shift)
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

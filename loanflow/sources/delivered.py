@@ -30,25 +30,31 @@ class LoadedTable(NamedTuple):
 
 
 def load_delivered_tables(
-    spark: SparkSession, csv_dir: str, output_dir: str, names: Iterable[str] = DELIVERED_TABLES
+    spark: SparkSession,
+    csv_dir: str,
+    output_dir: str,
+    names: Iterable[str] = DELIVERED_TABLES,
+    line_breaks: bool = True,
 ) -> list[LoadedTable]:
     """Load ``<csv_dir>/<name>.csv`` into the folders ``tables`` and ``quarantine`` of the output.
 
-    All headers are checked before any table is replaced.
+    Each input is a file or a folder of files. All headers are checked before any table is replaced.
+    ``line_breaks`` admits them within text values, but leaves each file of a table with text to a
+    single task; switch it off if such a table comes as one huge file.
     """
     names = list(names)
-    texts = side_by_side(spark, [partial(read_text, spark, csv_dir, name) for name in names])
+    reads = [partial(_read_text, spark, csv_dir, name, line_breaks) for name in names]
+    texts = side_by_side(spark, reads)
     loads = [partial(_load, text, name, output_dir) for name, text in zip(names, texts)]
     return side_by_side(spark, loads)
 
 
-def read_text(spark: SparkSession, csv_dir: str, name: str) -> DataFrame:
+def _read_text(spark: SparkSession, csv_dir: str, name: str, line_breaks: bool) -> DataFrame:
     """The table's declared columns as text. Others, such as a leading row index, are dropped."""
     path = f"{csv_dir}/{name}.csv"
-    # Line breaks within a value make a file unsplittable, so only tables with text allow them.
-    has_text = "string" in INPUT_TABLES[name].values()
+    multi_line = line_breaks and "string" in INPUT_TABLES[name].values()
     text = spark.read.options(
-        **CSV_DIALECT, nullValue=NULL_MARK, multiLine=has_text, enforceSchema=False
+        **CSV_DIALECT, nullValue=NULL_MARK, multiLine=multi_line, enforceSchema=False
     ).csv(path)
     missing = [column for column in DELIVERED_TABLES[name] if column not in text.columns]
     if missing:
