@@ -93,4 +93,5 @@ def update_feature_table(spark: SparkSession, deliveries_dir: str, output_dir: s
 
 
 def _follow(job: StreamingJob, data_dir: str) -> DataFrame:
-    return job.catch_up(f"{data_dir}/{job.source}.parquet")
+    # Written as a glob, the path may also be a single file, which a stream would otherwise refuse.
+    return job.catch_up(f"{data_dir}/{job.source}.{{parquet}}")

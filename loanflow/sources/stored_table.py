@@ -64,7 +64,9 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table as of its last complete change; empty before the first."""
-        return self._merged(self._rows(_live(self._parts())))
+        live = _live(self._parts())
+        rows = self._rows(live)
+        return self._merged(rows) if len(live) > 1 else rows.drop(CHANGE_NO)
 
     def last_change(self) -> int | None:
         return max((part.number for part in self._parts()), default=None)
@@ -75,7 +77,7 @@ class StoredTable:
         return last is not None and last >= number
 
     def upsert(self, number: int, rows: DataFrame) -> None:
-        """Merge ``rows`` in as change ``number``, unless the table has reached that number."""
+        """Merge ``rows``, one per key, in as change ``number``, unless that has been reached."""
         live = _live(self._parts())
         if live and number <= live[-1].number:
             return

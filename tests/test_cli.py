@@ -6,7 +6,7 @@ import pytest
 from loanflow import cli
 from loanflow.plans.cash_sql import REPAYMENT_CALENDAR
 from loanflow.plans.features_sql import LATEST_TAGS, LOAN_FEATURE_TABLE
-from loanflow.plans.updates import follow_latest_tags, update_feature_table
+from loanflow.plans.updates import follow_latest_tags, follow_model_scores, update_feature_table
 from loanflow.sources.tables import FeatureInputs
 from tests.support import assert_matches_sql, read_csv_folder, run_sql
 
@@ -36,6 +36,12 @@ def test_a_follow_job_picks_up_new_files(spark, awkward_dir, tmp_path):
     assert_matches_sql(follow_latest_tags(spark, *folders), LATEST_TAGS, awkward_dir)
 
 
+def test_scoring_fits_its_model_only_once(spark, awkward_dir, tmp_path):
+    first, second = (follow_model_scores(spark, awkward_dir, str(tmp_path)).count() for _ in "12")
+    assert first == second == pq.read_metadata(f"{awkward_dir}/loan_test.parquet").num_rows
+    assert not (tmp_path / "scorer" / "_replaced").exists()
+
+
 def test_only_complete_deliveries_are_merged(spark, awkward_dir, tmp_path):
     for number in range(2):
         delivery = tmp_path / "in" / f"2019-0{number + 1}"
