@@ -11,7 +11,7 @@ The index travels to the documents, which are never shuffled.
 """
 
 import math
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanflow.llm.arrays import GOLDEN, KeyIndex, distinct, enumerate_runs, mix, overlap, run_heads
-from loanflow.llm.frames import Columns, Texts, as_columns, map_texts, stored, without_ids
+from loanflow.llm.frames import Columns, Texts, as_columns, map_texts, stored, without_flagged
 from loanflow.llm.words import ALPHANUMERIC, Words
 
 PERMUTATIONS = 128
@@ -64,9 +64,8 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, width: int = 5, threshold: float = 0.75
 ) -> DataFrame:
     """Keep the rows, with all their columns, whose own text holds no benchmark item."""
-    rows = docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), F.struct("*").alias("row"))
-    leaks = find_benchmark_items(rows.select("doc_id", "row.text"), benchmark, width, threshold)
-    return without_ids(rows, leaks).select("row.*")
+    search = partial(find_benchmark_items, benchmark=benchmark, width=width, threshold=threshold)
+    return without_flagged(docs, search)
 
 
 def banding(similarity: float) -> tuple[int, int]:

@@ -19,6 +19,8 @@ from loanflow.sources.storage import scratch_folder
 
 # Texts are worked on in chunks of about this size, which bounds a Python worker's memory.
 CHUNK_BYTES = 1 << 20
+# What a row counts for beyond its text, so that a chunk of tiny texts has few rows too.
+_ROW_BYTES = 500
 
 Texts = Sequence[bytes | None]
 Columns = Mapping[str, Sequence]
@@ -61,7 +63,7 @@ def ids_and_bytes(docs: DataFrame, *more: Column | str) -> DataFrame:
 def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that a piece has ``CHUNK_BYTES`` plus one text at most."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + _ROW_BYTES
         firsts = np.flatnonzero(run_heads(np.cumsum(sizes) // CHUNK_BYTES))
         for first, end in pairwise([*firsts, len(batch)]):
             yield batch.slice(first, end - first)
@@ -96,6 +98,20 @@ def without_ids(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return packed.join(ids, "doc_id", "left_anti").select("row.*")
 
 
+def without_flagged(docs: DataFrame, flag: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Drop the rows whose ids ``flag`` returns, judging each row by its own text.
+
+    ``flag`` is shown ids that are hashed from id and text, so null and repeated ids do no harm.
+    """
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), F.struct("*").alias("row"))
+    return without_ids(rows, flag(rows.select("doc_id", "row.text"))).select("row.*")
+
+
+def passed_through(docs: DataFrame, *replaced: str) -> list[Column]:
+    """Unpack the columns of ``docs`` from the struct ``row``, but for those about to be replaced."""
+    return [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in replaced]
+
+
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """Of rows that share a ``doc_id``, keep one with the greatest text. Rows without an id all stay.
 
@@ -135,6 +151,12 @@ def bounded_sample(rows: DataFrame, size: int, per: str, key: str = "doc_id") ->
     return thinned.withColumn("draw", rank).where(F.col("draw") <= size).select(*rows.columns)
 
 
+def sampled_texts(docs: DataFrame, sample: DataFrame) -> DataFrame:
+    """One text, the greatest, for each ``doc_id`` of a bounded ``sample``."""
+    chosen = docs.select("doc_id", "text").join(join_side(sample.select("doc_id")), "doc_id", "semi")
+    return chosen.groupBy("doc_id").agg(F.max("text").alias("text"))
+
+
 def _expose_package(spark: SparkSession) -> None:
     """Let Python workers import this package from a checkout, where it is not installed."""
     environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])

@@ -6,7 +6,16 @@ from pyspark.sql import functions as F
 from loanflow.llm.decontamination import find_benchmark_items
 from loanflow.llm.jaccard_join import similarity_groups
 from loanflow.llm.language import LanguageDictionaries
+from loanflow.llm.licenses import scan_licenses
 from loanflow.llm.mixing import mix_sources
+from loanflow.llm.passages import remove_repeated_passages
+from loanflow.llm.quality_rules import apply_quality_rules
+from loanflow.llm.secret_examples import starter_findings
+from loanflow.llm.secret_scan import SecretScanner
+from loanflow.llm.toxicity import ToxicityClassifier
+from loanflow.llm.weak_labels import QualityScorer
+
+TOXIC_SCORE = 0.7
 
 
 def read_corpus_table(spark: SparkSession, input_dir: str, name: str = "documents") -> DataFrame:
@@ -49,3 +58,68 @@ def document_languages(spark: SparkSession, input_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     """Resample the documents so that each source's share follows the square root of its size."""
     return mix_sources(read_corpus_table(spark, input_dir))
+
+
+def license_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Summarise each document's licence phrases and recognised notices.
+
+    ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` are about the phrases. ``labels``
+    adds those of the notices, and ``score`` is that of the best notice, or 0.
+    """
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    return scan_licenses(read_corpus_table(spark, input_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.start_word").alias("first_word"),
+        F.array_max("phrases.start_word").alias("last_word"),
+        listed(F.col("phrases.label")).alias("base_labels"),
+        listed(F.concat("phrases.label", "notices.label")).alias("labels"),
+        F.coalesce(F.array_max("notices.score"), F.lit(0.0)).alias("score"),
+    )
+
+
+def deduplicated_passages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Cut from each document the passages of 50 words or more that an earlier one has."""
+    return remove_repeated_passages(read_corpus_table(spark, input_dir))
+
+
+def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Tell which documents pass the base rules and look ordinary to an isolation forest."""
+    labels = read_corpus_table(spark, input_dir, "labels")
+    return apply_quality_rules(read_corpus_table(spark, input_dir), labels).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "anomaly_score",
+    )
+
+
+def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Score every document for toxicity with a model that saw two thirds of the labels."""
+    docs, held_out = read_corpus_table(spark, input_dir), in_fold(1, 3)
+    labels = read_corpus_table(spark, input_dir, "labels").where(~held_out)
+    scores = ToxicityClassifier.fit(docs, labels).score(docs)
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Score every document's quality with a model that was trained on heuristics alone."""
+    docs = read_corpus_table(spark, input_dir)
+    return QualityScorer.fit(docs).score(docs)
+
+
+def redacted_secrets(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Mask the credentials in every document, taking its source as its path."""
+    scanner = SecretScanner.fit(starter_findings(spark))
+    redacted = scanner.redact(read_corpus_table(spark, input_dir), path="source")
+    return redacted.select("doc_id", "n_candidates", "n_secrets", "secrets", "text")

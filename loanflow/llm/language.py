@@ -16,7 +16,8 @@ from loanflow.llm.frames import Columns, Texts, as_columns, bounded_sample, map_
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 300
-_COMPRESSION_LEVEL = 3
+# ASCII digits and punctuation say little about a language and become spaces.
+_LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
 
 
 @dataclass(frozen=True)
@@ -41,7 +42,7 @@ class LanguageDictionaries:
         languages = sorted(grouped.limit(MAX_LANGUAGES + 1).collect())
         if len(languages) > MAX_LANGUAGES:
             raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
-        return cls({language: b"\n".join(excerpts) for language, excerpts in languages})
+        return cls({lang: _normalised(b" ".join(excerpts)) for lang, excerpts in languages})
 
     def identify(self, docs: DataFrame, min_margin: float = 0.02) -> DataFrame:
         """Compress each row's whole text with every dictionary.
@@ -64,22 +65,28 @@ class LanguageDictionaries:
         def guess(text: bytes | None) -> tuple[str, float]:
             if not (languages and text and any(map(str.isalpha, text.decode(errors="replace")))):
                 return UNDETERMINED, 0.0
-            sizes = [len(encoder.compress(text)) for encoder in encoders]
+            letters = _normalised(text)
+            sizes = [len(encoder.compress(letters)) for encoder in encoders]
             best = int(np.argmin(sizes[:-1]))
             smallest = sizes.pop(best)
             return languages[best], max(1 - smallest / min(sizes), 0.0)
 
-        return as_columns(("best_lang", "margin"), [guess(_folded(text)) for text in texts])
+        return as_columns(("best_lang", "margin"), [guess(text) for text in texts])
 
 
-def _folded(text: bytes | None) -> bytes | None:
-    return text and text.lower()
+def _normalised(text: bytes) -> bytes:
+    return b" ".join(text.lower().translate(_LETTERS_ONLY).split())
 
 
 def _encoder(content: bytes | None) -> zstandard.ZstdCompressor:
-    dictionary = content and zstandard.ZstdCompressionDict(
-        _folded(content), dict_type=zstandard.DICT_TYPE_RAWCONTENT
-    )
-    return zstandard.ZstdCompressor(
-        level=_COMPRESSION_LEVEL, dict_data=dictionary, write_content_size=False
+    """A compressor that indexes the whole dictionary and matches stretches as short as a word."""
+    dictionary = content and zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
+    parameters = zstandard.ZstdCompressionParameters(
+        window_log=19,
+        hash_log=17,
+        chain_log=16,
+        search_log=3,
+        min_match=4,
+        strategy=zstandard.STRATEGY_GREEDY,
     )
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)

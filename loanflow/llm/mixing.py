@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanflow.llm.frames import stored, uniform
+from loanflow.llm.frames import passed_through, stored, uniform
 from loanflow.operators.lookup import Lookup
 from loanflow.session import small_table
 
@@ -84,5 +84,4 @@ def mix_sources(
     rows = rows.withColumn("copy_index", F.explode(copies))
     rows = rows.withColumn("shuffle_key", F.xxhash64("identity", "copy_index"))
     added = ("copy_index", "n_copies", "shuffle_key")
-    own = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added]
-    return rows.orderBy("shuffle_key", "identity").select(*own, *added)
+    return rows.orderBy("shuffle_key", "identity").select(*passed_through(docs, *added), *added)

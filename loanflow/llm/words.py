@@ -5,7 +5,7 @@ a probability of about 5e-20.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 
 import numpy as np
@@ -70,6 +70,14 @@ class Words:
         at_any_byte = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
         return at_any_byte[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
 
+    def stems(self, lengths: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each length up to 8 bytes, the text and the hashed beginning of each word that long."""
+        sizes = self.ends - self.starts
+        beginnings = self._eight_bytes(self.starts, sizes)
+        for length in lengths:
+            long_enough = np.flatnonzero(sizes >= length)
+            yield self.owners[long_enough], mix(beginnings[long_enough] & _LOW_BYTES[length])
+
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The first word and the hash of every ``width`` consecutive words of one text."""
         hashes = window_hashes(self.hashes, width)
