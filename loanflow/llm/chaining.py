@@ -2,7 +2,7 @@
 
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
-from itertools import pairwise, product
+from itertools import pairwise, product, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -115,37 +115,40 @@ def _gap(earlier: Match, later: Match) -> int:
 
 
 def align(words: list[int], source: list[int], chain: Sequence[Match]) -> Iterator[Alignment]:
-    """Extend a chain at both ends, and count the edits in its gaps."""
-    first = chain[0]
-    backwards = _extension(words[: first.start][::-1], source[: first.source_start][::-1], 0, 0)
-    before = [
-        Match(first.start - match.end, first.source_start - match.source_end, match.length)
-        for match in backwards
-    ]
-    matches = []
-    for match in (*before[::-1], *chain):
-        if matches:
-            last = matches[-1]
-            taken = max(last.end - match.start, last.source_end - match.source_start, 0)
-            match = Match(match.start + taken, match.source_start + taken, match.length - taken)
-        if match.length > 0:
-            matches.append(match)
-    matches += _extension(words, source, matches[-1].end, matches[-1].source_end)
-
-    piece, edits = [matches[0]], 0
-    for last, match in pairwise(matches):
-        if _gap(last, match) == 0:
-            piece[-1] = piece[-1]._replace(length=piece[-1].length + match.length)
+    """Align a chain's gaps, cut it where the texts part, and extend each piece at both ends."""
+
+    def edits(last: Match, match: Match) -> int:
+        skipped = source[last.source_end : match.source_start]
+        return edit_distance(words[last.end : match.start], skipped)
+
+    pieces = []
+    for match in _consecutive(chain):
+        if not pieces or edits(pieces[-1][-1], match) > MAX_GAP_EDITS:
+            pieces.append([])
+        pieces[-1].append(match)
+    for piece in pieces:
+        (here, there, _), last = piece[0], piece[-1]
+        backwards = _extension(words[:here][::-1], source[:there][::-1], 0, 0)
+        before = [Match(here - m.end, there - m.source_end, m.length) for m in backwards[::-1]]
+        after = _extension(words, source, last.end, last.source_end)
+        matches = _consecutive([*before, *piece, *after])
+        yield Alignment(matches, sum(starmap(edits, pairwise(matches))))
+
+
+def _consecutive(matches: Sequence[Match]) -> list[Match]:
+    """Trim each match to begin after the one before it, and join those that touch."""
+    result = [matches[0]]
+    for match in matches[1:]:
+        last = result[-1]
+        taken = max(last.end - match.start, last.source_end - match.source_start, 0)
+        rest = Match(match.start + taken, match.source_start + taken, match.length - taken)
+        if rest.length <= 0:
             continue
-        skipped = words[last.end : match.start], source[last.source_end : match.source_start]
-        distance = edit_distance(*skipped)
-        if distance > MAX_GAP_EDITS:
-            yield Alignment(piece, edits)
-            piece, edits = [match], 0
+        if _gap(last, rest):
+            result.append(rest)
         else:
-            piece.append(match)
-            edits += distance
-    yield Alignment(piece, edits)
+            result[-1] = last._replace(length=last.length + rest.length)
+    return result
 
 
 def _extension(words: list[int], source: list[int], here: int, there: int) -> list[Match]:

@@ -50,7 +50,10 @@ def _finding(draw: random.Random) -> tuple[str, str, str, str | None, bool]:
         )
     )
     value, before, after = make_value(draw), f"{_prose(draw)} ", f" {_prose(draw)}"
-    if names:
+    if names is _SECRET_NAMES and draw.random() < 0.15:
+        before += f"https://{draw.choice(DICTIONARY)}:"
+        after = f"@{draw.choice(DICTIONARY)}.example.com{after}"
+    elif names:
         quote = draw.choice(('"', "'", ""))
         before += draw.choice(names) + draw.choice((" = ", "=", ": ", " ")) + quote
         after = quote + after

@@ -56,14 +56,17 @@ _PATH_KINDS = (
 _TOKEN = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 _NOT_A_WORD = re.compile(r"\d[+/_-]*[A-Za-z]|[A-Za-z][+/_-]*\d|[a-z][A-Z]")
 _ASSIGNED = re.compile(r"""[=:][ \t]*(?:["']([^\s"']{8,})["']|(?!//)([!#-&(-~]{8,}))""")
+_URL_USER = r"://[^\s:/@]*:"
+_URL_PASSWORD = re.compile(rf"{_URL_USER}([^\s/@]+)@")
 _CONTEXT_CHARS = 60
 _CONTEXT_WORDS = 3
 _TRANSITIONS = list(product("aA0.", repeat=2))
 
 
 def candidate_spans(text: str) -> list[tuple[int, int]]:
-    """Long tokens that are not plain words, and values of assignments; none overlaps another."""
+    """Long tokens other than words, assigned values and passwords in URLs; none overlap."""
     spans = [match.span() for match in _TOKEN.finditer(text) if _NOT_A_WORD.search(match[0])]
+    spans += [match.span(1) for match in _URL_PASSWORD.finditer(text)]
     for match in _ASSIGNED.finditer(text):
         name = _words(text[max(match.start() - _CONTEXT_CHARS, 0) : match.start()])[-1:]
         if match[1] or any(map(_NEIGHBOURS[0].search, name)):
@@ -107,6 +110,7 @@ class CandidateFeatures:
             *(transitions[pair] / steps for pair in _TRANSITIONS),
             sum(map(len, self._dictionary.findall(value))) / length,
             *(float(bool(kind.search(path.lower()))) for kind in _PATH_KINDS),
+            float(bool(re.search(f"{_URL_USER}$", before))),
             *(
                 sum(bool(kind.search(word)) for word in words)
                 for kind, words in product(_NEIGHBOURS, neighbours)
