@@ -1,14 +1,19 @@
 """Splitting training loans for validation.
 
-Every split follows from a position in one distributed sort, so it is the same whatever the order
-and partitioning of the input, and a label that holds most loans is still spread over all tasks.
+Every split follows from positions in one distributed sort, so it is the same whatever the order and
+partitioning of the input, and a label that holds most loans is still spread over all tasks. Only
+the keys are sorted. The few at which one part ends and the next begins are collected, and each loan
+then finds its part by comparison, so wide rows are never shuffled.
 """
 
+from collections.abc import Callable, Sequence
 from fractions import Fraction
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanflow.functions.arrays import array_literal
 from loanflow.operators.positions import numbered
 
 SEED = 2019
@@ -19,35 +24,80 @@ def with_holdout(
     loans: DataFrame, label: str = "label", share: float = 0.2, seed: int = SEED
 ) -> DataFrame:
     """Add ``held_out``, true for a random ``share`` of each label's loans, rounded either way."""
-    taken, out_of = Fraction(share).limit_denominator(10_000).as_integer_ratio()
-    held_out = F.expr(f"row_position * {taken} % {out_of} >= {out_of - taken}")
-    return _shuffled(loans, label, seed).withColumn("held_out", held_out).drop("row_position")
+    taken = Fraction(share).limit_denominator(10_000)
+
+    def sizes(start: int, end: int) -> list[int]:
+        held_out = int(end * taken) - int(start * taken)
+        return [end - start - held_out, held_out]
+
+    return loans.withColumn("held_out", _stratified_part(loans, label, seed, sizes) == 1)
 
 
 def with_stratified_folds(
     loans: DataFrame, label: str = "label", folds: int = FOLDS, seed: int = SEED
 ) -> DataFrame:
     """Add a random ``fold``. Fold sizes differ by at most one, overall and within each label."""
-    fold = F.expr(f"int(row_position % {folds})")
-    return _shuffled(loans, label, seed).withColumn("fold", fold).drop("row_position")
+
+    def sizes(start: int, end: int) -> list[int]:
+        return [len(range(start + (fold - start) % folds, end, folds)) for fold in range(folds)]
+
+    return loans.withColumn("fold", _stratified_part(loans, label, seed, sizes))
 
 
 def with_contiguous_folds(loans: DataFrame, folds: int = FOLDS) -> DataFrame:
-    """Add ``row_position`` by ``listing_id``, and ``fold``: consecutive blocks, larger first."""
+    """Add ``fold``: consecutive blocks by ``listing_id``, the larger ones first."""
+    keys, count = numbered(loans.select("listing_id"), "listing_id")
+    firsts = _keys_at(keys, _block_starts(count, folds)).values()
+    return loans.withColumn("fold", _reached("listing_id", [key["listing_id"] for key in firsts]))
+
+
+def with_positions_and_folds(loans: DataFrame, folds: int = FOLDS) -> DataFrame:
+    """Sort narrow rows by ``listing_id``, and add ``row_position`` and the contiguous ``fold``."""
     loans, count = numbered(loans, "listing_id")
-    size, larger = divmod(count, folds)
-    starts = [fold * size + min(fold, larger) for fold in range(1, folds)]
-    return loans.withColumn("fold", F.expr(" + ".join(f"int(row_position >= {s})" for s in starts)))
+    return loans.withColumn("fold", _reached("row_position", _block_starts(count, folds)))
 
 
 def with_newest_held_out(loans: DataFrame, parts: int = FOLDS) -> DataFrame:
     """Add ``held_out``, true for the one in ``parts`` loans, rounded down, with the highest ids."""
-    loans, count = numbered(loans, "listing_id")
-    held_out = F.expr(f"row_position >= {count - count // parts}")
-    return loans.withColumn("held_out", held_out).drop("row_position")
+    keys, count = numbered(loans.select("listing_id"), "listing_id")
+    first = [key["listing_id"] for key in _keys_at(keys, [count - count // parts]).values()]
+    return loans.withColumn("held_out", _reached("listing_id", first) == 1)
+
+
+def _block_starts(count: int, blocks: int) -> list[int]:
+    size, larger = divmod(count, blocks)
+    return [block * size + min(block, larger) for block in range(1, blocks)]
+
+
+def _reached(column: str, bounds: Sequence[int]) -> Column:
+    """How many of ``bounds`` the column has reached."""
+    return sum(((F.col(column) >= bound).cast("int") for bound in bounds), F.lit(0))
+
+
+def _keys_at(keys: DataFrame, positions: Sequence[int]) -> dict[int, dict]:
+    wanted = F.array_contains(array_literal(positions, "bigint"), F.col("row_position"))
+    return {key.row_position: key.asDict() for key in keys.where(wanted).collect()}
+
 
+def _stratified_part(
+    loans: DataFrame, label: str, seed: int, sizes: Callable[[int, int], list[int]]
+) -> Column:
+    """Line the loans up label by label, in seeded random order, and cut each label into parts.
 
-def _shuffled(loans: DataFrame, label: str, seed: int) -> DataFrame:
-    """Number the loans label by label, and in seeded random order within a label."""
-    drawn = loans.withColumn("_draw", F.xxhash64(F.lit(seed), "listing_id"))
-    return numbered(drawn, label, "_draw", "listing_id")[0].drop("_draw")
+    ``sizes`` gives the parts of the label that takes the positions from a start to an end.
+    """
+    draw = F.xxhash64(F.lit(seed), "listing_id").alias("draw")
+    key = F.struct(F.col(label).alias("label"), draw, "listing_id")
+    unsorted = loans.select(key.alias("key")).select("key.*")
+    keys, _ = numbered(unsorted, *unsorted.columns)
+    starts, end = {}, 0
+    for value, count in sorted(keys.groupBy("label").count().collect()):
+        starts[value] = [end + offset for offset in accumulate(sizes(end, end + count)[:-1])]
+        end += count
+    found = _keys_at(keys, [position for own in starts.values() for position in own])
+    bounds = [[found[position] for position in own if position in found] for own in starts.values()]
+    by_label = F.map_from_arrays(
+        array_literal(starts, unsorted.schema["label"].dataType.simpleString()),
+        array_literal(bounds, f"array<{unsorted.schema.simpleString()}>"),
+    )
+    return F.size(F.filter(by_label[F.col(label)], lambda bound: bound <= key))

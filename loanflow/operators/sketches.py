@@ -7,20 +7,21 @@ from pyspark.sql import functions as F
 
 # A frequent-items sketch that tracks k items miscounts by at most this many k-ths of its rows.
 _SKETCH_ERROR = 3.5
-_SKETCHES = 16
 
 
-def frequent_values(rows: DataFrame, column: str, share: float, tolerance: float) -> DataFrame:
+def frequent_values(
+    rows: DataFrame, column: str, share: float, tolerance: float, sketches: int = 16
+) -> DataFrame:
     """The values that make up at least ``share`` of a column, with their ``estimated_count``.
 
     Counts are off by at most ``tolerance`` times the number of values, so values down to twice that
-    below ``share`` may appear too. Values are hashed to several sketches, so that no single task
+    below ``share`` may appear too. Values are hashed to several ``sketches``, so that no single task
     merges the partial sketches of the whole table.
     """
     cut = share - tolerance
     top = f"approx_top_k({column}, {ceil(1 / cut)}, {ceil(_SKETCH_ERROR / tolerance)})"
     return (
-        rows.groupBy(F.expr(f"pmod(hash({column}), {_SKETCHES})"))
+        rows.groupBy(F.expr(f"pmod(hash({column}), {sketches})"))
         .agg(F.expr(f"{top} AS top"), F.count(column).alias("total"))
         .agg(F.expr("flatten(collect_list(top)) AS top"), F.expr("sum(total) AS total"))
         .selectExpr(f"inline(filter(top, entry -> entry.count >= {cut}D * total))")

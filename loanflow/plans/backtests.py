@@ -5,16 +5,18 @@ from pyspark.sql import functions as F
 
 from loanflow.forecasting.cashflow import OverdueRule, daily_totals_by_shares
 from loanflow.forecasting.portfolios import held_loans, portfolio_errors
+from loanflow.forecasting.reforecast import daily_reforecast
 from loanflow.functions.probabilities import error_report
 from loanflow.functions.repayment import OVERDUE
 from loanflow.ml.shares import ClassShares
-from loanflow.operators.folds import with_contiguous_folds
+from loanflow.operators.folds import with_positions_and_folds
 from loanflow.plans.inputs import read_test_loans, read_training_loans, with_terms
 from loanflow.sources.storage import checkpointed
 from loanflow.sources.tables import read_table
 
 __all__ = [
     "daily_cash_backtest",
+    "open_loan_reforecast",
     "portfolio_daily_error",
     "fold_probability_errors",
     "out_of_fold_frequencies",
@@ -44,6 +46,16 @@ def daily_cash_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def open_loan_reforecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the baseline forecast as it would be revised each morning for the unpaid loans.
+
+    Beside each morning's expectation for every day ahead stands the cash that really came in, which
+    shows how the forecast sharpens as a day draws near.
+    """
+    loans = read_training_loans(spark, data_dir)
+    return daily_reforecast(loans, ClassShares.fit(loans, "day_term"))
+
+
 def portfolio_daily_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the baseline by the error of each portfolio's daily repayments, and by its mean.
 
@@ -148,7 +160,7 @@ def _rated_loans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _folded_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     loans = _rated_loans(spark, data_dir).select("listing_id", "due_amt", "rate", "label")
-    return with_contiguous_folds(loans)
+    return with_positions_and_folds(loans)
 
 
 def _overdue_shares() -> list[Column]:

@@ -105,3 +105,21 @@ FROM (
     WHERE class_id = 32)
 GROUP BY rule_branch
 """
+
+OPEN_LOAN_REFORECAST = f"""
+WITH loans AS ({TRAINING_LOANS}), shares AS (
+    SELECT day_term, label, count(*) / sum(count(*)) OVER (PARTITION BY day_term) AS p
+    FROM loans GROUP BY day_term, label
+), mornings AS (
+    SELECT *, (SELECT sum(p) FROM shares s
+               WHERE s.day_term = m.day_term AND (s.label = 32 OR s.label <= days_left)) AS remaining
+    FROM (SELECT *, unnest(range(day_term + 1))::INT AS days_left FROM loans) m
+    WHERE repay_date IS NULL OR repay_date >= due_date - days_left
+)
+SELECT due_date - days_left AS as_of_date, due_date - k AS cash_date, count(*) AS loans,
+       coalesce(sum(due_amt * p / remaining), 0) AS expected_amt,
+       coalesce(sum(repay_amt) FILTER (repay_date = due_date - k), 0) AS actual_amt
+FROM (SELECT *, unnest(range(days_left + 1))::INT AS k FROM mornings) d
+LEFT JOIN shares s ON s.day_term = d.day_term AND s.label = k AND s.label < 32
+GROUP BY ALL
+"""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanflow.features import behavior, borrowers, listings, repayments, tags
 from loanflow.features.cohorts import with_cohort_rate
+from loanflow.features.debts import DEBT_BURDEN, with_debt_burden
 from loanflow.features.loans import CALENDAR, with_calendar
 from loanflow.features.table import build_features
 from loanflow.operators.timeline import History, attach_histories
@@ -29,6 +30,7 @@ __all__ = [
     "asof_tag_features",
     "repayment_profile",
     "asof_repayment_profile",
+    "debt_burden_features",
 ]
 
 
@@ -137,6 +139,20 @@ def prior_behavior_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return behavior.with_behavior_shares(_per_loan(spark, data_dir, history))
 
 
+def debt_burden_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure what each borrower still owes when a loan is originated.
+
+    Over all instalments of their earlier listings, this gives the open listings and principal, the
+    instalments in arrears, and what falls due by the new loan's first due date.
+    """
+    burdened = with_debt_burden(
+        read_all_loans(spark, data_dir),
+        read_table(spark, data_dir, "listing_info"),
+        read_table(spark, data_dir, "user_repay_logs"),
+    )
+    return burdened.select("listing_id", *DEBT_BURDEN)
+
+
 def borrower_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach the borrower's oldest profile, with an age band and a flag for differing provinces.
 

@@ -208,3 +208,24 @@ SELECT * REPLACE (nullif(gender, '') AS gender, nullif(cell_province, '') AS cel
                   nullif(taglist, '') AS taglist)
 FROM ({LOAN_FEATURE_TABLE})
 """
+
+DEBT_BURDEN_FEATURES = f"""
+WITH instalments AS (
+    SELECT *, (auditing_date + to_months(k))::DATE AS due, principal / term AS amount
+    FROM (SELECT *, unnest(range(1, term + 1))::INT AS k FROM listing_info)
+), owed AS (
+    SELECT l.listing_id, i.listing_id AS earlier, amount, due < l.auditing_date AS late,
+           due BETWEEN l.auditing_date AND l.due_date AS soon
+    FROM ({LABELLED_LOANS}) l
+    JOIN instalments i ON i.user_id = l.user_id AND i.auditing_date < l.auditing_date
+    WHERE NOT EXISTS (
+        FROM user_repay_logs r
+        WHERE r.listing_id = i.listing_id AND r.order_id = k AND r.repay_date < l.auditing_date)
+)
+SELECT listing_id, count(DISTINCT earlier) AS open_listings,
+       coalesce(sum(amount), 0) AS open_principal, count(*) FILTER (late) AS arrears_instalments,
+       count(DISTINCT earlier) FILTER (soon) AS upcoming_listings,
+       coalesce(sum(amount) FILTER (soon), 0) AS upcoming_principal
+FROM ({LABELLED_LOANS}) LEFT JOIN owed USING (listing_id)
+GROUP BY listing_id
+"""

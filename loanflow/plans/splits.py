@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanflow.ml.weights import with_balancing_weights
-from loanflow.operators.folds import with_contiguous_folds, with_holdout, with_stratified_folds
+from loanflow.operators.folds import with_holdout, with_positions_and_folds, with_stratified_folds
 from loanflow.operators.positions import numbered
 from loanflow.plans.inputs import read_all_loans, read_training_loans
 
@@ -41,7 +41,7 @@ def contiguous_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Ids rise with time, so each fold is roughly one period. Leftover loans go to the first folds.
     """
-    return with_contiguous_folds(_labels(spark, data_dir).select("listing_id"))
+    return with_positions_and_folds(_labels(spark, data_dir).select("listing_id"))
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
