@@ -3,10 +3,13 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, fields
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from loanflow.ml.recipes import BUDGETS, QUICK
+from loanflow.functions.probabilities import amount_error, log_loss
+from loanflow.ml.options import MatrixOptions
+from loanflow.ml.recipes import BUDGETS, THOROUGH
 from loanflow.plans import (
     audits,
     backtests,
@@ -38,6 +41,7 @@ _JOB_MODULES = (
     monitoring,
     updates,
 )
+_METRICS = {"log_loss": log_loss, "amount_error": amount_error}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -65,19 +69,48 @@ def main(argv: Sequence[str] | None = None) -> None:
     job = jobs()[name]
     if "output_dir" in inspect.signature(job).parameters:
         options["output_dir"] = output_dir
-    if "budget" in options:
-        options["budget"] = BUDGETS[options["budget"]]
-    result = job(create_session(f"loanflow {name}"), input_dir, **options)
+    spark = create_session(f"loanflow {name}")
+    result = job(spark, input_dir, **job_arguments(spark, options))
     is_stored = name in updates.__all__
     (result if is_stored else replace_table(result, output_dir, name)).show(10)
 
 
+def job_arguments(spark: SparkSession, parsed: dict) -> dict:
+    """Turn parsed options into the objects that jobs take. Those left unset keep their defaults."""
+    readers = {
+        "budget": BUDGETS.get,
+        "metric": _METRICS.get,
+        "weights": spark.read.parquet,
+        "file_names": dict,
+    }
+    given = {name: value for name, value in parsed.items() if value is not None}
+    given |= {name: read(given[name]) for name, read in readers.items() if name in given}
+    matrix = {f.name: given.pop(f.name) for f in fields(MatrixOptions) if f.name in given}
+    return given | ({"options": MatrixOptions(**matrix)} if matrix else {})
+
+
+def _table_and_file(text: str) -> tuple[str, str]:
+    table, file = text.split("=", 1)
+    return table, file
+
+
 def _add_option(command: argparse.ArgumentParser, name: str, default: object) -> None:
     flag, about = f"--{name.replace('_', '-')}", "default: %(default)s"
     if name == "budget":
-        command.add_argument(flag, choices=BUDGETS, default="quick", help=about)
+        command.add_argument(flag, choices=BUDGETS, help="default: LOANFLOW_BUDGET, or thorough")
+    elif name == "metric":
+        command.add_argument(flag, choices=_METRICS, default="log_loss", help=about)
+    elif name == "weights":
+        command.add_argument(flag, metavar="PATH", help="Parquet table of listing_id and weight")
+    elif name == "file_names":
+        command.add_argument(flag, nargs="+", type=_table_and_file, metavar="TABLE=FILE")
+    elif name == "max_trials":
+        command.add_argument(flag, type=int, help="default: no limit")
+    elif isinstance(default, MatrixOptions):
+        for field, value in asdict(default).items():
+            _add_option(command, field, value)
     elif name == "model":
-        command.add_argument(flag, choices=QUICK.estimators(), default=default, help=about)
+        command.add_argument(flag, choices=THOROUGH.estimators(), default=default, help=about)
     elif isinstance(default, bool):
         switch = argparse.BooleanOptionalAction
         command.add_argument(flag, action=switch, default=default, help=about)

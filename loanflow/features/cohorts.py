@@ -9,15 +9,15 @@ from loanflow.operators.medians import blockwise_medians
 _COHORT = ("cohort_month", "term")
 
 
-def with_cohort_rate(loans: DataFrame) -> DataFrame:
-    """Add the cohort's exact median ``cohort_rate``, and ``rate_delta``, positive if cheaper.
+def with_cohort_rate(loans: DataFrame, mean: bool = False) -> DataFrame:
+    """Add ``cohort_rate``, the exact median or the mean, and ``rate_delta``, positive if cheaper.
 
     The cohorts are formed from ``loans`` alone. A loan without a term is in none.
     """
     loans = loans.withColumn("cohort_month", F.trunc("auditing_date", "month"))
+    rates = _mean_rates(loans) if mean else _median_rates(loans)
     return (
-        _median_rates(loans)
-        .attach(loans, _COHORT)
+        rates.attach(loans.drop("cohort_rate"), _COHORT)
         .withColumnRenamed("median", "cohort_rate")
         .withColumn("rate_delta", F.expr("try_divide(cohort_rate - rate, cohort_rate)"))
         .drop("cohort_month")
@@ -35,3 +35,7 @@ def _median_rates(loans: DataFrame) -> Lookup:
         return Lookup.of(blockwise_medians(counts.table, _COHORT))
     median = F.expr("percentile(value, 0.5, n) AS median")
     return counts.reduced(lambda table: table.groupBy(*_COHORT).agg(median))
+
+
+def _mean_rates(loans: DataFrame) -> Lookup:
+    return Lookup.of(loans.groupBy(*_COHORT).agg(F.avg("rate").alias("cohort_rate")))

@@ -4,8 +4,8 @@ Every round adds one tree whose leaves hold a factor for each class. A loan's pr
 class shares times the factors of its leaves, normalised. Passes over the data are what costs, so
 the rounds are made in *stages* that share them:
 
-1. MLlib grows the stage's trees. Each loan is weighted by how far the model so far underrates its
-   class, so the trees split where the model is still wrong.
+1. MLlib grows the stage's trees over all columns. Each loan is weighted by how far the model so far
+   underrates its class, so the trees split where the model is still wrong.
 2. One aggregation sums, per leaf and class, the weight that was observed and the weight that the
    model expects. Their ratio, damped by the learning rate, is the leaf's factor.
 3. One more scores each of the stage's rounds, if there are held-out loans to stop on.
@@ -22,30 +22,27 @@ from typing import NamedTuple, Self
 
 import numpy as np
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanflow.functions.arrays import array_literal
 from loanflow.functions.probabilities import log_loss
 from loanflow.functions.repayment import CLASS_COUNT
-from loanflow.ml.tree_inputs import promising_columns, without_tiny_partitions
 from loanflow.ml.trees import Tree, apply_trees, leaf_totals, read_trees
-from loanflow.ml.vectors import class_label, with_columns_at
+from loanflow.ml.vectors import class_label
 from loanflow.operators.folds import SEED
 from loanflow.sources.storage import checkpointed, read_document, write_document
 
 # Lineage is cut after this many stages, so that a lost executor never replays more than these.
 CHECKPOINT_STAGES = 5
-# When trees are grown, one badly predicted loan weighs at most as much as this many others.
-MAX_SURPRISE = 20
 # The weight that a class starts with if no loan has it, so that it keeps a probability.
 UNSEEN_CLASS_WEIGHT = 0.1
 
 _FITTED = "NOT held_out AND weight > 0"
 
 # Builds an aggregate, lower being better, from the SQL for the true class's probability. It may use
-# other columns of the rows too.
+# the loans' ``due_amt`` too.
 Metric = Callable[[str], Column]
 
 
@@ -58,7 +55,7 @@ class BoostingSettings:
         row_sample, column_sample: the shares of rows per tree and of columns per split.
         smoothing: loans' worth of weight that pulls each of a leaf's factors towards 1.
         stage_rounds: the trees grown at a time. With 1, every tree sees the newest errors.
-        sparse_columns: the indicators and tags offered to a stage's trees; None for all.
+        max_surprise: as many loans as a badly predicted one may outweigh when trees are grown.
     """
 
     learning_rate: float = 0.05
@@ -71,7 +68,7 @@ class BoostingSettings:
     max_bins: int = 32
     smoothing: float = 2.0
     stage_rounds: int = 10
-    sparse_columns: int | None = None
+    max_surprise: float = 20.0
     seed: int = SEED
 
     def __post_init__(self):
@@ -148,9 +145,11 @@ class BoostedTrees(Estimator):
         stops_early = "held_out" in dataset.columns
         weight = F.col("weight") if "weight" in dataset.columns else F.lit(1)
         held_out = F.col("held_out") if stops_early else F.lit(False)
-        rows = dataset.withColumns({"weight": weight.cast("double"), "held_out": held_out})
-        shares, count = self._class_shares(rows.where(_FITTED))
-        rows = without_tiny_partitions(rows, count)
+        needed = [c for c in ("features", "label", "due_amt") if c in dataset.columns]
+        rows = dataset.select(
+            *needed, weight.cast("double").alias("weight"), held_out.alias("held_out")
+        )
+        shares = self._class_shares(rows.where(_FITTED))
         trees, curve, best = [], [], 0
         with closing(self._stages(rows, shares, trace=stops_early)) as stages:
             for new_trees, updated in stages:
@@ -186,17 +185,19 @@ class BoostedTrees(Estimator):
             for frame in reversed(cached):
                 frame.unpersist()
 
-    def _class_shares(self, rows: DataFrame) -> tuple[list[float], int]:
-        """Each class's share of the weight, and the number of rows."""
-        found = rows.groupBy("label").agg(F.sum("weight"), F.count("*")).collect()
+    def _class_shares(self, rows: DataFrame) -> list[float]:
+        """Each class's share of the weight."""
+        found = rows.groupBy("label").agg(F.sum("weight")).collect()
         if not found:
             raise ValueError("There are no loans to fit")
-        labels, totals, counts = map(list, zip(*found))
+        labels, totals = map(list, zip(*found))
         weights = np.full(self.classes, UNSEEN_CLASS_WEIGHT)
         weights[labels] = totals
-        return (weights / weights.sum()).tolist(), sum(counts)
+        return (weights / weights.sum()).tolist()
 
-    def _grow(self, rows: DataFrame, shares: Sequence[float], count: int, seed: int) -> list[Tree]:
+    def _grow(
+        self, rows: DataFrame, shares: Sequence[float], count: int, seed: int
+    ) -> RandomForestClassificationModel:
         """Grow trees under weights that cancel what the model knows already.
 
         Wherever the model is right, the weighted classes have the same mix, and a split has nothing
@@ -207,9 +208,8 @@ class BoostedTrees(Estimator):
         mix = np.minimum(shares, sorted(shares)[-2])
         in_mix = F.get(array_literal((mix / mix.sum()).tolist(), "double"), "label")
         surprise = F.try_divide(in_mix, F.expr("probs[label]"))
-        weight = F.col("weight") * F.least(surprise, F.lit(MAX_SURPRISE))
+        weight = F.col("weight") * F.least(surprise, F.lit(settings.max_surprise))
         rows = rows.select("features", class_label("label", self.classes), weight.alias("weight"))
-        columns = promising_columns(rows, settings.sparse_columns)
         grower = RandomForestClassifier(
             weightCol="weight",
             numTrees=count,
@@ -222,13 +222,14 @@ class BoostedTrees(Estimator):
             featureSubsetStrategy=str(float(settings.column_sample)),
             seed=seed,
         )
-        forest = grower.fit(with_columns_at(rows, columns, "features"))
-        return read_trees(forest, settings.max_depth, columns)
+        return grower.fit(rows)
 
-    def _weigh(self, rows: DataFrame, trees: Sequence[Tree]) -> list[Tree]:
+    def _weigh(self, rows: DataFrame, forest: RandomForestClassificationModel) -> list[Tree]:
         """Give the trees their factors: observed over expected weight, smoothed and damped."""
-        observed, expected = leaf_totals(rows, trees, self.classes) + self.settings.smoothing
-        factors = (observed / expected) ** self.settings.learning_rate
+        settings = self.settings
+        trees = read_trees(forest, settings.max_depth)
+        observed, expected = leaf_totals(rows, forest, trees, self.classes) + settings.smoothing
+        factors = (observed / expected) ** settings.learning_rate
         return [tree._replace(factors=table.tolist()) for tree, table in zip(trees, factors)]
 
     def _scores(self, rows: DataFrame, rounds: int) -> list[RoundScore]:

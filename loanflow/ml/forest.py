@@ -1,6 +1,5 @@
 """A random forest over the repayment classes."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -8,13 +7,11 @@ from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loanflow.functions.repayment import CLASS_COUNT
-from loanflow.ml.tree_inputs import promising_columns, without_tiny_partitions
-from loanflow.ml.vectors import class_label, with_columns_at
+from loanflow.ml.vectors import class_label
 from loanflow.operators.folds import SEED
-from loanflow.sources.storage import read_document, vacate, write_document
+from loanflow.sources.storage import publishing
 
 
 @dataclass(frozen=True)
@@ -26,30 +23,27 @@ class ForestSettings:
     min_leaf_rows: int = 10
     max_bins: int = 32
     column_sample: str = "sqrt"
-    sparse_columns: int | None = None
     seed: int = SEED
 
 
 class ForestModel(Model):
     """Adds ``probs`` to rows with ``features``."""
 
-    def __init__(self, columns: Sequence[int], forest: RandomForestClassificationModel):
+    def __init__(self, forest: RandomForestClassificationModel):
         super().__init__()
-        self.columns = columns
         self.forest = forest
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        scored = self.forest.transform(with_columns_at(dataset, self.columns, "offered"))
+        scored = self.forest.transform(dataset)
         return scored.select(*dataset.columns, vector_to_array("probability").alias("probs"))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        self.forest.save(vacate(spark, folder, "forest"))
-        write_document(spark, folder, "forest", {"columns": self.columns})
+        with publishing(spark, folder, "forest") as path:
+            self.forest.save(path)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
-        columns = read_document(spark, folder, "forest")["columns"]
-        return cls(columns, RandomForestClassificationModel.load(f"{folder}/forest"))
+        return cls(RandomForestClassificationModel.load(f"{folder}/forest"))
 
 
 class Forest(Estimator):
@@ -62,10 +56,7 @@ class Forest(Estimator):
     def _fit(self, dataset: DataFrame) -> ForestModel:
         settings = self.settings
         rows = dataset.select("features", class_label("label", CLASS_COUNT))
-        rows = without_tiny_partitions(rows, rows.count())
-        columns = promising_columns(rows.withColumn("weight", F.lit(1.0)), settings.sparse_columns)
         classifier = RandomForestClassifier(
-            featuresCol="offered",
             predictionCol="",
             numTrees=settings.trees,
             maxDepth=settings.max_depth,
@@ -74,4 +65,4 @@ class Forest(Estimator):
             featureSubsetStrategy=settings.column_sample,
             seed=settings.seed,
         )
-        return ForestModel(columns, classifier.fit(with_columns_at(rows, columns, "offered")))
+        return ForestModel(classifier.fit(rows))

@@ -6,9 +6,10 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 
-from loanflow.ml.preparation import Preparation
+from loanflow.ml.missing import with_missing_apart
+from loanflow.ml.options import MatrixOptions
 from loanflow.ml.vectors import with_columns_at
-from loanflow.sources.storage import checkpointed
+from loanflow.sources.storage import stored
 
 
 @dataclass(frozen=True)
@@ -17,13 +18,19 @@ class ModelMatrix:
     feature_names: Sequence[str]
 
     @classmethod
-    def prepare(cls, features: DataFrame, preparation: Preparation | None = None) -> Self:
-        """Fit the preparation to training and test loans together and apply it to both.
+    def prepare(cls, features: DataFrame, options: MatrixOptions = MatrixOptions()) -> Self:
+        """Fit the preparation to training and test loans together, and store the matrix of both.
 
-        ``features`` is read several times, so it should be a stored table.
+        ``features`` is read several times, so it should be a stored table. Nulls that are not filled
+        are encoded by ``with_missing_apart``.
         """
-        fitted = (preparation or Preparation()).fit(features)
-        return cls(checkpointed(fitted.transform(features)), fitted.feature_names)
+        features = options.derive(features)
+        fitted = options.preparation().fit(features)
+        loans, names = fitted.transform(features), fitted.feature_names
+        if not options.fill:
+            loans = with_missing_apart(loans, len(fitted.scalings))
+            names += [f"{scaling.column}=missing" for scaling in fitted.scalings]
+        return cls(stored(loans), names)
 
     @property
     def training(self) -> DataFrame:

@@ -208,8 +208,7 @@ class Preparation(Estimator):
     """Fits scales, means, categories and the tag vocabulary to a feature table.
 
     Args:
-        fill: whether nulls become the column's mean. Otherwise they are NaN in the vector, which
-            MLlib's trees do not accept.
+        fill: whether nulls become the column's mean. Otherwise they are NaN in the vector.
         unscaled: numeric columns to use as they are; name ``user_id`` here to make it a feature.
     """
 

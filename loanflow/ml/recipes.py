@@ -1,5 +1,6 @@
 """The models that the jobs offer, and how much training each is given."""
 
+import os
 from dataclasses import dataclass, replace
 
 from pyspark.ml import Estimator
@@ -47,7 +48,7 @@ class Budget:
         return offered[name]
 
 
-# Small steps over all columns until the held-out score stops improving.
+# Small steps until the held-out score stops improving.
 THOROUGH = Budget(
     stopped=BoostingSettings(patience=20),
     bagged=BoostingSettings(patience=100),
@@ -55,18 +56,22 @@ THOROUGH = Budget(
     forest=ForestSettings(),
 )
 
-_SHORT = BoostingSettings(
-    learning_rate=0.2, max_rounds=10, patience=3, stage_rounds=5, max_bins=16, sparse_columns=16
-)
+_SHORT = BoostingSettings(learning_rate=0.2, max_rounds=100, patience=3, stage_rounds=5, max_bins=16)
 
-# A few large steps, which give most of the gain for a small part of the passes over the data.
+# Large steps and little patience, which give most of the gain for a small part of the passes.
 QUICK = Budget(
     stopped=_SHORT,
-    bagged=_SHORT,
+    bagged=replace(_SHORT, max_rounds=10),
     fixed=replace(_SHORT, learning_rate=0.5, max_rounds=4, stage_rounds=2),
-    forest=ForestSettings(
-        trees=8, max_depth=6, max_bins=16, column_sample="onethird", sparse_columns=16
-    ),
+    forest=ForestSettings(trees=8, max_depth=6, max_bins=16, column_sample="onethird"),
 )
 
 BUDGETS = {"quick": QUICK, "thorough": THOROUGH}
+
+
+def default_budget() -> Budget:
+    """The budget of a job that is given none: ``thorough``, unless ``LOANFLOW_BUDGET`` says otherwise."""
+    name = os.environ.get("LOANFLOW_BUDGET", "thorough")
+    if name not in BUDGETS:
+        raise ValueError(f"LOANFLOW_BUDGET must be one of {', '.join(BUDGETS)}, not {name!r}")
+    return BUDGETS[name]

@@ -4,7 +4,6 @@ This is the only place where rows pass through Python. As SQL, the trees would e
 at many times the cost, or compiled from an expression that grows with every round.
 """
 
-import re
 import sys
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -22,9 +21,6 @@ from loanflow.ml.vectors import with_columns_at
 # Tasks carry the few lines that they need, so executors do not have to have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A line of MLlib's description of a tree: a split, or a leaf.
-_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict:")
-
 
 class Tree(NamedTuple):
     """A full binary tree, in which node ``i`` has the children ``2i + 1`` and ``2i + 2``.
@@ -46,24 +42,30 @@ class Tree(NamedTuple):
             nodes = 2 * nodes + 1 + (values[rows, columns[nodes]] > thresholds[nodes])
         return nodes - len(columns)
 
-
-def read_trees(
-    forest: RandomForestClassificationModel, depth: int, positions: Sequence[int]
-) -> list[Tree]:
-    """Take over the splits of a forest that was grown on these ``positions`` of the vector."""
-    nodes = _NODE.finditer(forest.toDebugString)
-
-    def read_below(tree: Tree, node: int) -> Tree:
-        column, threshold = next(nodes).groups()
-        if column is not None:
-            tree.columns[node], tree.thresholds[node] = positions[int(column)], float(threshold)
-            read_below(tree, 2 * node + 1)
-            read_below(tree, 2 * node + 2)
+    def reachable_leaves(self, node: int = 0) -> Iterator[int]:
+        """The leaves that rows can reach, from left to right, which is how MLlib numbers them."""
+        if node >= len(self.columns):
+            yield node - len(self.columns)
+            return
+        yield from self.reachable_leaves(2 * node + 1)
+        if self.columns[node] is not None:
+            yield from self.reachable_leaves(2 * node + 2)
+
+
+def read_trees(forest: RandomForestClassificationModel, depth: int) -> list[Tree]:
+    """Take over a forest's splits through MLlib's ``Node`` interface, which PySpark does not wrap."""
+
+    def copy(source, tree: Tree, node: int) -> Tree:
+        if source.getClass().getSimpleName() == "InternalNode":
+            split = source.split()
+            tree.columns[node], tree.thresholds[node] = split.featureIndex(), split.threshold()
+            copy(source.leftChild(), tree, 2 * node + 1)
+            copy(source.rightChild(), tree, 2 * node + 2)
         return tree
 
     splits = 2**depth - 1
-    blanks = [Tree([None] * splits, [None] * splits) for _ in range(forest.getNumTrees)]
-    return [read_below(tree, 0) for tree in blanks]
+    roots = (tree._java_obj.rootNode() for tree in forest.trees)
+    return [copy(root, Tree([None] * splits, [None] * splits), 0) for root in roots]
 
 
 def apply_trees(rows: DataFrame, trees: Sequence[Tree], trace: bool = False) -> DataFrame:
@@ -92,32 +94,27 @@ def apply_trees(rows: DataFrame, trees: Sequence[Tree], trace: bool = False) ->
     )
 
 
-def leaf_totals(rows: DataFrame, trees: Sequence[Tree], classes: int) -> np.ndarray:
-    """The observed ``weight`` and the one that ``probs`` expects, by tree, leaf and class."""
-    narrowed, trees = _with_values(rows, trees)
-    shape = (2, len(trees), len(trees[0].columns) + 1, classes)
-
-    def partition_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        observed, expected = totals = np.zeros(shape)
-        for batch in batches:
-            values, weights = _to_matrix(batch["_values"]), batch["weight"].to_numpy()
-            weighted_probs = _to_matrix(batch["probs"]) * weights[:, None]
-            for index, tree in enumerate(trees):
-                leaves = tree.leaves(values)
-                np.add.at(observed[index], (leaves, batch["label"].to_numpy()), weights)
-                np.add.at(expected[index], leaves, weighted_probs)
-        cells = np.flatnonzero(totals)
-        yield pa.record_batch({"cell": cells, "total": totals.flat[cells]})
+def leaf_totals(
+    rows: DataFrame, forest: RandomForestClassificationModel, trees: Sequence[Tree], classes: int
+) -> np.ndarray:
+    """The observed ``weight`` and the one that ``probs`` expects, by tree, leaf and class.
 
+    ``trees`` were read from ``forest``, which finds each row's leaves without leaving the JVM.
+    """
+    unwanted = (forest.predictionCol, forest.probabilityCol, forest.rawPredictionCol)
+    placed = forest.transform(rows, dict.fromkeys(unwanted, "") | {forest.leafCol: "leaves"})
+    expectations = ", ".join(f"sum(weight * probs[{k}])" for k in range(classes))
     cells = (
-        narrowed.select("_values", "probs", "label", "weight")
-        .mapInArrow(partition_totals, "cell bigint, total double")
-        .groupBy("cell")
-        .agg(F.sum("total").alias("total"))
+        placed.select("*", F.posexplode(vector_to_array("leaves")).alias("tree", "leaf"))
+        .groupBy("tree", F.col("leaf").cast("int"), "label")
+        .agg(F.sum("weight"), F.expr(f"array({expectations})"))
         .toArrow()
     )
-    totals = np.zeros(shape)
-    totals.flat[cells["cell"].to_numpy()] = cells["total"].to_numpy()
+    slots = [list(tree.reachable_leaves()) for tree in trees]
+    observed, expected = totals = np.zeros((2, len(trees), len(trees[0].columns) + 1, classes))
+    for tree, leaf, label, weight, expectation in zip(*(c.to_pylist() for c in cells.columns)):
+        observed[tree, slots[tree][leaf], label] = weight
+        expected[tree, slots[tree][leaf]] += expectation
     return totals
 
 

@@ -1,5 +1,6 @@
 """The load job."""
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,14 +11,21 @@ __all__ = ["load_csv_files"]
 
 
 def load_csv_files(
-    spark: SparkSession, csv_dir: str, output_dir: str, line_breaks: bool = True
+    spark: SparkSession,
+    csv_dir: str,
+    output_dir: str,
+    line_breaks: bool = True,
+    file_names: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Load the eight delivered CSV files into typed tables and report on every column.
 
     ``null_count`` includes the ``invalid_count`` values that could not be parsed, and
-    ``distinct_count`` is exact. Without ``line_breaks`` in its text, any file can be split.
+    ``distinct_count`` is exact. A file with malformed rows is refused, as is one with line breaks
+    in its text unless ``line_breaks`` admits them. ``file_names`` maps tables to their files.
     """
-    tables = load_delivered_tables(spark, csv_dir, output_dir, line_breaks=line_breaks)
+    tables = load_delivered_tables(
+        spark, csv_dir, output_dir, line_breaks=line_breaks, file_names=file_names
+    )
     return reduce(DataFrame.unionByName, map(_column_report, tables))
 
 

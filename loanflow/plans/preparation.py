@@ -15,6 +15,7 @@ from loanflow.functions.arrays import array_literal
 from loanflow.functions.text import tag_tokens
 from loanflow.ml import preparation
 from loanflow.ml.matrix import ModelMatrix
+from loanflow.ml.options import ALTERNATIVE_FEATURES, MatrixOptions
 from loanflow.ml.preparation import SCALED_FEATURES, Preparation, PreparationModel
 from loanflow.ml.vectors import explode_vector
 from loanflow.operators.lookup import Lookup
@@ -22,11 +23,12 @@ from loanflow.operators.positions import numbered
 from loanflow.operators.timeline import attach_histories
 from loanflow.plans.inputs import output_folder, read_all_loans, with_terms
 from loanflow.session import side_by_side
-from loanflow.sources.storage import checkpointed, replace_table
+from loanflow.sources.storage import checkpointed, replace_table, stored
 from loanflow.sources.tables import FeatureInputs, read_table
 
 __all__ = [
     "model_matrix",
+    "configured_model_matrix",
     "saved_preparation_matrix",
     "scaled_features",
     "one_hot_features",
@@ -37,24 +39,32 @@ __all__ = [
 
 def stored_features(spark: SparkSession, data_dir: str, point_in_time: bool = False) -> DataFrame:
     """The feature table, computed once for the several passes that preparation makes over it."""
-    return checkpointed(build_features(FeatureInputs.read(spark, data_dir), point_in_time))
+    return stored(build_features(FeatureInputs.read(spark, data_dir), point_in_time))
 
 
-def prepared_matrix(spark: SparkSession, data_dir: str, point_in_time: bool = False) -> ModelMatrix:
+def prepared_matrix(
+    spark: SparkSession,
+    data_dir: str,
+    options: MatrixOptions = MatrixOptions(),
+    point_in_time: bool = False,
+) -> ModelMatrix:
     """The matrix that all models learn from, as its training and scoring loans."""
-    return ModelMatrix.prepare(stored_features(spark, data_dir, point_in_time))
+    return ModelMatrix.prepare(stored_features(spark, data_dir, point_in_time), options)
 
 
 def model_matrix(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, fill: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    options: MatrixOptions = MatrixOptions(),
 ) -> DataFrame:
     """Encode, scale and fill the features into one sparse vector per loan, and list its entries.
 
     The vectors go to ``training_matrix.parquet`` with ``label``, ``repay_amt`` and ``due_amt``, and
     to ``scoring_matrix.parquet`` with both dates and ``due_amt``.
     """
-    features = stored_features(spark, data_dir)
-    fitted = Preparation(fill).fit(features)
+    features = options.derive(stored_features(spark, data_dir))
+    fitted = options.preparation().fit(features)
     matrix = ModelMatrix(fitted.transform(features), fitted.feature_names)
     folder = output_folder(spark, output_dir)
     training, scoring = side_by_side(
@@ -67,6 +77,20 @@ def model_matrix(
     return fitted.to_rows(training.unionByName(scoring, allowMissingColumns=True))
 
 
+def configured_model_matrix(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    options: MatrixOptions = ALTERNATIVE_FEATURES,
+) -> DataFrame:
+    """Prepare the model matrix for a narrower feature set with more numbers in it.
+
+    By default it has 500 tags and no cities, adds the borrower's id, the behaviour shares and all
+    calendar parts, and uses cohort means and variances.
+    """
+    return model_matrix(spark, data_dir, output_dir, options)
+
+
 def saved_preparation_matrix(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -7,21 +7,56 @@ from loanflow.plans.features_sql import (
     TAG_FEATURES,
 )
 
-_SCALED = """
-advance_mean advance_std due_amt mean_principal recent_list_num std_principal total_list_count term
-rate principal time_difference delta_principal age due_month due_day due_dayofweek aud_dayofweek
-""".split()
-
-NUMERIC_VALUES = f"""
+# The columns that are divided by their largest absolute value.
+_SCALED = [
+    "advance_mean",
+    "advance_std",
+    "due_amt",
+    "mean_principal",
+    "recent_list_num",
+    "std_principal",
+    "total_list_count",
+    "term",
+    "rate",
+    "principal",
+    "time_difference",
+    "delta_principal",
+    "age",
+    "due_month",
+    "due_day",
+    "due_dayofweek",
+    "aud_dayofweek",
+]
+_SCALED_VARIANCES = ["advance_var", "var_principal"]
+
+_ALTERNATIVE_FEATURE_TABLE = f"""
+SELECT * EXCLUDE (std_principal, advance_std, early_repay_days_std, due_amt_std)
+         REPLACE ((cohort_rate - rate) / nullif(cohort_rate, 0) AS rate_delta),
+       {", ".join(f"behavior_{k} / nullif(behavior_count, 0) AS share_{k}" for k in (1, 2, 3, "dawn"))},
+       year(due_date) AS due_year, day(auditing_date) AS auditing_day,
+       std_principal ** 2 AS var_principal, advance_std ** 2 AS advance_var,
+       early_repay_days_std ** 2 AS early_repay_days_var, due_amt_std ** 2 AS due_amt_var
 FROM (
-    SELECT listing_id, label, COLUMNS(* EXCLUDE (
-        listing_id, user_id, auditing_date, due_date, repay_date, repay_amt, label, day_term,
-        last_list_time, reg_mon, gender, cell_province, id_province, id_city, info_insert_date,
-        same_province_label, taglist, new_tag))::DOUBLE
-    FROM ({LOAN_FEATURE_TABLE})
-) UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (listing_id, label))))
+    SELECT * REPLACE (avg(rate) FILTER (term IS NOT NULL)
+                      OVER (PARTITION BY auditing_year, auditing_mon, term) AS cohort_rate)
+    FROM ({LOAN_FEATURE_TABLE}))
 """
 
+
+def _numeric_values(features: str) -> str:
+    return f"""
+    FROM (
+        SELECT listing_id, label, COLUMNS(* EXCLUDE (
+            listing_id, auditing_date, due_date, repay_date, repay_amt, label, day_term,
+            last_list_time, reg_mon, gender, cell_province, id_province, id_city, info_insert_date,
+            same_province_label, taglist, new_tag))::DOUBLE
+        FROM ({features})
+    ) UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (listing_id, label))))
+    """
+
+
+NUMERIC_VALUES = _numeric_values(f"SELECT * EXCLUDE (user_id) FROM ({LOAN_FEATURE_TABLE})")
+
 LOAN_TOKENS = rf"""
 SELECT listing_id, token, count(*)::INT AS occurrences
 FROM (SELECT listing_id, unnest(regexp_extract_all(
@@ -45,7 +80,7 @@ _ALL_IDS = f"SELECT listing_id FROM ({LABELLED_LOANS})"
 _TRAINING_IDS = "SELECT listing_id FROM loan_train"
 
 
-def _vocabulary(fitted_ids: str) -> str:
+def _vocabulary(fitted_ids: str, size: int = 1000) -> str:
     return f"""
     SELECT token, (row_number() OVER (ORDER BY token) - 1)::INT AS token_index, loan_count,
            total_count
@@ -56,15 +91,16 @@ def _vocabulary(fitted_ids: str) -> str:
         GROUP BY token
         HAVING loan_count >= 10 AND 10 * loan_count <= 9 * (SELECT count(*) FROM ({fitted_ids}))
         ORDER BY total_count DESC, token
-        LIMIT 1000)
+        LIMIT {size})
     """
 
 
-def _numbers(fitted_ids: str) -> str:
+def _numbers(fitted_ids: str, cells: str = NUMERIC_VALUES) -> str:
     return f"""
-    WITH cells AS ({NUMERIC_VALUES})
+    WITH cells AS ({cells})
     SELECT listing_id, feature, coalesce(value, mean, 0) / CASE
-               WHEN list_contains({_SCALED}, feature) AND largest > 0 THEN largest ELSE 1
+               WHEN list_contains({_SCALED + _SCALED_VARIANCES}, feature) AND largest > 0
+               THEN largest ELSE 1
            END AS value
     FROM cells
     JOIN (SELECT feature, avg(value) AS mean, max(abs(value)) AS largest
@@ -72,9 +108,9 @@ def _numbers(fitted_ids: str) -> str:
     """
 
 
-def _matrix(fitted_ids: str) -> str:
+def _matrix(fitted_ids: str, cells: str = NUMERIC_VALUES, tags: int = 1000) -> str:
     return f"""
-    ({_numbers(fitted_ids)})
+    ({_numbers(fitted_ids, cells)})
     UNION ALL
     SELECT listing_id, column_name || '=' || category, 1
     FROM ({_CATEGORIES})
@@ -82,7 +118,7 @@ def _matrix(fitted_ids: str) -> str:
          USING (column_name, category)
     UNION ALL
     SELECT listing_id, 'tag=' || token, occurrences
-    FROM ({LOAN_TOKENS}) JOIN ({_vocabulary(fitted_ids)}) USING (token)
+    FROM ({LOAN_TOKENS}) JOIN ({_vocabulary(fitted_ids, tags)}) USING (token)
     """
 
 
@@ -112,6 +148,13 @@ MODEL_MATRIX = f"""
 SELECT m.*, label FROM ({_matrix(_ALL_IDS)}) m JOIN ({LABELLED_LOANS}) USING (listing_id)
 """
 
+CONFIGURED_MODEL_MATRIX = f"""
+SELECT m.*, label
+FROM ({_matrix(_ALL_IDS, _numeric_values(_ALTERNATIVE_FEATURE_TABLE), tags=500)}) m
+JOIN ({LABELLED_LOANS}) USING (listing_id)
+WHERE NOT starts_with(feature, 'id_city=')
+"""
+
 SAVED_PREPARATION_MATRIX = f"""
 SELECT * FROM ({_matrix(_TRAINING_IDS)}) SEMI JOIN loan_test USING (listing_id)
 """

@@ -3,20 +3,24 @@
 The files are UTF-8 with a header, and their columns may come in any order. ``\\N`` and empty text
 are null. A value that cannot be read as its type becomes null too; its row stays, and a copy of the
 row's text goes to quarantine.
+
+A row with too many or too few fields, or a quote that is never closed, leaves no way to tell which
+value belongs to which column. Such a file is refused, and the table from the last load stays.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from loanflow.functions.parsing import parse
 from loanflow.session import side_by_side
 from loanflow.sources.csv_files import CSV_DIALECT
-from loanflow.sources.schemas import DELIVERED_TABLES, INPUT_TABLES
-from loanflow.sources.storage import replace_table
+from loanflow.sources.schemas import DELIVERED_TABLES
+from loanflow.sources.storage import publishing, replace_table
 
 NULL_MARK = r"\N"
 
@@ -35,47 +39,87 @@ def load_delivered_tables(
     output_dir: str,
     names: Iterable[str] = DELIVERED_TABLES,
     line_breaks: bool = True,
+    file_names: Mapping[str, str] | None = None,
 ) -> list[LoadedTable]:
-    """Load ``<csv_dir>/<name>.csv`` into the folders ``tables`` and ``quarantine`` of the output.
+    """Load the files in ``csv_dir`` into the folders ``tables`` and ``quarantine`` of the output.
 
-    Each input is a file or a folder of files. All headers are checked before any table is replaced.
-    ``line_breaks`` admits them within text values, but leaves each file of a table with text to a
-    single task; switch it off if such a table comes as one huge file.
+    Each input is a file or a folder of files, called ``<table>.csv`` unless ``file_names`` gives the
+    table another name. All headers are checked before any table is replaced. Files are split among
+    tasks unless a text value of the table really spans lines. Without ``line_breaks`` such a value
+    is an error instead.
     """
-    names = list(names)
-    reads = [partial(_read_text, spark, csv_dir, name, line_breaks) for name in names]
+    names, file_names = list(names), file_names or {}
+    if unknown := file_names.keys() - DELIVERED_TABLES.keys():
+        raise ValueError(f"No delivered table is called {', '.join(sorted(unknown))}")
+    paths = [f"{csv_dir}/{file_names.get(name, f'{name}.csv')}" for name in names]
+    reads = [partial(read_text, spark, *table, line_breaks) for table in zip(paths, names)]
     texts = side_by_side(spark, reads)
     loads = [partial(_load, text, name, output_dir) for name, text in zip(names, texts)]
     return side_by_side(spark, loads)
 
 
-def _read_text(spark: SparkSession, csv_dir: str, name: str, line_breaks: bool) -> DataFrame:
-    """The table's declared columns as text. Others, such as a leading row index, are dropped."""
-    path = f"{csv_dir}/{name}.csv"
-    multi_line = line_breaks and "string" in INPUT_TABLES[name].values()
-    text = spark.read.options(
-        **CSV_DIALECT, nullValue=NULL_MARK, multiLine=multi_line, enforceSchema=False
-    ).csv(path)
-    missing = [column for column in DELIVERED_TABLES[name] if column not in text.columns]
+def read_text(spark: SparkSession, path: str, name: str, line_breaks: bool = True) -> DataFrame:
+    """The table's declared columns as text, and the ``malformed_row`` where fields do not match.
+
+    Other columns, such as a leading row index, are dropped.
+    """
+    schema = DELIVERED_TABLES[name]
+    multi_line = "string" in schema.values() and _has_values_across_lines(spark, path)
+    if multi_line and not line_breaks:
+        raise ValueError(f"{path} has a quote that is not closed on its line")
+    reader = spark.read.options(
+        **CSV_DIALECT,
+        nullValue=NULL_MARK,
+        emptyValue=NULL_MARK,
+        multiLine=multi_line,
+        unescapedQuoteHandling="RAISE_ERROR",
+        enforceSchema=False,
+        # With pruning, the parser would not notice missing or surplus fields.
+        columnPruning=False,
+    )
+    header = reader.csv(path).schema
+    missing = [column for column in schema if column not in header.names]
     if missing:
         raise ValueError(f"The header of {path} lacks {', '.join(missing)}")
-    return text.selectExpr(*(f"nullif({c}, '') AS {c}" for c in DELIVERED_TABLES[name]))
+    # Spark makes up a name for an unnamed column, but reads it as null when it checks a header.
+    fields = [NULL_MARK if c == f"_c{place}" else c for place, c in enumerate(header.names)]
+    layout = StructType([StructField(field, StringType()) for field in (*fields, "malformed_row")])
+    text = reader.csv(path, layout, columnNameOfCorruptRecord="malformed_row")
+    return text.select(*schema, "malformed_row")
+
+
+def _has_values_across_lines(spark: SparkSession, path: str) -> bool:
+    """Such a value opens and closes on lines with an odd number of quotes, so those come in pairs."""
+    odd_lines = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
+    per_file = odd_lines.groupBy(F.col("_metadata.file_path").alias("file")).count()
+    files, unclosed = per_file.selectExpr("count(*)", "min(IF(count % 2 = 1, file, NULL))").first()
+    if unclosed:
+        raise ValueError(f"{unclosed} has a quote that is never closed")
+    return files > 0
 
 
 def _load(text: DataFrame, name: str, output_dir: str) -> LoadedTable:
-    schema = DELIVERED_TABLES[name]
+    spark, schema = text.sparkSession, DELIVERED_TABLES[name]
     typed = F.struct(*(parse(c, data_type).alias(c) for c, data_type in schema.items()))
     failed = {c: f"({c} IS NOT NULL AND typed.{c} IS NULL)" for c in schema}
-    any_failed = " OR ".join(failed.values())
+    any_failed = " OR ".join([*failed.values(), "malformed_row IS NOT NULL"])
     parsed = text.withColumn("typed", typed)
 
-    failures = Observation()
-    observed = parsed.observe(failures, F.expr(f"count_if({any_failed}) AS rows"))
-    rows = replace_table(observed.select("typed.*"), f"{output_dir}/tables", name)
-
-    # The file is read a second time only if the first pass met an unparsable value.
-    names = ", ".join(f"IF({test}, '{c}', NULL)" for c, test in failed.items())
-    invalid = parsed.where(any_failed if failures.get["rows"] else "false").selectExpr(
-        *schema, f"array_compact(array({names})) AS invalid_columns"
-    )
-    return LoadedTable(name, rows, replace_table(invalid, f"{output_dir}/quarantine", name))
+    counts = Observation()
+    tallies = F.expr(f"count_if({any_failed}) AS failed"), F.expr("count(malformed_row) AS malformed")
+    rows = parsed.observe(counts, *tallies).select("typed.*")
+    with publishing(spark, f"{output_dir}/tables", f"{name}.parquet") as path:
+        rows.write.parquet(path)
+        # The file is read a second time only if the first pass met a bad row.
+        names = ", ".join(f"IF({test}, '{c}', NULL)" for c, test in failed.items())
+        invalid = parsed.where(any_failed if counts.get["failed"] else "false").selectExpr(
+            *schema, f"array_compact(array({names})) AS invalid_columns", "malformed_row"
+        )
+        quarantine = replace_table(invalid, f"{output_dir}/quarantine", name)
+        if malformed := counts.get["malformed"]:
+            raise ValueError(
+                f"{malformed} rows of {name} have too many or too few fields; "
+                f"they are listed in {output_dir}/quarantine/{name}.parquet"
+            )
+    loaded = spark.read.schema(rows.schema).parquet(f"{output_dir}/tables/{name}.parquet")
+    return LoadedTable(name, loaded, quarantine)

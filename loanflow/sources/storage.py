@@ -3,6 +3,8 @@
 import json
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,33 +41,47 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def vacate(spark: SparkSession, folder: str, name: str) -> str:
-    """Return ``<folder>/<name>``, free for a new write.
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into Parquet in the shared folder, where no lost executor harms them.
 
-    Whatever lay there is kept in ``<folder>/_replaced``, so a rerun that fails, or that was given
-    the wrong folder, destroys nothing.
+    Unlike a checkpoint, the result is compressed and lets each reader skip columns.
     """
-    location = f"{folder}/{name}"
-    file_system, path = _locate(spark, location)
-    if file_system.exists(path):
-        stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        _, kept = _locate(spark, f"{folder}/_replaced/{stamp}/{name}")
-        if not (file_system.mkdirs(kept.getParent()) and file_system.rename(path, kept)):
-            raise OSError(f"Could not set {location} aside")
-    return location
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, 'table')}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def publishing(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
+    """Yield a path to write to, which becomes ``<folder>/<name>`` if the block ends well.
+
+    Until then the last run's output stays where it is. After that it is kept in
+    ``<folder>/_replaced``, so a run that was given the wrong folder destroys nothing.
+    """
+    stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    staging, location = f"{folder}/_staging-{stamp}", f"{folder}/{name}"
+    file_system, published = _locate(spark, location)
+    try:
+        yield f"{staging}/{name}"
+        if file_system.exists(published):
+            _move(spark, location, f"{folder}/_replaced/{stamp}/{name}")
+        _move(spark, f"{staging}/{name}", location)
+    finally:
+        file_system.delete(_locate(spark, staging)[1], True)
 
 
 def replace_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Publish ``rows`` as ``<folder>/<name>.parquet`` in place of the last run's, and open it."""
-    path = vacate(rows.sparkSession, folder, f"{name}.parquet")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    with publishing(rows.sparkSession, folder, f"{name}.parquet") as path:
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}.parquet")
 
 
 def write_document(spark: SparkSession, folder: str, name: str, document: dict) -> None:
     """Publish something small, such as a fit's parameters, as ``<folder>/<name>.json``."""
-    text = spark.range(1, numPartitions=1).select(F.lit(json.dumps(document)))
-    text.write.text(vacate(spark, folder, f"{name}.json"))
+    with publishing(spark, folder, f"{name}.json") as path:
+        spark.range(1, numPartitions=1).select(F.lit(json.dumps(document))).write.text(path)
 
 
 def read_document(spark: SparkSession, folder: str, name: str) -> dict:
@@ -85,6 +101,17 @@ def complete_children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in found)
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    file_system, path = _locate(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    if not (file_system.mkdirs(new.getParent()) and file_system.rename(old, new)):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -11,6 +11,11 @@ def spark():
     return local_session()
 
 
+@pytest.fixture(autouse=True)
+def quick_budget(monkeypatch):
+    monkeypatch.setenv("LOANFLOW_BUDGET", "quick")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(spark, tmp_path_factory):
     return write_tables(spark, tmp_path_factory.mktemp("awkward"), awkward_tables())

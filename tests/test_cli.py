@@ -4,6 +4,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from loanflow import cli
+from loanflow.functions.probabilities import amount_error
+from loanflow.ml.options import MatrixOptions
 from loanflow.plans.cash_sql import REPAYMENT_CALENDAR
 from loanflow.plans.features_sql import LATEST_TAGS, LOAN_FEATURE_TABLE
 from loanflow.plans.updates import follow_latest_tags, follow_model_scores, update_feature_table
@@ -61,6 +63,17 @@ def test_keyword_arguments_become_options():
     assert (options.model, options.overdue_rule, options.budget) == ("forest", True, "thorough")
 
 
+def test_options_become_the_objects_that_jobs_take(spark):
+    def arguments(line: str) -> dict:
+        return cli.job_arguments(spark, vars(cli.build_parser().parse_args(line.split())))
+
+    bagged = arguments("bagged_repayment_forecast in out --metric amount_error --tags 5 --no-fill")
+    assert bagged["metric"] is amount_error and bagged["options"] == MatrixOptions(False, tags=5)
+    assert "budget" not in bagged and "weights" not in bagged
+    named = arguments("load_csv_files in out --file-names loan_train=train.csv loan_test=test.csv")
+    assert named["file_names"] == {"loan_train": "train.csv", "loan_test": "test.csv"}
+
+
 def test_help_describes_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])

@@ -9,10 +9,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from loanflow.plans.cash import baseline_repayment_forecast, repayment_calendar
+from loanflow.plans.forecasts import feature_file_from_csv, unfilled_repayment_forecast
+from loanflow.plans.ingest import load_csv_files
+from loanflow.session import temporary_setting
 from loanflow.sources import storage
-from loanflow.sources.csv_files import read_feature_file, write_feature_file
-from loanflow.sources.delivered import load_delivered_tables
-from loanflow.sources.schemas import FEATURE_TABLE
+from loanflow.sources.csv_files import read_feature_file, write_feature_file, write_forecast
+from loanflow.sources.delivered import load_delivered_tables, read_text
+from loanflow.sources.schemas import DELIVERED_TABLES, FEATURE_TABLE
 from tests.support import by_key, read_csv_folder
 
 TRAINING_FILE = r"""repay_amt,user_id,listing_id,auditing_date,due_date,due_amt,repay_date
@@ -64,6 +67,102 @@ def test_loading_fails_on_a_missing_column_or_file_before_writing(spark, tmp_pat
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize(
+    "row",
+    ["1,7,4,2018-01-01,2018-02-01,1,234.50,2018-01-30", "1,7,4,2018-01-01", '1,7,4,"2018-01-01,,,'],
+    ids=["long", "short", "quoted"],
+)
+def test_a_malformed_row_is_quarantined_and_the_last_load_stays(spark, tmp_path, row):
+    file, out = tmp_path / "loan_train.csv", tmp_path / "out"
+    file.write_text(TRAINING_FILE)
+    load_delivered_tables(spark, str(tmp_path), str(out), ["loan_train"])
+    file.write_text(f"{TRAINING_FILE}{row}\n")
+    with pytest.raises(ValueError, match="1 rows of loan_train"):
+        load_delivered_tables(spark, str(tmp_path), str(out), ["loan_train"])
+    quarantine = spark.read.parquet(f"{out}/quarantine/loan_train.parquet")
+    assert by_key(quarantine, "listing_id", "malformed_row") == {"3": None, "4": row}
+    assert spark.read.parquet(f"{out}/tables/loan_train.parquet").count() == 3
+
+
+def test_a_value_may_span_lines_but_its_quote_must_close(spark, tmp_path):
+    file = tmp_path / "tags.csv"
+    file.write_text('user_id,insertdate,taglist\n1,2018-01-01,"a\nb ""c"""\n2,2018-01-01,d\n')
+    text = read_text(spark, str(file), "user_taglist")
+    assert by_key(text, "user_id", "taglist") == {"1": 'a\nb "c"', "2": "d"}
+    with pytest.raises(ValueError, match="not closed on its line"):
+        read_text(spark, str(file), "user_taglist", line_breaks=False)
+    file.write_text('user_id,insertdate,taglist\n1,2018-01-01,"a\n2,2018-01-01,d\n')
+    with pytest.raises(ValueError, match="never closed"):
+        read_text(spark, str(file), "user_taglist")
+    file.write_text('user_id,insertdate,taglist\n1,2018-01-01,"a\n2,2018-01-01,"d\n')
+    with pytest.raises(Exception, match="[Uu]nescaped quote|fields"):
+        load_delivered_tables(
+            spark, str(tmp_path), str(tmp_path), ["user_taglist"], True, {"user_taglist": file.name}
+        )
+
+
+def test_one_large_file_with_text_is_read_by_several_tasks(spark, tmp_path):
+    file = tmp_path / "tags.csv"
+    file.write_text("user_id,taglist,insertdate\n" + '1,"a,b",2018-01-01\n' * 20_000)
+    with temporary_setting(spark, "spark.sql.files.maxPartitionBytes", "100k"):
+        text = read_text(spark, str(file), "user_taglist")
+        sizes = by_key(text.groupBy(F.spark_partition_id().alias("task")).count(), "task", "count")
+    assert len(sizes) == 4 and sum(sizes.values()) == 20_000
+
+
+@pytest.fixture
+def delivery(tmp_path):
+    """Three training loans and a test loan in files with names of their own; all else is empty."""
+    file_names = {"loan_train": "train.csv", "loan_test": "test.csv"}
+    for name, schema in DELIVERED_TABLES.items():
+        (tmp_path / file_names.get(name, f"{name}.csv")).write_text(",".join(schema) + "\n")
+    (tmp_path / "train.csv").write_text(TRAINING_FILE)
+    (tmp_path / "test.csv").write_text(
+        "listing_id,user_id,auditing_date,due_date,due_amt\n4,7,2019-01-01,2019-02-01,10\n"
+    )
+    return str(tmp_path), str(tmp_path / "out"), file_names
+
+
+def test_the_load_report_by_hand(spark, delivery):
+    *folders, file_names = delivery
+    report = load_csv_files(spark, *folders, file_names=file_names).where("table_name = 'loan_train'")
+    counts = by_key(report, *report.columns[1:])
+    assert (counts["user_id"], counts["repay_date"]) == ((3, 1, 1, 1), (3, 2, 1, 1))
+    assert counts["listing_id"] == (3, 0, 0, 3)
+
+
+def test_a_restart_reuses_only_a_complete_feature_file(spark, delivery, tmp_path):
+    *folders, file_names = delivery
+
+    def parts_after_a_run():
+        feature_file_from_csv(spark, *folders, file_names=file_names)
+        return set(tmp_path.glob("out/features.csv/part-*"))
+
+    first = parts_after_a_run()
+    assert first and parts_after_a_run() == first
+    (tmp_path / "out" / "features.csv" / "_SUCCESS").unlink()
+    rebuilt = parts_after_a_run()
+    assert rebuilt and rebuilt.isdisjoint(first)
+
+
+def test_a_forecast_takes_files_with_other_names(spark, delivery):
+    *folders, file_names = delivery
+    forecast = unfilled_repayment_forecast(spark, *folders, file_names=file_names)
+    # Only the amount due, six calendar parts and seven counts of nothing are known.
+    assert forecast.collect() == [(4, None, None, 41 - 14)]
+
+
+def test_a_failed_rerun_leaves_the_published_output_in_place(spark, tmp_path):
+    days = spark.range(8).selectExpr("id AS listing_id", "date(NULL) AS repay_date", "1D AS repay_amt")
+    failing = days.withColumn("repay_amt", F.expr("IF(listing_id = 7, raise_error('halfway'), 2D)"))
+    for publish in (write_forecast, storage.replace_table):
+        published = publish(days, str(tmp_path), "may")
+        with pytest.raises(Exception, match="halfway"):
+            publish(failing.coalesce(1), str(tmp_path), "may")
+        assert [row.repay_amt for row in published.collect()] == [1] * 8
+    assert {path.name for path in tmp_path.iterdir()} == {"may_sub.csv", "may.parquet"}
+
+
 def test_feature_file_is_gbk_and_keeps_awkward_text(spark, tmp_path):
     kept = ["新客|男", " a, b ", '"q" \\', "one\r\ntwo\nthree", r"\N", "#", "x" * 50_000]
     write_feature_file(blank_features(spark, ["from an earlier run"]), str(tmp_path))

@@ -39,7 +39,9 @@ SQL = {
     features.asof_tag_features: features_sql.ASOF_TAG_FEATURES,
     features.repayment_profile: features_sql.REPAYMENT_PROFILE,
     features.asof_repayment_profile: features_sql.ASOF_REPAYMENT_PROFILE,
+    features.debt_burden_features: features_sql.DEBT_BURDEN_FEATURES,
     preparation.model_matrix: preparation_sql.MODEL_MATRIX,
+    preparation.configured_model_matrix: preparation_sql.CONFIGURED_MODEL_MATRIX,
     preparation.saved_preparation_matrix: preparation_sql.SAVED_PREPARATION_MATRIX,
     preparation.scaled_features: preparation_sql.SCALED_FEATURES,
     preparation.one_hot_features: preparation_sql.ONE_HOT_FEATURES,
@@ -57,6 +59,7 @@ SQL = {
     cash.blended_overdue_probabilities: cash_sql.BLENDED_OVERDUE_PROBABILITIES,
     cash.forecast_reconciliation: cash_sql.FORECAST_RECONCILIATION,
     backtests.daily_cash_backtest: backtests_sql.DAILY_CASH_BACKTEST,
+    backtests.open_loan_reforecast: backtests_sql.OPEN_LOAN_REFORECAST,
     backtests.portfolio_daily_error: backtests_sql.PORTFOLIO_DAILY_ERROR,
     backtests.fold_probability_errors: backtests_sql.FOLD_PROBABILITY_ERRORS,
     backtests.out_of_fold_frequencies: backtests_sql.OUT_OF_FOLD_FREQUENCIES,
@@ -92,6 +95,7 @@ def test_on_sample_tables(spark, job):
         features.repayment_profile,
         features.asof_repayment_profile,
         features.prior_loan_pairs,
+        features.debt_burden_features,
         preparation.one_hot_features,
         splits.training_slice,
         cash.overdue_rule_cash_flow,

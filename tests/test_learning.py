@@ -6,6 +6,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark.ml import Estimator
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
@@ -16,9 +17,11 @@ from loanflow.ml import boosting, preparation
 from loanflow.ml.boosting import BoostedTrees, BoostedTreesModel, BoostingSettings
 from loanflow.ml.ensembles import OutOfFoldModels
 from loanflow.ml.forest import Forest, ForestModel, ForestSettings
+from loanflow.ml.missing import with_missing_apart
 from loanflow.ml.preparation import Preparation, TagLimits
-from loanflow.ml.selection import rank_features
-from loanflow.ml.tree_inputs import promising_columns
+from loanflow.ml.recipes import THOROUGH, default_budget
+from loanflow.ml.selection import Selecting, rank_features
+from loanflow.ml.trees import read_trees
 from loanflow.ml.vectors import sized_vector
 from loanflow.session import small_table
 from tests.support import by_key
@@ -28,6 +31,12 @@ SETTINGS = BoostingSettings(
 )
 
 
+def matrix_of(spark, rows: list[tuple]):
+    schema = "listing_id long, features array<double>, label int, held_out boolean"
+    vectors = small_table(spark, rows, schema).withColumn("features", array_to_vector("features"))
+    return vectors.withColumn("features", sized_vector("features", len(rows[0][1]))).repartition(2)
+
+
 @pytest.fixture(scope="module")
 def loans(spark):
     """Column 1 separates labels 0 and 7, the rare column 3 means label 32, the rest is noise."""
@@ -37,9 +46,7 @@ def loans(spark):
         x = [draw.random(), draw.choice([-2.0, 3.0]), float(draw.random() < 0.1), n % 7 == 0, 1]
         label = 32 if x[3] else 7 if x[1] > 0 else 0
         rows.append((n, [float(value) for value in x], label, n % 5 == 0))
-    schema = "listing_id long, features array<double>, label int, held_out boolean"
-    vectors = small_table(spark, rows, schema).withColumn("features", array_to_vector("features"))
-    return vectors.withColumn("features", sized_vector("features", 5)).repartition(2).cache()
+    return matrix_of(spark, rows).cache()
 
 
 @pytest.fixture(scope="module")
@@ -103,9 +110,50 @@ def test_saved_models_predict_the_same(spark, boosted, loans, tmp_path):
         assert (probs == predictions(model, loans)[0]).all()
 
 
-def test_screening_keeps_dense_columns_and_the_telling_sparse_one(loans):
-    weighted = loans.withColumn("weight", F.lit(1.0))
-    assert promising_columns(weighted, sparse_columns=1) == [0, 1, 3, 4]
+def test_one_stage_uses_any_number_of_rare_columns(spark):
+    """Each loan sets one of 60 columns, and each of the first 24 means a label of its own."""
+    rows = [(n, np.eye(60)[n % 60].tolist(), min(n % 60, 24), False) for n in range(1800)]
+    settings = BoostingSettings(max_rounds=20, stage_rounds=20, min_leaf_rows=5, column_sample=0.2)
+    model = BoostedTrees(settings).fit(matrix_of(spark, rows).drop("held_out"))
+    assert set(range(24)) <= set(model.split_counts())
+
+
+def test_copied_trees_reach_the_leaves_that_mllib_reaches(loans):
+    forest = RandomForestClassifier(numTrees=4, maxDepth=4, leafCol="leaves", seed=1).fit(loans)
+    rows = forest.transform(loans).select("features", "leaves").collect()
+    values = np.array([row.features.toArray() for row in rows])
+    for number, tree in enumerate(read_trees(forest, depth=4)):
+        slots = list(tree.reachable_leaves())
+        assert tree.leaves(values).tolist() == [slots[int(row.leaves[number])] for row in rows]
+
+
+def test_selection_keeps_a_useful_rare_feature_with_the_lowest_index(spark):
+    flags = np.random.default_rng(0).random((1000, 80)) < 0.06
+    rows = [(n, row.astype(float).tolist(), int(row[0]), False) for n, row in enumerate(flags)]
+    selecting = Selecting(MeanLabel(), SETTINGS, keep=3)
+    assert selecting.fit(matrix_of(spark, rows).drop("held_out")).positions[0] == 0
+
+
+def test_trees_tell_a_missing_value_from_the_mean_and_from_zero(spark):
+    values = [np.nan, -1.0, 0.0, 1.0]
+    rows = [(n, [values[n % 4], 1.0], 32 * (n % 4 == 0), False) for n in range(400)]
+    encoded = with_missing_apart(matrix_of(spark, rows).drop("held_out"), numbers=1)
+    assert by_key(encoded, "label", "missing_features") == {0: 0, 32: 1}
+    probs, labels = predictions(BoostedTrees(SETTINGS).fit(encoded), encoded)
+    assert (probs.argmax(axis=1) == labels).all()
+
+
+def test_training_is_thorough_by_default(monkeypatch):
+    monkeypatch.delenv("LOANFLOW_BUDGET")
+    assert default_budget() is THOROUGH
+    assert (THOROUGH.stopped.learning_rate, THOROUGH.stopped.max_rounds) == (0.05, 10_000)
+    assert (THOROUGH.stopped.patience, THOROUGH.bagged.patience) == (20, 100)
+
+
+def test_thorough_training_on_noise_ends_by_patience(loans):
+    noise = loans.withColumn("label", F.expr("pmod(hash(listing_id), 3)"))
+    model = BoostedTrees(THOROUGH.stopped).fit(noise)
+    assert len(model.curve) == model.rounds + 20
 
 
 class MeanLabel(Estimator):
