@@ -12,6 +12,7 @@ from loanflow.sources.storage import checkpointed
 from loanflow.sources.stored_table import StoredTable, replace_by
 from loanflow.sources.tables import FeatureInputs
 
+_MONTH = "trunc(auditing_date, 'month')"
 _PRICE = "struct(term, rate, principal, cohort_rate)"
 
 
@@ -20,7 +21,9 @@ class FeatureStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = FEATURE_TABLE | {"added_in": "int"}
-        self.table = StoredTable(spark, folder, schema, replace_by("listing_id"))
+        # A loan's borrower and day never change. As keys, they let filters pass the merge.
+        merge = replace_by("listing_id", "user_id", "auditing_date")
+        self.table = StoredTable(spark, folder, schema, merge, sorted_by="listing_id")
 
     def create(self, inputs: FeatureInputs) -> None:
         """Store the features of ``inputs`` as delivery 0, unless that has been done."""
@@ -50,12 +53,27 @@ class FeatureStore:
         return self.table.read().withColumn("is_new", is_new).drop("added_in")
 
     def _stale_loans(self, inputs: FeatureInputs, delivery: FeatureInputs) -> DataFrame:
-        """The loans that are new, whose borrower has new rows, or whose price or cohort moved."""
+        """The loans that are new, whose borrower has new rows, or whose price or cohort moved.
+
+        Only months that gain a loan or a listing are priced again. Other loans keep their stored
+        price.
+        """
         users = reduce(DataFrame.union, (table.select("user_id") for table in delivery))
         touched = Lookup.of(users.distinct().withColumn("touched", F.lit(True)))
-        stored = self.table.read().selectExpr("listing_id", "added_in", f"{_PRICE} AS stored_price")
-        return (
-            touched.attach(priced_loans(inputs).join(stored, "listing_id", "left"), ["user_id"])
-            .where(f"touched OR stored_price IS DISTINCT FROM {_PRICE}")
-            .drop("touched", "stored_price")
+        stored = self.table.read()
+        relisted = Lookup.of(delivery.listing_info.select("listing_id")).matching(stored, ["listing_id"])
+        changed = (delivery.loan_train, delivery.loan_test, relisted)
+        months = reduce(DataFrame.union, (loans.selectExpr(_MONTH) for loans in changed)).distinct()
+        repricing = F.expr(_MONTH).isin([month for (month,) in months.collect()])
+
+        train, test = inputs.loan_train.where(repricing), inputs.loan_test.where(repricing)
+        old_prices = stored.where(repricing).selectExpr("listing_id", "added_in", f"{_PRICE} AS old")
+        repriced = (
+            priced_loans(inputs._replace(loan_train=train, loan_test=test))
+            .join(old_prices, "listing_id", "left")
+            .withColumn("moved", F.expr(f"old IS DISTINCT FROM {_PRICE}"))
+            .drop("old")
         )
+        others = stored.where(~repricing).withColumn("moved", F.lit(False)).select(repriced.columns)
+        loans = touched.attach(repriced.union(others), ["user_id"])
+        return loans.where("touched OR moved").drop("touched", "moved")

@@ -4,13 +4,13 @@ A ``follow_`` job streams the files that were added to its input table's folder
 and returns the stored table. A run may be stopped at any time.
 """
 
-from functools import reduce
+from functools import cache, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loanflow.features.store import FeatureStore
 from loanflow.ml.boosting import BoostedTrees
-from loanflow.ml.recipes import QUICK, Budget
+from loanflow.ml.recipes import Budget, default_budget
 from loanflow.plans.cash import shares_by_day_term
 from loanflow.plans.inputs import read_all_loans
 from loanflow.plans.preparation import stored_features
@@ -66,12 +66,16 @@ def follow_expected_cash(spark: SparkSession, data_dir: str, output_dir: str) ->
 
 
 def follow_model_scores(
-    spark: SparkSession, data_dir: str, output_dir: str, budget: Budget = QUICK
+    spark: SparkSession, data_dir: str, output_dir: str, budget: Budget | None = None
 ) -> DataFrame:
-    """Score new loans with the preparation and model in ``scorer``, which the first run fits."""
-    table, model_dir = stored_features(spark, data_dir), f"{output_dir}/scorer"
+    """Score new loans with the preparation and model in ``scorer``, which the first run fits.
+
+    Features are built once per run, and only if there are loans to score.
+    """
+    budget = budget or default_budget()
+    table, model_dir = cache(partial(stored_features, spark, data_dir)), f"{output_dir}/scorer"
     if not forecasts.has_scorer(spark, model_dir):
-        forecasts.save_scorer(table, BoostedTrees(budget.fixed), model_dir)
+        forecasts.save_scorer(table(), BoostedTrees(budget.fixed), model_dir)
     return _follow(forecasts.ModelScoring(spark, output_dir, model_dir, table), data_dir)
 
 

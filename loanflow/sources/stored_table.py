@@ -2,8 +2,8 @@
 
 Every change is written to a folder of its own and counts once Spark has marked that write complete.
 So a change costs only its own rows, one that was interrupted is never seen, and one that is
-replayed under its number is skipped. Readers merge the folders by key. To keep that cheap, every so
-often a change is written as a snapshot of the whole table.
+replayed under its number is skipped. Readers merge the folders by key. To keep their number down,
+every so often a change takes in the small ones before it; large old folders are left alone.
 
 There must be only one writer at a time.
 """
@@ -16,10 +16,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loanflow.operators.lookup import Lookup
 from loanflow.sources.schemas import Schema, ddl
-from loanflow.sources.storage import complete_children
+from loanflow.sources.storage import complete_children, folder_bytes
 
 CHANGE_NO = "_change_no"
+# Up to so many keys are pushed into the scan, which then skips the pages that hold none of them.
+PUSHED_KEYS = 10_000
+PAGE_ROWS = 2000
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -49,18 +53,23 @@ def add_up_by(*keys: str) -> Merge:
 
 
 class _Part(NamedTuple):
+    """A folder that holds the changes from ``first`` through ``number``."""
+
     number: int
-    kind: str
+    first: int
     name: str
 
 
 @dataclass(frozen=True)
 class StoredTable:
+    """``sorted_by`` names an integer column by which each file is sorted, for ``read_around``."""
+
     spark: SparkSession
     folder: str
     schema: Schema
     merge: Merge = append_only
-    snapshot_every: int = 20
+    sorted_by: str | None = None
+    max_parts: int = 20
 
     def read(self) -> DataFrame:
         """The table as of its last complete change; empty before the first."""
@@ -68,6 +77,14 @@ class StoredTable:
         rows = self._rows(live)
         return self._merged(rows) if len(live) > 1 else rows.drop(CHANGE_NO)
 
+    def read_around(self, keys: Lookup) -> DataFrame:
+        """At least the rows whose ``sorted_by`` is in ``keys``. For few keys, little else is read."""
+        found = keys.table.select(self.sorted_by).dropna().limit(PUSHED_KEYS + 1).toArrow()[0]
+        if len(found) > PUSHED_KEYS:
+            return self.read()
+        listed = ", ".join(f"{key}L" for key in found.to_pylist())
+        return self.read().where(f"{self.sorted_by} IN ({listed or 'NULL'})")
+
     def last_change(self) -> int | None:
         return max((part.number for part in self._parts()), default=None)
 
@@ -81,22 +98,43 @@ class StoredTable:
         live = _live(self._parts())
         if live and number <= live[-1].number:
             return
-        kind, rows = "change", rows.selectExpr(*self.schema, f"{number}L AS {CHANGE_NO}")
-        if len(live) >= self.snapshot_every:
-            whole = self._merged(self._rows(live).unionByName(rows))
-            kind, rows = "snapshot", whole.selectExpr("*", f"{number}L AS {CHANGE_NO}")
-        rows.write.parquet(f"{self.folder}/{number:010}-{kind}-{uuid.uuid4().hex}")
+        first, rows = number, rows.selectExpr(*self.schema, f"{number}L AS {CHANGE_NO}")
+        if len(live) >= self.max_parts and (taken := self._worth_merging(live)):
+            together = self._merged(self._rows(taken).unionByName(rows))
+            first, rows = taken[0].first, together.selectExpr("*", f"{number}L AS {CHANGE_NO}")
+        if self.sorted_by:
+            writer = rows.sortWithinPartitions(self.sorted_by).write
+            writer = writer.option("parquet.page.row.count.limit", PAGE_ROWS)
+        else:
+            writer = rows.write
+        writer.parquet(f"{self.folder}/{number:010}-{first:010}-{uuid.uuid4().hex}")
 
     def superseded_folders(self) -> list[str]:
-        """The folders that a later snapshot covers. A retention job may delete them."""
+        """The folders that a later one has taken in. A retention job may delete them."""
         parts = self._parts()
-        return [f"{self.folder}/{part.name}" for part in parts[: len(parts) - len(_live(parts))]]
+        return [f"{self.folder}/{part.name}" for part in sorted(set(parts) - set(_live(parts)))]
+
+    def _worth_merging(self, live: list[_Part]) -> list[_Part]:
+        """The newest parts, back to one that is larger than twice all those after it.
+
+        A row is thus rewritten a logarithmic number of times. The first load of an append-only
+        table is never rewritten, since no later row replaces one of its own.
+        """
+        candidates = live[1:] if self.merge is append_only else live
+        taken, total = [], 0
+        for part in reversed(candidates):
+            size = folder_bytes(self.spark, f"{self.folder}/{part.name}")
+            if taken and size > 2 * total:
+                break
+            taken.insert(0, part)
+            total += size
+        return taken if len(taken) > 1 else []
 
     def _parts(self) -> list[_Part]:
         by_number = {}
         for name in complete_children(self.spark, self.folder):
-            number, kind, _ = name.split("-")
-            by_number.setdefault(number, _Part(int(number), kind, name))
+            number, first, _ = name.split("-")
+            by_number.setdefault(number, _Part(int(number), int(first), name))
         return sorted(by_number.values())
 
     def _rows(self, parts: list[_Part]) -> DataFrame:
@@ -108,6 +146,9 @@ class StoredTable:
 
 
 def _live(parts: list[_Part]) -> list[_Part]:
-    """The last snapshot and the changes after it."""
-    snapshots = [index for index, part in enumerate(parts) if part.kind == "snapshot"]
-    return parts[max(snapshots, default=0) :]
+    """The parts that no later one has taken in."""
+    live = []
+    for part in reversed(parts):
+        if not live or part.number < live[0].first:
+            live.insert(0, part)
+    return live

@@ -2,11 +2,13 @@
 
 Without a watermark nothing could ever leave Spark's state store, so what these jobs remember lies
 in stored tables instead. Each one applies the batch definition of its features to what a batch
-touches, and therefore ends with the batch job's result.
+touches, and therefore ends with the batch job's result. What is looked up by borrower is stored in
+that order, so a small batch reads a small part of it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from loanflow.features.behavior import behavior_history, daily_behavior
 from loanflow.features.listings import listing_history
@@ -42,25 +44,34 @@ class BehaviorCounts(UpsertJob):
 
 
 class PriorBehaviorFeatures(UpsertJob):
-    """For each of a fixed set of ``loans``, the counts of the events that precede it."""
+    """For each of ``loans``, the counts of the events that precede it; zeros until any arrive.
+
+    The set of loans is fixed when the job is first started.
+    """
 
     name = "prior_behavior_features"
     source = "user_behavior_logs"
 
     def __init__(self, spark: SparkSession, folder: str, loans: DataFrame):
         super().__init__(spark, folder)
-        self.loans = loans.select("listing_id", "user_id", "auditing_date")
+        self.given_loans = loans
+        keys = {"listing_id": "bigint", "user_id": "bigint", "auditing_date": "date"}
+        self.loans = self._table("loans", keys, sorted_by="user_id")
         schema = {"listing_id": "bigint"} | BEHAVIOR_COUNTS
         self.table = self._table("features", schema, add_up_by("listing_id"))
 
+    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
+        self.loans.upsert(0, self.given_loans)
+        zeros = (f"0L AS {count}" for count in BEHAVIOR_COUNTS)
+        self.table.upsert(0, self.loans.read().selectExpr("listing_id", *zeros))
+        return super().start(stream, **trigger)
+
     def absorb(self, batch: DataFrame, number: int) -> None:
-        """The first batch inserts every loan. Later ones add to the loans that they precede."""
-        history = behavior_history(batch)
-        if not self.table.has(0):
-            self.table.upsert(number, attach_histories(self.loans, history))
-            return
-        loans = _borrowers(batch).prefilter(self.loans, _BORROWER)
-        self.table.upsert(number, attach_histories(loans, history).where("behavior_count > 0"))
+        """Add the events to the loans that they precede. Change 0 holds the zeros."""
+        borrowers = _borrowers(batch)
+        loans = borrowers.prefilter(self.loans.read_around(borrowers), _BORROWER)
+        counts = attach_histories(loans, behavior_history(batch))
+        self.table.upsert(number + 1, counts.where("behavior_count > 0"))
 
 
 class ListingHistory(UpsertJob):
@@ -71,7 +82,7 @@ class ListingHistory(UpsertJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.listings = self._table("listings", INPUT_TABLES[self.source])
+        self.listings = self._table("listings", INPUT_TABLES[self.source], sorted_by="user_id")
         schema = {"listing_id": "bigint"} | LISTING_HISTORY
         self.table = self._table("features", schema, replace_by("listing_id"))
 
@@ -79,8 +90,8 @@ class ListingHistory(UpsertJob):
         """Write each touched borrower's listings anew, from the oldest one that has just come."""
         self.listings.upsert(number, batch)
         touched = Lookup.of(batch.groupBy(_BORROWER).agg(F.min("auditing_date").alias("since")))
-        theirs = touched.attach(self.listings.read(), _BORROWER).where("since IS NOT NULL")
-        theirs.persist()
+        nearby = touched.attach(self.listings.read_around(touched), _BORROWER)
+        theirs = nearby.where("since IS NOT NULL").persist()
         try:
             stale = theirs.where("auditing_date >= since")
             self.table.upsert(number, attach_histories(stale, listing_history(theirs)))
@@ -110,7 +121,8 @@ class RepaymentProfiles(UpsertJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.instalments = self._table("first_instalments", INPUT_TABLES[self.source])
+        records = INPUT_TABLES[self.source]
+        self.instalments = self._table("first_instalments", records, sorted_by="user_id")
         schema = {"user_id": "bigint", "instalments": "bigint"} | REPAYMENT_PROFILE
         self.table = self._table("profiles", schema, replace_by("user_id"))
 
@@ -118,7 +130,8 @@ class RepaymentProfiles(UpsertJob):
         """Exact medians need every value, so touched borrowers are summarised anew."""
         arrived = first_instalments(batch)
         self.instalments.upsert(number, arrived)
-        records = _borrowers(arrived).matching(self.instalments.read(), _BORROWER)
+        borrowers = _borrowers(arrived)
+        records = borrowers.matching(self.instalments.read_around(borrowers), _BORROWER)
         self.table.upsert(number, repayment_profiles(records))
 
 

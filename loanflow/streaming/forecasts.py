@@ -1,6 +1,9 @@
 """Forecasting new loans as they are originated."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from loanflow.features.loans import with_day_term
@@ -9,31 +12,37 @@ from loanflow.functions.repayment import OVERDUE
 from loanflow.ml.boosting import BoostedTrees, BoostedTreesModel
 from loanflow.ml.preparation import Preparation, PreparationModel
 from loanflow.ml.shares import ClassShares
+from loanflow.operators.lookup import Lookup
 from loanflow.session import temporary_setting
-from loanflow.sources.storage import checkpointed, complete_children
+from loanflow.sources.schemas import INPUT_TABLES
+from loanflow.sources.storage import complete_children, stored
 from loanflow.sources.stored_table import replace_by
-from loanflow.streaming.jobs import StreamingJob, UpsertJob
+from loanflow.streaming.jobs import UpsertJob
 
 
 class ExpectedCash(UpsertJob):
     """The open loans and their expected cash per day, by class shares per ``day_term``.
 
-    The running totals are a streaming aggregate, whose state is one row per calendar day.
+    The running totals are a streaming aggregate, whose state is one row per calendar day. Every
+    batch commits a file for each of the ``state_partitions``, and a calendar needs only a few.
     """
 
     name = "expected_cash"
     source = "loan_test"
 
-    def __init__(self, spark: SparkSession, folder: str, model: ClassShares):
+    def __init__(
+        self, spark: SparkSession, folder: str, model: ClassShares, state_partitions: int = 2
+    ):
         super().__init__(spark, folder)
         self.model = model
+        self.state_partitions = state_partitions
         schema = {"repay_date": "date", "loans": "bigint", "expected_amt": "double"}
         self.table = self._table("days", schema, replace_by("repay_date"))
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        # A stream keeps the settings that it starts with, and commits a file per state partition in
-        # every batch. A calendar needs only a few.
-        with temporary_setting(self.spark, "spark.sql.shuffle.partitions", "2"):
+        # A stream keeps the settings that it starts with.
+        partitions = str(self.state_partitions)
+        with temporary_setting(self.spark, "spark.sql.shuffle.partitions", partitions):
             return super().start(stream, **trigger)
 
     def absorb(self, batch: DataFrame, number: int) -> None:
@@ -52,7 +61,7 @@ def save_scorer(features: DataFrame, booster: BoostedTrees, model_dir: str) -> N
     """Fit a preparation and a model to the training loans of a feature table, and save both."""
     training = features.where("label IS NOT NULL")
     preparation = Preparation().fit(training)
-    model = booster.fit(checkpointed(preparation.transform(training).select("features", "label")))
+    model = booster.fit(stored(preparation.transform(training).select("features", "label")))
     preparation.save(features.sparkSession, model_dir)
     model.save(features.sparkSession, model_dir)
 
@@ -62,30 +71,52 @@ def has_scorer(spark: SparkSession, model_dir: str) -> bool:
     return len(complete_children(spark, model_dir)) == 2
 
 
-class ModelScoring(StreamingJob):
-    """Scores each new loan's row of ``features`` with what ``save_scorer`` saved."""
+class ModelScoring(UpsertJob):
+    """Scores each new loan's feature row with what ``save_scorer`` saved.
+
+    ``features`` is called in every batch and returns the feature table as it then stands, as
+    ``FeatureStore.read`` does. A loan that has no row there yet is held back, and is tried again
+    with each later batch.
+    """
 
     name = "model_scoring"
     source = "loan_test"
 
-    def __init__(self, spark: SparkSession, folder: str, model_dir: str, features: DataFrame):
+    def __init__(
+        self, spark: SparkSession, folder: str, model_dir: str, features: Callable[[], DataFrame]
+    ):
         super().__init__(spark, folder)
         self.preparation = PreparationModel.load(spark, model_dir)
         self.model = BoostedTreesModel.load(spark, model_dir)
         self.features = features
-
-    def score(self, loans: DataFrame) -> DataFrame:
-        """Score a stream or a table. A loan without a feature row is scored on the filled means."""
-        known = self.features.drop(*(c for c in loans.columns if c != "listing_id"))
-        matrix = self.preparation.transform(loans.join(known, "listing_id", "left"))
-        return self.model.transform(matrix).selectExpr(
+        schema = {
+            "listing_id": "bigint",
+            "due_amt": "double",
+            "probs": "array<double>",
+            "expected_amt": "double",
+        }
+        self.table = self._table("scores", schema)
+        self.waiting = self._table("waiting", INPUT_TABLES[self.source] | {"after_batch": "bigint"})
+
+    def score(self, features: DataFrame) -> DataFrame:
+        return self.model.transform(self.preparation.transform(features)).selectExpr(
             "listing_id", "due_amt", "probs", f"due_amt * (1 - probs[{OVERDUE}]) AS expected_amt"
         )
 
-    def result(self) -> DataFrame:
-        schema = "listing_id bigint, due_amt double, probs array<double>, expected_amt double"
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/scores")
+    def held_back(self) -> DataFrame:
+        """The loans that have arrived but had no feature row as of the last batch."""
+        return self._waiting_after(self.waiting.last_change())
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        writer = self.score(stream).writeStream.format("parquet")
-        return writer.option("path", f"{self.folder}/scores")
+    def absorb(self, batch: DataFrame, number: int) -> None:
+        """Who waits follows from the stored scores, so a replay agrees even if features have come."""
+        loans = Lookup.of(batch.unionByName(self._waiting_after(number - 1)))
+        low, high = loans.table.agg(F.min("listing_id"), F.max("listing_id")).first()
+        # Ids rise with time, so this range lets the scans skip the files of older loans.
+        in_range = F.col("listing_id").between(low, high)
+        rows = loans.matching(self.features().where(in_range), ["listing_id"])
+        self.table.upsert(number, self.score(rows))
+        unscored = loans.table.join(self.table.read().where(in_range), "listing_id", "left_anti")
+        self.waiting.upsert(number, unscored.selectExpr("*", f"{number}L AS after_batch"))
+
+    def _waiting_after(self, number: int | None) -> DataFrame:
+        return self.waiting.read().where(F.col("after_batch") == number).drop("after_batch")

@@ -60,5 +60,7 @@ class UpsertJob(StreamingJob):
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.absorb)
 
-    def _table(self, name: str, schema: Schema, merge: Merge = append_only) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", schema, merge)
+    def _table(
+        self, name: str, schema: Schema, merge: Merge = append_only, sorted_by: str | None = None
+    ) -> StoredTable:
+        return StoredTable(self.spark, f"{self.folder}/{name}", schema, merge, sorted_by)

@@ -7,8 +7,9 @@ import pytest
 
 from loanflow.features.store import FeatureStore
 from loanflow.features.table import build_features
+from loanflow.operators.lookup import Lookup
 from loanflow.session import small_table
-from loanflow.sources.stored_table import StoredTable, add_up_by, replace_by
+from loanflow.sources.stored_table import StoredTable, add_up_by, append_only, replace_by
 from loanflow.sources.tables import FeatureInputs
 from tests.support import assert_same_rows, by_key, table
 
@@ -22,8 +23,8 @@ def change(spark, **amounts: int):
 @pytest.mark.parametrize(
     "merge, expected", [(replace_by, {"a": 4, "b": 7}), (add_up_by, {"a": 10, "b": 7})]
 )
-def test_changes_count_once_across_snapshots(spark, tmp_path, merge, expected):
-    stored = StoredTable(spark, str(tmp_path), SCHEMA, merge("key"), snapshot_every=3)
+def test_changes_count_once_across_compactions(spark, tmp_path, merge, expected):
+    stored = StoredTable(spark, str(tmp_path), SCHEMA, merge("key"), max_parts=3)
     assert stored.read().isEmpty()
     stored.upsert(0, change(spark, b=7))
     for number in (1, 2, 2, 3, 1, 4, 4):
@@ -32,6 +33,25 @@ def test_changes_count_once_across_snapshots(spark, tmp_path, merge, expected):
     assert [int(Path(folder).name[:10]) for folder in stored.superseded_folders()] == [0, 1, 2]
 
 
+@pytest.mark.parametrize("merge", [append_only, replace_by("key")])
+def test_compaction_leaves_a_large_first_load_alone(spark, tmp_path, merge):
+    stored = StoredTable(spark, str(tmp_path), SCHEMA, merge, max_parts=3)
+    stored.upsert(0, spark.range(20_000).selectExpr("string(id) AS key", "id AS amount"))
+    for number in range(1, 5):
+        stored.upsert(number, change(spark, **{f"new{number}": number}))
+    superseded = [int(Path(folder).name[:10]) for folder in stored.superseded_folders()]
+    assert superseded == [1, 2] and stored.read().count() == 20_004
+
+
+def test_looking_up_one_borrower_reads_a_small_part_of_the_table(spark, tmp_path):
+    stored = StoredTable(spark, str(tmp_path), {"user_id": "bigint"}, sorted_by="user_id")
+    stored.upsert(0, spark.range(400_000, numPartitions=2).selectExpr("id % 50000 AS user_id"))
+    rows = stored.read_around(Lookup.of(small_table(spark, [(31_234,)], "user_id bigint")))
+    assert rows.collect() == [(31_234,)] * 8
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 400_000 / 50
+
+
 def test_an_interrupted_change_is_invisible_and_can_be_repeated(spark, tmp_path):
     stored = StoredTable(spark, str(tmp_path), SCHEMA, add_up_by("key"))
     stored.upsert(0, change(spark, a=1))

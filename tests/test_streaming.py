@@ -83,9 +83,46 @@ def test_expected_cash(spark, awkward_dir, run_stream):
     assert_matches_sql(job.result(), DAILY_TOTALS, awkward_dir)
 
 
-def test_model_scoring(spark, awkward_dir, run_stream, tmp_path):
-    table, model_dir = stored_features(spark, awkward_dir), str(tmp_path / "model")
+def test_every_loan_has_zeros_before_any_event_arrives(spark, awkward_dir, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    loans = read_all_loans(spark, awkward_dir)
+    job = features.PriorBehaviorFeatures(spark, str(tmp_path), loans)
+    counts = job.catch_up(str(tmp_path / "inbox")).drop("listing_id").collect()
+    assert counts == [(0, 0, 0, 0, 0)] * loans.count()
+
+
+@pytest.fixture(scope="module")
+def scorer(spark, awkward_dir, tmp_path_factory):
+    table, model_dir = stored_features(spark, awkward_dir), str(tmp_path_factory.mktemp("model"))
     forecasts.save_scorer(table, BoostedTrees(QUICK.fixed), model_dir)
-    job = run_stream(partial(forecasts.ModelScoring, model_dir=model_dir, features=table))
+    return table, model_dir
+
+
+def assert_batch_scores(job, table):
     in_batch = job.model.transform(job.preparation.transform(table.where("label IS NULL")))
     assert_result(job, in_batch.selectExpr("*", "due_amt * (1 - probs[32]) AS expected_amt"))
+    assert job.held_back().isEmpty()
+
+
+def test_model_scoring(run_stream, scorer):
+    table, model_dir = scorer
+    job = run_stream(partial(forecasts.ModelScoring, model_dir=model_dir, features=lambda: table))
+    assert_batch_scores(job, table)
+
+
+def test_a_loan_waits_for_its_features_even_across_a_replay(spark, awkward_dir, scorer, tmp_path):
+    table, model_dir = scorer
+    loans = read_table(spark, awkward_dir, "loan_test")
+    late = loans.first().listing_id
+    versions = [table.where(f"listing_id != {late}")]
+    job = forecasts.ModelScoring(spark, str(tmp_path), model_dir, lambda: versions[-1])
+    job.absorb(loans, 0)
+    assert job.result().count() == loans.count() - 1
+
+    # The job crashed between its two writes, and the features came before it was restarted.
+    next(tmp_path.glob("*/waiting/*/_SUCCESS")).unlink()
+    versions.append(table)
+    job.absorb(loans, 0)
+    assert [loan.listing_id for loan in job.held_back().collect()] == [late]
+    job.absorb(loans.limit(0), 1)
+    assert_batch_scores(job, table)
