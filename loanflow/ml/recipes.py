@@ -61,7 +61,7 @@ _SHORT = BoostingSettings(learning_rate=0.2, max_rounds=100, patience=3, stage_r
 # Large steps and little patience, which give most of the gain for a small part of the passes.
 QUICK = Budget(
     stopped=_SHORT,
-    bagged=replace(_SHORT, max_rounds=10),
+    bagged=_SHORT,
     fixed=replace(_SHORT, learning_rate=0.5, max_rounds=4, stage_rounds=2),
     forest=ForestSettings(trees=8, max_depth=6, max_bins=16, column_sample="onethird"),
 )
