@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanflow.llm.arrays import GOLDEN, KeyIndex, distinct, enumerate_runs, mix, overlap, run_heads
-from loanflow.llm.frames import Columns, Texts, as_columns, map_texts, stored, without_flagged
+from loanflow.llm.frames import Columns, Texts, as_columns, map_texts, without_flagged
 from loanflow.llm.words import ALPHANUMERIC, Words
+from loanflow.sources.storage import stored
 
 PERMUTATIONS = 128
 # The chance to miss an item that is just at the threshold within one window.

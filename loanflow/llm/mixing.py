@@ -6,9 +6,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanflow.llm.frames import passed_through, stored, uniform
+from loanflow.llm.frames import passed_through, uniform
 from loanflow.operators.lookup import Lookup
 from loanflow.session import small_table
+from loanflow.sources.storage import stored
 
 
 def repetition_rates(

@@ -7,9 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanflow.llm.frames import Columns, bounded_sample, map_batches, stored, with_label
+from loanflow.llm.frames import Columns, bounded_sample, map_batches, with_label
 from loanflow.llm.isolation_forest import IsolationForest
 from loanflow.llm.text_statistics import RATIOS, ratio, text_statistics
+from loanflow.sources.storage import stored
 
 # Thresholds are chosen among so many equal steps from 0 to 1.
 _THRESHOLD_STEPS = 1000

@@ -5,6 +5,7 @@ compressed packs, a row per key range, and only the repeated ones ever become ro
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -17,6 +18,9 @@ from loanflow.llm.frames import Columns, map_batches
 
 # The entries that a task sorts at once, on either side of the shuffle.
 SORT_ENTRIES = 1_000_000
+# The packs into which they are cut at most. More key ranges than this are reached in several steps.
+FAN_OUT = 4096
+_PACKS = "key_range long, pack binary"
 
 
 def repeated_keys(
@@ -29,18 +33,28 @@ def repeated_keys(
 
     ``entries`` turns batches of ``rows`` into int64 matrices with a column per entry: first the
     key, which is a hash, and then the fields. ``expected`` is about their number and sets the
-    number of key ranges. An entry may be returned twice.
+    number of key ranges. An entry may be returned more than once.
 
     A frequent key is never gathered. Entries that already meet in the sending task go together to
-    a range of that task's choosing, and only one of them goes to the key's own range as well.
+    a negative range of that task's choosing, and only one of them goes to the key's own as well.
     """
     names = ["key", *fields]
     ranges = max(expected // SORT_ENTRIES + 1, rows.sparkSession.sparkContext.defaultParallelism)
-    at_once = SORT_ENTRIES
+    at_once, steps = SORT_ENTRIES, [ranges]
+    while steps[0] > FAN_OUT:
+        steps.insert(0, steps[0] // FAN_OUT + 1)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for matrix in _gathered(entries(batches), at_once):
-            yield _packs(matrix, ranges)
+            yield _packs(matrix, steps[0], ranges)
+
+    def send_on(finer: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            has_met = batch["key_range"].to_numpy() < 0
+            yield batch.filter(has_met).to_pydict()
+            others = (_unpack(pack.as_py(), len(names)) for pack in batch["pack"].filter(~has_met))
+            for matrix in _gathered(others, at_once):
+                yield _packs(matrix, finer, ranges)
 
     def sift(packs: pa.Table) -> pa.Table:
         matrix = np.hstack([_unpack(pack.as_py(), len(names)) for pack in packs["pack"]])
@@ -48,7 +62,10 @@ def repeated_keys(
         repeated = order[_has_twin(run_heads(matrix[0, order]))]
         return pa.table(dict(zip(names, matrix.take(repeated, axis=1))))
 
-    packs = map_batches(rows, send, "key_range long, pack binary")
+    packs = map_batches(rows, send, _PACKS)
+    for finer in steps[1:]:
+        by_range = packs.hint("rebalance", "key_range").sortWithinPartitions("key_range")
+        packs = map_batches(by_range, partial(send_on, finer), _PACKS)
     return packs.groupBy("key_range").applyInArrow(sift, ", ".join(f"{n} long" for n in names))
 
 
@@ -68,17 +85,18 @@ def _has_twin(heads: np.ndarray) -> np.ndarray:
     return ~(heads & np.append(heads[1:], True))
 
 
-def _packs(matrix: np.ndarray, ranges: int) -> Columns:
+def _packs(matrix: np.ndarray, ranges: int, salts: int) -> Columns:
+    """Pack one entry per key by its range, and all entries of repeated keys under salted ranges."""
     order = np.argsort(matrix[0].view(np.uint64))
     keys = matrix[0, order].view(np.uint64)
     heads = run_heads(keys)
     home = ((keys >> 32) * ranges >> 32).view(np.int64)
-    salt = int(matrix.sum()) % ranges
+    salted = -1 - (home + int(matrix.sum()) % salts) % salts
     packs = {"key_range": [], "pack": []}
-    for chosen, shift in ((heads, 0), (_has_twin(heads), salt)):
-        targets, columns = home[chosen], order[chosen]
+    for chosen, targets in ((heads, home), (_has_twin(heads), salted)):
+        targets, columns = targets[chosen], order[chosen]
         for first, end in pairwise([*np.flatnonzero(run_heads(targets)), len(targets)]):
-            packs["key_range"].append((targets[first] + shift) % ranges)
+            packs["key_range"].append(targets[first])
             packs["pack"].append(_pack(matrix.take(columns[first:end], axis=1)))
     return packs
 

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from loanflow.functions.arrays import array_literal
 from loanflow.llm.arrays import mix
-from loanflow.llm.frames import Columns, Texts, bounded_sample, map_texts, sampled_texts, stored
+from loanflow.llm.frames import Columns, Texts, bounded_sample, map_texts, sampled_texts
 from loanflow.llm.logistic import fit_logistic, sigmoid
 from loanflow.llm.text_statistics import in_repeated_window, ratio, text_statistics
 from loanflow.llm.words import NON_SPACE, Words
+from loanflow.sources.storage import stored
 
 BAD, ABSTAIN, GOOD = 0, 1, 2
 # Vote patterns are counted in Spark and collected. This bounds them at 3 ** 12.

@@ -3,6 +3,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -29,7 +30,9 @@ def test_hashes_are_equal_exactly_for_equal_shingles(texts):
     assert len(pairs) == len(dict(pairs)) == len({value for _, value in pairs})
 
 
-def test_repeated_keys_are_found_within_and_across_tasks(spark, monkeypatch):
+@pytest.mark.parametrize("fan_out", [4096, 4])
+def test_repeated_keys_are_found_within_and_across_tasks(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(keys_module, "FAN_OUT", fan_out)
     monkeypatch.setattr(keys_module, "SORT_ENTRIES", 50)
     draw = random.Random(1)
     pool = [draw.getrandbits(64) - 2**63 for _ in range(3000)]
