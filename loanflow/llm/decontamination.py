@@ -11,7 +11,8 @@ The index travels to the documents, which are never shuffled.
 """
 
 import math
-from functools import partial, reduce
+from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanflow.llm.arrays import GOLDEN, KeyIndex, distinct, enumerate_runs, mix, overlap, run_heads
-from loanflow.llm.frames import Columns, Texts, as_columns, map_texts, without_flagged
+from loanflow.llm.frames import Columns, Texts, as_columns, map_texts, text_column
 from loanflow.llm.words import ALPHANUMERIC, Words
 from loanflow.sources.storage import stored
 
@@ -45,28 +46,35 @@ def find_benchmark_items(
 
     A benchmark beyond ``INDEX_BYTES`` is searched in blocks, with one pass over the documents each.
     """
+    found = (
+        stored(map_texts(docs, index.search, "item_id long, containment double"))
+        for index in _indexes(benchmark, width, threshold)
+    )
+    return reduce(DataFrame.union, found).distinct()
+
+
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, width: int = 5, threshold: float = 0.75
+) -> DataFrame:
+    """Keep the rows, with all their columns, in which ``find_benchmark_items`` finds nothing."""
+    for block, index in enumerate(_indexes(benchmark, width, threshold)):
+        # Storing the rows between blocks keeps a task from holding more than one index.
+        docs = stored(docs) if block else docs
+        docs = docs.where(text_column(docs, index.is_clean, "boolean"))
+    return docs
+
+
+def _indexes(benchmark: DataFrame, width: int, threshold: float) -> Iterator["ContainmentIndex"]:
     if not 0 < threshold <= 1:
         raise ValueError("The containment threshold must be above 0 and at most 1")
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("binary"))
     items = items.where("text IS NOT NULL").distinct()
     load = items.agg(F.sum(F.length("text") + _BAND_BYTES)).first()[0] or 0
     blocks = load // INDEX_BYTES + 1
-
-    def search(block: int) -> DataFrame:
+    for block in range(blocks):
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         ids, texts = (column.to_pylist() for column in chosen.toArrow().columns)
-        index = ContainmentIndex(ids, texts, width, threshold)
-        return stored(map_texts(docs, index.search, "item_id long, containment double"))
-
-    return reduce(DataFrame.union, map(search, range(blocks))).distinct()
-
-
-def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, width: int = 5, threshold: float = 0.75
-) -> DataFrame:
-    """Keep the rows, with all their columns, whose own text holds no benchmark item."""
-    search = partial(find_benchmark_items, benchmark=benchmark, width=width, threshold=threshold)
-    return without_flagged(docs, search)
+        yield ContainmentIndex(ids, texts, width, threshold)
 
 
 def banding(similarity: float) -> tuple[int, int]:
@@ -117,6 +125,9 @@ class ContainmentIndex:
                 found.append((row, self._ids[item], containment))
         return as_columns(("row", "item_id", "containment"), found)
 
+    def is_clean(self, texts: Texts) -> np.ndarray:
+        return ~np.isin(np.arange(len(texts)), self.search(texts)["row"])
+
     def _candidates(self, shingles: list[np.ndarray]) -> np.ndarray:
         """The pairs that share a band, each as text number times item count plus item number."""
         owners, places, minima = _block_minima(shingles)

@@ -30,7 +30,7 @@ def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Run ``work`` over each partition's Arrow batches. It yields columns by name."""
-    _expose_package(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     layout = arrow_schema(schema)
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,6 +56,20 @@ def map_texts(docs: DataFrame, work: Callable[[Texts], Columns], schema: str) ->
     return map_batches(ids_and_bytes(docs), results, f"doc_id long, {schema}")
 
 
+def text_column(docs: DataFrame, work: Callable[..., Sequence], result: str, *more: Column) -> Column:
+    """The column of type ``result`` that ``work`` makes of each chunk of UTF-8 texts and ``more``."""
+    _prepare_workers(docs.sparkSession)
+    result_type = arrow_schema(f"value {result}").types[0]
+
+    @F.arrow_udf(result)
+    def computed(rows: pa.Array) -> pa.Array:
+        chunks = text_chunks([pa.RecordBatch.from_struct_array(rows)])
+        values = (work(*(column.to_pylist() for column in chunk.columns)) for chunk in chunks)
+        return pa.concat_arrays([pa.array(own, result_type) for own in values])
+
+    return computed(F.struct(F.col("text").cast("binary").alias("text"), *more))
+
+
 def ids_and_bytes(docs: DataFrame, *more: Column | str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"), *more)
 
@@ -90,15 +104,6 @@ def without_ids(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return packed.join(ids, "doc_id", "left_anti").select("row.*")
 
 
-def without_flagged(docs: DataFrame, flag: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Drop the rows whose ids ``flag`` returns, judging each row by its own text.
-
-    ``flag`` is shown ids that are hashed from id and text, so null and repeated ids do no harm.
-    """
-    rows = docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), F.struct("*").alias("row"))
-    return without_ids(rows, flag(rows.select("doc_id", "row.text"))).select("row.*")
-
-
 def passed_through(docs: DataFrame, *replaced: str) -> list[Column]:
     """Unpack the columns of ``docs`` from the struct ``row``, but for those about to be replaced."""
     return [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in replaced]
@@ -149,7 +154,7 @@ def sampled_texts(docs: DataFrame, sample: DataFrame) -> DataFrame:
     return chosen.groupBy("doc_id").agg(F.max("text").alias("text"))
 
 
-def _expose_package(spark: SparkSession) -> None:
+def _prepare_workers(spark: SparkSession) -> None:
     """Let Python workers import this package from a checkout, where it is not installed."""
     environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]

@@ -1,28 +1,25 @@
-"""Finding credentials: loose patterns propose candidates, and a random forest weeds them out."""
+"""Finding credentials: loose patterns propose candidates, and a random forest weeds them out.
+
+The forest is trained by MLlib and travels to the documents, so a scan is one pass without a shuffle.
+"""
 
 import math
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise, product
+from itertools import batched, pairwise, product
 from typing import Self
 
+import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanflow.llm.frames import (
-    Columns,
-    as_columns,
-    ids_and_bytes,
-    join_side,
-    map_batches,
-    passed_through,
-    text_chunks,
-)
+from loanflow.llm.frames import Columns, Texts, map_batches, text_column
+from loanflow.llm.portable_forest import PortableForest
 from loanflow.sources.storage import stored
 
 # A reviewed finding: the candidate, the text on either side, where it was found, and the verdict.
@@ -60,6 +57,7 @@ _URL_USER = r"://[^\s:/@]*:"
 _URL_PASSWORD = re.compile(rf"{_URL_USER}([^\s/@]+)@")
 _CONTEXT_CHARS = 60
 _CONTEXT_WORDS = 3
+_CANDIDATES_AT_ONCE = 1000
 _TRANSITIONS = list(product("aA0.", repeat=2))
 
 
@@ -121,7 +119,7 @@ class CandidateFeatures:
 @dataclass(frozen=True)
 class SecretScanner:
     features: CandidateFeatures
-    forest: RandomForestClassificationModel | None
+    forest: PortableForest | None
 
     @classmethod
     def fit(
@@ -147,7 +145,8 @@ class SecretScanner:
         learner = RandomForestClassifier(
             numTrees=trees, maxDepth=10, featureSubsetStrategy="onethird", seed=0
         )
-        return cls(features, learner.fit(rows.withColumn("features", array_to_vector("features"))))
+        forest = learner.fit(rows.withColumn("features", array_to_vector("features")))
+        return cls(features, PortableForest.of(findings.sparkSession, forest))
 
     def scan(self, docs: DataFrame, path: str | None = None) -> DataFrame:
         """List every candidate as ``doc_id``, ``start``, ``end`` and its ``probability`` of a secret.
@@ -156,27 +155,7 @@ class SecretScanner:
         Null and empty texts have no candidates, a null path is an empty one, and each row is
         scanned whether its id is null or repeated.
         """
-        features = self.features
-
-        def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            for chunk in text_chunks(batches):
-                rows = []
-                for doc_id, data, origin in zip(*(column.to_pylist() for column in chunk.columns)):
-                    text = (data or b"").decode(errors="replace")
-                    for start, end in candidate_spans(text):
-                        before = text[max(start - _CONTEXT_CHARS, 0) : start]
-                        after = text[end : end + _CONTEXT_CHARS]
-                        described = features(text[start:end], before, after, origin or "")
-                        rows.append((doc_id, start, end, described))
-                yield as_columns(("doc_id", "start", "end", "features"), rows)
-
-        schema = "doc_id long, start int, end int, features array<double>"
-        found = map_batches(ids_and_bytes(docs, _origin(path)), candidates, schema)
-        probability = F.lit(1.0)
-        if self.forest is not None:
-            found = self.forest.transform(found.withColumn("features", array_to_vector("features")))
-            probability = vector_to_array("probability")[1]
-        return found.select("doc_id", "start", "end", probability.alias("probability"))
+        return docs.select("doc_id", F.inline(self._candidates(docs, path)))
 
     def redact(
         self,
@@ -190,29 +169,32 @@ class SecretScanner:
         All rows and columns stay. ``n_candidates``, ``n_secrets`` and ``secrets``, their spans in
         the original text, are added in place of any columns of those names.
         """
-        key = F.xxhash64("doc_id", "text", _origin(path)).alias("doc_id")
-        rows = docs.select(key, _origin(path), F.struct("*").alias("row"))
-        found = self.scan(rows.select("doc_id", "row.text", "path"), "path").distinct()
-        span = F.when(F.col("probability") >= threshold, F.struct("start", "end", "probability"))
-        per_text = found.groupBy("doc_id").agg(
-            F.count("*").alias("n_candidates"), F.sort_array(F.collect_list(span)).alias("secrets")
-        )
-        secrets = F.coalesce("secrets", F.array())
         masked = F.aggregate(
-            F.reverse(secrets),
-            F.col("row.text"),
+            F.reverse("secrets"),
+            F.col("text"),
             lambda text, at: F.overlay(text, F.lit(mask), at["start"] + 1, at["end"] - at["start"]),
         )
-        added = {
-            "text": masked,
-            "n_candidates": F.coalesce("n_candidates", F.lit(0)),
-            "n_secrets": F.size(secrets).cast("long"),
-            "secrets": secrets,
-        }
-        return rows.join(join_side(per_text), "doc_id", "left").select(
-            *passed_through(docs, *added), *(column.alias(name) for name, column in added.items())
+        return (
+            docs.withColumn("secrets", self._candidates(docs, path))
+            .withColumn("n_candidates", F.size("secrets").cast("long"))
+            .withColumn("secrets", F.filter("secrets", lambda at: at["probability"] >= threshold))
+            .withColumns({"n_secrets": F.size("secrets").cast("long"), "text": masked})
         )
 
+    def _candidates(self, docs: DataFrame, path: str | None) -> Column:
+        def rate(texts: Texts, origins: Sequence[str | None]) -> list[list[tuple]]:
+            decoded = ((text or b"").decode(errors="replace") for text in texts)
+            return [list(self._rated(text, origin or "")) for text, origin in zip(decoded, origins)]
+
+        origin = (F.col(path) if path else F.lit(None)).cast("string").alias("path")
+        return text_column(docs, rate, "array<struct<start int, end int, probability double>>", origin)
+
+    def _rated(self, text: str, path: str) -> Iterator[tuple[int, int, float]]:
+        def describe(start: int, end: int) -> list[float]:
+            before = text[max(start - _CONTEXT_CHARS, 0) : start]
+            return self.features(text[start:end], before, text[end : end + _CONTEXT_CHARS], path)
 
-def _origin(path: str | None) -> Column:
-    return (F.col(path) if path else F.lit(None)).cast("string").alias("path")
+        for spans in batched(candidate_spans(text), _CANDIDATES_AT_ONCE):
+            points = np.array([describe(*span) for span in spans])
+            chances = self.forest.probabilities(points) if self.forest else np.ones(len(spans))
+            yield from ((*span, chance) for span, chance in zip(spans, chances))

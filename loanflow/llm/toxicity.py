@@ -27,11 +27,10 @@ from loanflow.llm.frames import (
     bounded_sample,
     ids_and_bytes,
     map_batches,
-    map_texts,
     sampled_texts,
     text_chunks,
+    text_column,
     with_label,
-    without_flagged,
 )
 from loanflow.llm.logistic import fit_logistic, sigmoid
 from loanflow.llm.words import ALPHANUMERIC, Words
@@ -95,17 +94,15 @@ class ToxicityClassifier:
 
         A null or empty text gets the lowest score that the model gives.
         """
-
-        def scores(texts: Texts) -> Columns:
-            rows, columns, values = _occurrences(self.vocabulary, texts)
-            logits = np.bincount(rows, values * self.weights[columns], len(texts))
-            return {"score": sigmoid(logits + self.intercept)}
-
-        return map_texts(docs, scores, "score double")
+        return docs.select("doc_id", text_column(docs, self._scores, "double").alias("score"))
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.7) -> DataFrame:
         """Keep the rows, with all their columns, whose own text scores below ``threshold``."""
-        return without_flagged(docs, lambda rows: self.score(rows).where(F.col("score") >= threshold))
+        return docs.where(text_column(docs, self._scores, "double") < threshold)
+
+    def _scores(self, texts: Texts) -> np.ndarray:
+        rows, columns, values = _occurrences(self.vocabulary, texts)
+        return sigmoid(np.bincount(rows, values * self.weights[columns], len(texts)) + self.intercept)
 
 
 def _feature_keys(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -1,8 +1,12 @@
 """Every credential here is made up for the test."""
 
+import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from loanflow.llm.portable_forest import PortableForest
 from loanflow.llm.secret_examples import starter_findings
 from loanflow.llm.secret_scan import FINDINGS_SCHEMA, SecretScanner
 from loanflow.session import small_table
@@ -40,6 +44,17 @@ def test_secrets_are_masked_and_look_alikes_stay(spark, scanner):
     }
 
 
+def test_the_portable_forest_gives_mllibs_probabilities(spark):
+    draw = np.random.default_rng(0)
+    rows = [(x.tolist(), int(x.sum() + draw.normal() > 0)) for x in draw.normal(size=(300, 3))]
+    table = small_table(spark, rows, "x array<double>, label int")
+    table = table.withColumn("features", array_to_vector("x"))
+    forest = RandomForestClassifier(numTrees=5, maxDepth=6).fit(table)
+    scored = forest.transform(table).collect()
+    chances = PortableForest.of(spark, forest).probabilities(np.array([row.x for row in scored]))
+    assert chances == pytest.approx([row.probability[1] for row in scored])
+
+
 def test_reviewed_findings_teach_what_a_path_means(spark):
     findings = [(DIGEST, "key=", None, "deploy/.env", True), (DIGEST, "key=", "", "tests/a", False)]
     findings = findings * 20 + [(None, None, None, None, None)]
