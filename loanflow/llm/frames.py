@@ -136,16 +136,19 @@ def uniform(*parts: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*parts), 11) / float(1 << 53)
 
 
-def bounded_sample(rows: DataFrame, size: int, per: str, key: str = "doc_id") -> DataFrame:
-    """For each non-null value of ``per``, the ``size`` rows whose ``key`` has the smallest hash.
+def bounded_sample(
+    rows: DataFrame, size: int, per: str, keys: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """For each non-null value of ``per``, the ``size`` different rows whose ``keys`` hash lowest.
 
     Groups are counted and thinned to about twice ``size`` before they are sorted, so a group of any
     size brings few rows to its task.
     """
-    counts = join_side(rows.groupBy(per).agg(F.count("*").alias("group_rows")))
-    thinned = rows.join(counts, per).where(uniform(key) * F.col("group_rows") < 2 * size + 50)
-    rank = F.row_number().over(Window.partitionBy(per).orderBy(uniform(key), *rows.columns))
-    return thinned.withColumn("draw", rank).where(F.col("draw") <= size).select(*rows.columns)
+    draw, counts = uniform(*keys), rows.groupBy(per).agg(F.count("*").alias("group_rows"))
+    thinned = rows.join(join_side(counts), per).where(draw * F.col("group_rows") < 2 * size + 50)
+    rank = F.row_number().over(Window.partitionBy(per).orderBy(draw, *rows.columns))
+    ranked = thinned.select(*rows.columns).distinct().withColumn("rank", rank)
+    return ranked.where(F.col("rank") <= size).drop("rank")
 
 
 def sampled_texts(docs: DataFrame, sample: DataFrame) -> DataFrame:

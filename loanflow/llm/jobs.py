@@ -15,6 +15,19 @@ from loanflow.llm.secret_scan import SecretScanner
 from loanflow.llm.toxicity import ToxicityClassifier
 from loanflow.llm.weak_labels import QualityScorer
 
+__all__ = [
+    "near_duplicate_groups",
+    "benchmark_leaks",
+    "document_languages",
+    "source_mix",
+    "license_report",
+    "deduplicated_passages",
+    "quality_verdicts",
+    "toxicity_scores",
+    "quality_scores",
+    "redacted_secrets",
+]
+
 TOXIC_SCORE = 0.7
 
 

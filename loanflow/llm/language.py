@@ -18,11 +18,13 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 300
 # ASCII digits and punctuation say little about a language and become spaces.
 _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
+# Zstandard stores a short text as it is unless compressing it pays, which this makes sure of.
+_PADDING = bytes(64)
 
 
 @dataclass(frozen=True)
 class LanguageDictionaries:
-    """Sample text by language."""
+    """Sample text by language, the commonest language first."""
 
     contents: dict[str, bytes]
 
@@ -37,18 +39,24 @@ class LanguageDictionaries:
         places = F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))
         start = F.pmod(F.xxhash64("text"), places).cast("int") + 1
         excerpt = F.substring("text", start, excerpt_chars).cast("binary").alias("excerpt")
-        sample = bounded_sample(usable.select("doc_id", "lang", excerpt), documents, per="lang")
-        grouped = sample.groupBy("lang").agg(F.sort_array(F.collect_set("excerpt")))
-        languages = sorted(grouped.limit(MAX_LANGUAGES + 1).collect())
+        excerpts = usable.select("doc_id", "lang", excerpt)
+        languages = (
+            bounded_sample(excerpts, documents, per="lang", keys=("doc_id", "excerpt"))
+            .groupBy("lang")
+            .agg(F.sort_array(F.collect_set("excerpt")).alias("excerpts"))
+            .join(docs.groupBy("lang").count(), "lang")
+            .orderBy(F.desc("count"), "lang")
+            .take(MAX_LANGUAGES + 1)
+        )
         if len(languages) > MAX_LANGUAGES:
             raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
-        return cls({lang: _normalised(b" ".join(excerpts)) for lang, excerpts in languages})
+        return cls({row.lang: _normalised(b" ".join(row.excerpts)) for row in languages})
 
     def identify(self, docs: DataFrame, min_margin: float = 0.02) -> DataFrame:
         """Compress each row's whole text with every dictionary.
 
-        ``best_lang`` gives the smallest size, the first in alphabetical order on a tie. ``margin``
-        is the share of bytes that it saves over the runner-up or over having no dictionary.
+        ``best_lang`` gives the smallest size, and is the commoner one on a tie. ``margin`` is the
+        share of bytes that it saves over the runner-up or over having no dictionary.
         ``language`` is ``best_lang``, or ``und`` if the margin is below ``min_margin``.
 
         A text that is null or has no letter is ``und`` with a margin of 0, as is any text if no
@@ -75,7 +83,7 @@ class LanguageDictionaries:
 
 
 def _normalised(text: bytes) -> bytes:
-    return b" ".join(text.lower().translate(_LETTERS_ONLY).split())
+    return b" ".join([b"", *text.lower().translate(_LETTERS_ONLY).split(), _PADDING])
 
 
 def _encoder(content: bytes | None) -> zstandard.ZstdCompressor:

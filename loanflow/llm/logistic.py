@@ -2,7 +2,7 @@
 
 import numpy as np
 
-_STEPS = 300
+_STEPS = 500
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

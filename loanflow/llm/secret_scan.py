@@ -58,6 +58,7 @@ _URL_PASSWORD = re.compile(rf"{_URL_USER}([^\s/@]+)@")
 _CONTEXT_CHARS = 60
 _CONTEXT_WORDS = 3
 _CANDIDATES_AT_ONCE = 1000
+_SPANS = "array<struct<start int, end int, probability double>>"
 _TRANSITIONS = list(product("aA0.", repeat=2))
 
 
@@ -155,7 +156,11 @@ class SecretScanner:
         Null and empty texts have no candidates, a null path is an empty one, and each row is
         scanned whether its id is null or repeated.
         """
-        return docs.select("doc_id", F.inline(self._candidates(docs, path)))
+
+        def rate(texts: Texts, paths: Sequence[str]) -> list[list[tuple]]:
+            return [list(self._rated(_decoded(text), own)) for text, own in zip(texts, paths)]
+
+        return docs.select("doc_id", F.inline(text_column(docs, rate, _SPANS, _path(path))))
 
     def redact(
         self,
@@ -169,25 +174,27 @@ class SecretScanner:
         All rows and columns stay. ``n_candidates``, ``n_secrets`` and ``secrets``, their spans in
         the original text, are added in place of any columns of those names.
         """
-        masked = F.aggregate(
-            F.reverse("secrets"),
-            F.col("text"),
-            lambda text, at: F.overlay(text, F.lit(mask), at["start"] + 1, at["end"] - at["start"]),
-        )
-        return (
-            docs.withColumn("secrets", self._candidates(docs, path))
-            .withColumn("n_candidates", F.size("secrets").cast("long"))
-            .withColumn("secrets", F.filter("secrets", lambda at: at["probability"] >= threshold))
-            .withColumns({"n_secrets": F.size("secrets").cast("long"), "text": masked})
-        )
-
-    def _candidates(self, docs: DataFrame, path: str | None) -> Column:
-        def rate(texts: Texts, origins: Sequence[str | None]) -> list[list[tuple]]:
-            decoded = ((text or b"").decode(errors="replace") for text in texts)
-            return [list(self._rated(text, origin or "")) for text, origin in zip(decoded, origins)]
 
-        origin = (F.col(path) if path else F.lit(None)).cast("string").alias("path")
-        return text_column(docs, rate, "array<struct<start int, end int, probability double>>", origin)
+        def review(data: bytes | None, own_path: str) -> tuple[int, list[tuple], bytes | None]:
+            text = _decoded(data)
+            rated = list(self._rated(text, own_path))
+            secrets = [(start, end, chance) for start, end, chance in rated if chance >= threshold]
+            if not secrets:
+                return len(rated), secrets, None
+            edges = [0, *(edge for secret in secrets for edge in secret[:2]), len(text)]
+            masked = mask.join(text[start:end] for start, end in batched(edges, 2))
+            return len(rated), secrets, masked.encode(errors="surrogateescape")
+
+        layout = f"struct<candidates long, spans {_SPANS}, masked binary>"
+        found = text_column(docs, lambda *rows: list(map(review, *rows)), layout, _path(path))
+        return docs.withColumn("secrets", found).withColumns(
+            {
+                "text": F.coalesce(F.col("secrets.masked").cast("string"), "text"),
+                "n_candidates": F.col("secrets.candidates"),
+                "n_secrets": F.size("secrets.spans").cast("long"),
+                "secrets": F.col("secrets.spans"),
+            }
+        )
 
     def _rated(self, text: str, path: str) -> Iterator[tuple[int, int, float]]:
         def describe(start: int, end: int) -> list[float]:
@@ -198,3 +205,12 @@ class SecretScanner:
             points = np.array([describe(*span) for span in spans])
             chances = self.forest.probabilities(points) if self.forest else np.ones(len(spans))
             yield from ((*span, chance) for span, chance in zip(spans, chances))
+
+
+def _decoded(text: bytes | None) -> str:
+    return (text or b"").decode(errors="surrogateescape")
+
+
+def _path(column: str | None) -> Column:
+    given = F.col(column).cast("string") if column else F.lit("")
+    return F.coalesce(given, F.lit("")).alias("path")

@@ -78,7 +78,7 @@ class ToxicityClassifier:
         pairs against the mean log loss. Without any label, every text scores 0.5.
         """
         labelled = with_label(docs.select("doc_id"), labels, "toxic")
-        chosen = stored(bounded_sample(labelled, max_rows_per_class, "label").distinct())
+        chosen = stored(bounded_sample(labelled, max_rows_per_class, "label"))
         sample = stored(ids_and_bytes(sampled_texts(docs, chosen).join(chosen, "doc_id"), "label"))
         keys, lifts = _telling_features(sample, vocabulary_size)
         vocabulary = KeyIndex(keys)
@@ -86,7 +86,7 @@ class ToxicityClassifier:
         gaps = _counterfactual_gaps(sample, vocabulary, len(keys), identity_terms)
         penalty = (2 * pairing_weight * len(targets) * gaps).astype(np.float32)
         # The more one-sided a feature is on its own, the larger the weight that it may take.
-        ridge = 2 / lifts**2
+        ridge = 20 * np.exp(-1.5 * lifts)
         return cls(vocabulary, *fit_logistic(features, targets, ridge, penalty, non_negative=True))
 
     def score(self, docs: DataFrame) -> DataFrame:

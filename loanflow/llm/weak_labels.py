@@ -71,7 +71,7 @@ class LabelModel:
         """Learn from all rows of ``votes``, which has one column per labeller."""
         if len(votes.columns) > MAX_LABELLERS:
             raise ValueError(f"There may be {MAX_LABELLERS} labellers at most")
-        table = votes.groupBy(*votes.columns).count().toArrow()
+        table = votes.groupBy(*votes.columns).count().orderBy(*votes.columns).toArrow()
         *columns, counts = (column.to_numpy() for column in table.columns)
         cast = np.stack(columns, axis=1)[:, :, None] == np.arange(3)
         # Starting from "each objection makes good less likely" fixes which class is the good one.
@@ -133,7 +133,7 @@ class QualityScorer:
         ballots = (labeller.alias(name) for name, labeller in labellers.items())
         votes = stored(text_statistics(docs).select("doc_id", *ballots))
         label_model = LabelModel.fit(votes.drop("doc_id"))
-        labelled = votes.select("doc_id", label_model.posterior().alias("posterior"))
+        labelled = votes.select("doc_id", label_model.posterior().alias("posterior")).dropna()
         labelled = labelled.withColumn("label", F.col("posterior") >= 0.5)
         sample = stored(bounded_sample(labelled, max_rows_per_class, "label"))
         targets = sample.groupBy("doc_id").agg(F.avg("posterior").alias("posterior"))

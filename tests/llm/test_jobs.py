@@ -5,6 +5,7 @@ import pytest
 
 import corpus_pipeline
 from loanflow.llm import jobs, jobs_sql
+from loanflow.llm.__main__ import main
 from loanflow.sources.storage import stored
 from tests.llm.corpus import ODD_ROWS, assert_matches_corpus_sql, documents
 from tests.support import data_folder, run_sql
@@ -35,10 +36,17 @@ def test_held_out_languages(spark, folder):
 
 
 def test_held_out_toxicity(spark):
+    """Some junk is labelled toxic although none of its words is, so junk cannot all be caught."""
     folder = data_folder("sf0.1")
     scores = jobs.toxicity_scores(spark, folder).where("held_out").toPandas()
-    rates = scores.merge(pd.read_parquet(f"{folder}/labels.parquet")).groupby("toxic").predicted.mean()
-    assert rates[0] < 0.005 and rates[1] > 0.95
+    both = scores.merge(pd.read_parquet(f"{folder}/labels.parquet"))
+    assert both.query("toxic == 0").predicted.mean() < 0.005
+    assert both.query("toxic == 1 and quality == 1").predicted.mean() > 0.99
+
+
+def test_the_command_line_publishes_a_jobs_result(spark, folder, tmp_path):
+    main(["benchmark_leaks", folder, str(tmp_path)])
+    assert pd.read_parquet(tmp_path / "benchmark_leaks.parquet").containment.min() >= 0.75
 
 
 def test_weak_labels_agree_with_the_real_ones(spark, folder):
