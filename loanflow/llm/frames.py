@@ -21,6 +21,7 @@ from loanflow.sources.storage import stored
 CHUNK_BYTES = 1 << 20
 # What a row counts for beyond its text, so that a chunk of tiny texts has few rows too.
 _ROW_BYTES = 500
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Texts = Sequence[bytes | None]
 Columns = Mapping[str, Sequence]
@@ -158,7 +159,12 @@ def sampled_texts(docs: DataFrame, sample: DataFrame) -> DataFrame:
 
 
 def _prepare_workers(spark: SparkSession) -> None:
-    """Let Python workers import this package from a checkout, where it is not installed."""
+    """Keep Arrow batches small unless the session has a size, and let workers import this package.
+
+    Spark's default batch of 64 MB lies several times over outside the JVM's heap, in every task.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * CHUNK_BYTES)
     environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     if root not in paths:

@@ -17,9 +17,9 @@ from loanflow.llm.arrays import run_heads
 from loanflow.llm.frames import Columns, map_batches
 
 # The entries that a task sorts at once, on either side of the shuffle.
-SORT_ENTRIES = 1_000_000
+SORT_ENTRIES = 500_000
 # The packs into which they are cut at most. More key ranges than this are reached in several steps.
-FAN_OUT = 4096
+FAN_OUT = 2048
 _PACKS = "key_range long, pack binary"
 
 
