@@ -23,7 +23,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanflow.llm.arrays import is_repeated, overlap
 from loanflow.llm.components import connected_components
 from loanflow.llm.frames import (
     Columns,
@@ -215,7 +214,10 @@ def _connect(
 ) -> np.ndarray:
     """Merge the labels of each probing set and of the sets that share a signature and link with it."""
     sizes = np.array([len(shingles) for shingles in sets])
-    shared = np.add.reduceat(is_repeated(np.concatenate(sets)), np.cumsum(sizes) - sizes)
+    firsts = np.cumsum(sizes) - sizes
+    _, codes, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    coded, shared = np.split(codes, firsts[1:]), np.add.reduceat(counts[codes] > 1, firsts)
+    last_probe = np.full(len(counts), -1)
     signed = [np.concatenate([s for s, _ in scheme.signatures(shingles)]) for shingles in sets]
     signatures = np.concatenate(signed)
     order = np.argsort(signatures)
@@ -229,10 +231,12 @@ def _connect(
         lows, highs = (signatures.searchsorted(signed[probe], side) for side in ("left", "right"))
         matched = np.zeros(len(sets), bool)
         matched[np.concatenate([holders[low:high] for low, high in zip(lows, highs)])] = True
-        for other in np.flatnonzero(possible & matched):
-            kept, merged = sorted((labels[probe], labels[other]))
-            if kept == merged:
-                continue
-            if scheme.links(overlap(sets[probe], sets[other]), sizes[probe], sizes[other]):
-                labels[labels == merged] = kept
+        others = np.flatnonzero(possible & matched)
+        if not len(others):
+            continue
+        last_probe[coded[probe]] = probe
+        in_probe = last_probe[np.concatenate([coded[other] for other in others.tolist()])] == probe
+        common = np.add.reduceat(in_probe, np.cumsum(sizes[others]) - sizes[others])
+        linked = labels[np.append(others[scheme.links(common, sizes[others], sizes[probe])], probe)]
+        labels[np.isin(labels, linked)] = linked.min()
     return labels
