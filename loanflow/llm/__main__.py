@@ -18,7 +18,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         command.add_argument("input_dir", help="folder of documents, labels and benchmark")
         command.add_argument("output_dir", help="folder for the result")
     options = parser.parse_args(argv)
-    result = getattr(jobs, options.job)(create_session(f"loanflow {options.job}"), options.input_dir)
+    spark = create_session(f"loanflow {options.job}")
+    result = getattr(jobs, options.job)(spark, options.input_dir)
     replace_table(result, options.output_dir, options.job).show(10)
 
 

@@ -1,6 +1,6 @@
 """Chaining and aligning the seed matches between one document and one source, in words."""
 
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from itertools import pairwise, product, starmap
 from typing import NamedTuple
@@ -86,7 +86,7 @@ def chain_scores(matches: Sequence[Match], slack: int) -> tuple[list[float], lis
             index = waiting.pop()
             earlier = matches[index]
             value = scores[index] + GAP_COST * (earlier.end + earlier.source_end)
-            finished.offer(bisect_right(source_ends, earlier.source_end - slack) - 1, (value, index))
+            finished.offer(bisect_left(source_ends, earlier.source_end - slack), (value, index))
         value, index = finished.best_before(bisect_right(source_ends, match.source_start))
         gain = value - GAP_COST * (match.start + match.source_start)
         scores.append(match.length + max(gain, 0))

@@ -38,7 +38,7 @@ def _flattened(parents: DataFrame) -> Lookup:
 
 
 def _follow(rows: DataFrame, column: str, trees: Lookup) -> DataFrame:
-    """Replace the node in ``column`` by the one it points at, and tell in ``moved`` if it has one."""
+    """Replace the node in ``column`` by the one it points at; ``moved`` tells if there is one."""
     pointers = Lookup(trees.table.selectExpr(f"node AS {column}", "root AS target"), trees.is_small)
     found = pointers.attach(rows, [column], spread_by=rows.columns)
     changes = {column: F.coalesce("target", column), "moved": F.col("target").isNotNull()}

@@ -57,8 +57,10 @@ def map_texts(docs: DataFrame, work: Callable[[Texts], Columns], schema: str) ->
     return map_batches(ids_and_bytes(docs), results, f"doc_id long, {schema}")
 
 
-def text_column(docs: DataFrame, work: Callable[..., Sequence], result: str, *more: Column) -> Column:
-    """The column of type ``result`` that ``work`` makes of each chunk of UTF-8 texts and ``more``."""
+def text_column(
+    docs: DataFrame, work: Callable[..., Sequence], result: str, *more: Column
+) -> Column:
+    """The column of type ``result`` that ``work`` makes of chunks of UTF-8 texts and ``more``."""
     _prepare_workers(docs.sparkSession)
     result_type = arrow_schema(f"value {result}").types[0]
 
@@ -106,12 +108,12 @@ def without_ids(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def passed_through(docs: DataFrame, *replaced: str) -> list[Column]:
-    """Unpack the columns of ``docs`` from the struct ``row``, but for those about to be replaced."""
+    """Unpack the columns of ``docs`` from the struct ``row``, but for the ``replaced`` ones."""
     return [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in replaced]
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
-    """Of rows that share a ``doc_id``, keep one with the greatest text. Rows without an id all stay.
+    """Of rows that share a ``doc_id``, keep one with the greatest text. Null ids all stay.
 
     Only the ids are shuffled unless one does repeat.
     """
@@ -126,7 +128,7 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
 
 
 def with_label(rows: DataFrame, labels: DataFrame, column: str) -> DataFrame:
-    """Keep the rows that have a 0 or 1 in ``labels``, as ``label``. Of conflicting ones, 1 counts."""
+    """Keep the rows that have a 0 or 1 in ``labels``, as ``label``. In a conflict, 1 counts."""
     given = labels.select("doc_id", F.col(column).cast("int").alias("label"))
     known = given.where("label IN (0, 1)").groupBy("doc_id").agg(F.max("label").alias("label"))
     return rows.join(join_side(known), "doc_id")
@@ -154,7 +156,8 @@ def bounded_sample(
 
 def sampled_texts(docs: DataFrame, sample: DataFrame) -> DataFrame:
     """One text, the greatest, for each ``doc_id`` of a bounded ``sample``."""
-    chosen = docs.select("doc_id", "text").join(join_side(sample.select("doc_id")), "doc_id", "semi")
+    ids = join_side(sample.select("doc_id"))
+    chosen = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
     return chosen.groupBy("doc_id").agg(F.max("text").alias("text"))
 
 

@@ -1,4 +1,4 @@
-"""An isolation forest (Liu, Ting and Zhou, ICDM 2008): odd points are cut off by few random splits."""
+"""An isolation forest (Liu, Ting and Zhou, ICDM 2008): few random splits cut off odd points."""
 
 import math
 from dataclasses import dataclass
@@ -8,10 +8,10 @@ import numpy as np
 
 
 class _Tree(NamedTuple):
-    """Arrays over the nodes of a complete binary tree; node ``i`` has children ``2i`` and ``2i + 1``.
+    """Arrays over a complete binary tree, in which node ``i`` has children ``2i`` and ``2i + 1``.
 
-    ``low`` and ``high`` bound the node's points in its split feature. ``steps`` is 1 at a split, the
-    expected remaining depth at a leaf, and 0 below a leaf.
+    ``low`` and ``high`` bound the node's points in its split feature. ``steps`` is 1 at a split,
+    the expected remaining depth at a leaf, and 0 below a leaf.
     """
 
     feature: np.ndarray

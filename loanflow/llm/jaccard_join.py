@@ -53,7 +53,7 @@ def similarity_groups(docs: DataFrame, width: int = 5, percent: int = 75) -> Dat
     documents link if their intersection is at least ``percent`` percent of their union.
 
     A null or wordless text has an empty set and links with nothing. So does a row without an id,
-    whose component is null. Rows that share an id are one document, with the greatest of their texts.
+    whose component is null. Rows that share an id are one document, with their greatest text.
     """
     return _groups(one_row_per_id(docs.select("doc_id", "text")), width, PartEnum(percent))
 
@@ -212,7 +212,7 @@ def _compare(seats: DataFrame, sets: DataFrame, scheme: PartEnum) -> DataFrame:
 def _connect(
     sets: list[np.ndarray], labels: np.ndarray, probes: np.ndarray, scheme: PartEnum
 ) -> np.ndarray:
-    """Merge the labels of each probing set and of the sets that share a signature and link with it."""
+    """Merge the labels of each probing set and of those that share a signature and link."""
     sizes = np.array([len(shingles) for shingles in sets])
     firsts = np.cumsum(sizes) - sizes
     _, codes, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)

@@ -54,8 +54,8 @@ def benchmark_leaks(spark: SparkSession, input_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, input_dir: str) -> DataFrame:
     """Predict every document's language with dictionaries built from three quarters of them.
 
-    ``lang_pred`` is the best guess and ``score`` its margin. ``rejected`` marks the guesses that are
-    too close to rely on.
+    ``lang_pred`` is the best guess and ``score`` its margin. ``rejected`` marks the guesses that
+    are too close to rely on.
     """
     docs, held_out = read_corpus_table(spark, input_dir), in_fold(2, 4)
     guesses = LanguageDictionaries.fit(docs.where(~held_out)).identify(docs)
@@ -121,8 +121,8 @@ def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     docs, held_out = read_corpus_table(spark, input_dir), in_fold(1, 3)
     labels = read_corpus_table(spark, input_dir, "labels").where(~held_out)
     scores = ToxicityClassifier.fit(docs, labels).score(docs)
-    predicted = (F.col("score") >= TOXIC_SCORE).cast("int")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:

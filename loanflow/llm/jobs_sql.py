@@ -1,13 +1,16 @@
 """DuckDB SQL that states, by brute force, the exact parts of the jobs' results."""
 
-_LOWER_CASE = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+from string import ascii_lowercase, ascii_uppercase
+
+_LOWER_CASE = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 
 NEAR_DUPLICATE_GROUPS = rf"""
 WITH RECURSIVE words AS (
     SELECT doc_id, regexp_extract_all({_LOWER_CASE}, '[^\x20\x09-\x0D]+') AS w FROM documents
 ), shingles AS (
     SELECT DISTINCT doc_id,
-           unnest([array_to_string(w[i:i + 4], ' ') FOR i IN range(1, greatest(len(w) - 3, 2))]) AS s
+           unnest([array_to_string(w[i:i + 4], ' ')
+                   FOR i IN range(1, greatest(len(w) - 3, 2))]) AS s
     FROM words WHERE len(w) > 0
 ), sizes AS (
     SELECT doc_id, count(s) AS n FROM words LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
@@ -56,7 +59,8 @@ WITH words AS (
 ), repeated AS (
     SELECT doc_id, place FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, content) > 1
 ), covered AS (
-    SELECT doc_id, count(DISTINCT place + step) AS n FROM repeated, range(3) steps(step) GROUP BY ALL
+    SELECT doc_id, count(DISTINCT place + step) AS n
+    FROM repeated, range(3) steps(step) GROUP BY ALL
 )
 SELECT doc_id, len(w) AS n_words,
        length(regexp_replace(t, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,

@@ -18,9 +18,9 @@ TEMPLATES = (
     ),
     (
         "bsd-3-clause",
-        "[Neither the name] of the copyright holder nor the names of its contributors may be used to"
-        " [endorse or promote products] derived from this software without specific prior written"
-        " permission.",
+        "[Neither the name] of the copyright holder nor the names of its contributors may be used"
+        " to [endorse or promote products] derived from this software without specific prior"
+        " written permission.",
     ),
     ("cc-by-4.0", "Licensed under [CC BY 4.0]."),
     ("cc-by-4.0", "Licensed under a [Creative Commons Attribution 4.0] International License."),

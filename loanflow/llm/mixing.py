@@ -54,7 +54,9 @@ def poisson_quantile(probability: Column, mean: Column) -> Column:
         )
 
     start = F.struct(
-        (-mean).alias("log_term"), F.lit(0.0).alias("total"), F.lit(0).cast("long").alias("quantile")
+        (-mean).alias("log_term"),
+        F.lit(0.0).alias("total"),
+        F.lit(0).cast("long").alias("quantile"),
     )
     counts = F.sequence(F.lit(1), F.ceil(mean + 9 * F.sqrt(mean) + 9))
     return F.aggregate(counts, start, add_term, lambda state: state.quantile)

@@ -1,6 +1,6 @@
 """Finding and removing passages that repeat an earlier document, verbatim or with small edits.
 
-Seeds are the winnowed ``SEED_WORDS``-grams of every text. Each shared seed is matched with its first
+Seeds are the winnowed ``SEED_WORDS``-grams of every text. A shared seed is matched with its first
 occurrence only, so a passage in a million documents makes a million matches rather than all pairs.
 A document's matches with one source are chained, and each chain is aligned word by word.
 
@@ -117,7 +117,9 @@ def _winnowed(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
     return chosen
 
 
-def _entries(chunk: pa.RecordBatch, words: Words, firsts: np.ndarray, keys: np.ndarray) -> np.ndarray:
+def _entries(
+    chunk: pa.RecordBatch, words: Words, firsts: np.ndarray, keys: np.ndarray
+) -> np.ndarray:
     owners = words.owners[firsts]
     ids = chunk["doc_id"].to_numpy()[owners]
     return np.stack([keys.view(np.int64), ids, firsts - words.bounds[owners]])
@@ -141,7 +143,9 @@ def _documents(batch: pa.RecordBatch) -> Iterator[tuple[int, list[np.ndarray]]]:
         yield doc_id, [field.to_numpy() for field in matches.values.flatten()]
 
 
-def _by_source(doc_id: int, matches: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _by_source(
+    doc_id: int, matches: list[np.ndarray]
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     order = np.lexsort((matches[1], matches[0]))
     sources, starts, source_starts = (field[order] for field in matches)
     for first, end in pairwise([*np.flatnonzero(run_heads(sources)), len(sources)]):
@@ -216,7 +220,8 @@ def _align(min_words: int, identity: float, batches: Iterator[pa.RecordBatch]) -
 
 def _remaining(docs: DataFrame, chained: DataFrame, aligned: DataFrame, width: int) -> DataFrame:
     """The verbatim passages among the windows that are seeded but lie in no verbatim match."""
-    explained = aligned.groupBy("doc_id").agg(F.flatten(F.collect_list("verbatim")).alias("verbatim"))
+    verbatim = F.flatten(F.collect_list("verbatim")).alias("verbatim")
+    explained = aligned.groupBy("doc_id").agg(verbatim)
     stretches = chained.where("size(seeded) > 0").select("doc_id", "seeded")
     lengths = stretches.selectExpr("explode(seeded) AS span").selectExpr("sum(span[1] - span[0])")
     docs = docs.join(join_side(stretches.join(explained, "doc_id", "left")), "doc_id")

@@ -48,7 +48,8 @@ def apply_quality_rules(
             matrix = batch["point"].flatten().to_numpy().reshape(-1, len(RATIOS))
             yield dict(zip(batch.column_names, batch.columns), anomaly_score=forest.scores(matrix))
 
-    scored = stored(map_batches(points, score, f"{statistics.schema.toDDL()}, anomaly_score double"))
+    schema = f"{statistics.schema.toDDL()}, anomaly_score double"
+    scored = stored(map_batches(points, score, schema))
     threshold = calibrated_threshold(with_label(scored.where("NOT base_failed"), labels, "quality"))
     return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly_score") <= threshold))
 

@@ -1,6 +1,6 @@
 """Finding credentials: loose patterns propose candidates, and a random forest weeds them out.
 
-The forest is trained by MLlib and travels to the documents, so a scan is one pass without a shuffle.
+The forest is trained by MLlib and travels to the documents, so a scan needs no shuffle.
 """
 
 import math
@@ -150,7 +150,7 @@ class SecretScanner:
         return cls(features, PortableForest.of(findings.sparkSession, forest))
 
     def scan(self, docs: DataFrame, path: str | None = None) -> DataFrame:
-        """List every candidate as ``doc_id``, ``start``, ``end`` and its ``probability`` of a secret.
+        """List each candidate's ``doc_id``, ``start``, ``end`` and ``probability`` of a secret.
 
         Positions are characters from 0. ``path`` names the column that says where a text is from.
         Null and empty texts have no candidates, a null path is an empty one, and each row is

@@ -73,8 +73,8 @@ class ToxicityClassifier:
     ) -> Self:
         """Train on at most ``max_rows_per_class`` toxic and as many clean labelled documents.
 
-        ``labels`` has ``doc_id`` and ``toxic``. Null labels and ids are left out, and of conflicting
-        labels 1 counts. ``pairing_weight`` sets the mean squared logit gap of the counterfactual
+        ``labels`` has ``doc_id`` and ``toxic``. Null labels and ids are left out, and in a
+        conflict 1 counts. ``pairing_weight`` sets the mean squared logit gap of the counterfactual
         pairs against the mean log loss. Without any label, every text scores 0.5.
         """
         labelled = with_label(docs.select("doc_id"), labels, "toxic")
@@ -102,7 +102,8 @@ class ToxicityClassifier:
 
     def _scores(self, texts: Texts) -> np.ndarray:
         rows, columns, values = _occurrences(self.vocabulary, texts)
-        return sigmoid(np.bincount(rows, values * self.weights[columns], len(texts)) + self.intercept)
+        evidence = np.bincount(rows, values * self.weights[columns], len(texts))
+        return sigmoid(evidence + self.intercept)
 
 
 def _feature_keys(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -137,7 +138,8 @@ def _telling_features(sample: DataFrame, size: int) -> tuple[np.ndarray, np.ndar
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for chunk in text_chunks(batches):
-            words, labels = Words(chunk["text"].to_pylist(), ALPHANUMERIC), chunk["label"].to_numpy()
+            words = Words(chunk["text"].to_pylist(), ALPHANUMERIC)
+            labels = chunk["label"].to_numpy()
             for owners, keys in _feature_keys(words):
                 known = distinct(keys)
                 pairs = distinct(np.searchsorted(known, keys) * len(chunk) + owners)

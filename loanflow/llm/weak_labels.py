@@ -60,7 +60,7 @@ def default_labellers() -> dict[str, Column]:
 
 @dataclass(frozen=True)
 class LabelModel:
-    """``rates[c, j, v]`` is the chance that labeller ``j`` votes ``v`` on class ``c``; 1 is good."""
+    """``rates[c, j, v]`` is how often labeller ``j`` votes ``v`` on class ``c``; 1 is good."""
 
     names: list[str]
     good_share: float
@@ -154,7 +154,8 @@ class QualityScorer:
             logits = (features * self.weights).sum(axis=1) + self.intercept
             return {"score": np.where(features.any(axis=1), sigmoid(logits), 0.0)}
 
-        return map_texts(docs, scores, "score double").withColumn("kept", F.col("score") >= threshold)
+        scored = map_texts(docs, scores, "score double")
+        return scored.withColumn("kept", F.col("score") >= threshold)
 
 
 def hashed_features(texts: Texts) -> np.ndarray:

@@ -71,7 +71,7 @@ class Words:
         return at_any_byte[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
 
     def stems(self, lengths: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each length up to 8 bytes, the text and the hashed beginning of each word that long."""
+        """Per length up to 8 bytes, the text and the hashed beginning of each word that long."""
         sizes = self.ends - self.starts
         beginnings = self._eight_bytes(self.starts, sizes)
         for length in lengths:
@@ -85,7 +85,7 @@ class Words:
         return firsts, hashes[firsts]
 
     def shingles(self, width: int) -> list[np.ndarray]:
-        """Each text's shingles in order. Fewer than ``width`` words make one, and none make none."""
+        """Each text's shingles in order. Fewer than ``width`` words make one, unless none."""
         hashes = window_hashes(self.hashes, width)
         return [
             hashes[first : first + count - width + 1]

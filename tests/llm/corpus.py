@@ -36,7 +36,8 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 
 
 def words(draw: random.Random, count: int) -> list[str]:
-    return ["".join(draw.choices("abcdefghiklmnoprstuw", k=draw.randint(3, 9))) for _ in range(count)]
+    letters = "abcdefghiklmnoprstuw"
+    return ["".join(draw.choices(letters, k=draw.randint(3, 9))) for _ in range(count)]
 
 
 def prose(draw: random.Random, count: int) -> str:

@@ -81,7 +81,8 @@ def test_the_pipeline_takes_odd_rows(spark, folder, tmp_path, rows):
     docs = documents(spark, rows).selectExpr("*", "string(NULL) AS lang", "bigint(NULL) AS n_chars")
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     for name in ("labels", "benchmark"):
-        jobs.read_corpus_table(spark, folder, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+        empty = jobs.read_corpus_table(spark, folder, name).limit(0)
+        empty.write.parquet(f"{tmp_path}/{name}.parquet")
     mixed = corpus_pipeline.run(spark, str(tmp_path))
     assert mixed.columns[: len(docs.columns)] == docs.columns
     found = set(mixed.select("doc_id", "text").collect())

@@ -43,7 +43,8 @@ def test_the_mix_meets_its_weights_and_is_shuffled(docs):
 
 def test_the_seed_alone_decides(docs, as_if_huge):
     first = mix_sources(docs).collect()
-    assert first == mix_sources(docs.repartition(5)).collect() != mix_sources(docs, seed=1).collect()
+    assert first == mix_sources(docs.repartition(5)).collect()
+    assert first != mix_sources(docs, seed=1).collect()
 
 
 def test_odd_rows_and_an_empty_table(spark):

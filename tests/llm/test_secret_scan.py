@@ -69,7 +69,7 @@ def test_odd_rows_and_an_empty_table(spark, scanner):
     leak = f"{LONG_TEXT} secret={DIGEST} token={DIGEST}"
     docs = documents(spark, [*ODD_ROWS, (4, leak), (None, leak), (None, leak)])
     redacted = scanner.redact(docs.withColumn("n_secrets", F.lit("stale")))
-    assert sorted(redacted.columns) == sorted([*docs.columns, "n_candidates", "n_secrets", "secrets"])
+    assert redacted.columns == [*docs.columns, "n_secrets", "secrets", "n_candidates"]
     rows = redacted.select("doc_id", "text", "n_secrets").collect()
     assert sorted((r[:2] for r in rows if not r.n_secrets), key=str) == sorted(ODD_ROWS, key=str)
     assert [r.text for r in rows if r.n_secrets] == [leak.replace(DIGEST, "[SECRET]")] * 3
