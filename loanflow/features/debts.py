@@ -1,7 +1,7 @@
 """What a borrower still owes on earlier listings when a loan is originated.
 
-Each measure counts an instalment over one span of origination days. It enters a running total at the
-start of that span and leaves it at the end, so loans are never paired with instalments.
+Each measure counts an instalment over one span of origination days. It enters a running total at
+the start of that span and leaves it at the end, so loans are never paired with instalments.
 """
 
 from pyspark.sql import DataFrame
@@ -51,7 +51,7 @@ def with_debt_burden(loans: DataFrame, listings: DataFrame, repay_logs: DataFram
 def _instalments(listings: DataFrame, repay_logs: DataFrame) -> DataFrame:
     """Each scheduled instalment's ``amount``, its ``due`` day and the first day it was ``paid``."""
     payments = repay_logs.groupBy("listing_id", "order_id").agg(F.min("repay_date").alias("paid"))
-    scheduled = listings.where("term > 0").withColumn("order_id", F.expr("explode(sequence(1, term))"))
+    scheduled = listings.where("term > 0").selectExpr("*", "explode(sequence(1, term)) AS order_id")
     return scheduled.join(payments, ["listing_id", "order_id"], "left").withColumns(
         {
             "amount": F.expr(f"cast(principal / term AS {_MONEY})"),

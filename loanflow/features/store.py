@@ -61,16 +61,17 @@ class FeatureStore:
         users = reduce(DataFrame.union, (table.select("user_id") for table in delivery))
         touched = Lookup.of(users.distinct().withColumn("touched", F.lit(True)))
         stored = self.table.read()
-        relisted = Lookup.of(delivery.listing_info.select("listing_id")).matching(stored, ["listing_id"])
+        listed = Lookup.of(delivery.listing_info.select("listing_id"))
+        relisted = listed.matching(stored, ["listing_id"])
         changed = (delivery.loan_train, delivery.loan_test, relisted)
         months = reduce(DataFrame.union, (loans.selectExpr(_MONTH) for loans in changed)).distinct()
         repricing = F.expr(_MONTH).isin([month for (month,) in months.collect()])
 
         train, test = inputs.loan_train.where(repricing), inputs.loan_test.where(repricing)
-        old_prices = stored.where(repricing).selectExpr("listing_id", "added_in", f"{_PRICE} AS old")
+        prices = stored.where(repricing).selectExpr("listing_id", "added_in", f"{_PRICE} AS old")
         repriced = (
             priced_loans(inputs._replace(loan_train=train, loan_test=test))
-            .join(old_prices, "listing_id", "left")
+            .join(prices, "listing_id", "left")
             .withColumn("moved", F.expr(f"old IS DISTINCT FROM {_PRICE}"))
             .drop("old")
         )

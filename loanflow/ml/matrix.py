@@ -21,8 +21,8 @@ class ModelMatrix:
     def prepare(cls, features: DataFrame, options: MatrixOptions = MatrixOptions()) -> Self:
         """Fit the preparation to training and test loans together, and store the matrix of both.
 
-        ``features`` is read several times, so it should be a stored table. Nulls that are not filled
-        are encoded by ``with_missing_apart``.
+        ``features`` is read several times, so it should be a stored table. Nulls that are not
+        filled are encoded by ``with_missing_apart``.
         """
         features = options.derive(features)
         fitted = options.preparation().fit(features)

@@ -24,12 +24,13 @@ def with_missing_apart(rows: DataFrame, numbers: int) -> DataFrame:
     parts = parts.withColumn("missing_features", F.size(F.filter("_numbers", F.isnan)))
     encodings = {"_values": f"nanvl(x, {BELOW_ALL}D)", "_flags": "double(isnan(x))"}
     for name, encoding in encodings.items():
-        parts = parts.withColumn(name, array_to_vector(F.expr(f"transform(_numbers, x -> {encoding})")))
-        parts = parts.withColumn(name, sized_vector(name, numbers))
+        encoded = array_to_vector(F.expr(f"transform(_numbers, x -> {encoding})"))
+        parts = parts.withColumn(name, encoded).withColumn(name, sized_vector(name, numbers))
     names = ["_values", "_flags"]
     if size > numbers:
         parts = with_columns_at(parts, range(numbers, size), "_counts")
         names.insert(1, "_counts")
-    joined = VectorAssembler(inputCols=names, outputCol="features").transform(parts.drop("features"))
+    assembler = VectorAssembler(inputCols=names, outputCol="features")
+    joined = assembler.transform(parts.drop("features"))
     joined = joined.withColumn("features", sized_vector("features", size + numbers))
     return joined.select(*rows.columns, "missing_features")

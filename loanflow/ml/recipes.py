@@ -56,7 +56,9 @@ THOROUGH = Budget(
     forest=ForestSettings(),
 )
 
-_SHORT = BoostingSettings(learning_rate=0.2, max_rounds=100, patience=3, stage_rounds=5, max_bins=16)
+_SHORT = BoostingSettings(
+    learning_rate=0.2, max_rounds=100, patience=3, stage_rounds=5, max_bins=16
+)
 
 # Large steps and little patience, which give most of the gain for a small part of the passes.
 QUICK = Budget(
@@ -70,7 +72,7 @@ BUDGETS = {"quick": QUICK, "thorough": THOROUGH}
 
 
 def default_budget() -> Budget:
-    """The budget of a job that is given none: ``thorough``, unless ``LOANFLOW_BUDGET`` says otherwise."""
+    """The budget of a job that is given none: that of ``LOANFLOW_BUDGET``, or ``thorough``."""
     name = os.environ.get("LOANFLOW_BUDGET", "thorough")
     if name not in BUDGETS:
         raise ValueError(f"LOANFLOW_BUDGET must be one of {', '.join(BUDGETS)}, not {name!r}")

@@ -53,7 +53,7 @@ class Tree(NamedTuple):
 
 
 def read_trees(forest: RandomForestClassificationModel, depth: int) -> list[Tree]:
-    """Take over a forest's splits through MLlib's ``Node`` interface, which PySpark does not wrap."""
+    """Copy a forest's splits through MLlib's ``Node`` interface, which PySpark does not wrap."""
 
     def copy(source, tree: Tree, node: int) -> Tree:
         if source.getClass().getSimpleName() == "InternalNode":

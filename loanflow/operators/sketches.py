@@ -15,8 +15,8 @@ def frequent_values(
     """The values that make up at least ``share`` of a column, with their ``estimated_count``.
 
     Counts are off by at most ``tolerance`` times the number of values, so values down to twice that
-    below ``share`` may appear too. Values are hashed to several ``sketches``, so that no single task
-    merges the partial sketches of the whole table.
+    below ``share`` may appear too. Values are hashed to several ``sketches``, so that no single
+    task merges the partial sketches of the whole table.
     """
     cut = share - tolerance
     top = f"approx_top_k({column}, {ceil(1 / cut)}, {ceil(_SKETCH_ERROR / tolerance)})"

@@ -112,7 +112,8 @@ WITH loans AS ({TRAINING_LOANS}), shares AS (
     FROM loans GROUP BY day_term, label
 ), mornings AS (
     SELECT *, (SELECT sum(p) FROM shares s
-               WHERE s.day_term = m.day_term AND (s.label = 32 OR s.label <= days_left)) AS remaining
+               WHERE s.day_term = m.day_term
+                 AND (s.label = 32 OR s.label <= days_left)) AS remaining
     FROM (SELECT *, unnest(range(day_term + 1))::INT AS days_left FROM loans) m
     WHERE repay_date IS NULL OR repay_date >= due_date - days_left
 )

@@ -32,7 +32,10 @@ _SCALED_VARIANCES = ["advance_var", "var_principal"]
 _ALTERNATIVE_FEATURE_TABLE = f"""
 SELECT * EXCLUDE (std_principal, advance_std, early_repay_days_std, due_amt_std)
          REPLACE ((cohort_rate - rate) / nullif(cohort_rate, 0) AS rate_delta),
-       {", ".join(f"behavior_{k} / nullif(behavior_count, 0) AS share_{k}" for k in (1, 2, 3, "dawn"))},
+       behavior_1 / nullif(behavior_count, 0) AS share_1,
+       behavior_2 / nullif(behavior_count, 0) AS share_2,
+       behavior_3 / nullif(behavior_count, 0) AS share_3,
+       behavior_dawn / nullif(behavior_count, 0) AS share_dawn,
        year(due_date) AS due_year, day(auditing_date) AS auditing_day,
        std_principal ** 2 AS var_principal, advance_std ** 2 AS advance_var,
        early_repay_days_std ** 2 AS early_repay_days_var, due_amt_std ** 2 AS due_amt_var

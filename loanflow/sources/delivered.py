@@ -43,8 +43,8 @@ def load_delivered_tables(
 ) -> list[LoadedTable]:
     """Load the files in ``csv_dir`` into the folders ``tables`` and ``quarantine`` of the output.
 
-    Each input is a file or a folder of files, called ``<table>.csv`` unless ``file_names`` gives the
-    table another name. All headers are checked before any table is replaced. Files are split among
+    Each input is a file or a folder of files, called ``<table>.csv`` unless ``file_names`` gives
+    it another name. All headers are checked before any table is replaced. Files are split among
     tasks unless a text value of the table really spans lines. Without ``line_breaks`` such a value
     is an error instead.
     """
@@ -89,7 +89,7 @@ def read_text(spark: SparkSession, path: str, name: str, line_breaks: bool = Tru
 
 
 def _has_values_across_lines(spark: SparkSession, path: str) -> bool:
-    """Such a value opens and closes on lines with an odd number of quotes, so those come in pairs."""
+    """Such a value opens and closes on lines with an odd number of quotes, which thus pair up."""
     odd_lines = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
     per_file = odd_lines.groupBy(F.col("_metadata.file_path").alias("file")).count()
     files, unclosed = per_file.selectExpr("count(*)", "min(IF(count % 2 = 1, file, NULL))").first()
@@ -106,8 +106,8 @@ def _load(text: DataFrame, name: str, output_dir: str) -> LoadedTable:
     parsed = text.withColumn("typed", typed)
 
     counts = Observation()
-    tallies = F.expr(f"count_if({any_failed}) AS failed"), F.expr("count(malformed_row) AS malformed")
-    rows = parsed.observe(counts, *tallies).select("typed.*")
+    tallies = f"count_if({any_failed}) AS failed", "count(malformed_row) AS malformed"
+    rows = parsed.observe(counts, *map(F.expr, tallies)).select("typed.*")
     with publishing(spark, f"{output_dir}/tables", f"{name}.parquet") as path:
         rows.write.parquet(path)
         # The file is read a second time only if the first pass met a bad row.

@@ -78,7 +78,7 @@ class StoredTable:
         return self._merged(rows) if len(live) > 1 else rows.drop(CHANGE_NO)
 
     def read_around(self, keys: Lookup) -> DataFrame:
-        """At least the rows whose ``sorted_by`` is in ``keys``. For few keys, little else is read."""
+        """At least the rows whose ``sorted_by`` is in ``keys``. Few keys mean little to read."""
         found = keys.table.select(self.sorted_by).dropna().limit(PUSHED_KEYS + 1).toArrow()[0]
         if len(found) > PUSHED_KEYS:
             return self.read()

@@ -108,7 +108,7 @@ class ModelScoring(UpsertJob):
         return self._waiting_after(self.waiting.last_change())
 
     def absorb(self, batch: DataFrame, number: int) -> None:
-        """Who waits follows from the stored scores, so a replay agrees even if features have come."""
+        """Who waits follows from the stored scores, so a replay agrees whatever has come."""
         loans = Lookup.of(batch.unionByName(self._waiting_after(number - 1)))
         low, high = loans.table.agg(F.min("listing_id"), F.max("listing_id")).first()
         # Ids rise with time, so this range lets the scans skip the files of older loans.

@@ -125,8 +125,8 @@ def delivery(tmp_path):
 
 def test_the_load_report_by_hand(spark, delivery):
     *folders, file_names = delivery
-    report = load_csv_files(spark, *folders, file_names=file_names).where("table_name = 'loan_train'")
-    counts = by_key(report, *report.columns[1:])
+    report = load_csv_files(spark, *folders, file_names=file_names)
+    counts = by_key(report.where("table_name = 'loan_train'"), *report.columns[1:])
     assert (counts["user_id"], counts["repay_date"]) == ((3, 1, 1, 1), (3, 2, 1, 1))
     assert counts["listing_id"] == (3, 0, 0, 3)
 
@@ -153,7 +153,8 @@ def test_a_forecast_takes_files_with_other_names(spark, delivery):
 
 
 def test_a_failed_rerun_leaves_the_published_output_in_place(spark, tmp_path):
-    days = spark.range(8).selectExpr("id AS listing_id", "date(NULL) AS repay_date", "1D AS repay_amt")
+    columns = "id AS listing_id", "date(NULL) AS repay_date", "1D AS repay_amt"
+    days = spark.range(8).selectExpr(*columns)
     failing = days.withColumn("repay_amt", F.expr("IF(listing_id = 7, raise_error('halfway'), 2D)"))
     for publish in (write_forecast, storage.replace_table):
         published = publish(days, str(tmp_path), "may")
