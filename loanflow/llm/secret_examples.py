@@ -5,12 +5,13 @@ All values are drawn from a seeded generator, and none is a real credential.
 
 import random
 import string
+import textwrap
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanflow.llm.secret_scan import DICTIONARY, FINDINGS_SCHEMA
+from loanflow.llm.secret_scan import CLOUD_KEY_PREFIXES, DICTIONARY, FINDINGS_SCHEMA, TOKEN_PREFIXES
 from loanflow.session import small_table
 
 _HEX = "0123456789abcdef"
@@ -43,6 +44,8 @@ def _finding(draw: random.Random) -> tuple[str, str, str, str | None, bool]:
             (_random_value, _SECRET_NAMES, True),
             (_password, _SECRET_NAMES, True),
             (_issued_key, (), True),
+            (_prefixed_key, draw.choice(((), (), any_name)), True),
+            (_prefixed_placeholder, draw.choice(((), any_name)), False),
             (_random_value, _HARMLESS_NAMES, False),
             (_digest, (), False),
             (_identifier, draw.choice(((), any_name)), False),
@@ -50,7 +53,10 @@ def _finding(draw: random.Random) -> tuple[str, str, str, str | None, bool]:
         )
     )
     value, before, after = make_value(draw), f"{_prose(draw)} ", f" {_prose(draw)}"
-    if names is _SECRET_NAMES and draw.random() < 0.15:
+    if is_secret and draw.random() < 0.03:
+        value, before = _key_body(draw), f"{before}-----BEGIN PRIVATE KEY-----\n"
+        after = f"\n-----END PRIVATE KEY-----{after}"
+    elif names is _SECRET_NAMES and draw.random() < 0.15:
         before += f"https://{draw.choice(DICTIONARY)}:"
         after = f"@{draw.choice(DICTIONARY)}.example.com{after}"
     elif names:
@@ -88,6 +94,23 @@ def _issued_key(draw: random.Random) -> str:
     return prefix + _characters(draw, _BASE62 + draw.choice(("", "+/")), draw.randint(24, 64))
 
 
+def _prefixed_key(draw: random.Random) -> str:
+    if draw.random() < 0.4:
+        return draw.choice(CLOUD_KEY_PREFIXES) + _characters(draw, _BASE62.upper(), 16)
+    return draw.choice(TOKEN_PREFIXES) + _random_value(draw)
+
+
+def _prefixed_placeholder(draw: random.Random) -> str:
+    if draw.random() < 0.3:
+        return draw.choice(CLOUD_KEY_PREFIXES) + draw.choice("X0") * 16
+    filler = draw.choice("xX0") * draw.randint(16, 40)
+    return draw.choice(TOKEN_PREFIXES) + draw.choice((filler, _identifier(draw)))
+
+
+def _key_body(draw: random.Random) -> str:
+    return textwrap.fill(_characters(draw, _BASE62 + "+/", draw.randint(64, 1700)), 64)
+
+
 def _password(draw: random.Random) -> str:
     return _characters(draw, _BASE62 + "!#$%&*?@", draw.randint(8, 20))
 

@@ -37,6 +37,15 @@ DICTIONARY = tuple(
     update user value version view with write your
     """.split()
 )
+# Prefixes with which well-known services mark their keys, as their documentation gives them.
+CLOUD_KEY_PREFIXES = ("AKIA", "ASIA")
+TOKEN_PREFIXES = (
+    "AIza", "ghp_", "gho_", "ghs_", "github_pat_", "glpat-", "hf_", "npm_", "pypi-", "sk-",
+    "sk_live_", "xoxb-", "xoxp-",
+)
+_ISSUED = re.compile(
+    f"({'|'.join(CLOUD_KEY_PREFIXES)})[A-Z0-9]{{16}}|({'|'.join(TOKEN_PREFIXES)}).{{16,}}"
+)
 # Neighbouring words that announce a credential, and that announce something else.
 _NEIGHBOURS = (
     re.compile(r"token|secret|key$|passw|pwd|credential|auth$|authoriz|bearer|private"),
@@ -55,6 +64,7 @@ _NOT_A_WORD = re.compile(r"\d[+/_-]*[A-Za-z]|[A-Za-z][+/_-]*\d|[a-z][A-Z]")
 _ASSIGNED = re.compile(r"""[=:][ \t]*(?:["']([^\s"']{8,})["']|(?!//)([!#-&(-~]{8,}))""")
 _URL_USER = r"://[^\s:/@]*:"
 _URL_PASSWORD = re.compile(rf"{_URL_USER}([^\s/@]+)@")
+_KEY_BLOCK = re.compile(r"PRIVATE KEY-----\s++((?:\s*+[A-Za-z0-9+/=]++)++)\s++-----END")
 _CONTEXT_CHARS = 60
 _CONTEXT_WORDS = 3
 _CANDIDATES_AT_ONCE = 1000
@@ -63,9 +73,14 @@ _TRANSITIONS = list(product("aA0.", repeat=2))
 
 
 def candidate_spans(text: str) -> list[tuple[int, int]]:
-    """Long tokens other than words, assigned values and passwords in URLs; none overlap."""
-    spans = [match.span() for match in _TOKEN.finditer(text) if _NOT_A_WORD.search(match[0])]
-    spans += [match.span(1) for match in _URL_PASSWORD.finditer(text)]
+    """Long non-words, assigned values, passwords in URLs and PEM key bodies; none overlap."""
+    spans = [
+        match.span()
+        for match in _TOKEN.finditer(text)
+        if _NOT_A_WORD.search(match[0]) or _ISSUED.fullmatch(match[0])
+    ]
+    for pattern in (_URL_PASSWORD, _KEY_BLOCK):
+        spans += [match.span(1) for match in pattern.finditer(text)]
     for match in _ASSIGNED.finditer(text):
         name = _words(text[max(match.start() - _CONTEXT_CHARS, 0) : match.start()])[-1:]
         if match[1] or any(map(_NEIGHBOURS[0].search, name)):
@@ -108,6 +123,7 @@ class CandidateFeatures:
             sum(count for (a, b), count in transitions.items() if a != b) / steps,
             *(transitions[pair] / steps for pair in _TRANSITIONS),
             sum(map(len, self._dictionary.findall(value))) / length,
+            float(bool(_ISSUED.fullmatch(value))),
             *(float(bool(kind.search(path.lower()))) for kind in _PATH_KINDS),
             float(bool(re.search(f"{_URL_USER}$", before))),
             *(

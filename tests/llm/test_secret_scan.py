@@ -1,5 +1,9 @@
 """Every credential here is made up for the test."""
 
+import random
+from base64 import encodebytes
+from string import ascii_letters, ascii_uppercase, digits
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
@@ -10,7 +14,7 @@ from loanflow.llm.portable_forest import PortableForest
 from loanflow.llm.secret_examples import starter_findings
 from loanflow.llm.secret_scan import FINDINGS_SCHEMA, SecretScanner
 from loanflow.session import small_table
-from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents
+from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose
 from tests.support import by_key
 
 DIGEST = "9f2c41d07ab35e68c1d4f0b7a29e83c5d6410fbe"
@@ -79,3 +83,27 @@ def test_odd_rows_and_an_empty_table(spark, scanner):
 def test_without_findings_every_candidate_is_reported(spark):
     scanner = SecretScanner.fit(small_table(spark, [], FINDINGS_SCHEMA))
     assert scanner.scan(documents(spark, [(1, HARMLESS[0])])).collect() == [(1, 16, 56, 1.0)]
+
+
+def test_keys_that_nothing_announces_are_masked_and_their_placeholders_stay(spark, scanner):
+    draw = random.Random(12)
+
+    def drawn(alphabet: str, length: int) -> str:
+        return "".join(draw.choices(alphabet, k=length))
+
+    keys = [f"AKIA{drawn(ascii_uppercase + more, 16)}" for more in ("", digits) * 100]
+    keys += [prefix + drawn(ascii_letters + digits, 36) for prefix in ("ghp_", "sk_live_") * 20]
+    harmless = ["AKIA" + "X" * 16, "ghp_" + "x" * 36, "npm_config_cache_path_name", "ASIA_PACIFIC"]
+    values = keys + harmless
+    contexts = [f"{prose(draw, 10)}{{}} {prose(draw, 10)}" for _ in values]
+    docs = documents(spark, enumerate(map(str.format, contexts, values)))
+    expected = map(str.format, contexts, ["[SECRET]"] * len(keys) + harmless)
+    assert by_key(scanner.redact(docs), "doc_id", "text") == dict(enumerate(expected))
+
+
+def test_a_private_key_is_masked_up_to_its_short_last_line(spark, scanner):
+    # The key is random bytes made up for this test.
+    body = encodebytes(random.Random(13).randbytes(57 * 4 + 5)).decode().strip()
+    block = "-----BEGIN RSA PRIVATE KEY-----\n{}\n-----END RSA PRIVATE KEY-----"
+    masked = scanner.redact(documents(spark, [(1, block.format(body))])).first()
+    assert masked.text == block.format("[SECRET]")
