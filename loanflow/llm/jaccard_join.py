@@ -14,13 +14,13 @@ Step 5 is the only one that can grow faster than the input. It does when a huge
 documents that come close to the threshold with each other without joining the main group.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanflow.llm.components import connected_components
@@ -36,6 +36,7 @@ from loanflow.llm.frames import (
 )
 from loanflow.llm.partenum import PartEnum
 from loanflow.llm.repeated_keys import repeated_keys
+from loanflow.llm.set_blocks import SetBlock
 from loanflow.llm.words import NON_SPACE, Words
 from loanflow.operators.lookup import Lookup
 from loanflow.sources.storage import stored
@@ -45,17 +46,23 @@ BLOCK_SHINGLES = 250_000
 _DOCUMENT_LOAD = 100
 
 
-def similarity_groups(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
+def similarity_groups(
+    docs: DataFrame, width: int = 5, percent: int = 75, count_links: bool = False
+) -> DataFrame:
     """Give each document's ``n_shingles`` and ``component_id``, the smallest id that links reach.
 
     Words are runs of non-space characters with A-Z in lower case. A document's set holds its
     different shingles of ``width`` words, or all its words as one shingle if there are fewer. Two
     documents link if their intersection is at least ``percent`` percent of their union.
 
+    ``count_links`` adds ``n_links``, the exact number of other documents that each one links with.
+    No pairs are written, but the comparisons grow with the square of a family's different sets.
+
     A null or wordless text has an empty set and links with nothing. So does a row without an id,
     whose component is null. Rows that share an id are one document, with their greatest text.
     """
-    return _groups(one_row_per_id(docs.select("doc_id", "text")), width, PartEnum(percent))
+    docs = one_row_per_id(docs.select("doc_id", "text"))
+    return _groups(docs, width, PartEnum(percent), count_links)
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -65,7 +72,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) ->
     return without_ids(docs, groups.where("component_id != doc_id"))
 
 
-def _groups(docs: DataFrame, width: int, scheme: PartEnum) -> DataFrame:
+def _groups(docs: DataFrame, width: int, scheme: PartEnum, count_links: bool = False) -> DataFrame:
     sizes = stored(map_texts(docs, partial(_digests, width), "n_shingles long, digest binary"))
     linkable = sizes.where("doc_id IS NOT NULL AND n_shingles > 0")
     copies = stored(_copies(linkable))
@@ -73,10 +80,15 @@ def _groups(docs: DataFrame, width: int, scheme: PartEnum) -> DataFrame:
     shingle_count = linkable.agg(F.sum("n_shingles")).first()[0] or 0
     candidates = _candidates(originals, width, scheme, shingle_count)
     sets = stored(map_texts(candidates, partial(_sets, width), "size long, shingles array<long>"))
-    roots = connected_components(copies.unionByName(_links(sets, scheme)))
-    return sizes.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+    members = _dealt_into_blocks(stored(_families(sets, scheme)))
+    roots = connected_components(copies.unionByName(_links(members, sets, scheme)))
+    groups = sizes.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id")
     )
+    if not count_links:
+        return groups
+    counts = _link_counts(members, sets, copies, scheme)
+    return groups.join(counts, "doc_id", "left").fillna(0, "n_links")
 
 
 def _digests(width: int, texts: Texts) -> Columns:
@@ -147,17 +159,23 @@ def _families(sets: DataFrame, scheme: PartEnum) -> DataFrame:
     )
 
 
-def _links(sets: DataFrame, scheme: PartEnum) -> DataFrame:
-    """Edges ``(a, b)`` that connect exactly the sets which links connect."""
-    members = stored(_families(sets, scheme))
-    block_count = F.ceil(F.sum(F.col("size") + _DOCUMENT_LOAD) / BLOCK_SHINGLES)
+def _blocks_needed() -> Column:
+    return F.ceil(F.sum(F.col("size") + _DOCUMENT_LOAD) / BLOCK_SHINGLES)
+
+
+def _dealt_into_blocks(members: DataFrame) -> DataFrame:
+    """Add each set's ``block``, and its family's ``blocks``, ``centre`` and ``smallest`` size."""
     layout = members.groupBy("family").agg(
-        block_count.alias("blocks"),
+        _blocks_needed().alias("blocks"),
         F.max(F.struct("typicality", "doc_id")).doc_id.alias("centre"),
         F.min("size").alias("smallest"),
     )
     members = Lookup.of(layout).attach(members, ["family"], spread_by=["doc_id"])
-    members = members.withColumn("block", F.expr("pmod(xxhash64(doc_id), blocks)"))
+    return members.withColumn("block", F.expr("pmod(xxhash64(doc_id), blocks)"))
+
+
+def _links(members: DataFrame, sets: DataFrame, scheme: PartEnum) -> DataFrame:
+    """Edges ``(a, b)`` that connect exactly the sets which links connect."""
     seats = members.selectExpr(
         "doc_id",
         "family",
@@ -175,8 +193,8 @@ def _links(sets: DataFrame, scheme: PartEnum) -> DataFrame:
     may_link = scheme.links(F.col("shared"), F.col("size"), F.col("smallest"))
     split = main.attach(split, ["family"], spread_by=["doc_id"]).withColumnRenamed("b", "label")
     split = stored(split.withColumn("is_open", (F.col("label") != F.col("main")) & may_link))
-    visits = Lookup.of(split.where("is_open").groupBy("family").agg(block_count.alias("visits")))
-    split = visits.attach(split, ["family"], spread_by=["doc_id"]).where("visits > 0")
+    visits = split.where("is_open").groupBy("family").agg(_blocks_needed().alias("visits"))
+    split = Lookup.of(visits).attach(split, ["family"], spread_by=["doc_id"]).where("visits > 0")
     hosts = split.selectExpr(
         "doc_id",
         "family",
@@ -199,44 +217,57 @@ def _links(sets: DataFrame, scheme: PartEnum) -> DataFrame:
 def _compare(seats: DataFrame, sets: DataFrame, scheme: PartEnum) -> DataFrame:
     """Give each seated document ``a`` the label ``b`` that it has once its block is connected."""
 
-    def connect(block: pa.Table) -> pa.Table:
-        shingles = [row.values.to_numpy().view(np.uint64) for row in block["shingles"]]
-        probes = np.flatnonzero(block["probes"].to_numpy())
-        labels = _connect(shingles, block["label"].to_numpy().copy(), probes, scheme)
-        return pa.table({"a": block["doc_id"], "b": labels})
-
-    seated = sets.select("doc_id", "shingles").join(join_side(seats), "doc_id")
-    return seated.groupBy("family", "block", "visit").applyInArrow(connect, "a long, b long")
-
-
-def _connect(
-    sets: list[np.ndarray], labels: np.ndarray, probes: np.ndarray, scheme: PartEnum
-) -> np.ndarray:
-    """Merge the labels of each probing set and of those that share a signature and link."""
-    sizes = np.array([len(shingles) for shingles in sets])
-    firsts = np.cumsum(sizes) - sizes
-    _, codes, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    coded, shared = np.split(codes, firsts[1:]), np.add.reduceat(counts[codes] > 1, firsts)
-    last_probe = np.full(len(counts), -1)
-    signed = [np.concatenate([s for s, _ in scheme.signatures(shingles)]) for shingles in sets]
-    signatures = np.concatenate(signed)
-    order = np.argsort(signatures)
-    holders = np.repeat(np.arange(len(sets)), [len(own) for own in signed])[order]
-    signatures = signatures[order]
-    for probe in probes:
-        possible = scheme.links(np.minimum(shared, shared[probe]), sizes, sizes[probe])
-        possible &= labels != labels[probe]
-        if not possible.any():
-            continue
-        lows, highs = (signatures.searchsorted(signed[probe], side) for side in ("left", "right"))
-        matched = np.zeros(len(sets), bool)
-        matched[np.concatenate([holders[low:high] for low, high in zip(lows, highs)])] = True
-        others = np.flatnonzero(possible & matched)
-        if not len(others):
-            continue
-        last_probe[coded[probe]] = probe
-        in_probe = last_probe[np.concatenate([coded[other] for other in others.tolist()])] == probe
-        common = np.add.reduceat(in_probe, np.cumsum(sizes[others]) - sizes[others])
-        linked = labels[np.append(others[scheme.links(common, sizes[others], sizes[probe])], probe)]
-        labels[np.isin(labels, linked)] = linked.min()
-    return labels
+    def connect(block: SetBlock, seated: pa.Table) -> Columns:
+        probes = np.flatnonzero(seated["probes"].to_numpy())
+        return {"a": seated["doc_id"], "b": block.connect(seated["label"].to_numpy(), probes)}
+
+    return _in_blocks(seats, sets, scheme, connect, "a long, b long")
+
+
+def _link_counts(
+    members: DataFrame, sets: DataFrame, copies: DataFrame, scheme: PartEnum
+) -> DataFrame:
+    """Give ``n_links`` of at least the documents that have any.
+
+    Every two blocks of a family meet in one task. A set stands for all its copies there, and only
+    a total per set leaves the task.
+    """
+
+    def count(block: SetBlock, seated: pa.Table) -> Columns:
+        totals = block.count_links(seated["weight"].to_numpy(), seated["side"].to_numpy())
+        return {"doc_id": seated["doc_id"], "n_links": totals}
+
+    folded = copies.groupBy(F.col("b").alias("doc_id")).agg(F.count("*").alias("n_links"))
+    meetings = members.join(folded, "doc_id", "left").withColumn(
+        "other", F.expr("explode(sequence(0, blocks - 1))")
+    )
+    seats = meetings.selectExpr(
+        "doc_id",
+        "family",
+        "least(block, other) AS block",
+        "greatest(block, other) AS visit",
+        "if(block = other, doc_id, block) AS side",
+        "coalesce(n_links, 0) + 1 AS weight",
+    )
+    counted = _in_blocks(seats, sets, scheme, count, "doc_id long, n_links long").union(folded)
+    totals = counted.groupBy(F.col("doc_id").alias("b")).agg(F.sum("n_links").alias("n_links"))
+    totals = Lookup.of(totals)
+    inherited = totals.attach(copies, ["b"], spread_by=["a"]).select("a", "n_links")
+    return totals.table.union(inherited).toDF("doc_id", "n_links")
+
+
+def _in_blocks(
+    seats: DataFrame,
+    sets: DataFrame,
+    scheme: PartEnum,
+    work: Callable[[SetBlock, pa.Table], Columns],
+    schema: str,
+) -> DataFrame:
+    """Run ``work`` on the sets and seats of each ``family``, ``block`` and ``visit``."""
+
+    def run(seated: pa.Table) -> pa.Table:
+        shingles = [row.values.to_numpy().view(np.uint64) for row in seated["shingles"]]
+        return pa.table(work(SetBlock(shingles, scheme), seated))
+
+    rows = sets.select("doc_id", "shingles").join(join_side(seats), "doc_id")
+    return rows.groupBy("family", "block", "visit").applyInArrow(run, schema)

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -11,17 +12,18 @@ from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, edited, words
 from tests.support import by_key
 
 
-def brute_force(rows: list[tuple[int, str]]) -> dict[int, tuple[int, int]]:
+def brute_force(rows: list[tuple[int, str]]) -> dict[int, tuple[int, int, int]]:
     sets = {}
     for doc_id, text in rows:
         found = text.lower().split()
         sets[doc_id] = {tuple(found[i : i + 5]) for i in range(max(len(found) - 4, bool(found)))}
-    labels = {doc_id: doc_id for doc_id in sets}
+    labels, links = {doc_id: doc_id for doc_id in sets}, Counter()
     for a, b in combinations(sets, 2):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+            links.update((a, b))
             kept, merged = sorted((labels[a], labels[b]))
             labels = {doc: kept if label == merged else label for doc, label in labels.items()}
-    return {doc_id: (len(sets[doc_id]), labels[doc_id]) for doc_id in sets}
+    return {doc_id: (len(sets[doc_id]), labels[doc_id], links[doc_id]) for doc_id in sets}
 
 
 @pytest.mark.parametrize("percent", [30, 75, 90, 100])
@@ -50,9 +52,21 @@ def test_groups_equal_brute_force(spark, monkeypatch, block_shingles):
     texts += [header + words(draw, draw.randint(5, 40)) for _ in range(40)]
     rows = list(zip(draw.sample(range(10**6), len(texts)), map(" ".join, texts)))
     expected = brute_force(rows)
-    assert 30 < len({component for _, component in expected.values()}) < len(rows) / 2
-    groups = similarity_groups(documents(spark, rows))
-    assert by_key(groups, "doc_id", "n_shingles", "component_id") == expected
+    assert 30 < len({component for _, component, _ in expected.values()}) < len(rows) / 2
+    groups = similarity_groups(documents(spark, rows), count_links=True)
+    assert by_key(groups, "doc_id", "n_shingles", "component_id", "n_links") == expected
+
+
+def test_hot_groups_without_any_broadcast(spark, as_if_huge):
+    """A third of the rows are exact copies, and another third near copies."""
+    draw = random.Random(5)
+    copied, varied = words(draw, 30), words(draw, 80)
+    texts = [copied] * 40 + [edited(draw, varied, draw.randint(1, 3)) for _ in range(40)]
+    texts += [words(draw, length) for length in range(40)]
+    rows = list(zip(draw.sample(range(10**6), len(texts)), map(" ".join, texts)))
+    groups = similarity_groups(documents(spark, [*rows, (None, "no id")]), count_links=True)
+    expected = brute_force(rows) | {None: (1, None, 0)}
+    assert by_key(groups, "doc_id", "n_shingles", "component_id", "n_links") == expected
 
 
 def test_odd_rows(spark):
@@ -73,4 +87,4 @@ def test_odd_rows(spark):
 
 
 def test_empty_table(spark):
-    assert similarity_groups(documents(spark, [])).isEmpty()
+    assert similarity_groups(documents(spark, []), count_links=True).isEmpty()
