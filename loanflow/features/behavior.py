@@ -30,7 +30,12 @@ def daily_behavior(events: DataFrame) -> DataFrame:
 
 def behavior_history(events: DataFrame) -> History:
     """The counts of all events before the midnight with which a loan's day begins."""
-    days = daily_behavior(events).withColumnRenamed("event_date", "day")
+    return counted_behavior_history(daily_behavior(events))
+
+
+def counted_behavior_history(daily_counts: DataFrame) -> History:
+    """The ``behavior_history`` of events that ``daily_behavior`` has counted already."""
+    days = daily_counts.withColumnRenamed("event_date", "day")
     return History.plain(days, {name: timeline.total(name) for name in BEHAVIOR_COUNTS})
 
 

@@ -1,48 +1,69 @@
 """A stored feature table that is brought up to date delivery by delivery."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanflow.features.behavior import daily_behavior
+from loanflow.features.repayments import first_instalments
 from loanflow.features.table import borrower_histories, build_features, priced_loans, with_histories
 from loanflow.operators.lookup import Lookup
-from loanflow.sources.schemas import FEATURE_TABLE
+from loanflow.operators.timeline import History
+from loanflow.session import side_by_side
+from loanflow.sources.schemas import BEHAVIOR_COUNTS, FEATURE_TABLE, INPUT_TABLES
 from loanflow.sources.storage import checkpointed
-from loanflow.sources.stored_table import StoredTable, replace_by
+from loanflow.sources.stored_table import StoredTable, add_up_by, replace_by
 from loanflow.sources.tables import FeatureInputs
 
 _MONTH = "trunc(auditing_date, 'month')"
 _PRICE = "struct(term, rate, principal, cohort_rate)"
+_BORROWER_DAY = {"user_id": "bigint", "event_date": "date"}
 
 
 class FeatureStore:
-    """The feature table plus ``added_in``, the number of the delivery that brought each loan."""
+    """The feature table plus ``added_in``, the number of the delivery that brought each loan.
+
+    Beside it lies what features need of the two logs: event counts per borrower and day, and the
+    records of first instalments, both sorted by borrower. Earlier logs are thus never read again.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = FEATURE_TABLE | {"added_in": "int"}
         # A loan's borrower and day never change. As keys, they let filters pass the merge.
         merge = replace_by("listing_id", "user_id", "auditing_date")
-        self.table = StoredTable(spark, folder, schema, merge, sorted_by="listing_id")
+        self.table = StoredTable(spark, f"{folder}/features", schema, merge, sorted_by="listing_id")
+        self.daily_counts = StoredTable(
+            spark,
+            f"{folder}/daily_counts",
+            _BORROWER_DAY | dict.fromkeys(BEHAVIOR_COUNTS, "bigint"),
+            add_up_by(*_BORROWER_DAY),
+            sorted_by="user_id",
+        )
+        self.instalments = StoredTable(
+            spark, f"{folder}/instalments", INPUT_TABLES["user_repay_logs"], sorted_by="user_id"
+        )
 
     def create(self, inputs: FeatureInputs) -> None:
         """Store the features of ``inputs`` as delivery 0, unless that has been done."""
         if not self.table.has(0):
+            self._take_in_logs(0, inputs)
             self.table.upsert(0, build_features(inputs).withColumn("added_in", F.lit(0)))
 
     def merge(self, number: int, earlier: FeatureInputs, delivery: FeatureInputs) -> None:
         """Insert the delivery's loans and revise the stored loans that it can have changed.
 
-        ``earlier`` holds all rows that came before it. The merge takes effect as a whole or not at
-        all, and repeating a number changes nothing.
+        ``earlier`` holds all rows that came before it; its two logs are not read. The features
+        change as a whole or not at all, and repeating a number changes nothing. A merge that was
+        interrupted must be repeated before the next one.
         """
         if self.table.has(number):
             return
+        self._take_in_logs(number, delivery)
         inputs = earlier.union(delivery)
         stale = checkpointed(self._stale_loans(inputs, delivery)).fillna({"added_in": number})
         borrowers = Lookup.of(stale.select("user_id").distinct())
-        theirs = FeatureInputs(*(borrowers.prefilter(table, ["user_id"]) for table in inputs))
-        self.table.upsert(number, with_histories(stale, borrower_histories(theirs)))
+        self.table.upsert(number, with_histories(stale, self._histories(inputs, borrowers)))
 
     def last_delivery(self) -> int | None:
         return self.table.last_change()
@@ -52,6 +73,20 @@ class FeatureStore:
         is_new = F.col("added_in") == self.last_delivery()
         return self.table.read().withColumn("is_new", is_new).drop("added_in")
 
+    def _take_in_logs(self, number: int, delivery: FeatureInputs) -> None:
+        writes = [
+            partial(self.daily_counts.upsert, number, daily_behavior(delivery.user_behavior_logs)),
+            partial(self.instalments.upsert, number, first_instalments(delivery.user_repay_logs)),
+        ]
+        side_by_side(self.table.spark, writes)
+
+    def _histories(self, inputs: FeatureInputs, borrowers: Lookup) -> list[History]:
+        """The histories of at least ``borrowers``, with the stored digests in place of the logs."""
+        theirs = partial(borrowers.prefilter, keys=["user_id"])
+        inputs = inputs._replace(user_repay_logs=self.instalments.read_around(borrowers))
+        daily_counts = theirs(self.daily_counts.read_around(borrowers))
+        return borrower_histories(FeatureInputs(*map(theirs, inputs)), daily_counts=daily_counts)
+
     def _stale_loans(self, inputs: FeatureInputs, delivery: FeatureInputs) -> DataFrame:
         """The loans that are new, whose borrower has new rows, or whose price or cohort moved.
 

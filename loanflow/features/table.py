@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from loanflow.features.behavior import behavior_history
+from loanflow.features.behavior import counted_behavior_history, daily_behavior
 from loanflow.features.borrowers import known_profile_history, oldest_profile_history
 from loanflow.features.cohorts import with_cohort_rate
 from loanflow.features.listings import listing_history, with_listing_changes
@@ -42,12 +42,19 @@ def priced_loans(inputs: FeatureInputs) -> DataFrame:
     return with_cohort_rate(with_listing_terms(loans, inputs.listing_info))
 
 
-def borrower_histories(inputs: FeatureInputs, point_in_time: bool = False) -> list[History]:
-    """All that the table says about a borrower, which depends on that borrower's rows alone."""
+def borrower_histories(
+    inputs: FeatureInputs, point_in_time: bool = False, daily_counts: DataFrame | None = None
+) -> list[History]:
+    """All that the table says about a borrower, which depends on that borrower's rows alone.
+
+    ``daily_counts``, if given, stands in for the behaviour log, which is then not read.
+    """
+    if daily_counts is None:
+        daily_counts = daily_behavior(inputs.user_behavior_logs)
     histories = [
         listing_history(inputs.listing_info),
         advance_history(inputs.user_repay_logs),
-        behavior_history(inputs.user_behavior_logs),
+        counted_behavior_history(daily_counts),
     ]
     if point_in_time:
         loans = all_loans(inputs.loan_train, inputs.loan_test)

@@ -1,9 +1,11 @@
 """Stored tables take each change exactly once, and the feature store follows its inputs."""
 
-from datetime import date
+from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from loanflow.features.store import FeatureStore
 from loanflow.features.table import build_features
@@ -62,12 +64,43 @@ def test_an_interrupted_change_is_invisible_and_can_be_repeated(spark, tmp_path)
     assert by_key(stored.read(), "key", "amount") == {"a": 11}
 
 
-def test_feature_store_rewrites_just_the_loans_that_a_delivery_reaches(spark, tmp_path):
+def feature_inputs(spark, **rows) -> FeatureInputs:
+    return FeatureInputs(*(table(spark, n, rows.get(n, [])) for n in FeatureInputs._fields))
+
+
+def test_feature_store_resumes_a_merge_and_never_rereads_a_log(spark, tmp_path):
     january, march, june = date(2018, 1, 5), date(2018, 3, 5), date(2018, 6, 5)
+    event = (1, datetime(2018, 1, 2, 12), 1)
+    earlier = feature_inputs(
+        spark,
+        loan_test=[(1, 1, march, june, 10.0)],
+        user_behavior_logs=[event, event],
+        user_repay_logs=[(1, 9, order, march, 10.0, january, 10.0) for order in (1, 2)],
+    )
+    delivery = feature_inputs(
+        spark,
+        user_behavior_logs=[event],
+        user_repay_logs=[(1, 8, 1, january, 30.0, january, 30.0)],
+    )
+    unreadable = {
+        name: getattr(earlier, name).where(F.raise_error("An earlier log was read").isNull())
+        for name in ("user_behavior_logs", "user_repay_logs")
+    }
+    store = FeatureStore(spark, str(tmp_path))
+    store.create(earlier)
+    store.merge(1, earlier._replace(**unreadable), delivery)
+    max(tmp_path.glob("features/*/_SUCCESS")).unlink()
+    assert store.read().first().behavior_count == 2
+    store.merge(1, earlier._replace(**unreadable), delivery)
+
+    merged = store.read().drop("is_new").toArrow()
+    assert merged["behavior_count"].to_pylist() == [3]
+    assert_same_rows(merged, build_features(earlier.union(delivery)).toArrow())
 
-    def inputs(**rows):
-        return FeatureInputs(*(table(spark, n, rows.get(n, [])) for n in FeatureInputs._fields))
 
+def test_feature_store_rewrites_just_the_loans_that_a_delivery_reaches(spark, tmp_path):
+    january, march, june = date(2018, 1, 5), date(2018, 3, 5), date(2018, 6, 5)
+    inputs = partial(feature_inputs, spark)
     days = {1: january, 2: january, 3: march, 4: march}
     earlier = inputs(
         loan_test=[(n, n, day, june, 10.0) for n, day in days.items()],
@@ -88,5 +121,5 @@ def test_feature_store_rewrites_just_the_loans_that_a_delivery_reaches(spark, tm
     rebuilt = build_features(earlier.union(delivery))
     assert_same_rows(merged.drop("is_new").toArrow(), rebuilt.toArrow())
     assert by_key(merged, "listing_id", "is_new") == {n: n == 5 for n in range(1, 6)}
-    _, written = sorted(tmp_path.iterdir())
+    _, written = sorted((tmp_path / "features").iterdir())
     assert {row.listing_id for row in spark.read.parquet(str(written)).collect()} == {1, 2, 3, 5}
