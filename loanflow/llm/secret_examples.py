@@ -112,7 +112,8 @@ def _key_body(draw: random.Random) -> str:
 
 
 def _password(draw: random.Random) -> str:
-    return _characters(draw, _BASE62 + "!#$%&*?@", draw.randint(8, 20))
+    alphabet = draw.choice((_BASE62 + "!#$%&*?@", draw.choice((_HEX, string.digits))))
+    return _characters(draw, alphabet, draw.randint(8, 20))
 
 
 def _identifier(draw: random.Random) -> str:

@@ -22,6 +22,7 @@ SECRETS = {
     'é😀 token = "{}" and so on': DIGEST,
     "export SERVICE_API_KEY={}": "Zq81LmXv0TbR7yHcK2pWd9Ns",
     "password: '{}'": "t7$Kq!9zPw",
+    "password={}": "7301958264401739a5",
     "Authorization: Bearer {} was sent": "aV93kQz7LpX0mB4nTr8YwE2sHd6JfC1u",
     "postgres://app:{}@db.example.com/main": "Rk4vP0qZx7Lm",
 }
