@@ -159,8 +159,9 @@ class SecretScanner:
         rows = stored(map_batches(known, describe, "label double, features array<double>"))
         if rows.select("label").distinct().count() < 2:
             return cls(features, None)
+        # With coarse bins, a random key that repeats a few characters shares one with placeholders.
         learner = RandomForestClassifier(
-            numTrees=trees, maxDepth=10, featureSubsetStrategy="onethird", seed=0
+            numTrees=trees, maxDepth=10, maxBins=128, featureSubsetStrategy="onethird", seed=0
         )
         forest = learner.fit(rows.withColumn("features", array_to_vector("features")))
         return cls(features, PortableForest.of(findings.sparkSession, forest))

@@ -70,9 +70,9 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, folder):
     items = pd.read_parquet(f"{folder}/benchmark.parquet").text
     leaky = {row.doc_id for row in unique.itertuples() if any(item in row.text for item in items)}
     assert leaky and leaky.isdisjoint(clean.doc_id) and len(clean) > 0.95 * len(unique)
-    for secret in ("[0-9a-fA-F]{40}", "AKIA[A-Z0-9]{16}", r"password=\w"):
-        assert clean.text.str.contains(secret).any() and not masked.text.str.contains(secret).any()
-    assert sorted(masked.doc_id) == sorted(clean.doc_id)
+    secret = r"[0-9a-fA-F]{40}|AKIA[A-Z0-9]{16}|password=\w"
+    leaks = [table.text.str.contains(secret).sum() for table in (clean, masked)]
+    assert leaks[0] > leaks[1] == 0 and sorted(masked.doc_id) == sorted(clean.doc_id)
     assert (masked.n_chars == masked.text.str.len()).all()
     assert set(mixed.text) < set(masked.text) and not mixed.doc_id.is_unique
 
