@@ -11,32 +11,40 @@ from loanflow.operators.lookup import Lookup
 from loanflow.session import small_table
 from loanflow.sources.storage import stored
 
+# A task makes about so many rows of one row at most. More copies are made in several steps.
+FAN_OUT = 32
+
 
 def repetition_rates(
     docs: DataFrame,
     weights: Mapping[str | None, float] | None = None,
     epochs: float = 1.0,
     temperature: float = 2.0,
+    size: str | None = None,
 ) -> DataFrame:
     """Give each ``source`` its ``target_share`` of the mix and the ``rate`` that reaches it.
 
-    Shares are of documents, and the mix has ``epochs`` times as many as ``docs``. ``weights`` are
-    normalised over the sources that occur, and a source without one gets none. By default a source
-    weighs its size to the power ``1 / temperature``, which lifts small sources. Null is a source
-    like any other.
+    Shares are of documents, or of the integer column ``size``, such as a token count, in which null
+    and negative values count as 0. The mix is ``epochs`` times as large as ``docs``.
+
+    ``weights`` are normalised over the sources that have any size, and a source without one gets
+    none. By default a source weighs its size to the power ``1 / temperature``, which lifts small
+    sources. Null is a source like any other.
     """
     if temperature <= 0 or not all(0 <= x < math.inf for x in (epochs, *(weights or {}).values())):
         raise ValueError("Weights and epochs must be finite and not negative; temperature positive")
-    sizes = stored(docs.groupBy("source").agg(F.count("*").alias("documents")))
+    amount = F.lit(1) if size is None else F.greatest(F.col(size).cast("long"), F.lit(0))
+    sizes = stored(docs.groupBy("source").agg(F.sum(amount).alias("size")))
     if weights is None:
-        weighted = sizes.withColumn("weight", F.pow("documents", 1 / temperature))
+        weighted = sizes.withColumn("weight", F.pow("size", 1 / temperature))
     else:
         wanted = small_table(docs.sparkSession, weights.items(), "name string, weight double")
         weighted = sizes.join(wanted, F.expr("source <=> name"), "left").fillna(0.0, "weight")
-    documents, weight = weighted.agg(F.sum("documents"), F.sum("weight")).first()
+    weighted = weighted.withColumn("weight", F.expr("if(size > 0, weight, 0D)"))
+    total, weight = weighted.agg(F.sum("size"), F.sum("weight")).first()
     share = F.col("weight") / (weight or 1.0)
-    rate = share * (epochs * (documents or 0)) / F.col("documents")
-    return weighted.select("source", "documents", share.alias("target_share"), rate.alias("rate"))
+    rate = share * (epochs * (total or 0)) / F.greatest("size", F.lit(1))
+    return weighted.select("source", "size", share.alias("target_share"), rate.alias("rate"))
 
 
 def poisson_quantile(probability: Column, mean: Column) -> Column:
@@ -68,6 +76,7 @@ def mix_sources(
     epochs: float = 1.0,
     temperature: float = 2.0,
     seed: int = 0,
+    size: str | None = None,
 ) -> DataFrame:
     """Repeat each row a Poisson number of times at its ``repetition_rates``, in shuffled order.
 
@@ -78,13 +87,37 @@ def mix_sources(
     """
     # A struct is never null, so the null source finds its rate in a plain equi-join.
     origin = F.struct("source").alias("origin")
-    rates = repetition_rates(docs, weights, epochs, temperature).select(origin, "rate")
+    rates = repetition_rates(docs, weights, epochs, temperature, size).select(origin, "rate")
     identity = F.xxhash64(F.lit(seed), "doc_id", "source", "text").alias("identity")
     rows = docs.select(origin, identity, F.struct("*").alias("row"))
     rows = Lookup.of(rates).attach(rows, ["origin"], spread_by=["identity"])
     rows = rows.withColumn("n_copies", poisson_quantile(uniform("identity"), F.col("rate")))
-    copies = F.when(F.col("n_copies") > 0, F.sequence(F.lit(0), F.col("n_copies") - 1))
-    rows = rows.withColumn("copy_index", F.explode(copies))
+    rows = replicated(rows, top_rate=rates.agg(F.max("rate")).first()[0] or 0.0)
     rows = rows.withColumn("shuffle_key", F.xxhash64("identity", "copy_index"))
     added = ("copy_index", "n_copies", "shuffle_key")
     return rows.orderBy("shuffle_key", "identity").select(*passed_through(docs, *added), *added)
+
+
+def replicated(rows: DataFrame, top_rate: float) -> DataFrame:
+    """Make ``n_copies`` of each row, numbered by ``copy_index``.
+
+    A small source with a large weight may lie in one file and yet fill much of the mix. So rows
+    with a ``rate`` above ``FAN_OUT`` stand for ever shorter runs of their copies, which are dealt
+    over all tasks, by ``identity`` and first copy, before they are cut further.
+    """
+    runs = rows.withColumns({"copy_index": F.lit(0), "last_copy": F.col("n_copies") - 1})
+    if top_rate > FAN_OUT:
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        is_frequent = F.col("rate") > FAN_OUT
+        dealt = runs.where(is_frequent)
+        for power in range(int(math.log(top_rate, FAN_OUT)), 0, -1):
+            dealt = _cut_runs(dealt, FAN_OUT**power).repartition(tasks, "identity", "copy_index")
+        runs = runs.where(~is_frequent).unionByName(dealt)
+    return _cut_runs(runs, 1).drop("last_copy")
+
+
+def _cut_runs(runs: DataFrame, length: int) -> DataFrame:
+    first, last = F.col("copy_index"), F.col("last_copy")
+    firsts = F.when(first <= last, F.sequence(first, last, F.lit(length)))
+    pieces = runs.withColumn("copy_index", F.explode(firsts))
+    return pieces.withColumn("last_copy", F.least(last, first + (length - 1)))

@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from loanflow.llm.mixing import mix_sources, poisson_quantile, repetition_rates
+from loanflow.llm import mixing
+from loanflow.llm.mixing import mix_sources, poisson_quantile, repetition_rates, replicated
 from loanflow.session import small_table
 from tests.llm.corpus import ODD_ROWS, documents
 from tests.support import by_key
@@ -41,6 +42,31 @@ def test_the_mix_meets_its_weights_and_is_shuffled(docs):
     assert copies["size"].var() == approx(copies["size"].mean(), rel=0.25)
 
 
+def test_weights_can_be_shares_of_tokens(docs):
+    tokens = "CASE source WHEN 'books' THEN 900 + doc_id % 200 WHEN 'web' THEN doc_id % 100 END"
+    counted = docs.withColumn("tokens", F.expr(tokens))
+    mixed = mix_sources(counted, {"books": 1, "web": 1, None: 5}, epochs=10, size="tokens")
+    half = 5 * counted.agg(F.sum("tokens")).first()[0]
+    totals = dict(mixed.groupBy("source").sum("tokens").collect())
+    assert totals == approx({"books": half, "web": half}, rel=0.05)
+
+
+def test_the_copies_of_one_document_are_made_by_many_tasks(spark):
+    schema = "identity long, rate double, n_copies long"
+    rows = small_table(spark, [(1, 20_000.0, 20_011), (2, 1.5, 3), (3, 40.0, 0)], schema)
+    copies = replicated(rows, 20_000.0).withColumn("task", F.spark_partition_id()).toPandas()
+    numbers = copies.groupby("identity").copy_index.apply(sorted).to_dict()
+    assert numbers == {1: list(range(20_011)), 2: [0, 1, 2]}
+    assert copies.task.value_counts(normalize=True).max() < 0.2
+
+
+def test_making_copies_in_steps_changes_nothing(docs, monkeypatch):
+    weights = {"books": 9, "web": 1}
+    at_once = mix_sources(docs, weights).collect()
+    monkeypatch.setattr(mixing, "FAN_OUT", 3)
+    assert mix_sources(docs, weights).collect() == at_once
+
+
 def test_the_seed_alone_decides(docs, as_if_huge):
     first = mix_sources(docs).collect()
     assert first == mix_sources(docs.repartition(5)).collect()
