@@ -62,6 +62,11 @@ class KeyIndex:
         self._occupied = np.zeros(1 << bits, bool)
         self._occupied[self._slots(keys)] = True
 
+    @property
+    def keys(self) -> np.ndarray:
+        """The keys in the order in which they were given."""
+        return self._keys[np.argsort(self._order)]
+
     def _slots(self, hashes: np.ndarray) -> np.ndarray:
         return (hashes >> self._shift).view(np.int64)
 

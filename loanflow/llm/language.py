@@ -9,10 +9,12 @@ from typing import Self
 
 import numpy as np
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanflow.llm.frames import Columns, Texts, as_columns, bounded_sample, map_texts
+from loanflow.session import small_table
+from loanflow.sources.storage import replace_table
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 300
@@ -66,6 +68,16 @@ class LanguageDictionaries:
         accepted = F.when(F.col("margin") >= min_margin, F.col("best_lang"))
         return guesses.withColumn("language", accepted.otherwise(UNDETERMINED))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        rows = [(rank, *entry) for rank, entry in enumerate(self.contents.items())]
+        table = small_table(spark, rows, "rank int, lang string, content binary")
+        replace_table(table, folder, "language_dictionaries")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        rows = spark.read.parquet(f"{folder}/language_dictionaries.parquet").collect()
+        return cls({lang: bytes(content) for _, lang, content in sorted(rows)})
+
     def _guesses(self, texts: Texts) -> Columns:
         languages = list(self.contents)
         encoders = [_encoder(content) for content in (*self.contents.values(), None)]

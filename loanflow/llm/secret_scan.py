@@ -15,11 +15,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanflow.llm.frames import Columns, Texts, map_batches, text_column
 from loanflow.llm.portable_forest import PortableForest
+from loanflow.llm.saved_models import load_arrays, save_arrays
 from loanflow.sources.storage import stored
 
 # A reviewed finding: the candidate, the text on either side, where it was found, and the verdict.
@@ -106,6 +107,7 @@ class CandidateFeatures:
     """Describes a candidate by its length, characters, dictionary words, path and neighbours."""
 
     def __init__(self, dictionary: Sequence[str]):
+        self.words = tuple(dictionary)
         longest_first = sorted(dictionary, key=len, reverse=True)
         self._dictionary = re.compile("|".join(map(re.escape, longest_first)), re.IGNORECASE)
 
@@ -213,6 +215,17 @@ class SecretScanner:
             }
         )
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Keep the dictionary and the trees. No value of a finding is among them."""
+        nodes = vars(self.forest) if self.forest else {}
+        save_arrays(spark, folder, "secret_scanner", dictionary=self.features.words, **nodes)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        nodes = load_arrays(spark, folder, "secret_scanner")
+        features = CandidateFeatures(nodes.pop("dictionary").tolist())
+        return cls(features, PortableForest(**nodes) if nodes else None)
+
     def _rated(self, text: str, path: str) -> Iterator[tuple[int, int, float]]:
         def describe(start: int, end: int) -> list[float]:
             before = text[max(start - _CONTEXT_CHARS, 0) : start]

@@ -17,7 +17,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanflow.llm.arrays import KeyIndex, distinct, tally
@@ -33,6 +33,7 @@ from loanflow.llm.frames import (
     with_label,
 )
 from loanflow.llm.logistic import fit_logistic, sigmoid
+from loanflow.llm.saved_models import load_arrays, save_arrays
 from loanflow.llm.words import ALPHANUMERIC, Words
 from loanflow.sources.storage import stored
 
@@ -100,6 +101,15 @@ class ToxicityClassifier:
         """Keep the rows, with all their columns, whose own text scores below ``threshold``."""
         return docs.where(text_column(docs, self._scores, "double") < threshold)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        fit = {"keys": self.vocabulary.keys, "weights": self.weights, "intercept": self.intercept}
+        save_arrays(spark, folder, "toxicity_classifier", **fit)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        fit = load_arrays(spark, folder, "toxicity_classifier")
+        return cls(KeyIndex(fit["keys"]), fit["weights"], fit["intercept"].item())
+
     def _scores(self, texts: Texts) -> np.ndarray:
         rows, columns, values = _occurrences(self.vocabulary, texts)
         evidence = np.bincount(rows, values * self.weights[columns], len(texts))

@@ -11,13 +11,14 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanflow.functions.arrays import array_literal
 from loanflow.llm.arrays import mix
 from loanflow.llm.frames import Columns, Texts, bounded_sample, map_texts, sampled_texts
 from loanflow.llm.logistic import fit_logistic, sigmoid
+from loanflow.llm.saved_models import load_arrays, save_arrays
 from loanflow.llm.text_statistics import in_repeated_window, ratio, text_statistics
 from loanflow.llm.words import NON_SPACE, Words
 from loanflow.sources.storage import stored
@@ -157,6 +158,16 @@ class QualityScorer:
         scored = map_texts(docs, scores, "score double")
         return scored.withColumn("kept", F.col("score") >= threshold)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        fit = vars(self.label_model) | {"weights": self.weights, "intercept": self.intercept}
+        save_arrays(spark, folder, "quality_scorer", **fit)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        fit = load_arrays(spark, folder, "quality_scorer")
+        label_model = LabelModel(fit["names"].tolist(), fit["good_share"].item(), fit["rates"])
+        return cls(label_model, fit["weights"], fit["intercept"].item())
+
 
 def hashed_features(texts: Texts) -> np.ndarray:
     """A row per text with the root of the share of each hashed word and word shape.

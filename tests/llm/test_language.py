@@ -42,3 +42,10 @@ def test_nothing_is_determined_without_training_rows(spark):
     model = LanguageDictionaries.fit(empty)
     assert model.identify(documents(spark, [(1, "words")])).first().language == "und"
     assert model.identify(empty).isEmpty()
+
+
+def test_saved_dictionaries_keep_their_order(spark, tmp_path):
+    contents = {"bb": "schör zig".encode(), "cc": b"\xff\x00", "aa": b"kalo mitu\x00"}
+    LanguageDictionaries(contents).save(spark, str(tmp_path))
+    loaded = LanguageDictionaries.load(spark, str(tmp_path))
+    assert list(loaded.contents.items()) == list(contents.items())

@@ -77,8 +77,19 @@ def test_the_label_model_recovers_the_labellers_accuracies(spark):
     assert model.good_share == approx(0.7, abs=0.02)
 
 
-def test_the_weakly_trained_scorer_judges_new_documents(spark, corpus):
-    scorer = QualityScorer.fit(corpus.where("doc_id < 300"))
+@pytest.fixture(scope="module")
+def scorer(corpus):
+    return QualityScorer.fit(corpus.where("doc_id < 300"))
+
+
+def test_a_saved_scorer_judges_alike(spark, corpus, scorer, tmp_path):
+    scorer.save(spark, str(tmp_path))
+    loaded = QualityScorer.load(spark, str(tmp_path))
+    assert loaded.score(corpus).collect() == scorer.score(corpus).collect()
+    assert loaded.label_model.accuracies == scorer.label_model.accuracies
+
+
+def test_the_weakly_trained_scorer_judges_new_documents(corpus, scorer):
     verdicts = scorer.score(corpus.where("doc_id >= 300"))
     assert by_key(verdicts, "doc_id", "kept") == {n: n % 5 > 0 for n in range(300, 600)}
 

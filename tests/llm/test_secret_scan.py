@@ -108,3 +108,13 @@ def test_a_private_key_is_masked_up_to_its_short_last_line(spark, scanner):
     block = "-----BEGIN RSA PRIVATE KEY-----\n{}\n-----END RSA PRIVATE KEY-----"
     masked = scanner.redact(documents(spark, [(1, block.format(body))])).first()
     assert masked.text == block.format("[SECRET]")
+
+
+@pytest.mark.parametrize("trained", [True, False])
+def test_a_saved_scanner_rates_alike(spark, scanner, tmp_path, trained):
+    saved = scanner if trained else SecretScanner(scanner.features, None)
+    saved.save(spark, str(tmp_path))
+    texts = [line.format(value) for line, value in SECRETS.items()] + HARMLESS
+    docs = documents(spark, enumerate(texts))
+    loaded = SecretScanner.load(spark, str(tmp_path))
+    assert loaded.scan(docs).collect() == saved.scan(docs).collect()

@@ -57,3 +57,9 @@ def test_without_labels_nothing_is_decided(spark):
     classifier = ToxicityClassifier.fit(empty, small_table(spark, [], LABELS))
     assert classifier.score(documents(spark, [(1, "dolt")])).first().score == 0.5
     assert classifier.score(empty).isEmpty()
+
+
+def test_a_saved_classifier_scores_alike(spark, training, classifier, tmp_path):
+    classifier.save(spark, str(tmp_path))
+    loaded = ToxicityClassifier.load(spark, str(tmp_path))
+    assert loaded.score(training[0]).collect() == classifier.score(training[0]).collect()
