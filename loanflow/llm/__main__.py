@@ -2,25 +2,39 @@
 
 import argparse
 import inspect
+import json
 from collections.abc import Sequence
 
 from loanflow.llm import jobs
 from loanflow.session import create_session
 from loanflow.sources.storage import replace_table
 
+# The type and the help of each parameter that a job may have beyond its input folder.
+_OPTIONS = {
+    "weights": (json.loads, 'weight of each source as JSON, such as {"books": 1, "web": 3}'),
+    "epochs": (float, "size of the mix as a multiple of the corpus"),
+    "size": (str, "column that shares are measured in, such as n_chars; else in documents"),
+    "seed": (int, "another seed draws another mix"),
+    "findings": (str, "Parquet table with value, before, after, path and is_secret"),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="loanflow.llm", description="Prepare training text.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name in jobs.__all__:
-        about = inspect.getdoc(getattr(jobs, name)).replace("``", "")
+        job = getattr(jobs, name)
+        about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("input_dir", help="folder of documents, labels and benchmark")
         command.add_argument("output_dir", help="folder for the result")
-    options = parser.parse_args(argv)
-    spark = create_session(f"loanflow {options.job}")
-    result = getattr(jobs, options.job)(spark, options.input_dir)
-    replace_table(result, options.output_dir, options.job).show(10)
+        for option in list(inspect.signature(job).parameters)[2:]:
+            kind, hint = _OPTIONS[option]
+            command.add_argument(f"--{option}", type=kind, help=hint, default=argparse.SUPPRESS)
+    options = vars(parser.parse_args(argv))
+    name, output_dir = options.pop("job"), options.pop("output_dir")
+    result = getattr(jobs, name)(create_session(f"loanflow {name}"), **options)
+    replace_table(result, output_dir, name).show(10)
 
 
 if __name__ == "__main__":

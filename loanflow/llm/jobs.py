@@ -1,5 +1,7 @@
 """The text operators as jobs over a folder with ``documents``, ``labels`` and ``benchmark``."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,9 +70,19 @@ def document_languages(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Resample the documents so that each source's share follows the square root of its size."""
-    return mix_sources(read_corpus_table(spark, input_dir))
+def source_mix(
+    spark: SparkSession,
+    input_dir: str,
+    weights: Mapping[str | None, float] | None = None,
+    epochs: float = 1.0,
+    size: str | None = None,
+    seed: int = 0,
+) -> DataFrame:
+    """Resample and shuffle the documents so that each source has its target share.
+
+    Without ``weights``, a source's share follows the square root of its size.
+    """
+    return mix_sources(read_corpus_table(spark, input_dir), weights, epochs, seed=seed, size=size)
 
 
 def license_report(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -131,8 +143,12 @@ def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     return QualityScorer.fit(docs).score(docs)
 
 
-def redacted_secrets(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Mask the credentials in every document, taking its source as its path."""
-    scanner = SecretScanner.fit(starter_findings(spark))
+def redacted_secrets(spark: SparkSession, input_dir: str, findings: str | None = None) -> DataFrame:
+    """Mask the credentials in every document, taking its source as its path.
+
+    The scanner learns from the reviewed ``findings`` at that path, or else from generated ones.
+    """
+    reviewed = spark.read.parquet(findings) if findings else starter_findings(spark)
+    scanner = SecretScanner.fit(reviewed)
     redacted = scanner.redact(read_corpus_table(spark, input_dir), path="source")
     return redacted.select("doc_id", "n_candidates", "n_secrets", "secrets", "text")

@@ -6,6 +6,8 @@ import pytest
 import corpus_pipeline
 from loanflow.llm import jobs, jobs_sql
 from loanflow.llm.__main__ import main
+from loanflow.llm.secret_scan import FINDINGS_SCHEMA
+from loanflow.session import small_table
 from loanflow.sources.storage import stored
 from tests.llm.corpus import ODD_ROWS, assert_matches_corpus_sql, documents
 from tests.support import data_folder, run_sql
@@ -49,6 +51,26 @@ def test_the_command_line_publishes_a_jobs_result(spark, folder, tmp_path):
     assert pd.read_parquet(tmp_path / "benchmark_leaks.parquet").containment.min() >= 0.75
 
 
+def test_the_command_line_mixes_to_given_weights(spark, tmp_path):
+    columns = "id AS doc_id", "string(id) AS text", "string(id % 3) AS source"
+    spark.range(900).selectExpr(*columns).write.parquet(f"{tmp_path}/documents.parquet")
+    options = "--weights", '{"0": 1, "1": 3}', "--epochs", "10"
+    main(["source_mix", str(tmp_path), str(tmp_path), *options])
+    counts = pd.read_parquet(tmp_path / "source_mix.parquet").source.value_counts().to_dict()
+    assert counts == pytest.approx({"0": 2250, "1": 6750}, rel=0.06)
+
+
+def test_reviewed_findings_decide_what_is_masked(spark, tmp_path):
+    # A made-up value, which the reviewed findings take for a secret only after "commit".
+    value, findings = "9f2c41d07ab35e68c1d4f0b7", f"{tmp_path}/findings"
+    rows = [(value, f"{word} ", "", "extra", word == "commit") for word in ("commit", "token") * 50]
+    small_table(spark, rows, FINDINGS_SCHEMA).write.parquet(findings)
+    docs = documents(spark, [(1, f"commit {value}"), (2, f"token {value}")])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    masked = jobs.redacted_secrets(spark, str(tmp_path), findings).orderBy("doc_id").collect()
+    assert [row.text for row in masked] == ["commit [SECRET]", f"token {value}"]
+
+
 def test_weak_labels_agree_with_the_real_ones(spark, folder):
     scores = jobs.quality_scores(spark, folder).toPandas()
     both = scores.merge(pd.read_parquet(f"{folder}/labels.parquet"))
