@@ -7,6 +7,10 @@ A document's matches with one source are chained, and each chain is aligned word
 Short fragments in still earlier documents can draw a passage's seeds away from its true source. So
 whatever is densely seeded but not explained verbatim is seeded again, with every window of
 ``min_words`` words. That makes the result complete for verbatim repeats.
+
+Those two steps settle the bulk cheaply. The words that they leave are then cut into seeds, none of
+them winnowed, and each is extended against its earlier holders until one shares a passage with it
+or none is left. That work grows with the square of a phrase's holders, in bounded blocks.
 """
 
 from collections.abc import Iterator, Sequence
@@ -15,7 +19,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanflow.llm.arrays import distinct, run_heads
@@ -31,7 +35,9 @@ from loanflow.llm.frames import (
     one_row_per_id,
     text_chunks,
 )
+from loanflow.llm.holder_search import likely_sources
 from loanflow.llm.repeated_keys import repeated_keys
+from loanflow.llm.seed_extension import PassageRule
 from loanflow.llm.words import NON_SPACE, Words
 from loanflow.sources.storage import stored
 
@@ -39,6 +45,7 @@ SEED_WORDS = 8
 # One of any so many consecutive k-mers is a seed.
 WINNOW = 8
 _BYTES_PER_SEED = 28
+_BYTES_PER_WORD = 6
 _PASSAGE = ("doc_id", "start_word", "end_word", "source_id", "source_start", "source_end", "edits")
 _PASSAGE_SCHEMA = ", ".join(f"{name} long" for name in _PASSAGE)
 
@@ -80,7 +87,7 @@ def remove_repeated_passages(
 def _passages(docs: DataFrame, min_words: int, identity: float) -> DataFrame:
     if min_words < SEED_WORDS + WINNOW - 1:
         raise ValueError(f"Passages need at least {SEED_WORDS + WINNOW - 1} words to hold a seed")
-    docs = docs.where("doc_id IS NOT NULL")
+    docs, rule = docs.where("doc_id IS NOT NULL"), PassageRule(min_words, identity)
     text_bytes = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     seeds = repeated_keys(docs, _short_seeds, ["doc_id", "start"], text_bytes // _BYTES_PER_SEED)
     schema = (
@@ -95,7 +102,9 @@ def _passages(docs: DataFrame, min_words: int, identity: float) -> DataFrame:
     schema = f"{_PASSAGE_SCHEMA}, verbatim array<array<long>>"
     aligner = partial(_align, min_words, identity)
     aligned = stored(map_batches(_with_segments(links, involved), aligner, schema))
-    return aligned.drop("verbatim").union(_remaining(involved, chained, aligned, min_words))
+    verbatim = stored(_remaining(involved, chained, aligned, min_words))
+    found = aligned.drop("verbatim").union(verbatim)
+    return _completed(docs, found, rule, text_bytes // _BYTES_PER_WORD)
 
 
 def _short_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -181,14 +190,14 @@ def _chain(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Column
         yield as_columns(("doc_id", "seeded", "chains"), rows)
 
 
-def _with_segments(links: DataFrame, docs: DataFrame) -> DataFrame:
+def _with_segments(links: DataFrame, docs: DataFrame, margin: int = MAX_GAP) -> DataFrame:
     """Add the words around each chain in its source and its document, as four bytes a word."""
     for key, side, name in (("source_id", 1, "source"), ("doc_id", 0, "own")):
         needed = docs.join(join_side(links.selectExpr(f"{key} AS doc_id").distinct()), "doc_id")
         codes = map_texts(needed, _word_codes, "codes binary").withColumnRenamed("doc_id", key)
         first, last = F.col("matches")[0], F.element_at("matches", -1)
-        start = F.greatest(first[side] - MAX_GAP, F.lit(0))
-        length = last[side] + last[2] + MAX_GAP - start
+        start = F.greatest(first[side] - margin, F.lit(0))
+        length = last[side] + last[2] + margin - start
         segment = F.substring("codes", (4 * start + 1).cast("int"), (4 * length).cast("int"))
         links = links.join(codes, key).withColumns({name: segment, f"{name}_offset": start})
         links = stored(links.drop("codes"))
@@ -251,6 +260,63 @@ def _remaining(docs: DataFrame, chained: DataFrame, aligned: DataFrame, width: i
     return map_batches(_matches(seeds), passages, _PASSAGE_SCHEMA)
 
 
+def _completed(docs: DataFrame, found: DataFrame, rule: PassageRule, n_words: int) -> DataFrame:
+    """Add to ``found`` the passages around the seeds that it does not cover, from any holder."""
+    width = rule.seed_words
+
+    def with_spans(rows: DataFrame, passages: DataFrame) -> DataFrame:
+        spans = F.collect_set(F.array("start_word", "end_word")).alias("spans")
+        return rows.join(join_side(passages.groupBy("doc_id").agg(spans)), "doc_id", "left")
+
+    def all_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for chunk in text_chunks(batches):
+            words = Words(chunk["text"].to_pylist(), NON_SPACE)
+            is_open = np.ones(len(words.starts), bool)
+            for text, spans in enumerate(chunk["spans"].to_pylist()):
+                for start, end in _united(spans or ()):
+                    is_open[words.of_text(text)][start : end - width + 1] = False
+            firsts, hashes = words.windows(width)
+            entries = _entries(chunk, words, firsts, hashes)
+            yield np.vstack([entries, is_open[firsts] & (entries[2] % width == 0)])
+
+    fields = ["doc_id", "start", "probes"]
+    seeds = stored(repeated_keys(with_spans(docs, found), all_seeds, fields, n_words))
+    seeds, probes = seeds.drop("probes"), seeds.where("probes = 1").drop("probes")
+    match = f"array(array(start, source_start, {width})) AS matches"
+    is_covered = f"exists(spans, span -> span[0] <= start AND start + {width} <= span[1])"
+    wanted = 2
+    while not probes.isEmpty():
+        likely = stored(likely_sources(docs, seeds, probes, rule, wanted))
+        links = _with_segments(likely.selectExpr("doc_id", "source_id", match), docs, rule.margin)
+        extended = map_batches(links, partial(_extend, rule), f"seed long, {_PASSAGE_SCHEMA}")
+        earliest = F.rank().over(Window.partitionBy("doc_id", "seed").orderBy("source_id"))
+        extended = extended.withColumn("rank", earliest).where("rank = 1")
+        extended = stored(extended.select(*_PASSAGE).distinct())
+        found = found.union(extended)
+        unfinished = likely.groupBy("doc_id", "start").count().where(F.col("count") >= wanted)
+        unfinished = with_spans(unfinished, extended).where(f"{is_covered} IS NOT TRUE")
+        unfinished = join_side(unfinished.select("doc_id", "start"))
+        probes, wanted = probes.join(unfinished, ["doc_id", "start"], "left_semi"), 16 * wanted
+    return found
+
+
+def _extend(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for batch in batches:
+        links, rows = batch.to_pylist(), []
+        contexts = np.zeros((2, len(links), rule.context_words), np.int64)
+        for row, link in enumerate(links):
+            for side, name in enumerate(("own", "source")):
+                codes = np.frombuffer(link[name], np.uint32).astype(np.int64) + 1
+                first = rule.margin - link["matches"][0][side] + link[f"{name}_offset"]
+                contexts[side, row, first : first + len(codes)] = codes
+        for row, start, end, source_start, source_end, edits in rule.passages(*contexts):
+            link = links[row]
+            here, there, _ = link["matches"][0]
+            copied = link["source_id"], there + source_start, there + source_end
+            rows.append((here, link["doc_id"], here + start, here + end, *copied, edits))
+        yield as_columns(("seed", *_PASSAGE), rows)
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for chunk in text_chunks(batches):
         texts = chunk["text"].to_pylist()

@@ -4,8 +4,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pytest import approx
 
+from loanflow.llm import holder_search
 from loanflow.llm.chaining import GAP_COST, Match, chain_scores, edit_distance
 from loanflow.llm.passages import remove_repeated_passages, repeated_passages
+from loanflow.llm.words import NON_SPACE, Words
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, edited, words
 
 MATCHES = st.builds(Match, st.integers(0, 200), st.integers(0, 200), st.integers(4, 30))
@@ -83,5 +85,29 @@ def test_removal_cuts_fuzzy_copies_and_leaves_odd_rows(spark):
     assert len(untouched) == len(ODD_ROWS) and set(untouched) == {*ODD_ROWS, more[0]}
 
 
+def test_an_edited_copy_is_found_behind_many_quotes(spark, monkeypatch):
+    monkeypatch.setattr(holder_search, "BLOCK_HOLDERS", 8)
+    draw = random.Random(6)
+    passage = words(draw, 60)
+    quotes = [passage[:40], passage[20:], passage[5:54]] * 15
+    texts = [words(draw, 20) + quote + words(draw, 20) for quote in quotes]
+    texts += [passage, [*passage[:30], "changed", *passage[31:]]]
+    found = repeated_passages(documents(spark, enumerate(map(" ".join, texts))))
+    assert found.collect() == [(46, 0, 60, 45, 0, 60, 1)]
+
+
+def test_holders_that_only_seem_to_match_do_not_end_the_search(spark):
+    draw = random.Random(7)
+    pool = sorted(set(words(draw, 5000)))
+    codes = (Words([" ".join(pool).encode()], NON_SPACE).hashes % 255).tolist()
+    twins = dict(zip(codes, pool))
+    # Other words with the same one-byte codes as those of the passage.
+    passage, alike = pool[:60], [twins[code] for code in codes[:60]]
+    texts = [passage[:40] + alike[40:], alike[:20] + passage[20:]] * 3
+    texts += [passage, [*passage[:30], "changed", *passage[31:]]]
+    found = repeated_passages(documents(spark, enumerate(map(" ".join, texts))))
+    assert found.where("doc_id > 5").collect() == [(7, 0, 60, 6, 0, 60, 1)]
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
