@@ -8,9 +8,10 @@ Short fragments in still earlier documents can draw a passage's seeds away from
 whatever is densely seeded but not explained verbatim is seeded again, with every window of
 ``min_words`` words. That makes the result complete for verbatim repeats.
 
-Those two steps settle the bulk cheaply. The words that they leave are then cut into seeds, none of
-them winnowed, and each is extended against its earlier holders until one shares a passage with it
-or none is left. That work grows with the square of a phrase's holders, in bounded blocks.
+Those two steps settle the bulk cheaply. The words that they leave are then cut into seeds so short
+that the allowed edits cannot spoil them all. Each is extended against its earlier holders until one
+shares a passage with it or none is left, and length is judged only after that alignment. This work
+grows with the square of a phrase's holders, in bounded blocks.
 """
 
 from collections.abc import Iterator, Sequence
@@ -46,6 +47,8 @@ SEED_WORDS = 8
 WINNOW = 8
 _BYTES_PER_SEED = 28
 _BYTES_PER_WORD = 6
+# One edit and one equal word often follow a passage by chance.
+_CHANCE_WORDS = 2
 _PASSAGE = ("doc_id", "start_word", "end_word", "source_id", "source_start", "source_end", "edits")
 _PASSAGE_SCHEMA = ", ".join(f"{name} long" for name in _PASSAGE)
 
@@ -100,7 +103,7 @@ def _passages(docs: DataFrame, min_words: int, identity: float) -> DataFrame:
     involved = stored(docs.join(join_side(ids), "doc_id", "left_semi"))
 
     schema = f"{_PASSAGE_SCHEMA}, verbatim array<array<long>>"
-    aligner = partial(_align, min_words, identity)
+    aligner = partial(_align, rule)
     aligned = stored(map_batches(_with_segments(links, involved), aligner, schema))
     verbatim = stored(_remaining(involved, chained, aligned, min_words))
     found = aligned.drop("verbatim").union(verbatim)
@@ -163,7 +166,10 @@ def _by_source(
 
 
 def _chain(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Give the chains worth aligning, and the stretches that shared seeds cover without a hole."""
+    """Give the long chains, and the stretches that shared seeds cover without a hole.
+
+    The words of shorter chains are aligned by ``_completed``.
+    """
     for batch in batches:
         rows = []
         for doc_id, matches in _documents(batch):
@@ -210,20 +216,31 @@ def _word_codes(texts: Texts) -> Columns:
     return {"codes": [codes[words.of_text(text)].tobytes() for text in range(len(texts))]}
 
 
-def _align(min_words: int, identity: float, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _align(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    min_words, width = rule.min_words, rule.seed_words
     for batch in batches:
-        rows = []
+        rows, edges, bounds = [], [], []
         for link in batch.to_pylist():
             here, there = link["own_offset"], link["source_offset"]
             own, source = (np.frombuffer(link[s], np.uint32).tolist() for s in ("own", "source"))
             chain = [Match(a - here, b - there, length) for a, b, length in link["matches"]]
             for matches, edits in align(own, source, chain):
                 start, end = here + matches[0].start, here + matches[-1].end
-                if end - start < min_words or edits > (1 - identity) * (end - start):
+                if end - start < min_words or edits > rule.allowed_edits(end - start):
                     continue
                 copied = there + matches[0].source_start, there + matches[-1].source_end
                 exact = [(here + m.start, here + m.end) for m in matches if m.length >= min_words]
                 rows.append((link["doc_id"], start, end, link["source_id"], *copied, edits, exact))
+                seeds = [match for match in matches if match.length >= width]
+                if seeds and end - start < len(own):
+                    first, last = seeds[0], seeds[-1]
+                    edges.append((link, here + first.start, there + first.source_start))
+                    edges.append((link, here + last.end - width, there + last.source_end - width))
+                    bounds += [(start - _CHANCE_WORDS, end + _CHANCE_WORDS)] * 2
+        # A chain ends where edits lie close together, but the copy may go on beyond them.
+        for seed, passage in _around(rule, edges):
+            if passage[1] < bounds[seed][0] or passage[2] > bounds[seed][1]:
+                rows.append((*passage, []))
         yield as_columns((*_PASSAGE, "verbatim"), rows)
 
 
@@ -297,26 +314,30 @@ def _completed(docs: DataFrame, found: DataFrame, rule: PassageRule, n_words: in
         unfinished = with_spans(unfinished, extended).where(f"{is_covered} IS NOT TRUE")
         unfinished = join_side(unfinished.select("doc_id", "start"))
         probes, wanted = probes.join(unfinished, ["doc_id", "start"], "left_semi"), 16 * wanted
-    return found
+    return found.distinct()
 
 
 def _extend(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
-        links, rows = batch.to_pylist(), []
-        contexts = np.zeros((2, len(links), rule.context_words), np.int64)
-        for row, link in enumerate(links):
-            for side, name in enumerate(("own", "source")):
-                codes = np.frombuffer(link[name], np.uint32).astype(np.int64) + 1
-                first = rule.margin - link["matches"][0][side] + link[f"{name}_offset"]
-                contexts[side, row, first : first + len(codes)] = codes
-        for row, start, end, source_start, source_end, edits in rule.passages(*contexts):
-            link = links[row]
-            here, there, _ = link["matches"][0]
-            copied = link["source_id"], there + source_start, there + source_end
-            rows.append((here, link["doc_id"], here + start, here + end, *copied, edits))
+        seeds = [(link, *link["matches"][0][:2]) for link in batch.to_pylist()]
+        rows = [(seeds[seed][1], *passage) for seed, passage in _around(rule, seeds)]
         yield as_columns(("seed", *_PASSAGE), rows)
 
 
+def _around(rule: PassageRule, seeds: list[tuple[dict, int, int]]) -> Iterator[tuple[int, tuple]]:
+    """The passages around ``seeds``, by number. Each is a link with a place in either text."""
+    contexts = np.zeros((2, len(seeds), rule.context_words), np.int64)
+    for row, (link, *places) in enumerate(seeds):
+        for context, name, place in zip(contexts[:, row], ("own", "source"), places):
+            first = place - link[f"{name}_offset"] - rule.margin
+            codes = np.frombuffer(link[name], np.uint32)[max(first, 0) : first + len(context)]
+            context[max(-first, 0) :][: len(codes)] = codes.astype(np.int64) + 1
+    for row, start, end, source_start, source_end, edits in rule.passages(*contexts):
+        link, here, there = seeds[row]
+        copied = link["source_id"], there + source_start, there + source_end
+        yield row, (link["doc_id"], here + start, here + end, *copied, edits)
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for chunk in text_chunks(batches):
         texts = chunk["text"].to_pylist()

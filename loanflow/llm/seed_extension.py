@@ -23,12 +23,19 @@ class PassageRule:
     min_words: int
     identity: float
 
+    def __post_init__(self):
+        if not 0 < self.identity <= 1:
+            raise ValueError("The identity must be above 0 and at most 1")
+
     def allowed_edits(self, words):
-        return np.floor((1 - self.identity) * words).astype(int)
+        # In floating point, (1 - 0.8) * 50 is just short of 10.
+        return np.floor((1 - self.identity) * words + 1e-9).astype(int)
 
     @cached_property
     def seed_words(self) -> int:
-        return 8
+        """The longest pieces into which a text can be cut so that any passage keeps one whole."""
+        lengths = np.arange(self.min_words, 2 * self.min_words)
+        return int(((lengths + 1) // (self.allowed_edits(lengths) + 2)).min())
 
     @cached_property
     def margin(self) -> int:
@@ -87,22 +94,24 @@ def _reach(own: np.ndarray, source: np.ndarray, most: int) -> np.ndarray:
     """By row and by edits up to ``most``, how many of the first words align with the source's.
 
     This is the banded table of edit distances, filled for all rows at once. An alignment may end
-    only where its words less twice its edits are at their highest so far.
+    only where its equal words less its edits are at their highest so far. Dropping a word of the
+    source costs one less than another edit, so a cell also tells how many were dropped.
     """
-    (count, length), band = own.shape, 2 * most + 1
-    small = np.min_scalar_type(-(length + 2 * band))
+    (count, length), band, cost = own.shape, 2 * most + 1, most + 2
+    small = np.min_scalar_type(-cost * (length + 2 * band)).type
     own, source = own.T.copy(), np.pad(source.T.copy(), ((most, most), (0, 0)))
-    distances = np.full((band, count), most + 1, small)
-    distances[most:] = np.arange(most + 1)[:, None]
+    distances = np.full((band, count), cost * (most + 1), small)
+    distances[most:] = (cost - 1) * np.arange(most + 1)[:, None]
     reach = np.zeros((count, most + 1), np.int32)
     rows, peak = np.arange(count), np.zeros(count, np.int32)
     for place in range(length):
-        above, distances = distances, distances + (source[:band] != own[0])
-        np.minimum(distances[:-1], above[1:] + 1, out=distances[:-1])
-        for dropped in (1 << power for power in range(most.bit_length())):
-            np.minimum(distances[dropped:], distances[:-dropped] + dropped, out=distances[dropped:])
-        edits = distances.min(axis=0).astype(np.int32)
-        score, alive = place + 1 - 2 * edits, (edits <= most) & (own[0] != 0)
+        above, distances = distances, distances + small(cost) * (source[:band] != own[0])
+        np.minimum(distances[:-1], above[1:] + cost, out=distances[:-1])
+        for step in (1 << power for power in range(most.bit_length())):
+            distances[step:] = np.minimum(distances[step:], distances[:-step] + step * (cost - 1))
+        lowest = distances.min(axis=0).astype(np.int32)
+        edits, dropped = (lowest + cost - 1) // cost, -lowest % cost
+        score, alive = place + 1 + dropped - 2 * edits, (edits <= most) & (own[0] != 0)
         ends = np.flatnonzero(alive & (score >= peak))
         reach[rows[ends], edits[ends]] = place + 1
         own, source, peak = own[1:], source[1:], np.maximum(peak, score)

@@ -109,5 +109,38 @@ def test_holders_that_only_seem_to_match_do_not_end_the_search(spark):
     assert found.where("doc_id > 5").collect() == [(7, 0, 60, 6, 0, 60, 1)]
 
 
+def test_heavily_edited_copies_are_found_as_by_brute_force(spark):
+    draw, pairs = random.Random(8), []
+    for length, edits in [(50, 10), (60, 6), (60, 9), (60, 12), (100, 15)] * 12:
+        original = words(draw, length)
+        changed = draw.sample(range(length), edits)
+        swapped = [word + "x" * (place in changed) for place, word in enumerate(original)]
+        other = words(draw, length)
+        pairs += [(original, swapped), (other, edited(draw, other, edits))]
+    # Exactly as many edits as are allowed, and never five unchanged words in a row.
+    original, changed = words(draw, 50), (3, 8, 13, 18, 23, 28, 33, 38, 42, 46)
+    pairs.append((original, [word + "x" * (n in changed) for n, word in enumerate(original)]))
+    texts = [words(draw, draw.randint(0, 7)) + text for pair in pairs for text in pair]
+    found = repeated_passages(documents(spark, enumerate(map(" ".join, texts)))).collect()
+
+    covered = set()
+    for doc_id, start, end, source_id, source_start, source_end, edits in found:
+        copy, source = texts[doc_id][start:end], texts[source_id][source_start:source_end]
+        assert source_id == doc_id - 1 and len(copy) == end - start >= 50
+        assert edit_distance(copy, source) <= edits <= len(copy) // 5
+        covered.update((doc_id, place) for place in range(start, end))
+    repeated = set()
+    for doc_id in range(1, len(texts), 2):
+        text, source = texts[doc_id], texts[doc_id - 1]
+        for start in range(len(text) - 49):
+            window = text[start : start + 50]
+            firsts = [n for n in range(len(source)) if source[n : n + 3] == window[:3]]
+            ends = [n + 3 for n in range(len(source)) if source[n : n + 3] == window[-3:]]
+            if any(edit_distance(window, source[a:b]) <= 10 for a in firsts for b in ends):
+                repeated.add((doc_id, start))
+    assert (len(texts) - 1, len(texts[-1]) - 50) in repeated and len(repeated) > 500
+    assert not {(doc_id, start + n) for doc_id, start in repeated for n in range(50)} - covered
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
