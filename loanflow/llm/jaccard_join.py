@@ -187,12 +187,16 @@ def _links(members: DataFrame, sets: DataFrame, scheme: PartEnum) -> DataFrame:
     within = stored(_compare(seats, sets, scheme))
 
     split = members.where("blocks > 1").join(within, F.col("doc_id") == F.col("a"))
-    main = Lookup.of(split.where("doc_id = centre").selectExpr("family", "b AS main"))
+    # The centre has a label in each block, and all of them stand for the family's main group.
+    labels = split.where("doc_id = centre").groupBy("family").agg(F.collect_set("b").alias("own"))
+    main = Lookup.of(labels.selectExpr("family", "explode(own) AS b", "array_min(own) AS main"))
     if main.table.isEmpty():
         return within
     may_link = scheme.links(F.col("shared"), F.col("size"), F.col("smallest"))
-    split = main.attach(split, ["family"], spread_by=["doc_id"]).withColumnRenamed("b", "label")
-    split = stored(split.withColumn("is_open", (F.col("label") != F.col("main")) & may_link))
+    split = main.attach(split, ["family", "b"], spread_by=["doc_id"]).withColumns(
+        {"label": F.coalesce("main", "b"), "is_open": F.col("main").isNull() & may_link}
+    )
+    split = stored(split.drop("a", "b", "main").distinct())
     visits = split.where("is_open").groupBy("family").agg(_blocks_needed().alias("visits"))
     split = Lookup.of(visits).attach(split, ["family"], spread_by=["doc_id"]).where("visits > 0")
     hosts = split.selectExpr(

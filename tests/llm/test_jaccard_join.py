@@ -69,6 +69,22 @@ def test_hot_groups_without_any_broadcast(spark, as_if_huge):
     assert by_key(groups, "doc_id", "n_shingles", "component_id", "n_links") == expected
 
 
+def test_a_family_that_joins_its_centre_has_no_open_members(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 2500)
+    compare, seated = jaccard_join._compare, []
+
+    def counting(seats, *others):
+        seated.append(seats.count())
+        return compare(seats, *others)
+
+    monkeypatch.setattr(jaccard_join, "_compare", counting)
+    original = " ".join(words(random.Random(6), 103))
+    groups = similarity_groups(documents(spark, [(n, f"{original} {n}") for n in range(50)]))
+    assert by_key(groups, "doc_id", "component_id") == dict.fromkeys(range(50), 0)
+    # Four blocks seat each member once and the centre three more times.
+    assert seated == [53, 0]
+
+
 def test_odd_rows(spark):
     more = [
         (10, "ONE"),
