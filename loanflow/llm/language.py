@@ -22,6 +22,8 @@ MAX_LANGUAGES = 300
 _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
 # Zstandard stores a short text as it is unless compressing it pays, which this makes sure of.
 _PADDING = bytes(64)
+# A frame cannot refer to the dictionary beyond its window, so texts are compressed in such pieces.
+_PIECE_BYTES = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -52,10 +54,10 @@ class LanguageDictionaries:
         )
         if len(languages) > MAX_LANGUAGES:
             raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
-        return cls({row.lang: _normalised(b" ".join(row.excerpts)) for row in languages})
+        return cls({row.lang: _normalised(b" ".join(row.excerpts)) + _PADDING for row in languages})
 
     def identify(self, docs: DataFrame, min_margin: float = 0.02) -> DataFrame:
-        """Compress each row's whole text with every dictionary.
+        """Compress each row's whole text, piece by piece, with every dictionary.
 
         ``best_lang`` gives the smallest size, and is the commoner one on a tie. ``margin`` is the
         share of bytes that it saves over the runner-up or over having no dictionary.
@@ -85,8 +87,8 @@ class LanguageDictionaries:
         def guess(text: bytes | None) -> tuple[str, float]:
             if not (languages and text and any(map(str.isalpha, text.decode(errors="replace")))):
                 return UNDETERMINED, 0.0
-            letters = _normalised(text)
-            sizes = [len(encoder.compress(letters)) for encoder in encoders]
+            pieces = _pieces(_normalised(text))
+            sizes = [sum(len(encoder.compress(piece)) for piece in pieces) for encoder in encoders]
             best = int(np.argmin(sizes[:-1]))
             smallest = sizes.pop(best)
             return languages[best], max(1 - smallest / min(sizes), 0.0)
@@ -95,7 +97,12 @@ class LanguageDictionaries:
 
 
 def _normalised(text: bytes) -> bytes:
-    return b" ".join([b"", *text.lower().translate(_LETTERS_ONLY).split(), _PADDING])
+    return b" ".join([b"", *text.lower().translate(_LETTERS_ONLY).split(), b""])
+
+
+def _pieces(letters: bytes) -> list[bytes]:
+    starts = range(0, len(letters), _PIECE_BYTES)
+    return [letters[start : start + _PIECE_BYTES] + _PADDING for start in starts]
 
 
 def _encoder(content: bytes | None) -> zstandard.ZstdCompressor:

@@ -3,7 +3,7 @@ import random
 from pyspark.sql import functions as F
 
 from loanflow.llm.language import LanguageDictionaries
-from tests.llm.corpus import ODD_ROWS, documents
+from tests.llm.corpus import ODD_ROWS, documents, words
 from tests.support import by_key
 
 # Two made-up languages.
@@ -37,6 +37,15 @@ def test_clear_texts_are_named_and_close_calls_rejected(spark):
     assert {row.doc_id for row in odd if row.best_lang == "und"} == {1, 2, 3, None}
 
 
+def test_a_long_text_is_named_after_its_body_and_not_its_opening(spark):
+    draw = random.Random(9)
+    lexicons = {language: words(draw, 3000) for language in ("aa", "bb")}
+    model = LanguageDictionaries({lang: " ".join(own).encode() for lang, own in lexicons.items()})
+    text = draw.choices(lexicons["aa"], k=90_000) + draw.choices(lexicons["bb"], k=400_000)
+    guess = model.identify(documents(spark, [(1, " ".join(text))])).first()
+    assert (guess.best_lang, guess.language) == ("bb", "bb")
+
+
 def test_nothing_is_determined_without_training_rows(spark):
     empty = documents(spark, []).withColumn("lang", F.lit("aa"))
     model = LanguageDictionaries.fit(empty)
