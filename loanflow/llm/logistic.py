@@ -1,19 +1,51 @@
 """Logistic regression on a bounded sample, with soft labels and an optional quadratic penalty."""
 
+from dataclasses import dataclass, replace
+from typing import Self
+
 import numpy as np
 
 _STEPS = 500
 
 
+@dataclass(frozen=True)
+class SparseMatrix:
+    """The non-zero cells of a matrix, with the array operations that ``fit_logistic`` uses."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    shape: tuple[int, int]
+
+    # Makes NumPy leave ``vector @ matrix`` to this class.
+    __array_ufunc__ = None
+
+    @property
+    def dtype(self) -> np.dtype:
+        return self.values.dtype
+
+    def __abs__(self) -> Self:
+        return replace(self, values=np.abs(self.values))
+
+    def __matmul__(self, vector: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, self.values * vector[self.columns], self.shape[0])
+
+    def __rmatmul__(self, vector: np.ndarray) -> np.ndarray:
+        return np.bincount(self.columns, self.values * vector[self.rows], self.shape[1])
+
+    def sum(self, axis: int) -> np.ndarray:
+        return np.bincount(self.rows if axis else self.columns, self.values, self.shape[1 - axis])
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
 
 def fit_logistic(
-    features: np.ndarray,
+    features: np.ndarray | SparseMatrix,
     targets: np.ndarray,
     ridge: float | np.ndarray,
-    penalty: np.ndarray | None = None,
+    penalty: np.ndarray | SparseMatrix | None = None,
     non_negative: bool = False,
 ) -> tuple[np.ndarray, float]:
     """Return the weights ``w`` and the intercept for ``targets`` between 0 and 1.
@@ -23,11 +55,11 @@ def fit_logistic(
     curvature, so rare features move as fast as common ones. Half an observation of each class keeps
     the intercept finite when a class, or every row, is missing.
     """
-    magnitudes = np.abs(features)
+    magnitudes = abs(features)
     row_sums = magnitudes.sum(axis=1) + 1
     curvature = row_sums @ magnitudes / 4 + ridge
     if penalty is not None:
-        curvature = curvature + np.abs(penalty).sum(axis=1)
+        curvature = curvature + abs(penalty).sum(axis=1)
     curvature = np.append(curvature, (row_sums.sum() + 1) / 4)
     current = ahead = np.zeros(len(curvature))
     for step in range(_STEPS):

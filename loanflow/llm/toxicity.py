@@ -10,13 +10,13 @@ length. Its weights are never negative, so no friendly word cancels an insult.
 
 import re
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
 from itertools import batched
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +32,7 @@ from loanflow.llm.frames import (
     text_column,
     with_label,
 )
-from loanflow.llm.logistic import fit_logistic, sigmoid
+from loanflow.llm.logistic import SparseMatrix, fit_logistic, sigmoid
 from loanflow.llm.saved_models import load_arrays, save_arrays
 from loanflow.llm.words import ALPHANUMERIC, Words
 from loanflow.sources.storage import stored
@@ -70,22 +70,24 @@ class ToxicityClassifier:
         identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
         pairing_weight: float = 10.0,
         max_rows_per_class: int = 5000,
-        vocabulary_size: int = 1000,
     ) -> Self:
         """Train on at most ``max_rows_per_class`` toxic and as many clean labelled documents.
 
         ``labels`` has ``doc_id`` and ``toxic``. Null labels and ids are left out, and in a
         conflict 1 counts. ``pairing_weight`` sets the mean squared logit gap of the counterfactual
         pairs against the mean log loss. Without any label, every text scores 0.5.
+
+        Every word and stem that several toxic texts have, and clearly more often than the clean
+        ones, is a feature, however many there are.
         """
         labelled = with_label(docs.select("doc_id"), labels, "toxic")
         chosen = stored(bounded_sample(labelled, max_rows_per_class, "label"))
         sample = stored(ids_and_bytes(sampled_texts(docs, chosen).join(chosen, "doc_id"), "label"))
-        keys, lifts = _telling_features(sample, vocabulary_size)
+        keys, lifts = _telling_features(sample)
         vocabulary = KeyIndex(keys)
         features, targets = _training_matrix(sample, vocabulary, len(keys))
         gaps = _counterfactual_gaps(sample, vocabulary, len(keys), identity_terms)
-        penalty = (2 * pairing_weight * len(targets) * gaps).astype(np.float32)
+        penalty = replace(gaps, values=2 * pairing_weight * len(targets) * gaps.values)
         # The more one-sided a feature is on its own, the larger the weight that it may take.
         ridge = 20 * np.exp(-1.5 * lifts)
         return cls(vocabulary, *fit_logistic(features, targets, ridge, penalty, non_negative=True))
@@ -135,15 +137,14 @@ def _occurrences(vocabulary: KeyIndex, texts: Texts) -> tuple[np.ndarray, np.nda
     return rows, np.concatenate(columns), scales[rows]
 
 
-def _dense(vocabulary: KeyIndex, width: int, texts: Texts) -> np.ndarray:
+def _encoded(vocabulary: KeyIndex, width: int, texts: Texts) -> SparseMatrix:
     rows, columns, values = _occurrences(vocabulary, texts)
-    matrix = np.zeros((len(texts), width), np.float32)
-    np.add.at(matrix, (rows, columns), values)
-    return matrix
+    cells, places = np.unique(rows * width + columns, return_inverse=True)
+    return SparseMatrix(*np.divmod(cells, width), np.bincount(places, values), (len(texts), width))
 
 
-def _telling_features(sample: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The keys that speak most for toxicity, and the log of how much likelier they are with it."""
+def _telling_features(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All keys that speak for toxicity, and the log of how much likelier they are with it."""
     texts = sample.select("text", "label").distinct()
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -163,29 +164,29 @@ def _telling_features(sample: DataFrame, size: int) -> tuple[np.ndarray, np.ndar
     prior_odds = ((toxic_texts or 0) + 1) / (all_texts - (toxic_texts or 0) + 1)
     lift = F.log(F.col("toxic") / (F.col("texts") - F.col("toxic") + 1) / prior_odds)
     telling = counts.where("toxic > 1").withColumn("lift", lift).where("lift > 0.5")
-    best = telling.orderBy(F.desc(F.col("toxic") * F.col("lift") ** 2), "key").limit(size).toArrow()
-    return best["key"].to_numpy().view(np.uint64), best["lift"].to_numpy()
+    kept = telling.select("key", "lift").toArrow().sort_by("key")
+    return kept["key"].to_numpy().view(np.uint64), kept["lift"].to_numpy()
 
 
 def _training_matrix(
     sample: DataFrame, vocabulary: KeyIndex, width: int
-) -> tuple[np.ndarray, np.ndarray]:
+) -> tuple[SparseMatrix, np.ndarray]:
     def sparse_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for chunk in text_chunks(batches):
-            matrix = _dense(vocabulary, width, chunk["text"].to_pylist())
+            matrix = _encoded(vocabulary, width, chunk["text"].to_pylist())
+            firsts = np.searchsorted(matrix.rows, np.arange(1, len(chunk)))
             yield {
                 "doc_id": chunk["doc_id"],
                 "label": chunk["label"],
-                "columns": [np.flatnonzero(row) for row in matrix],
-                "values": [row[row != 0] for row in matrix],
+                "columns": np.split(matrix.columns, firsts),
+                "values": np.split(matrix.values.astype(np.float32), firsts),
             }
 
     schema = "doc_id long, label int, columns array<long>, values array<float>"
     table = map_batches(sample, sparse_rows, schema).toArrow().sort_by("doc_id")
-    features = np.zeros((len(table), width), np.float32)
-    for row, columns, values in zip(features, table["columns"], table["values"]):
-        row[columns.values.to_numpy()] = values.values.to_numpy()
-    return features, table["label"].to_numpy()
+    rows = np.repeat(np.arange(len(table)), pc.list_value_length(table["columns"]).to_numpy())
+    columns, values = (pc.list_flatten(table[name]).to_numpy() for name in ("columns", "values"))
+    return SparseMatrix(rows, columns, values, (len(table), width)), table["label"].to_numpy()
 
 
 def counterfactuals(
@@ -203,7 +204,7 @@ def counterfactuals(
 
 def _counterfactual_gaps(
     sample: DataFrame, vocabulary: KeyIndex, width: int, identity_terms: Sequence[Sequence[str]]
-) -> np.ndarray:
+) -> SparseMatrix:
     """The matrix ``G`` for which ``w @ G @ w`` is the mean squared logit gap over all pairs.
 
     Tasks sum the outer products of their pairs' feature differences, so no pair is collected. The
@@ -211,7 +212,6 @@ def _counterfactual_gaps(
     """
     terms = " ".join(term for group in identity_terms for term in group)
     mentions = KeyIndex(Words([terms.encode()], ALPHANUMERIC).hashes)
-    encode = partial(_dense, vocabulary, width)
 
     def products(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for chunk in text_chunks(batches):
@@ -221,15 +221,20 @@ def _counterfactual_gaps(
             pairs = (pair for row in rows for pair in counterfactuals(texts[row], identity_terms))
             for some in batched(pairs, _PAIRS_AT_ONCE):
                 originals, swapped = zip(*some)
-                differences = encode(originals) - encode(swapped)
-                changed = np.flatnonzero(differences.any(axis=0))
-                differences = differences[:, changed].astype(np.float64)
+                matrix = _encoded(vocabulary, width, originals + swapped)
+                used, places = np.unique(matrix.columns, return_inverse=True)
+                both = np.zeros((2 * len(some), len(used)))
+                both[matrix.rows, places] = matrix.values
+                differences = both[: len(some)] - both[len(some) :]
+                differs = differences.any(axis=0)
+                changed, differences = used[differs], differences[:, differs]
+                totals = differences.T @ differences
+                cells = np.add.outer(changed * width, changed)
                 yield {
-                    "cell": np.append(np.add.outer(changed * width, changed), width * width),
-                    "total": np.append(differences.T @ differences, len(some)),
+                    "cell": np.append(cells[totals != 0], width * width),
+                    "total": np.append(totals[totals != 0], len(some)),
                 }
 
     sums = map_batches(sample, products, "cell long, total double").groupBy("cell").sum("total")
-    cells, totals = (column.to_numpy() for column in sums.toArrow().columns)
-    flat = np.bincount(cells, totals, width * width + 1)
-    return flat[:-1].reshape(width, width) / max(flat[-1], 1)
+    cells, totals = (column.to_numpy() for column in sums.toArrow().sort_by("cell").columns)
+    return SparseMatrix(*np.divmod(cells[:-1], width), totals[:-1] / totals[-1:], (width, width))

@@ -7,7 +7,7 @@ from pytest import approx
 
 from loanflow.llm.toxicity import ToxicityClassifier, counterfactuals
 from loanflow.session import small_table
-from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose
+from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose, words
 from tests.support import by_key
 
 LABELS = "doc_id long, toxic int"
@@ -52,6 +52,19 @@ def test_the_end_of_a_long_text_counts_and_odd_rows_stay(spark, classifier):
     assert sorted((row[:2] for row in kept.collect()), key=str) == sorted(ODD_ROWS, key=str)
 
 
+def test_the_rare_terms_of_a_large_lexicon_count(spark):
+    draw = random.Random(10)
+    common, rare, neutral = words(draw, 400), words(draw, 100), words(draw, 50)
+    toxic = [draw.sample(common, 20) for _ in range(600)]
+    toxic += [draw.sample(rare, 8) for _ in range(100)]
+    texts = [" ".join(own + draw.sample(neutral, 20)) for own in toxic + [[]] * len(toxic)]
+    labels = small_table(spark, [(n, int(n < len(toxic))) for n in range(len(texts))], LABELS)
+    model = ToxicityClassifier.fit(documents(spark, enumerate(texts)), labels)
+    docs = documents(spark, enumerate(map(" ".join, (rare[:8], neutral))))
+    scores = by_key(model.score(docs), "doc_id", "score")
+    assert scores[0] > 0.7 > 0.1 > scores[1]
+
+
 def test_without_labels_nothing_is_decided(spark):
     empty = documents(spark, [])
     classifier = ToxicityClassifier.fit(empty, small_table(spark, [], LABELS))
