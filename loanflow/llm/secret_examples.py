@@ -11,7 +11,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanflow.llm.secret_scan import CLOUD_KEY_PREFIXES, DICTIONARY, FINDINGS_SCHEMA, TOKEN_PREFIXES
+from loanflow.llm.secret_scan import (
+    CLOUD_KEY_PREFIXES,
+    DICTIONARY,
+    FINDINGS_SCHEMA,
+    KEYWORDS,
+    TOKEN_PREFIXES,
+)
 from loanflow.session import small_table
 
 _HEX = "0123456789abcdef"
@@ -21,6 +27,7 @@ _SECRET_NAMES = (
     "token", "access_token", "auth token", "api_key", "apiKey", "secret", "client_secret",
     "password", "db_password", "passwd", "private key", "credentials", "Authorization: Bearer",
 )
+_PASSWORD_NAMES = ("password", "db_password", "passwd", "pwd")
 _HARMLESS_NAMES = (
     "commit", "sha1", "sha256", "md5", "checksum", "digest", "etag", "revision", "request_id",
     "uuid", "trace id", "build", "version", "public key", "image", "fingerprint",
@@ -37,6 +44,8 @@ def starter_findings(spark: SparkSession, count: int = 4000, seed: int = 0) -> D
 
 
 def _finding(draw: random.Random) -> tuple[str, str, str, str | None, bool]:
+    if draw.random() < 0.25:
+        return _short_or_spaced_finding(draw)
     any_name = _SECRET_NAMES + _HARMLESS_NAMES
     make_value, names, is_secret = draw.choice(
         (
@@ -67,6 +76,27 @@ def _finding(draw: random.Random) -> tuple[str, str, str, str | None, bool]:
     return value, before, after, draw.choice(paths), is_secret
 
 
+def _short_or_spaced_finding(draw: random.Random) -> tuple[str, str, str, str | None, bool]:
+    """A weak password or a passphrase, or else the code or prose that follows the same names."""
+    any_name, signs, quotes = _SECRET_NAMES + _PASSWORD_NAMES, (" = ", "=", ": "), ('"', "'")
+    any_quote = (*quotes, "", "")
+    make_value, names, signs, quotes, is_secret = draw.choice(
+        (
+            (_short_password, any_name, signs, any_quote, True),
+            (_short_password, any_name, signs, any_quote, True),
+            (_word, _PASSWORD_NAMES, (" = ", "="), any_quote, True),
+            (_passphrase, any_name, signs, quotes, True),
+            (_no_value, any_name, signs, any_quote, False),
+            (_no_value, any_name, signs, any_quote, False),
+            (_word_of_prose, any_name, (": ",), ("",), False),
+            (_instruction, any_name, signs, quotes, False),
+        )
+    )
+    quote = draw.choice(quotes)
+    before = f"{_prose(draw)} {draw.choice(names)}{draw.choice(signs)}{quote}"
+    return make_value(draw), before, f"{quote} {_prose(draw)}", draw.choice(_PATHS), is_secret
+
+
 def _characters(draw: random.Random, alphabet: Sequence[str], length: int) -> str:
     return "".join(draw.choices(alphabet, k=length))
 
@@ -116,6 +146,42 @@ def _password(draw: random.Random) -> str:
     return _characters(draw, alphabet, draw.randint(8, 20))
 
 
+def _word(draw: random.Random) -> str:
+    return _characters(draw, string.ascii_lowercase, draw.randint(3, 8))
+
+
+def _short_password(draw: random.Random) -> str:
+    if draw.random() < 0.5:
+        return _password(draw)[: draw.randint(4, 7)]
+    return draw.choice((str.lower, str.capitalize))(_word(draw)) + str(draw.randint(0, 30))
+
+
+def _passphrase(draw: random.Random) -> str:
+    words = [_word(draw) for _ in range(draw.randint(2, 6))]
+    ending = draw.choice(("", "", "!", f" {draw.randint(0, 99)}"))
+    return draw.choice((str.lower, str.lower, str.capitalize, str.title))(" ".join(words)) + ending
+
+
+def _no_value(draw: random.Random) -> str:
+    if draw.random() < 0.6:
+        keyword = draw.choice((str.lower, str.capitalize, str.upper))(draw.choice(KEYWORDS))
+        return keyword + draw.choice(("", "", ",", ";", ")"))
+    name, filler = draw.choice(DICTIONARY), draw.choice("xX*.-?") * draw.randint(1, 7)
+    code = draw.choice(("%s", "{}", "{", "[", ")", "|", f"{name}()"))
+    return draw.choice((filler, code, f"<{name}>", f"${name.upper()}"))
+
+
+def _word_of_prose(draw: random.Random) -> str:
+    word = draw.choice((_word(draw), _word(draw)[:2], draw.choice(DICTIONARY)))
+    return draw.choice((str.lower, str.capitalize))(word) + draw.choice(("", "", ",", "."))
+
+
+def _instruction(draw: random.Random) -> str:
+    words = draw.choices(DICTIONARY, k=draw.randint(2, 4))
+    words.insert(1, draw.choice(("your", "the", "a", "is", "not", "goes")))
+    return draw.choice((str.lower, str.capitalize))(" ".join(words))
+
+
 def _identifier(draw: random.Random) -> str:
     words = draw.choices(DICTIONARY, k=draw.randint(2, 5)) + draw.choice(([], ["v2"], ["2024"]))
     if draw.random() < 0.4:

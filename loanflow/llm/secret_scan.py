@@ -44,6 +44,11 @@ TOKEN_PREFIXES = (
     "AIza", "ghp_", "gho_", "ghs_", "github_pat_", "glpat-", "hf_", "npm_", "pypi-", "sk-",
     "sk_live_", "xoxb-", "xoxp-",
 )
+# What code and settings put after a credential's name when they do not give its value.
+KEYWORDS = (
+    "null", "none", "nil", "undefined", "true", "false", "yes", "no", "on", "off", "str", "string",
+    "int", "bytes", "required", "optional", "redacted", "hidden", "todo",
+)
 _ISSUED = re.compile(
     f"({'|'.join(CLOUD_KEY_PREFIXES)})[A-Z0-9]{{16}}|({'|'.join(TOKEN_PREFIXES)}).{{16,}}"
 )
@@ -63,6 +68,12 @@ _PATH_KINDS = (
 _TOKEN = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 _NOT_A_WORD = re.compile(r"\d[+/_-]*[A-Za-z]|[A-Za-z][+/_-]*\d|[a-z][A-Z]")
 _ASSIGNED = re.compile(r"""[=:][ \t]*(?:["']([^\s"']{8,})["']|(?!//)([!#-&(-~]{8,}))""")
+_SIGN = re.compile(r":=|=>|=+|:")
+# After a credential's name: anything in quotes, or else one word, past the scheme of an HTTP header.
+_NAMED_VALUE = re.compile(
+    r"""[ \t]*+(?:"((?:\\.|[^"\\\n])++)"|'((?:\\.|[^'\\\n])++)'"""
+    r"""|(?!//)(?:(?:Basic|Bearer|Token)[ \t]+)?["']?([^\s"']+))"""
+)
 _URL_USER = r"://[^\s:/@]*:"
 _URL_PASSWORD = re.compile(rf"{_URL_USER}([^\s/@]+)@")
 _KEY_BLOCK = re.compile(r"PRIVATE KEY-----\s++((?:\s*+[A-Za-z0-9+/=]++)++)\s++-----END")
@@ -74,7 +85,11 @@ _TRANSITIONS = list(product("aA0.", repeat=2))
 
 
 def candidate_spans(text: str) -> list[tuple[int, int]]:
-    """Long non-words, assigned values, passwords in URLs and PEM key bodies; none overlap."""
+    """Long non-words, assigned values, passwords in URLs and PEM key bodies, in order.
+
+    Only the value of a credential's name may overlap others, so that a key within a phrase is still
+    judged on its own.
+    """
     spans = [
         match.span()
         for match in _TOKEN.finditer(text)
@@ -83,14 +98,29 @@ def candidate_spans(text: str) -> list[tuple[int, int]]:
     for pattern in (_URL_PASSWORD, _KEY_BLOCK):
         spans += [match.span(1) for match in pattern.finditer(text)]
     for match in _ASSIGNED.finditer(text):
-        name = _words(text[max(match.start() - _CONTEXT_CHARS, 0) : match.start()])[-1:]
-        if match[1] or any(map(_NEIGHBOURS[0].search, name)):
+        if match[1] or _follows_credential(text, match.start()):
             spans.append(match.span(match.lastindex))
     kept = []
     for start, end in sorted(spans, key=lambda span: (span[0], -span[1])):
         if not kept or start >= kept[-1][1]:
             kept.append((start, end))
-    return kept
+    return sorted({*kept, *_named_values(text)})
+
+
+def _named_values(text: str) -> Iterator[tuple[int, int]]:
+    """Every non-empty value that is assigned to a credential's name."""
+    end = 0
+    for sign in _SIGN.finditer(text):
+        if sign.start() >= end and _follows_credential(text, sign.start()):
+            if value := _NAMED_VALUE.match(text, sign.end()):
+                # A quoted phrase may hold further assignments.
+                end = value.end() if value[3] else sign.end()
+                yield value.span(value.lastindex)
+
+
+def _follows_credential(text: str, place: int) -> bool:
+    name = _words(text[max(place - _CONTEXT_CHARS, 0) : place])[-1:]
+    return any(map(_NEIGHBOURS[0].search, name))
 
 
 def _words(text: str) -> list[str]:
@@ -132,6 +162,10 @@ class CandidateFeatures:
                 sum(bool(kind.search(word)) for word in words)
                 for kind, words in product(_NEIGHBOURS, neighbours)
             ),
+            value.count(" "),
+            float(before.rstrip(" \t").endswith(("=", '"', "'"))),
+            float(any("passw" in word or "pwd" in word for word in earlier[-1:])),
+            float(value.lower().rstrip(",;:)}") in KEYWORDS),
         ]
 
 
@@ -191,13 +225,14 @@ class SecretScanner:
         """Put ``mask`` in place of each candidate whose probability reaches ``threshold``.
 
         All rows and columns stay. ``n_candidates``, ``n_secrets`` and ``secrets``, their spans in
-        the original text, are added in place of any columns of those names.
+        the original text, are added in place of any columns of those names. Secrets that overlap
+        count as one.
         """
 
         def review(data: bytes | None, own_path: str) -> tuple[int, list[tuple], bytes | None]:
             text = _decoded(data)
             rated = list(self._rated(text, own_path))
-            secrets = [(start, end, chance) for start, end, chance in rated if chance >= threshold]
+            secrets = _merged([span for span in rated if span[2] >= threshold])
             if not secrets:
                 return len(rated), secrets, None
             edges = [0, *(edge for secret in secrets for edge in secret[:2]), len(text)]
@@ -237,6 +272,16 @@ class SecretScanner:
             yield from ((*span, chance) for span, chance in zip(spans, chances))
 
 
+def _merged(secrets: Sequence[tuple[int, int, float]]) -> list[tuple[int, int, float]]:
+    merged = []
+    for start, end, chance in secrets:
+        if merged and start < merged[-1][1]:
+            start, last_end, last_chance = merged.pop()
+            end, chance = max(end, last_end), max(chance, last_chance)
+        merged.append((start, end, chance))
+    return merged
+
+
 def _decoded(text: bytes | None) -> str:
     return (text or b"").decode(errors="surrogateescape")
 

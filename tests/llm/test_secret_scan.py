@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loanflow.llm.portable_forest import PortableForest
 from loanflow.llm.secret_examples import starter_findings
-from loanflow.llm.secret_scan import FINDINGS_SCHEMA, SecretScanner
+from loanflow.llm.secret_scan import FINDINGS_SCHEMA, SecretScanner, candidate_spans
 from loanflow.session import small_table
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose
 from tests.support import by_key
@@ -49,6 +49,29 @@ def test_secrets_are_masked_and_look_alikes_stay(spark, scanner):
     }
 
 
+def test_short_passwords_and_passphrases_are_masked(spark, scanner):
+    # These credentials are made up for the test.
+    secrets = {
+        "password={}": "hunter2",
+        'password = "{}"': "correct horse battery",
+        '{{"db_password": "{}"}}': "k9#Tz",
+        "passwd: '{}' and so on": "Purple monkey dishwasher 7",
+        "pwd={}": "4831",
+    }
+    harmless = ["password = None", 'password = "enter your password"', "the key: be kind", "pwd=***"]
+    texts = [frame.format(value) for frame, value in secrets.items()] + harmless
+    expected = [frame.format("[SECRET]") for frame in secrets] + harmless
+    redacted = scanner.redact(documents(spark, enumerate(texts)))
+    assert by_key(redacted, "doc_id", "text") == dict(enumerate(expected))
+
+
+def test_a_key_within_a_phrase_is_judged_on_its_own_and_masked_once(spark, scanner):
+    text = f'token = "use {DIGEST} here"'
+    assert [text[a:b] for a, b in candidate_spans(text)] == [f"use {DIGEST} here", DIGEST]
+    masked = SecretScanner(scanner.features, None).redact(documents(spark, [(1, text)])).first()
+    assert (masked.text, masked.n_secrets) == ('token = "[SECRET]"', 1)
+
+
 def test_the_portable_forest_gives_mllibs_probabilities(spark):
     draw = np.random.default_rng(0)
     rows = [(x.tolist(), int(x.sum() + draw.normal() > 0)) for x in draw.normal(size=(300, 3))]
