@@ -7,12 +7,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from loanflow.llm import frames
 from loanflow.llm import repeated_keys as keys_module
 from loanflow.llm.components import connected_components
 from loanflow.llm.frames import bounded_sample, one_row_per_id
 from loanflow.llm.words import NON_SPACE, Words
 from loanflow.session import small_table
 from tests.llm.corpus import documents
+from tests.plan_metrics import shuffled_rows
 from tests.support import by_key
 
 TEXTS = st.lists(st.none() | st.text("abB\x00é \n\x0b", max_size=60), max_size=6)
@@ -68,3 +70,21 @@ def test_a_repeated_id_keeps_its_greatest_text(spark):
     kept = one_row_per_id(docs)
     assert kept.columns == docs.columns
     assert Counter(row[:2] for row in kept.collect()) == Counter([rows[1], *rows[4:]])
+
+
+def test_ids_too_many_to_broadcast_leave_other_texts_unshuffled(spark, as_if_huge):
+    docs = documents(spark, [(n, f"text {n}") for n in range(1000)])
+    kept = frames.without_ids(docs, spark.range(10).toDF("doc_id"))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(10, 1000))
+    assert shuffled_rows(kept) == 20
+
+
+def test_a_crowded_id_filter_is_still_exact(spark, as_if_huge, monkeypatch):
+    monkeypatch.setattr(frames, "FILTER_WORDS", 1)
+    docs = documents(spark, [(n, "text") for n in [*range(100), 3, 99, None]])
+    ids = small_table(spark, [(n,) for n in [*range(30), 3, None]], "doc_id int")
+    chosen, kept = (
+        Counter(row.doc_id for row in select(docs, ids).collect())
+        for select in (frames.with_ids, frames.without_ids)
+    )
+    assert (chosen, kept) == (Counter([*range(30), 3]), Counter([*range(30, 100), 99, None]))

@@ -1,6 +1,8 @@
 import random
+import time
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -104,3 +106,30 @@ def test_odd_rows(spark):
 
 def test_empty_table(spark):
     assert similarity_groups(documents(spark, []), count_links=True).isEmpty()
+
+
+def test_signatures_leave_the_disk_before_shingles_are_shuffled(spark, monkeypatch):
+    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [Path(folder.getPath()) for folder in disks.localDirs()]
+    candidates, written = jaccard_join._candidates, set()
+
+    def shuffle_files() -> set[Path]:
+        return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
+
+    def watched(*arguments):
+        earlier, found = shuffle_files(), candidates(*arguments)
+        written.update(shuffle_files() - earlier)
+        return found
+
+    def stop(*arguments):
+        raise InterruptedError
+
+    monkeypatch.setattr(jaccard_join, "_candidates", watched)
+    monkeypatch.setattr(jaccard_join, "_families", stop)
+    original = " ".join(words(random.Random(6), 103))
+    with pytest.raises(InterruptedError):
+        similarity_groups(documents(spark, [(n, f"{original} {n}") for n in range(5)]))
+    deadline = time.monotonic() + 5
+    while written & shuffle_files() and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not written & shuffle_files()
