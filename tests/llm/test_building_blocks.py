@@ -72,6 +72,13 @@ def test_a_repeated_id_keeps_its_greatest_text(spark):
     assert Counter(row[:2] for row in kept.collect()) == Counter([rows[1], *rows[4:]])
 
 
+def test_keys_just_beyond_the_fan_out_are_shuffled_once(spark, monkeypatch):
+    monkeypatch.setattr(keys_module, "FAN_OUT", spark.sparkContext.defaultParallelism)
+    expected = 3 * keys_module.FAN_OUT * keys_module.SORT_ENTRIES
+    found = keys_module.repeated_keys(spark.range(1), lambda batches: (), [], expected)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def test_ids_too_many_to_broadcast_leave_other_texts_unshuffled(spark, as_if_huge):
     docs = documents(spark, [(n, f"text {n}") for n in range(1000)])
     kept = frames.without_ids(docs, spark.range(10).toDF("doc_id"))
