@@ -31,9 +31,18 @@ def with_debt_burden(loans: DataFrame, listings: DataFrame, repay_logs: DataFram
     """
     # What is upcoming depends on how far a loan looks ahead, so each ``day_term`` has its timeline.
     outlook = F.struct("user_id", "day_term")
-    terms = Lookup.of(loans.groupBy("user_id").agg(F.collect_set("day_term").alias("day_terms")))
-    theirs = terms.attach(listings, ["user_id"]).where("day_terms IS NOT NULL")
-    instalments = _instalments(theirs, repay_logs).withColumn("day_term", F.explode("day_terms"))
+    periods = loans.groupBy("user_id", "day_term").agg(
+        F.min("auditing_date").alias("first_loan"), F.max("auditing_date").alias("last_loan")
+    )
+    period = F.struct("day_term", "first_loan", "last_loan")
+    terms = Lookup.of(periods.groupBy("user_id").agg(F.collect_list(period).alias("periods")))
+    theirs = (
+        terms.attach(listings, ["user_id"])
+        .withColumn("periods", F.expr("filter(periods, p -> auditing_date < p.last_loan)"))
+        .where("size(periods) > 0")
+    )
+    instalments = _instalments(theirs, repay_logs).select("*", F.inline("periods"))
+    instalments = instalments.where("paid >= first_loan")
     days = (
         _changes(instalments)
         .groupBy("user_id", "day_term", "day")
@@ -50,19 +59,31 @@ def with_debt_burden(loans: DataFrame, listings: DataFrame, repay_logs: DataFram
 
 def _instalments(listings: DataFrame, repay_logs: DataFrame) -> DataFrame:
     """Each scheduled instalment's ``amount``, its ``due`` day and the first day it was ``paid``."""
-    payments = repay_logs.groupBy("listing_id", "order_id").agg(F.min("repay_date").alias("paid"))
-    scheduled = listings.where("term > 0").selectExpr("*", "explode(sequence(1, term)) AS order_id")
-    return scheduled.join(payments, ["listing_id", "order_id"], "left").withColumns(
+    # Listings are joined before they are spelled out, so that instalments are never shuffled.
+    payments = (
+        repay_logs.where("order_id > 0")
+        .repartition("listing_id")
+        .groupBy("listing_id", "order_id")
+        .agg(F.min("repay_date").alias("paid"))
+        .groupBy("listing_id")
+        .agg(F.expr("map_from_entries(collect_list(struct(order_id, paid))) AS payments"))
+    )
+    listings = listings.where("term > 0").join(payments.hint("merge"), "listing_id", "left")
+    return listings.selectExpr("*", "explode(sequence(1, term)) AS order_id").withColumns(
         {
             "amount": F.expr(f"cast(principal / term AS {_MONEY})"),
             "due": F.add_months("auditing_date", "order_id"),
-            "paid": F.expr("coalesce(paid, DATE '9999-12-31')"),
+            "paid": F.expr("coalesce(payments[order_id], DATE '9999-12-31')"),
         }
     )
 
 
 def _changes(instalments: DataFrame) -> DataFrame:
-    """Rows that ``change`` a ``measure`` for all loans originated after their ``day``."""
+    """Rows that ``change`` a ``measure`` for all loans originated after their ``day``.
+
+    Only days from ``first_loan`` through ``last_loan`` are ever looked up. Earlier changes are
+    gathered on the eve of the first, and later ones are left out.
+    """
     spans = instalments.selectExpr(
         "*",
         "greatest(auditing_date, date_sub(due, day_term + 1)) AS in_sight",
@@ -82,12 +103,13 @@ def _changes(instalments: DataFrame) -> DataFrame:
         "upcoming_principal": ("in_sight", "out_of_sight", "amount"),
     }
     counted = ", ".join(
-        f"struct('{name}' AS measure, {after} AS after, {through} AS through,"
-        f" cast({value} AS {_MONEY}) AS value)"
+        f"struct('{name}' AS measure, greatest({after}, date_sub(first_loan, 1)) AS after,"
+        f" {through} AS through, cast({value} AS {_MONEY}) AS value)"
         for name, (after, through, value) in measures.items()
     )
     return (
-        spans.selectExpr("user_id", "day_term", f"inline(array({counted}))")
+        spans.selectExpr("user_id", "day_term", "last_loan", f"inline(array({counted}))")
         .where("after < through")
         .selectExpr("*", "stack(2, after, value, through, -value) AS (day, change)")
+        .where("day < last_loan")
     )

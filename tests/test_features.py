@@ -7,10 +7,13 @@ from pytest import approx
 
 from loanflow.features import behavior, borrowers, listings, repayments, tags
 from loanflow.features.cohorts import with_cohort_rate
-from loanflow.features.loans import training_loans
+from loanflow.features.debts import DEBT_BURDEN, with_debt_burden
+from loanflow.features.loans import training_loans, with_day_term
 from loanflow.features.table import build_features
 from loanflow.operators.timeline import attach_histories
+from loanflow.session import small_table
 from loanflow.sources.tables import FeatureInputs
+from tests.plan_metrics import shuffled_rows
 from tests.support import assert_same_rows, by_key, table
 
 NEVER = date(2200, 1, 1)
@@ -159,3 +162,14 @@ def test_point_in_time_features_do_not_depend_on_the_future(spark, awkward_dir):
     )
     assert without.num_rows > 50
     assert_same_rows(with_future, without)
+
+
+def test_debts_shuffle_fewer_rows_than_a_listing_has_instalments(spark, as_if_huge):
+    schema = "listing_id long, user_id long, auditing_date date, term int, principal double"
+    earlier = small_table(spark, [(9, 1, on(1, 15), 120, 1200.0)], schema)
+    schema = "listing_id long, order_id int, repay_date date"
+    paid = [(9, 1, on(5, 31)), (9, 1, NEVER), (9, 2, on(6, 1)), (9, None, on(2, 1)), (9, 3, None)]
+    loans = with_day_term(loans_of(spark, 1))
+    burden = with_debt_burden(loans, earlier, small_table(spark, paid, schema)).select(*DEBT_BURDEN)
+    assert burden.collect() == [(1, 1190.0, 3, 1, 10.0)]
+    assert shuffled_rows(burden) < 30
