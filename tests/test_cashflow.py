@@ -75,3 +75,12 @@ def test_portfolio_error_counts_days_of_either_side_and_no_late_money(spark):
     held = portfolios.held_loans(holdings, loans)
     errors = portfolios.portfolio_errors(cashflow.daily_totals(held, ["portfolio_id"]), held)
     assert errors.collect() == [(7, 2, 3, approx(sqrt((48**2 + 122**2 + 90**2) / 3)))]
+
+
+def test_a_template_that_is_small_on_disk_is_not_broadcast(spark, tmp_path):
+    days = spark.range(64).selectExpr("id DIV 32 AS listing_id", "int(id % 32) AS early")
+    template = days.selectExpr("listing_id", f"date_sub('{DUE}', early) AS repay_date")
+    template.write.parquet(path := str(tmp_path / "template"))
+    joined = cashflow.template_days(scored_loans(spark, 0.1, 0.2, 0.3), spark.read.parquet(path))
+    assert len(joined.collect()) == 65
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
