@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.linalg import Vectors
@@ -12,10 +13,10 @@ from pytest import approx
 from loanflow.functions.probabilities import log_loss
 from loanflow.ml import bins as bins_module
 from loanflow.ml import boosting, growing
-from loanflow.ml.bins import fit_bins
+from loanflow.ml.bins import Bins, fit_bins, to_binary
 from loanflow.ml.boosting import BoostedTrees, BoostedTreesModel, BoostingSettings
 from loanflow.ml.growing import Growth, binned_loans, grow_trees
-from loanflow.ml.trees import read_trees
+from loanflow.ml.trees import Tree, read_trees
 from loanflow.ml.vectors import sized_vector
 
 SETTINGS = BoostingSettings(learning_rate=0.5, max_rounds=2, stage_rounds=2, max_depth=2)
@@ -102,3 +103,25 @@ def test_constant_features_leave_the_class_shares(spark):
     model = BoostedTrees(SETTINGS, classes=2).fit(loans)
     assert not model.split_counts()
     assert model.transform(loans).first().probs == approx([0.25, 0.75])
+
+
+@pytest.mark.parametrize(
+    ("share", "bootstrap", "visits"),
+    [(0.8, False, 2), (1, False, 1), (0.3, False, 1.5), (1, True, 5)],
+)
+def test_root_sums_are_exact_and_visit_few_loans(share, bootstrap, visits, monkeypatch):
+    draw, growth = np.random.default_rng(6), Growth(2, 1, share, 1, bootstrap=bootstrap)
+    is_set, (labels, weights) = draw.random((2000, 4)) < 0.4, draw.integers(3, size=(2, 2000))
+    draws, salts = (draw.integers(2**64, size=size, dtype=np.uint64) | 1 for size in (2000, 5))
+    codes = to_binary(is_set.nonzero()[1].astype(np.uint8), is_set.sum(axis=1).cumsum())
+    loans = pa.record_batch({"bins": codes, "label": labels, "draw": draws, "weight": weights})
+    add, added = growing._add_loans, []
+    monkeypatch.setattr(growing, "_add_loans", lambda *own: add(*own) or added.append(own[-1]))
+    bins, roots = Bins(np.arange(4), np.full(4, 0.5)), [(tree, 0) for tree in range(5)]
+    batches = [loans[:1500], loans[1500:]]
+    sums = growing._node_sums(bins, 3, growth, [Tree([], [])] * 5, salts, roots, batches)
+    cells = np.column_stack([is_set, np.ones(2000, int)])
+    lines = np.vstack([np.equal.outer(range(3), labels) * weights * 2**16, np.ones(2000, int)])
+    for table, salt in zip(sums, salts, strict=True):
+        assert (table == lines * growth.times_drawn(draws * salt / 2.0**64) @ cells).all()
+    assert np.concatenate(added).sum() == approx(2000 * visits, rel=0.05)
