@@ -8,6 +8,7 @@ from pytest import approx
 
 from loanflow.ml import trees
 from loanflow.ml.boosting import BoostedTreesModel
+from loanflow.ml.ensembles import AveragedModel
 from loanflow.ml.forest import ForestModel
 from loanflow.ml.trees import Tree
 from tests.test_growing import loans_with
@@ -45,3 +46,11 @@ def test_vectors_that_lack_a_column_of_the_trees_are_refused(spark):
     short = loans_with(spark, [Vectors.sparse(3, {1: 1.0})], [0])
     with pytest.raises(PythonException, match="at least 4 features"):
         FOREST.transform(short).collect()
+
+
+def test_several_models_get_the_loans_in_one_call(loans, capsys):
+    model = AveragedModel([FOREST, BOOSTED, BoostedTreesModel([0.3, 0.7], [])])
+    assert first_class(model, loans) == approx((BY_FOREST + BY_BOOSTING + 0.3) / 3)
+    model.transform(loans).explain()
+    (step,) = (line for line in capsys.readouterr().out.splitlines() if "ArrowEvalPython" in line)
+    assert step.count("scored(") == 1
